@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 
 def once(value: Column) -> Column:
@@ -28,3 +31,27 @@ def sha256(data: Column | str) -> Column:
 
 def byte_count(data: Column | str) -> Column:
     return F.octet_length(data).cast("bigint")
+
+
+def byte_slices(data: str, offsets: str, length: int | str) -> Column:
+    """The pieces of a binary column that start at each of an array of offsets, counted from 0."""
+    # The outer lambda takes the bytes out of the row once, and not once for each piece.
+    pieces = f"transform({offsets}, at -> substr(bytes, int(at) + 1, int({length})))"
+    return F.expr(f"transform(array({data}), bytes -> {pieces})[0]")
+
+
+def arrow_batched(function: Callable, returns: str) -> Callable[..., Column]:
+    """A function of one picture or file, as a UDF that is fed in Arrow batches.
+
+    This suits values so large that the array work within one dwarfs the loop over them. A null
+    argument gives a null result without a call.
+    """
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        rows = ([value.as_py() for value in row] for row in zip(*columns, strict=True))
+        return pa.array((None if None in row else function(*row) for row in rows), arrow_type)
+
+    apply.__name__ = function.__name__
+    return F.arrow_udf(apply, spark_type)

@@ -11,29 +11,23 @@ def base64_line(data: Column | str) -> Column:
     return F.replace(F.base64(data), F.lit("\r\n"))
 
 
-def is_base64(text: Column) -> Column:
-    """Whether text is standard padded base64 without white space."""
-    return (F.octet_length(text) % 4 == 0) & text.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z")
-
-
-def plain_decimal(number: Column) -> Column:
+def plain_decimal(name: str) -> Column:
     """The shortest decimal that reads back as the same double, with a point and no exponent."""
     # Outside everyday magnitudes, JVMs before 19 print some doubles with needless digits.
-    everyday = F.abs(number).between(1e-3, 1e15)
-    candidates = [F.format_string(f"%.{places}E", number) for places in (14, 15)]
-    shorter = [F.when(text.try_cast("double") == number, text) for text in candidates]
-    text = F.coalesce(F.when(~everyday, F.coalesce(*shorter)), number.cast("string"))
+    shortest = f"""
+        CASE WHEN abs({name}) BETWEEN 1e-3 AND 1e15 THEN string({name})
+             WHEN double(printf('%.14E', {name})) = {name} THEN printf('%.14E', {name})
+             WHEN double(printf('%.15E', {name})) = {name} THEN printf('%.15E', {name})
+             ELSE string({name}) END"""
+    exponent = "int(substring_index(text, 'E', -1))"
+    digits = "translate(substring_index(text, 'E', 1), '-.', '')"
+    padded = f"concat(repeat('0', -{exponent}), {digits}, repeat('0', {exponent}))"
+    whole_digits = f"greatest({exponent}, 0) + 1"
+    fraction = f"trim(TRAILING '0' FROM substr({padded}, {whole_digits} + 1))"
+    without_exponent = f"""
+        concat(if(startswith(text, '-'), '-', ''), left({padded}, {whole_digits}),
+               '.', if({fraction} = '', '0', {fraction}))"""
     # The lambda evaluates the text once, however often it is used.
-    return F.transform(F.array(text), _without_exponent)[0]
-
-
-def _without_exponent(text: Column) -> Column:
-    sign = F.when(text.startswith("-"), "-").otherwise("")
-    digits = F.translate(F.substring_index(text, "E", 1), "-.", "")
-    exponent = F.substring_index(text, "E", -1).cast("int")
-    padded = F.concat(F.repeat(F.lit("0"), -exponent), digits, F.repeat(F.lit("0"), exponent))
-    whole_digits = F.greatest(exponent, F.lit(0)) + 1
-    fraction = F.rtrim(F.substr(padded, whole_digits + 1), F.lit("0"))
-    fraction = F.when(fraction == "", "0").otherwise(fraction)
-    shifted = F.concat(sign, F.left(padded, whole_digits), F.lit("."), fraction)
-    return F.when(text.contains("E"), shifted).otherwise(text)
+    return F.expr(
+        f"transform(array({shortest}), text -> if(text LIKE '%E%', {without_exponent}, text))[0]"
+    )

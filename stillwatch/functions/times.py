@@ -1,4 +1,4 @@
-"""Event-time arithmetic. All of it is in UTC, whatever the session's time zone."""
+"""Event-time arithmetic on named columns. All of it is in UTC, whatever the session's zone."""
 
 from __future__ import annotations
 
@@ -6,26 +6,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
+MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
 
-def period_of(ts: Column | str, seconds: int | Column) -> Column:
+def period_of(ts: str, seconds: int) -> Column:
     """Number of the epoch-aligned period of the given length that holds a time."""
-    return F.floor(F.unix_seconds(ts) / seconds)
+    return F.expr(f"floor(unix_seconds({ts}) / {seconds})")
 
 
-def period_start(ts: Column | str, seconds: int | Column) -> Column:
+def period_start(ts: str, seconds: int) -> Column:
     """Start of the epoch-aligned period of the given length that holds a time."""
     return F.timestamp_seconds(period_of(ts, seconds) * seconds)
 
 
-def periods_covered(start: Column | str, end: Column | str, seconds: int) -> Column:
+def periods_covered(start: str, end: str, seconds: int) -> Column:
     """Numbers of all periods that a closed range of times touches."""
     return F.sequence(period_of(start, seconds), period_of(end, seconds))
 
 
-def utc_date(ts: Column | str) -> Column:
+def utc_date(ts: str) -> Column:
     return F.date_from_unix_date(period_of(ts, DAY).cast("int"))
 
 
@@ -33,19 +34,19 @@ def monday_of(date: Column | str) -> Column:
     return F.date_sub(date, F.weekday(date))
 
 
-def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
+def whole_seconds_between(start: str, end: str) -> Column:
     """Difference of two times after both are rounded down to a second."""
-    return F.unix_seconds(end) - F.unix_seconds(start)
+    return F.expr(f"unix_seconds({end}) - unix_seconds({start})")
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
-    return F.unix_micros(end) - F.unix_micros(start)
+def micros_between(start: str, end: str) -> Column:
+    return F.expr(f"unix_micros({end}) - unix_micros({start})")
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     return micros_between(start, end) / MICROS
 
 
-def epoch_seconds(ts: Column | str) -> Column:
+def epoch_seconds(ts: str) -> Column:
     """A time as exact decimal seconds since the epoch."""
-    return (F.unix_micros(ts).cast("decimal(19,0)") / MICROS).cast("decimal(19,6)")
+    return F.expr(f"unix_micros({ts}) * 0.000001BD")

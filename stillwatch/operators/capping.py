@@ -2,7 +2,7 @@
 
 Each session's limit starts at its own first sample, so in unbroken motion every cut depends on
 all cuts before it. Still, the only thing that one block of time hands to the next is the
-deadline of the session that is open at its end, and that has at most ``limit`` possible values.
+deadline of the session that is open at its end, and a limit of n seconds allows only n of those.
 
 So each stretch of motion works out, within its block, which deadline it would hand on for each
 one it might receive. Chaining those small tables gives every stretch its true deadline, and all
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stillwatch.functions.columns import once
@@ -27,34 +27,33 @@ def seconds_by_block(
     block_start = (period_of("ts", block_seconds) * block_seconds).alias("block_start")
     return (
         samples.groupBy(block_start, *keys)
-        .agg(F.sort_array(F.collect_list(F.unix_seconds("ts"))).alias("seconds"))
-        .withColumn("block_end", F.col("block_start") + block_seconds)
+        .agg(F.expr("sort_array(collect_list(unix_seconds(ts))) AS seconds"))
+        .withColumn("block_end", F.expr(f"block_start + {block_seconds}"))
     )
 
 
-def cut_sessions(blocks: DataFrame, keys: Sequence[str], gap: Column, limit: Column) -> DataFrame:
+def cut_sessions(
+    blocks: DataFrame, keys: Sequence[str], gap: int | str, limit: int | str
+) -> DataFrame:
     """Turn `seconds_by_block` into sessions: keys, ``first`` and ``last`` second, ``events``.
 
-    ``gap`` and ``limit`` are constants or key columns.
+    ``gap`` and ``limit`` are numbers of seconds, or names of key columns that hold them.
     """
     stretches = _split_at_gaps(blocks, gap)
     received = _received_deadlines(stretches, keys, gap, limit)
-    deadlines = F.aggregate(
-        _session_slots(limit),
-        F.array(F.coalesce("received", "first")),
-        lambda known, _: F.array_append(known, _next_deadline(F.element_at(known, -1), limit)),
-    )
-    start = F.col("deadline") - limit
-    until = _count_before(F.col("deadline"))
+    deadlines = f"""
+        aggregate({_session_slots(limit)}, array(if(receiver = first, received, first)),
+                  (known, _) -> known || array({_next_deadline("element_at(known, -1)", limit)}))"""
+    start = f"deadline - {limit}"
     parts = (
-        _with_ranks(stretches.join(received, [*keys, "first"], "left"))
-        .withColumn("deadline", F.explode(F.array_distinct(deadlines)))
-        .where(F.col("deadline") > F.col("first"))
-        .select(
+        _with_ranks(stretches.join(received, ["block_start", *keys], "left"))
+        .withColumn("deadline", F.expr(f"explode(array_distinct({deadlines}))"))
+        .where("deadline > first")
+        .selectExpr(
             *keys,
-            start.alias("first"),
-            F.get("seconds", until - 1).alias("last"),
-            (until - _count_before(start)).alias("events"),
+            f"{start} AS first",
+            f"seconds[{_count_before('deadline')} - 1] AS last",
+            f"{_count_before('deadline')} - {_count_before(start)} AS events",
         )
     )
     return parts.groupBy("first", *keys).agg(
@@ -62,84 +61,71 @@ def cut_sessions(blocks: DataFrame, keys: Sequence[str], gap: Column, limit: Col
     )
 
 
-def _split_at_gaps(blocks: DataFrame, gap: Column) -> DataFrame:
+def _split_at_gaps(blocks: DataFrame, gap: int | str) -> DataFrame:
     """One row per stretch: seconds of one block that follow each other by less than the gap."""
-    seconds = F.col("seconds")
-    cuts = F.filter(
-        F.sequence(F.lit(0), F.size(seconds)),
-        lambda i: F.coalesce(F.get(seconds, i) - F.get(seconds, i - 1) >= gap, F.lit(True)),
-    )
-    stretches = F.transform(
-        F.slice("cuts", 2, F.size("cuts")),
-        lambda end, i: F.slice(seconds, F.get("cuts", i) + 1, end - F.get("cuts", i)),
-    )
+    cuts = f"""
+        filter(sequence(0, size(seconds)),
+               i -> coalesce(get(seconds, i) - get(seconds, i - 1) >= {gap}, true))"""
+    stretches = """
+        transform(slice(cuts, 2, size(cuts)),
+                  (cut, i) -> slice(seconds, cuts[i] + 1, cut - cuts[i]))"""
     return (
-        blocks.withColumn("cuts", once(cuts))
-        .withColumn("seconds", F.explode(stretches))
-        .withColumns({"first": F.element_at(seconds, 1), "last": F.element_at(seconds, -1)})
+        blocks.withColumn("cuts", once(F.expr(cuts)))
+        .withColumn("seconds", F.explode(F.expr(stretches)))
         .drop("cuts")
+        .selectExpr("*", "seconds[0] AS first", "element_at(seconds, -1) AS last")
     )
 
 
 def _with_ranks(stretches: DataFrame) -> DataFrame:
     """Add ``ranks``: for each second from first to last, the number of samples before it."""
+    since_previous = "int(coalesce(s - get(seconds, i - 1), 1))"
+    ranks = f"flatten(transform(seconds, (s, i) -> array_repeat(i, {since_previous})))"
+    return stretches.withColumn("ranks", once(F.expr(ranks)))
 
-    def since_previous(second: Column, i: Column) -> Column:
-        return F.coalesce(second - F.get("seconds", i - 1), F.lit(1)).cast("int")
-
-    ranks = F.transform("seconds", lambda second, i: F.array_repeat(i, since_previous(second, i)))
-    return stretches.withColumn("ranks", once(F.flatten(ranks)))
 
+def _count_before(second: str) -> str:
+    return f"coalesce(get(ranks, int(greatest({second} - first, 0))), size(seconds))"
 
-def _count_before(second: Column) -> Column:
-    offset = F.greatest(second - F.col("first"), F.lit(0)).cast("int")
-    return F.coalesce(F.get("ranks", offset), F.size("seconds"))
 
-
-def _next_deadline(deadline: Column, limit: Column) -> Column:
+def _next_deadline(deadline: str, limit: int | str) -> str:
     """The deadline of the session that opens next, or the same one if the stretch is used up."""
-    return F.coalesce(F.get("seconds", _count_before(deadline)) + limit, deadline)
+    return f"coalesce(get(seconds, {_count_before(deadline)}) + {limit}, {deadline})"
 
 
-def _session_slots(limit: Column) -> Column:
+def _session_slots(limit: int | str) -> str:
     """An array as long as the greatest number of sessions that can open in the stretch."""
-    return F.sequence("first", "last", limit.cast("bigint"))
+    return f"sequence(first, last, bigint({limit}))"
 
 
 def _received_deadlines(
-    stretches: DataFrame, keys: Sequence[str], gap: Column, limit: Column
+    stretches: DataFrame, keys: Sequence[str], gap: int | str, limit: int | str
 ) -> DataFrame:
-    """The deadline ``received`` by each stretch that is part of motion across blocks."""
-    first, last = F.col("first"), F.col("last")
-    may_follow = first - gap < F.col("block_start")
-    may_go_on = last + gap > F.col("block_end")
-    possible = F.sequence(first, F.when(may_follow, first + limit - 1).otherwise(first))
-    handed_on = F.transform(
-        possible,
-        lambda given: F.aggregate(
-            _session_slots(limit), given, lambda deadline, _: _next_deadline(deadline, limit)
-        ),
-    )
-    links = _with_ranks(stretches.where(may_follow | may_go_on)).select(
-        *keys, "first", "last", F.when(may_go_on, handed_on).alias("handed_on")
+    """For each block that motion runs into: the deadline ``received`` and its ``receiver``."""
+    may_follow, may_go_on = f"first - {gap} < block_start", f"last + {gap} > block_end"
+    handed_on = f"""
+        transform(sequence(first, if({may_follow}, first + {limit} - 1, first)),
+                  given -> aggregate({_session_slots(limit)}, given,
+                                     (deadline, _) -> {_next_deadline("deadline", limit)}))"""
+    links = _with_ranks(stretches.where(f"{may_follow} OR {may_go_on}")).selectExpr(
+        *keys, "block_start", "first", "last", f"if({may_go_on}, {handed_on}, NULL) AS handed_on"
     )
 
     in_order = Window.partitionBy(*keys).orderBy("first")
-    opens_chain = F.when(first - F.lag("last").over(in_order) < gap, 0).otherwise(1)
     chains = (
-        links.withColumn("opens", opens_chain)
-        .withColumn("chain", F.sum("opens").over(in_order))
+        links.withColumn("pause", F.col("first") - F.lag("last").over(in_order))
+        .withColumn("chain", F.count_if(F.expr(f"pause >= {gap}")).over(in_order))
         .groupBy(*keys, "chain")
-        .agg(F.sort_array(F.collect_list(F.struct("first", "handed_on"))).alias("links"))
-        .where(F.size("links") > 1)
+        .agg(F.expr("sort_array(collect_list(struct(block_start, first, handed_on))) AS links"))
+        .where("size(links) > 1")
     )
-
-    def receive(received: Column, link: Column) -> Column:
-        previous = F.get("links", F.size(received) - 1)
-        offset = (F.try_element_at(received, F.lit(-1)) - previous["first"]).cast("int")
-        deadline = F.get(previous["handed_on"], offset)
-        return F.array_append(received, F.greatest(deadline, link["first"]))
-
-    received = F.aggregate("links", F.array().cast("array<bigint>"), receive)
-    pairs = F.arrays_zip(F.col("links.first").alias("first"), received.alias("received"))
-    return chains.select(*keys, F.inline(pairs))
+    received = """
+        aggregate(slice(links, 1, size(links) - 1), array(links[0].first),
+                  (known, link) -> known || array(greatest(
+                      link.handed_on[int(element_at(known, -1) - link.first)],
+                      links[size(known)].first)))"""
+    handovers = f"""
+        zip_with(links, {received},
+                 (link, deadline) -> struct(link.block_start AS block_start,
+                                            link.first AS receiver, deadline AS received))"""
+    return chains.selectExpr(*keys, f"inline(slice({handovers}, 2, size(links)))")

@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from stillwatch.functions.text import plain_decimal
 from stillwatch.functions.times import epoch_seconds
-from stillwatch.operators.sessions import (
-    GAP,
-    INACTIVITY,
-    MAX_DURATION,
-    TIMEOUT,
-)
+from stillwatch.operators.sessions import GAP, INACTIVITY, MAX_DURATION, TIMEOUT
 
 # Wording of the log lines.
 FRAME_LINE = "Received Frame %d (fps=%s) at %s with shape (%d,)"
@@ -24,7 +19,7 @@ DETAILS_LEAD = " Here are the details: "
 
 def describe_frames(frames: DataFrame) -> DataFrame:
     """Add ``description``: a decoded message's id, rate, time as sent and payload length."""
-    rate, sent = plain_decimal(F.col("frame_rate")), plain_decimal(F.col("timestamp"))
+    rate, sent = plain_decimal("frame_rate"), plain_decimal("timestamp")
     line = F.format_string(FRAME_LINE, "frame_id", rate, sent, "payload_bytes")
     return frames.withColumn("description", line)
 

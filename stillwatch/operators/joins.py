@@ -1,4 +1,4 @@
-"""Joining frames to tables that grow with the fleet, such as backgrounds or the register."""
+"""Joins and groupings in which one key may hold a large share of all rows."""
 
 from __future__ import annotations
 
@@ -8,53 +8,81 @@ from pyspark.sql.types import BinaryType, NumericType, StringType, TimestampType
 
 BROADCAST_LIMIT_SETTING = "spark.stillwatch.broadcastLimitBytes"
 BROADCAST_LIMIT = 64 * 2**20
+ROWS_PER_LANE = 1_000
 
 _BYTES_PER_FIELD = 24
 _HOT_KEYS = 1_000
-_ROWS_PER_LANE = 1_000
 _STREAM_LANES = 16
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many facts, of which one key may hold a large share, to a table of flat columns.
+class Lookup:
+    """A table of flat columns that grows with the fleet, ready to be joined to many more facts.
 
-    The lookup table is measured, as its size on disk says little about pictures in memory. If it
+    The table is measured once, as its size on disk says little about pictures in memory. If it
     is small it is broadcast. Otherwise both sides are shuffled, with the facts of busy keys dealt
-    over several lanes and those keys' lookup rows repeated in each lane.
+    over several lanes and those keys' rows repeated in each lane.
+
+    Busy keys are found by counting the facts. Where those are costly to compute, ``traffic`` can
+    give cheaper rows in which the same keys are busy.
     """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
-    if measured_bytes(lookup) <= limit:
-        return facts.join(F.broadcast(lookup), key, how)
-
-    if facts.isStreaming:
-        facts, lookup = (side.withColumn("lanes", F.lit(_STREAM_LANES)) for side in (facts, lookup))
-    else:
-        hot = F.broadcast(_lanes_of_hot_keys(facts, key))
-        facts, lookup = (side.join(hot, key, "left") for side in (facts, lookup))
-    lanes = F.coalesce("lanes", F.lit(1))
-    facts = facts.withColumn("lane", F.pmod(_row_hash(facts), lanes)).drop("lanes")
-    lookup = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("lanes")
-    return facts.join(lookup.hint("merge"), [key, "lane"], how).drop("lane")
-
-
-def measured_bytes(rows: DataFrame) -> int:
-    """About how much memory a table of flat columns takes in a hash table."""
-    size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return rows.agg(F.sum(size)).first()[0] or 0
 
+    def __init__(self, rows: DataFrame, key: str, traffic: DataFrame | None = None):
+        self.rows = rows
+        self.key = key
+        self.traffic = traffic
+        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT))
+        self.is_small = _bytes_in_memory(rows) <= int(limit)
+
+    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join, with the facts on the left."""
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), self.key, how)
+        if facts.isStreaming:
+            sides = (side.withColumn("lanes", F.lit(_STREAM_LANES)) for side in (facts, self.rows))
+        else:
+            hot = hot_keys(facts if self.traffic is None else self.traffic, self.key)
+            sides = (with_lane_count(side, hot, self.key) for side in (facts, self.rows))
+        facts, rows = sides
+        repeated = rows.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+        joined = with_lane(facts).join(repeated.hint("merge"), [self.key, "lane"], how)
+        return joined.drop("lane", "lanes")
+
+
+def hot_keys(rows: DataFrame, key: str, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
+    """How many ``lanes`` each ``hot_key`` needs.
+
+    Only the thousand most frequent keys are candidates, so the result is safe to broadcast, and
+    any other key holds under a thousandth of the rows.
+    """
+    most_lanes = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = rows.groupBy(key).count().where(F.col("count") > rows_per_lane)
+    return (
+        frequent.orderBy(F.desc("count"), key)
+        .limit(_HOT_KEYS)
+        .selectExpr(
+            f"{key} AS hot_key", f"int(least(ceil(count / {rows_per_lane}), {most_lanes})) AS lanes"
+        )
+    )
 
-def _lanes_of_hot_keys(facts: DataFrame, key: str) -> DataFrame:
-    """Lanes for the most frequent keys. Any other key holds under a thousandth of the facts."""
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = F.least(F.ceil(F.col("count") / _ROWS_PER_LANE), F.lit(4 * partitions))
-    frequent = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(_HOT_KEYS)
-    return frequent.select(key, lanes.cast("int").alias("lanes"))
+
+def with_lane_count(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    """Add ``lanes`` from `hot_keys`; all other keys have one."""
+    joined = rows.join(F.broadcast(hot), F.expr(f"{key} <=> hot_key"), "left")
+    return joined.drop("hot_key").fillna(1, "lanes")
+
+
+def with_lane(rows: DataFrame) -> DataFrame:
+    """Add each row's ``lane``, below its ``lanes``. A retried task picks the same one again."""
+    ids_and_times = _columns_of_type(rows, NumericType, TimestampType)
+    return rows.withColumn("lane", F.pmod(F.hash(*ids_and_times), "lanes"))
+
+
+def _bytes_in_memory(rows: DataFrame) -> int:
+    size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
+    for column in _columns_of_type(rows, StringType, BinaryType):
+        size += F.coalesce(F.octet_length(column), F.lit(0))
+    return rows.agg(F.sum(size)).first()[0] or 0
 
 
-def _row_hash(facts: DataFrame) -> Column:
-    """A hash of ids and times, which a retried task computes the same again."""
-    cheap = (NumericType, TimestampType, StringType)
-    return F.hash(*(field.name for field in facts.schema if isinstance(field.dataType, cheap)))
+def _columns_of_type(rows: DataFrame, *types: type) -> list[Column]:
+    return [F.col(field.name) for field in rows.schema if isinstance(field.dataType, types)]

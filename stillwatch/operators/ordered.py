@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stillwatch.functions.times import HOUR, period_of
 
-Continues = Callable[[Column, Column], Column]
 Aggregate = Callable[[Column | str], Column]
 
 
@@ -21,71 +20,86 @@ def collapse_runs(
     rows: DataFrame,
     keys: Sequence[str],
     fields: Sequence[str],
-    continues: Continues,
+    continues: Column,
     totals: Mapping[str, Aggregate] | None = None,
     wanted: Column | None = None,
     block_seconds: int = HOUR,
 ) -> DataFrame:
     """One row for each maximal run of a key's consecutive rows.
 
-    Rows are ordered by ``ts`` and then by ``fields``. ``continues(previous, current)`` gets two
-    neighbours as structs of those columns and says whether they belong to one run.
+    Rows are ordered by ``ts`` and then by ``fields``, without ties. ``continues`` says whether
+    two neighbours belong to one run; it sees them as the structs ``previous`` and ``current``.
 
     A run has its keys; the structs ``first`` and ``last``; ``next``, the row after it or null;
-    ``rows``, its length; and each column of ``totals`` under its aggregate, which must be one
-    that can be applied to its own results (sum, min or max). ``wanted`` filters finished runs.
+    ``length``; and each column of ``totals`` under its aggregate, which must be one that can be
+    applied to its own results (sum, min or max). ``wanted`` filters finished runs.
     """
-    row = F.struct("ts", *fields)
+    row = f"struct({', '.join(['ts', *fields])})"
     wanted = F.lit(True) if wanted is None else wanted
-    blocks = rows.withColumn("lane", period_of("ts", block_seconds)).repartition("lane", *keys)
-    runs = blocks.select(
+    runs = rows.withColumn("lane", period_of("ts", block_seconds)).selectExpr(
         "lane",
         *keys,
         *(totals or ()),
-        row.alias("first"),
-        row.alias("last"),
-        F.when(F.lit(False), row).alias("next"),
-        F.lit(True).alias("leads"),
-        F.lit(1).alias("rows"),
+        f"{row} AS first",
+        f"{row} AS last",
+        f"if(false, {row}, NULL) AS next",
+        "1 AS length",
     )
-    totals = {**(totals or {}), "rows": F.sum}
+    totals = {**(totals or {}), "length": F.sum}
     runs = _merge_neighbours(runs, keys, continues, totals)
 
     # Only a block's first and last run can go on in another block. They meet in the key's null
     # lane, while all other runs are finished and stay in the lane of their block.
-    at_edge = F.col("leads") | F.col("next").isNull()
+    at_edge = F.expr("leads OR next IS NULL")
     runs = runs.where(at_edge | wanted).withColumn("lane", F.when(~at_edge, F.col("lane")))
     return _merge_neighbours(runs, keys, continues, totals).where(wanted).drop("lane", "leads")
 
 
 def _merge_neighbours(
-    runs: DataFrame, keys: Sequence[str], continues: Continues, totals: Mapping[str, Aggregate]
+    runs: DataFrame, keys: Sequence[str], continues: Column, totals: Mapping[str, Aggregate]
 ) -> DataFrame:
-    lane = Window.partitionBy("lane", *keys).orderBy("first")
-    previous = F.lag("last").over(lane)
-    adjacent = previous.isNotNull() & F.lag(F.col("next").isNull()).over(lane)
-    marked = runs.withColumns(
-        {
-            "opens": F.when(adjacent & continues(previous, F.col("first")), 0).otherwise(1),
-            "leads": previous.isNull(),
-            "next": F.coalesce("next", F.lead("first").over(lane)),
-        }
-    )
-    so_far = lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lane = f"PARTITION BY lane, {', '.join(keys)} ORDER BY first"
+    marked = runs.selectExpr(
+        "*",
+        "first AS current",
+        f"lag(if(next IS NULL, last, NULL)) OVER ({lane}) AS previous",
+        f"coalesce(next, lead(first) OVER ({lane})) AS following",
+    ).withColumn("opens", F.when(F.isnotnull("previous") & continues, 0).otherwise(1))
     return (
-        marked.withColumn("run", F.sum("opens").over(so_far))
+        marked.selectExpr("*", f"sum(opens) OVER ({lane} ROWS UNBOUNDED PRECEDING) AS run")
         .groupBy("lane", *keys, "run")
         .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.max_by("next", "last").alias("next"),
-            F.max("leads").alias("leads"),
+            F.expr("min(first) AS first"),
+            F.expr("max(last) AS last"),
+            F.expr("max_by(following, last) AS next"),
+            F.expr("bool_or(previous IS NULL) AS leads"),
             *(total(name).alias(name) for name, total in totals.items()),
         )
         .drop("run")
     )
 
 
+def with_previous_second(
+    samples: DataFrame, keys: Sequence[str], within: int, block_seconds: int = HOUR
+) -> DataFrame:
+    """Add ``previous_second``: that of the key's sample before, if it is under ``within`` back."""
+    block_seconds = max(block_seconds, within)
+    second = "unix_seconds(ts)"
+    own_block = f"floor({second} / {block_seconds})"
+    # Samples near the end of a block also visit the next one.
+    blocks = f"sequence({own_block}, floor(({second} + {within} - 1) / {block_seconds}))"
+    previous = f"lag({second}) OVER (PARTITION BY block, {', '.join(keys)} ORDER BY ts)"
+    return (
+        samples.selectExpr("*", f"explode({blocks}) AS block")
+        .selectExpr("*", f"{previous} AS previous")
+        .where(f"block = {own_block}")
+        .selectExpr(
+            *samples.columns,
+            f"if({second} - previous < {within}, previous, NULL) AS previous_second",
+        )
+    )
+
+
 def with_running_sum(
     rows: DataFrame,
     name: str,
@@ -100,8 +114,7 @@ def with_running_sum(
     The input is read twice, once only for the blocks' totals, so materialize costly input.
     """
     parts = _running_parts(rows, F.sum, value, keys, order, block)
-    total = F.col("within_block") + F.coalesce("before_block", F.lit(0))
-    return parts.select(*rows.columns, total.alias(name))
+    return parts.selectExpr(*rows.columns, f"within_block + coalesce(before_block, 0) AS {name}")
 
 
 def with_running_max(
@@ -112,9 +125,12 @@ def with_running_max(
     order: Sequence[str],
     block: Column,
 ) -> DataFrame:
-    """Like `with_running_sum`, for the greatest value so far."""
-    parts = _running_parts(rows, F.max, value, keys, order, block)
-    return parts.select(*rows.columns, F.greatest("within_block", "before_block").alias(name))
+    """Like `with_running_sum`, for the greatest value so far.
+
+    Rows that tie in ``order`` are taken for copies, and only one of them is kept.
+    """
+    parts = _running_parts(rows, F.max, value, keys, order, block).where("NOT repeats")
+    return parts.selectExpr(*rows.columns, f"greatest(within_block, before_block) AS {name}")
 
 
 def _running_parts(
@@ -134,4 +150,8 @@ def _running_parts(
         .select(*group, aggregate("total").over(earlier).alias("before_block"))
     )
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn("within_block", aggregate(value).over(so_far)).join(carried, group)
+    within_block = {
+        "within_block": aggregate(value).over(so_far),
+        "repeats": F.row_number().over(so_far) > F.rank().over(so_far),
+    }
+    return rows.withColumns(within_block).join(carried, group)

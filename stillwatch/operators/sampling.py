@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 from stillwatch.functions.times import period_start
 
+CAMERA = ("camera_id",)
+
+# What decides between frames with the same time, in each table: a resend beats its original.
+ENTRY_TIES = ("frame_id", "entry_id")
+MESSAGE_TIES = ("frame_id", "partition_no", "log_offset")
+IMAGE_TIES = ("frame_id", "image_id")
+
 
 def with_event_time(frames: DataFrame, column: Column | str = "timestamp") -> DataFrame:
     """Add ``ts``, the event time, from epoch seconds taken to the nearest microsecond."""
@@ -25,32 +32,42 @@ def sample_latest(
     frames: DataFrame,
     ties: Sequence[str] = ("frame_id",),
     every: int = 1,
-    keys: Sequence[str] = ("camera_id",),
+    keys: Sequence[str] = CAMERA,
     summaries: Sequence[Column] = (),
 ) -> DataFrame:
     """Keep each camera's latest frame in every window, and add ``window_start``.
 
     The latest frame has the greatest ``ts``, then the greatest ``ties``. Whatever the other
     frames showed is lost, except for the aggregates named in ``summaries``. Frames without a
-    time or a key are ignored. All columns travel through the shuffle, so select first.
+    time are ignored. All columns travel through the shuffle, so select first.
 
     Each task thins its own frames before the shuffle, and windows are part of the shuffle key,
     so a busy camera is spread over the cluster. A stream needs a watermark on ``ts``; it emits
     each sample once, when the watermark has passed it, with its ``window`` as the event time.
     """
-    rank = ["ts", *ties]
-    rest = [name for name in frames.columns if name not in (*keys, *rank)]
-    timed = frames.dropna(subset=["ts", *keys])
+    timed = frames.where("ts IS NOT NULL")
+    if frames.isStreaming:
+        windows = timed.withColumn("window", F.window("ts", f"{every} seconds"))
+        samples = latest_of_each(windows, ["window", *keys], ties, summaries)
+        return samples.withColumn("window_start", F.col("window.start"))
+    return latest_of_each(assign_windows(timed, every), ["window_start", *keys], ties, summaries)
+
+
+def latest_of_each(
+    frames: DataFrame, group: Sequence[str], ties: Sequence[str], summaries: Sequence[Column] = ()
+) -> DataFrame:
+    """The row of each group with the greatest ``ts``, and then the greatest ``ties``."""
+    rest = [name for name in frames.columns if name not in (*group, "ts", *ties)]
     # Rebuilding ts drops its watermark tag, as a stream may have only one event-time column.
-    untagged = F.timestamp_micros(F.unix_micros("ts")).alias("ts")
+    untagged = F.expr("timestamp_micros(unix_micros(ts)) AS ts")
     latest = F.max(F.struct(untagged, *ties, *rest)).alias("latest")
-    if frames.isStreaming:
-        windows = timed.groupBy(F.window("ts", f"{every} seconds"), *keys).agg(latest, *summaries)
-        windows = windows.withColumn("window_start", F.col("window.start"))
-    else:
-        windows = assign_windows(timed, every).groupBy("window_start", *keys)
-        windows = windows.agg(latest, *summaries)
-    return windows.select("*", "latest.*").drop("latest")
+    return frames.groupBy(*group).agg(latest, *summaries).select("*", "latest.*").drop("latest")
+
+
+def sample_entries(entries: DataFrame, *columns: str) -> DataFrame:
+    """The latest frame-log entry of each camera and second, with its flag and other columns."""
+    needed = entries.selectExpr("camera_id", "ts", *ENTRY_TIES, "movement", *columns)
+    return sample_latest(needed, ENTRY_TIES)
 
 
 def moving_frames(frames: DataFrame, flag: str = "movement") -> DataFrame:

@@ -1,7 +1,8 @@
 """Motion sessions over sampled frames, under three rules.
 
 The input has at most one row per key and second, as `sample_latest` leaves it, with ``ts`` and
-a boolean flag. Sessions that are still open at the end of the input are closed.
+a boolean flag. Sessions that are still open at the end of the input are closed. The forms for
+streams are in `stillwatch.streaming.sessions`.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from stillwatch.functions.columns import sha256
 from stillwatch.functions.times import (
     HOUR,
+    MINUTE,
     period_of,
     periods_covered,
     seconds_between,
@@ -21,7 +23,7 @@ from stillwatch.functions.times import (
 )
 from stillwatch.operators.capping import cut_sessions, seconds_by_block
 from stillwatch.operators.ordered import collapse_runs
-from stillwatch.operators.sampling import moving_frames
+from stillwatch.operators.sampling import CAMERA, moving_frames
 
 # Default limits of the session rules, in seconds.
 GAP = 60
@@ -33,10 +35,6 @@ INACTIVITY = "Inactivity"
 MAX_DURATION_REACHED = "Max Duration"
 MOVEMENT_STOPPED = "Movement Stopped"
 
-CAMERA = ("camera_id",)
-
-_MEMBERSHIP_BUCKET_SECONDS = 60
-
 
 def require_positive(**seconds: int) -> None:
     for name, value in seconds.items():
@@ -59,31 +57,9 @@ def capped_sessions(
     """
     require_positive(gap=gap, max_duration=max_duration)
     blocks = seconds_by_block(moving_frames(samples, flag), keys, block_seconds)
-    sessions = cut_sessions(blocks, keys, F.lit(gap), F.lit(max_duration))
-    columns = capped_columns(F.col("first"), F.col("last"), F.col("events"), gap, max_duration)
-    return sessions.select(*keys, *columns)
-
-
-def capped_columns(
-    first: Column, last: Column, events: Column, gap: int, max_duration: int
-) -> list[Column]:
-    """A capped session's columns, from its first and last epoch second.
-
-    The reason names the deadline that comes first; a tie counts as inactivity.
-    """
-    capped = first + max_duration < last + gap
-    return [
-        F.timestamp_seconds(first).alias("start_time"),
-        F.timestamp_seconds(last).alias("end_time"),
-        (last - first).alias("duration"),
-        events.alias("events_processed"),
-        F.when(capped, MAX_DURATION_REACHED).otherwise(INACTIVITY).alias("reason"),
-    ]
-
-
-def capped_deadline(gap: int = GAP, max_duration: int = MAX_DURATION) -> Column:
-    """The epoch second at which a capped session closes unless more motion comes."""
-    return F.least(F.unix_seconds("end_time") + gap, F.unix_seconds("start_time") + max_duration)
+    sessions = cut_sessions(blocks, keys, gap, max_duration)
+    spans = sessions.select(*keys, *whole_second_span("first", "last", "events"))
+    return with_capped_reason(spans, gap, max_duration)
 
 
 def run_sessions(
@@ -98,33 +74,17 @@ def run_sessions(
     There is no length limit. Gaps are measured in whole seconds, but reported times are exact.
     """
     require_positive(timeout=timeout)
-
-    def in_time(earlier: Column, later: Column) -> Column:
-        return whole_seconds_between(earlier["ts"], later["ts"]) < timeout
-
+    in_time = whole_seconds_between("previous.ts", "current.ts") < timeout
     runs = collapse_runs(
         samples.withColumn("moving", F.coalesce(flag, F.lit(False))),
         keys,
-        ["moving"],
-        lambda earlier, later: in_time(earlier, later) & (earlier["moving"] == later["moving"]),
+        fields=["moving"],
+        continues=in_time & F.expr("previous.moving = current.moving"),
         wanted=F.col("first.moving"),
         block_seconds=block_seconds,
     )
-    stopped = in_time(F.col("last"), F.col("next"))
-    return runs.select(
-        *keys, *run_columns(F.col("first.ts"), F.col("last.ts"), F.col("rows"), stopped)
-    )
-
-
-def run_columns(start: Column, end: Column, events: Column, stopped: Column) -> list[Column]:
-    """A run session's columns. ``stopped`` says whether a still sample closed it."""
-    return [
-        start.alias("start_time"),
-        end.alias("end_time"),
-        seconds_between(start, end).alias("duration"),
-        events.alias("events_processed"),
-        F.when(stopped, MOVEMENT_STOPPED).otherwise(INACTIVITY).alias("reason"),
-    ]
+    stopped = whole_seconds_between("last.ts", "next.ts") < timeout
+    return runs.select(*keys, *run_columns("first.ts", "last.ts", "length", stopped))
 
 
 def gap_sessions(
@@ -139,21 +99,38 @@ def gap_sessions(
     runs = collapse_runs(
         moving_frames(samples, flag),
         keys,
-        [],
-        lambda earlier, later: whole_seconds_between(earlier["ts"], later["ts"]) < gap,
+        fields=[],
+        continues=whole_seconds_between("previous.ts", "current.ts") < gap,
         block_seconds=block_seconds,
     )
-    first, last = F.unix_seconds("first.ts"), F.unix_seconds("last.ts")
-    return runs.select(*keys, *gap_columns(first, last, F.col("rows")))
+    span = whole_second_span("unix_seconds(first.ts)", "unix_seconds(last.ts)", "length")
+    return runs.select(*keys, *span)
 
 
-def gap_columns(first: Column, last: Column, events: Column) -> list[Column]:
-    """A gap session's columns, from its first and last epoch second."""
+def whole_second_span(first: str, last: str, events: str) -> list[Column]:
+    """The columns of a capped or gap session, from its first and last epoch second."""
     return [
-        F.timestamp_seconds(first).alias("start_time"),
-        F.timestamp_seconds(last).alias("end_time"),
-        (last - first).alias("duration"),
-        events.alias("events_processed"),
+        F.expr(f"timestamp_seconds({first}) AS start_time"),
+        F.expr(f"timestamp_seconds({last}) AS end_time"),
+        F.expr(f"{last} - {first} AS duration"),
+        F.expr(f"{events} AS events_processed"),
+    ]
+
+
+def with_capped_reason(sessions: DataFrame, gap: int, max_duration: int) -> DataFrame:
+    """Add ``reason``, after the deadline that comes first. A tie counts as inactivity."""
+    capped = F.col("duration") > max_duration - gap
+    return sessions.withColumn("reason", F.when(capped, MAX_DURATION_REACHED).otherwise(INACTIVITY))
+
+
+def run_columns(start: str, end: str, events: str, stopped: Column) -> list[Column]:
+    """The columns of a run session. ``stopped`` says whether a still sample closed it."""
+    return [
+        F.expr(f"{start} AS start_time"),
+        F.expr(f"{end} AS end_time"),
+        seconds_between(start, end).alias("duration"),
+        F.expr(f"{events} AS events_processed"),
+        F.when(stopped, MOVEMENT_STOPPED).otherwise(INACTIVITY).alias("reason"),
     ]
 
 
@@ -169,19 +146,20 @@ def attach_sessions(
     """Keep the samples that lie in a session, and add columns of that session to them.
 
     ``columns`` maps each new name to a session column. The range join runs as an equi-join on
-    minute buckets, so a sample meets only the few sessions of its own camera and minute.
+    minutes, so a sample meets only the few sessions of its own camera and minute.
     """
-    bucket = _MEMBERSHIP_BUCKET_SECONDS
-    ranges = sessions.select(
+    ranges = sessions.withColumn(
+        "minute", F.explode(periods_covered("start_time", "end_time", MINUTE))
+    ).selectExpr(
+        "minute",
         *keys,
-        F.explode(periods_covered("start_time", "end_time", bucket)).alias("bucket"),
-        F.unix_seconds("start_time").alias("from_second"),
-        F.unix_seconds("end_time").alias("to_second"),
-        *(F.col(source).alias(name) for name, source in columns.items()),
+        "unix_seconds(start_time) AS from_second",
+        "unix_seconds(end_time) AS to_second",
+        *(f"{source} AS {name}" for name, source in columns.items()),
     )
     return (
-        samples.withColumn("bucket", period_of("ts", bucket))
-        .join(ranges, ["bucket", *keys])
-        .where(F.unix_seconds("ts").between(F.col("from_second"), F.col("to_second")))
-        .select(*samples.columns, *columns)
+        samples.withColumn("minute", period_of("ts", MINUTE))
+        .join(ranges, ["minute", *keys])
+        .where("unix_seconds(ts) BETWEEN from_second AND to_second")
+        .selectExpr(*samples.columns, *columns)
     )

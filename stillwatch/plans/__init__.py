@@ -1,4 +1,7 @@
-"""Complete jobs and reports. Each runs as ``name(spark, data_dir)`` over a folder of tables.
+"""Ready-made jobs and reports. Each runs as ``name(spark, data_dir)`` over a folder of tables.
+
+Those that write tables take an ``output`` folder. Without one, they write to a new folder under
+``spark.checkpoint.dir`` that lasts as long as the application.
 
 The ``*_sql`` modules state the same results in plain DuckDB SQL, which the tests compare with.
 """

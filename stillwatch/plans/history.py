@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stillwatch.functions.times import monday_of, utc_date
+from stillwatch.jobs.loads import SessionLoader
 from stillwatch.operators import metrics, sampling, sessions
 from stillwatch.operators.descriptions import describe_capped_sessions, describe_run_sessions
 from stillwatch.operators.ordered import with_running_sum
-from stillwatch.runtime import materialize
+from stillwatch.runtime import materialize, output_folder
 from stillwatch.sources.tables import read_table
 
-ENTRY_TIES = ("frame_id", "entry_id")
-ENTRY_COLUMNS = ("camera_id", "ts", *ENTRY_TIES, "movement")
-
-
-def sample_entries(entries: DataFrame) -> DataFrame:
-    """The latest log entry of each camera and second. A resent frame beats its original."""
-    return sampling.sample_latest(entries.select(*ENTRY_COLUMNS), ENTRY_TIES)
-
 
 def log_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sample_entries(read_table(spark, data_dir, "frame_log"))
+    """The latest log entry of each camera and second, which all session reports start from."""
+    return sampling.sample_entries(read_table(spark, data_dir, "frame_log"))
 
 
 def stored_log_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +28,11 @@ def stored_log_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest frame of each camera and second, and how many distinct frames it stands for."""
-    entries = read_table(spark, data_dir, "frame_log").select(*ENTRY_COLUMNS)
+    entries = read_table(spark, data_dir, "frame_log").select(
+        "camera_id", "ts", *sampling.ENTRY_TIES, "movement"
+    )
     frames = F.count_distinct("ts", "frame_id").alias("frames")
-    return sampling.sample_latest(entries, ENTRY_TIES, summaries=[frames]).select(
+    return sampling.sample_latest(entries, sampling.ENTRY_TIES, summaries=[frames]).select(
         "camera_id", "window_start", "ts", "frame_id", "entry_id", "movement", "frames"
     )
 
@@ -53,6 +52,17 @@ def gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.gap_sessions(log_samples(spark, data_dir))
 
 
+def upsert_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the log into a session table week by week of arrival, revising sessions on the way."""
+    entries = read_table(spark, data_dir, "frame_log")
+    loader = SessionLoader(spark, output_folder(spark, output))
+    for (monday,) in sorted(entries.select(monday_of(utc_date("arrived_at"))).distinct().collect()):
+        start = datetime.combine(monday, time.min, UTC)
+        end = datetime.combine(monday + timedelta(days=6), time.max, UTC)
+        loader.load(entries.where(F.col("arrived_at").between(start, end)), monday)
+    return loader.sessions()
+
+
 def session_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each moving sample with its session, and its place in that session, under both rules."""
     members = materialize(

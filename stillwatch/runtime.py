@@ -1,17 +1,15 @@
-"""The Spark session, the cluster's shared folder and the tables staged in it."""
+"""Session settings, the cluster's shared folder and the tables staged in it."""
 
 from __future__ import annotations
 
-import io
 import tempfile
 import uuid
-import zipfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
-from importlib import resources
 
-from pyspark import SparkContext
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stillwatch.sources.filesystem import Location
@@ -19,20 +17,22 @@ from stillwatch.sources.filesystem import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # A row can hold megabytes of pixels, so the usual 4,096 rows per batch would not fit.
+    # Pictures are up to 40 times larger in memory than on disk, so work is dealt out in
+    # smaller portions than Spark would choose from the compressed sizes.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Unlike the default form, this one has statistics by which a time filter can skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
-def build_session(name: str = "stillwatch", master: str | None = None) -> SparkSession:
-    """A session with defaults that suit pictures. Settings given to spark-submit win."""
-    builder = SparkSession.builder.appName(name)
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in SESSION_DEFAULTS.items():
-        if not spark.sparkContext.getConf().contains(key):
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SESSION_DEFAULTS) -> None:
+    """Give the session each of the settings that its owner has not chosen."""
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 @contextmanager
@@ -63,28 +63,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Where a job writes: the given folder, or else a new one in the shared folder."""
-    return output or f"{shared_folder(spark)}/stillwatch-output-{uuid.uuid4().hex}"
-
-
 @cache
 def _scratch_root(context: SparkContext, shared: str) -> str:
-    root = Location(SparkSession(context), f"{shared}/stillwatch-scratch-{uuid.uuid4().hex}")
+    root = Location(context, f"{shared}/stillwatch-{uuid.uuid4().hex}")
     return root.make_scratch_folder().qualified()
 
 
-def scratch_path(spark: SparkSession, suffix: str = "") -> str:
+def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder that lasts as long as the application."""
-    root = _scratch_root(spark.sparkContext, shared_folder(spark))
-    return f"{root}/{uuid.uuid4().hex}{suffix}"
+    return f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, path: str, layout: Sequence[str] = ()) -> None:
-    """Write a new Parquet folder, with timestamps in the form that filters can prune by."""
-    micros = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-    with session_settings(rows.sparkSession, micros):
-        rows.write.partitionBy(*layout).parquet(path)
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a job writes: the given folder, or else one that lasts as long as the application."""
+    return output or scratch_path(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -94,23 +86,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     the columns it needs.
     """
     path = scratch_path(rows.sparkSession)
-    write_parquet(rows, path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@cache
-def ship_package(context: SparkContext) -> None:
-    """Send this package to the Python workers, so that they need not have it installed."""
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        folders = [(__package__, resources.files(__package__))]
-        for prefix, folder in folders:
-            for entry in folder.iterdir():
-                if entry.is_dir():
-                    folders.append((f"{prefix}/{entry.name}", entry))
-                elif entry.name.endswith(".py"):
-                    archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
-    spark = SparkSession(context)
-    target = Location(spark, scratch_path(spark, ".zip"))
-    target.write(content.getvalue())
-    context.addPyFile(str(target))
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block. Unlike `materialize`, this leaves no files behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def side_by_side[T](*actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at the same time, so that small ones fill idle cores."""
+    in_this_job = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(in_this_job(action)) for action in actions]
+        return [action.result() for action in running]

@@ -1,24 +1,32 @@
-"""Small file operations on whichever file system Spark itself uses for a path."""
+"""Small file operations, on whichever file system a path names."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import SparkContext
 
 
 class Location:
-    """A file or folder reached through the session's Hadoop configuration."""
+    """A file or folder, reached through Spark's Hadoop configuration. Not for use in tasks."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    def __init__(self, context: SparkContext, path: str):
+        self._context = context
         self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self._text}/{name}")
+        return Location(self._context, f"{self._text}/{name}")
 
     def qualified(self) -> str:
         """The path with its scheme, so that it means the same on every machine."""
@@ -27,11 +35,15 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """Bytes in the file, or in all files under the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
-        """Sorted names of the folder's entries; none if it does not exist."""
+        """Names of the folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
     def make_folder(self) -> Location:
         self._system.mkdirs(self._path)
@@ -45,13 +57,18 @@ class Location:
         self._system.deleteOnExit(self._path)
         return self
 
-    def write(self, content: bytes = b"") -> None:
-        """Create the file. Fails if it exists."""
-        stream = self._system.create(self._path, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+    def add_file(self, name: str, content: bytes) -> Location:
+        """Put a file into this folder, all at once, unless one of that name is there."""
+        target = self / name
+        if not target.exists():
+            draft = self / draft_name()
+            stream = self._system.create(draft._path)
+            try:
+                stream.write(content)
+            finally:
+                stream.close()
+            draft.move_to(target)
+        return target
 
     def read(self) -> bytes:
         stream = self._system.open(self._path)
@@ -61,5 +78,34 @@ class Location:
             stream.close()
 
     def move_to(self, target: Location) -> None:
+        if target.exists():
+            raise FileExistsError(str(target))
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
+
+
+def draft_name() -> str:
+    """A name for unfinished output. Spark's readers skip names that start with an underscore."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
+def open_in_task(path: str) -> pa.NativeFile:
+    """Open a file for ranged reads from a Python task, which has no access to Hadoop."""
+    system, inner_path = _arrow_file_system(path)
+    return system.open_input_file(inner_path)
+
+
+@contextmanager
+def create_in_task(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears under its name only when whole, so a retried task is harmless."""
+    system, inner_folder = _arrow_file_system(folder)
+    draft = f"{inner_folder}/{draft_name()}"
+    with system.open_output_stream(draft) as stream:
+        yield stream
+    system.move(draft, f"{inner_folder}/{name}")
+
+
+def _arrow_file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """Resolve a path in Hadoop's spelling, which does not escape special characters."""
+    root, rest = re.fullmatch(r"(\w+:(?://[^/]*)?)?(.*)", path, re.DOTALL).groups()
+    return fs.FileSystem.from_uri((root or "file:").replace("s3a:", "s3:") + quote(rest))

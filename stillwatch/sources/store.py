@@ -1,142 +1,172 @@
-"""Result tables that can be rewritten, appended to and upserted safely on plain Parquet."""
+"""Result tables on plain Parquet that are safe to write again after a failure or a rerun.
+
+Each write goes to a hidden folder and is then renamed to ``version=<number>``. Readers thus never
+see half a write, and a write under a number that exists is skipped, which makes retried
+micro-batches and repeated loads harmless. Nothing is ever overwritten or removed. A table must
+have one writer at a time.
+"""
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stillwatch.runtime import write_parquet
-from stillwatch.sources.filesystem import Location
+from stillwatch.runtime import side_by_side
+from stillwatch.sources.filesystem import Location, draft_name
 
 DELETED = "deleted"
 """Optional boolean column of an upsert that removes the row with that key."""
 
+_DESCRIPTION = "_table.json"
+_COMPACT_AFTER = 32
+
+Schema = StructType | str
+
 
-class Commit(NamedTuple):
-    """One finished write: the table's ``full`` content, or a ``delta`` on top of it."""
+class LogTable:
+    """A table that each write adds rows to. Any Parquet reader can read its folder.
+
+    ``layout`` names the columns that files are partitioned by.
+    """
+
+    kind = "log"
+    key: Sequence[str] = ()
+
+    def __init__(self, spark: SparkSession, path: str, layout: Sequence[str] = ()):
+        self.spark = spark
+        self.folder = Location(spark.sparkContext, path)
+        self.layout = layout
+
+    def versions(self, before: int | None = None) -> list[int]:
+        names = (name.partition("=") for name in self.folder.names())
+        numbers = sorted(int(number) for prefix, _, number in names if prefix == "version")
+        return [number for number in numbers if before is None or number < before]
+
+    def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Store rows under a version, by default the next one, and return that version's rows."""
+        if version is None:
+            version = max(self.versions(), default=-1) + 1
+        target = self.folder / f"version={version}"
+        if not target.exists():
+            description = {"kind": self.kind, "key": self.key, "schema": rows.schema.jsonValue()}
+            self.folder.add_file(_DESCRIPTION, json.dumps(description).encode())
+            draft = self.folder / draft_name()
+            rows.write.partitionBy(*self.layout).parquet(str(draft))
+            draft.move_to(target)
+        return self._scan([version], rows.schema).drop("version")
+
+    def read(self, before: int | None = None, schema: Schema | None = None) -> DataFrame:
+        """The rows as they are now, or as they were before a version.
+
+        With a ``schema``, a table that has not been written yet reads as empty.
+        """
+        return self._scan(self.versions(before), schema).drop("version")
 
-    version: int
-    kind: str
-    attempt: str
+    def read_version(self, version: int) -> DataFrame:
+        """The rows of a single write."""
+        return self._scan([version], None).drop("version")
 
-    @classmethod
-    def parse(cls, name: str) -> Commit:
-        version, kind, attempt = name.split("-")
-        return cls(int(version), kind, attempt)
+    def _scan(self, versions: list[int], schema: Schema | None) -> DataFrame:
+        if schema is None:
+            schema = StructType.fromJson(_describe(self.folder)["schema"])
+        elif isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
+        reader = self.spark.read.schema(StructType(list(schema)).add("version", "long"))
+        if not versions:
+            return reader.parquet().limit(0)
+        folders = (f"{self.folder}/version={version}" for version in versions)
+        rows = reader.option("basePath", str(self.folder)).parquet(*folders)
+        return rows.select(*schema.names, "version") if self.layout else rows
 
-    def __str__(self) -> str:
-        return f"{self.version:010d}-{self.kind}-{self.attempt}"
 
+class SnapshotTable(LogTable):
+    """A table whose whole content each write replaces."""
 
-class Table:
-    """A folder with one Parquet sub-folder per write.
+    kind = "snapshot"
 
-    A write counts once its marker exists in ``_commits``, so readers never see half of one and
-    a failed job leaves the table as it was. A write under a version that exists is skipped,
-    which makes retried micro-batches and repeated loads harmless. No file is ever overwritten
-    or removed. There must be one writer at a time.
+    def read(self, before: int | None = None, schema: Schema | None = None) -> DataFrame:
+        return self._scan(self.versions(before)[-1:], schema).drop("version")
 
-    With a ``key``, a row supersedes earlier rows of that key. ``layout`` names the columns that
-    files are partitioned by; in a keyed table they must follow from the key.
+
+class KeyedTable(LogTable):
+    """A table in which each write inserts, updates or deletes rows, at most one for each key.
+
+    A write stores only its own rows and a read picks each key's newest. Every so often the
+    current rows are stored as a snapshot, from which later reads start. ``layout`` must be part
+    of ``key``, so that filters on it skip files.
     """
 
+    kind = "keyed"
+
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: Sequence[str] = ()
+        self, spark: SparkSession, path: str, key: Sequence[str], layout: Sequence[str] = ()
     ):
-        self.spark = spark
-        self.folder = Location(spark, path)
-        self.key = list(key)
-        self.layout = list(layout)
-
-    def commits(self) -> list[Commit]:
-        return [Commit.parse(name) for name in (self.folder / "_commits").names()]
-
-    def has_version(self, version: int) -> bool:
-        return any(commit.version == version for commit in self.commits())
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Make the rows the table's whole content, and return them as stored."""
-        return self._commit(rows, "full", version)
-
-    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add rows to a table without a key, and return them as stored."""
-        if self.key:
-            raise ValueError("a keyed table takes upserts, not appends")
-        return self._commit(rows, "delta", version)
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Insert, update or delete rows, at most one per key, and return them as stored."""
-        if not self.key:
-            raise ValueError("an upsert needs a table with a key")
-        return self._commit(rows, "delta", version)
-
-    def compact(self, max_deltas: int = 0) -> None:
-        """Fold the current content into one write, if reading it takes more deltas than given."""
-        current = self._current()
-        if len(current) > max_deltas + 1:
-            self._write(self.read(), "full", current[-1].version)
-
-    def read(self, before: int | None = None, empty: str | StructType | None = None) -> DataFrame:
-        """The current rows, or those that were current before the given version.
-
-        A table without writes reads as no rows of the schema ``empty``, if that is given.
-        """
-        current = self._current(before)
-        if not current:
-            if empty is None:
-                raise FileNotFoundError(f"nothing has been written to {self.folder}")
-            return self.spark.createDataFrame([], empty).limit(0)
-        rows = self._scan(current)
-        if self.key and len(current) > 1:
-            same_key = Window.partitionBy(*dict.fromkeys(self.key + self.layout))
-            age = F.row_number().over(same_key.orderBy(F.desc("commit")))
-            rows = rows.withColumn("commit", age).where(F.col("commit") == 1)
-        return self._visible(rows)
-
-    def _current(self, before: int | None = None) -> list[Commit]:
-        commits = [c for c in self.commits() if before is None or c.version < before]
-        last_full = max((i for i, c in enumerate(commits) if c.kind == "full"), default=0)
-        return commits[last_full:]
-
-    def _commit(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
-        commits = self.commits()
-        newest = commits[-1].version if commits else -1
-        version = newest + 1 if version is None else version
-        commit = next((c for c in commits if c.version == version), None)
-        if commit is None:
-            if version < newest:
-                raise ValueError(f"{self.folder} is at version {newest}, past {version}")
-            commit = self._write(rows, kind, version)
-        return self._visible(self._scan([commit]))
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> Commit:
-        if self.key and DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        commit = Commit(version, kind, uuid.uuid4().hex[:12])
-        target = self.folder / f"commit={commit}"
-        write_parquet(rows, str(target), self.layout)
-        (target / "_schema.json").write(rows.schema.json().encode())
-        (self.folder / f"_commits/{commit}").write()
-        return commit
+        super().__init__(spark, path, layout)
+        self.key = key
+        self._compacted = SnapshotTable(spark, f"{path}/_compacted", layout)
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        stored = (self.folder / f"commit={commits[-1]}/_schema.json").read()
-        schema = StructType.fromJson(json.loads(stored)).add("commit", "string")
-        reader = self.spark.read.schema(schema).option("basePath", str(self.folder))
-        return reader.parquet(*(f"{self.folder}/commit={c}" for c in commits)).select(schema.names)
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        if self.key:
-            rows = rows.where(~F.col(DELETED)).drop(DELETED)
-        return rows.drop("commit")
+    def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        if DELETED not in rows.columns:
+            rows = rows.withColumn(DELETED, F.lit(False))
+        stored = super().write(rows, version)
+        if len(self._live_versions()[1]) > _COMPACT_AFTER:
+            self.compact()
+        return stored
+
+    def read(self, before: int | None = None, schema: Schema | None = None) -> DataFrame:
+        snapshot, changes = self._live_versions(before)
+        if not snapshot and not changes:
+            return self._scan([], schema).drop("version", DELETED)
+        rows = self._scan(changes, None)
+        if snapshot:
+            rows = rows.unionByName(self._compacted._scan(snapshot, None))
+        if len(snapshot + changes) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
+            rows = rows.withColumn("version", F.row_number().over(newest_first))
+            rows = rows.where("version = 1")
+        return rows.where(~F.col(DELETED)).drop("version", DELETED)
+
+    def compact(self) -> None:
+        """Store the current rows as a snapshot, so that reading them needs no shuffle."""
+        if changes := self._live_versions()[1]:
+            self._compacted.write(self.read().withColumn(DELETED, F.lit(False)), changes[-1])
+
+    def _live_versions(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        snapshot = self._compacted.versions(before)[-1:]
+        return snapshot, [v for v in self.versions(before) if not snapshot or v > snapshot[0]]
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the content of the table at a path and return the rows as stored."""
-    return Table(rows.sparkSession, path).replace(rows)
+    """Make the rows the whole content of the table at a path, and return them as stored."""
+    return SnapshotTable(rows.sparkSession, path).write(rows)
+
+
+def save_all(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """`save` several tables under one folder at the same time."""
+    writes = (partial(save, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, side_by_side(*writes), strict=True))
+
+
+def load(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that this library wrote, or of plain Parquet data."""
+    folder = Location(spark.sparkContext, path)
+    if not (folder / _DESCRIPTION).exists():
+        return spark.read.parquet(path)
+    match _describe(folder):
+        case {"kind": KeyedTable.kind, "key": key}:
+            return KeyedTable(spark, path, key).read()
+        case {"kind": SnapshotTable.kind}:
+            return SnapshotTable(spark, path).read()
+    return LogTable(spark, path).read()
+
+
+def _describe(folder: Location) -> dict:
+    description = folder / _DESCRIPTION
+    if not description.exists():
+        raise FileNotFoundError(f"nothing has been written to {folder}")
+    return json.loads(description.read())

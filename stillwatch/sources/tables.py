@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stillwatch.runtime import apply_defaults
+
 SCHEMAS = {
     "frame_messages": (
         "log_offset bigint, partition_no int, appended_at timestamp, "
@@ -27,28 +29,28 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``."""
-    return read_as(spark, f"{data_dir}/{name}.parquet", name)
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet data at any path, with the schema of the named table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
-
+    apply_defaults(spark)
+    return _only_columns_of(name, spark.read.schema(SCHEMAS[name]).parquet(path))
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan over all cores by its first column, if it has far fewer splits than cores.
 
-    Pictures compress so well that a file of one split can hold minutes of work. A large table
-    has splits enough and is never shuffled here.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, scan.columns[0])
+def watch_as(spark: SparkSession, path: str, name: str, **options: str) -> DataFrame:
+    """A stream of the Parquet files that lie or arrive under a folder, as the named table."""
+    apply_defaults(spark)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **options)
+    return reader.parquet(path)
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are about to get heavy work, such as parsing or blurring."""
-    return spread(read_table(spark, data_dir, name))
+def _only_columns_of(name: str, rows: DataFrame) -> DataFrame:
+    """Leave out the columns that Spark derives from the names of partition folders."""
+    return rows.selectExpr(*(field.split()[0] for field in SCHEMAS[name].split(", ")))
