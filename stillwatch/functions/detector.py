@@ -68,6 +68,16 @@ class Frame:
     def regions(self) -> list[Region]:
         return find_regions(self.mask)
 
+    @cached_property
+    def light_shift(self) -> float:
+        """By how many levels the view as a whole is brighter than its background."""
+        return float(np.median(self.smooth.astype(np.int16) - self.background))
+
+    @cached_property
+    def relit_change(self) -> np.ndarray:
+        """The signed difference from the background that the overall light does not explain."""
+        return self.smooth - (self.background + self.light_shift)
+
 
 class Measure(NamedTuple):
     """A value of a frame, with its Spark type."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType, TimestampType
@@ -33,6 +35,12 @@ class Lookup:
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT))
         self.is_small = _bytes_in_memory(rows) <= int(limit)
 
+    def with_traffic(self, traffic: DataFrame) -> Lookup:
+        """The same table for other facts, without measuring it again."""
+        other = copy(self)
+        other.traffic = traffic
+        return other
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join, with the facts on the left."""
         if self.is_small:

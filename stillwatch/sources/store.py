@@ -71,6 +71,11 @@ class LogTable:
         """The rows of a single write."""
         return self._scan([version], None).drop("version")
 
+    def watch(self, schema: Schema) -> DataFrame:
+        """A stream of all rows that have been or will be written."""
+        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(str(self.folder.make_folder()))
+
     def _scan(self, versions: list[int], schema: Schema | None) -> DataFrame:
         if schema is None:
             schema = StructType.fromJson(_describe(self.folder)["schema"])

@@ -1 +1 @@
-"""Standing jobs on Structured Streaming."""
+"""Standing jobs on Structured Streaming, and the stateful operators they are made of."""
