@@ -69,7 +69,7 @@ def _spread_pieces(probed: DataFrame, piece_bytes: int) -> DataFrame:
     pieces = probed.selectExpr("*", f"explode({starts}) AS piece_start")
     pieces = pieces.withColumn("piece_frames", F.expr(length))
     cores = probed.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, pieces.count() // _PIECES_PER_TASK)
+    tasks = cores if pieces.isStreaming else max(cores, pieces.count() // _PIECES_PER_TASK)
     return pieces.repartition(tasks, "video_id", "piece_start")
 
 

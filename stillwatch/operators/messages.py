@@ -67,7 +67,8 @@ _MOVEMENT = """
 
 def with_camera_key(records: DataFrame, default: str = DEFAULT_CAMERA) -> DataFrame:
     """Add ``camera_id``: the record's key as text, or the default if it has none."""
-    return records.withColumn("camera_id", F.coalesce(F.expr("string(msg_key)"), F.lit(default)))
+    key = F.expr("make_valid_utf8(string(msg_key))")
+    return records.withColumn("camera_id", F.coalesce(key, F.lit(default)))
 
 
 def decode_messages(

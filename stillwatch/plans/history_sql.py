@@ -1,33 +1,35 @@
-"""DuckDB statements of the results in `history`, for a connection whose time zone is UTC."""
-
-LOG_SAMPLES_SQL = """
-SELECT camera_id, ts, frame_id, entry_id, movement, payload_bytes,
-       coalesce(movement, false) AS moving, epoch(date_trunc('second', ts))::BIGINT AS s
-FROM frame_log
-WHERE ts IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY camera_id, s ORDER BY ts DESC, frame_id DESC, entry_id DESC) = 1
-"""
+"""DuckDB statements of the results in `history`, and the parts that other statements share."""
+
+
+def samples_of(frames: str, ties: str = "entry_id DESC") -> str:
+    """The latest frame of each camera and whole second ``s``."""
+    return f"""
+    SELECT *, coalesce(movement, false) AS moving, epoch_us(ts) // 1000000 AS s
+    FROM ({frames})
+    WHERE ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY camera_id, s ORDER BY ts DESC, frame_id DESC, {ties}) = 1
+    """
+
+
+def utc_date_of(time: str) -> str:
+    return f"make_timestamp(epoch_us({time}))::DATE"
 
 
 def capped_members_of(samples: str, gap: int = 60, limit: int = 120) -> str:
-    """Moving samples with ``first``, their session's start, found by hopping from cut to cut."""
+    """Moving samples with ``first``, their session's start, from a fold over each camera."""
     return f"""
-    WITH RECURSIVE
-    paced AS (
-        SELECT *, s - lag(s) OVER (PARTITION BY camera_id ORDER BY s) AS pause
-        FROM ({samples}) WHERE moving),
-    starts(camera_id, first) AS (
-        SELECT camera_id, s FROM paced WHERE pause IS NULL OR pause >= {gap}
-        UNION
-        SELECT starts.camera_id, min(paced.s)
-        FROM starts JOIN paced
-          ON paced.camera_id = starts.camera_id
-         AND paced.s > starts.first AND paced.s < starts.first + {limit} + {gap}
-        WHERE paced.s >= starts.first + {limit} OR paced.pause >= {gap}
-        GROUP BY starts.camera_id, starts.first)
-    SELECT paced.*, starts.first
-    FROM paced ASOF JOIN starts ON paced.camera_id = starts.camera_id AND paced.s >= starts.first
+    SELECT camera_id, unnest(members, recursive := true), unnest(firsts) AS first
+    FROM (
+        SELECT camera_id, list({{'s': s, 'ts': ts, 'frame_id': frame_id}} ORDER BY s) AS members,
+               list_reduce(
+                   list([s, pause] ORDER BY s),
+                   lambda known, next: list_append(
+                       known, if(next[2] < {gap} AND next[1] < known[-1] + {limit},
+                                 known[-1], next[1])),
+                   []::BIGINT[]) AS firsts
+        FROM (SELECT *, s - lag(s) OVER (PARTITION BY camera_id ORDER BY s) AS pause
+              FROM ({samples}) WHERE moving)
+        GROUP BY camera_id)
     """
 
 
@@ -66,10 +68,12 @@ def run_sessions_of(samples: str, keys: str = "camera_id") -> str:
     """
 
 
+LOG_SAMPLES_SQL = samples_of("FROM frame_log")
+
 SAMPLE_LATEST_SQL = f"""
 SELECT camera_id, to_timestamp(s) AS window_start, ts, frame_id, entry_id, movement, frames
 FROM ({LOG_SAMPLES_SQL})
-JOIN (SELECT camera_id, epoch(date_trunc('second', ts))::BIGINT AS s,
+JOIN (SELECT camera_id, epoch_us(ts) // 1000000 AS s,
              count(DISTINCT (ts, frame_id)) AS frames
       FROM frame_log GROUP BY ALL) USING (camera_id, s)
 """
@@ -89,12 +93,13 @@ GROUP BY camera_id, island
 """
 
 SESSION_FRAMES_SQL = f"""
+WITH c AS MATERIALIZED ({capped_members_of(LOG_SAMPLES_SQL)}),
+     r AS MATERIALIZED ({run_members_of(LOG_SAMPLES_SQL)})
 SELECT camera_id, ts, c.frame_id, to_timestamp(first) AS capped_start,
        row_number() OVER (PARTITION BY camera_id, first ORDER BY ts) AS capped_position,
        run_start,
        row_number() OVER (PARTITION BY camera_id, run_start ORDER BY ts) AS run_position
-FROM ({capped_members_of(LOG_SAMPLES_SQL)}) c
-JOIN ({run_members_of(LOG_SAMPLES_SQL)}) r USING (camera_id, ts)
+FROM c JOIN r USING (camera_id, ts)
 """
 
 SESSION_RULE_COMPARISON_SQL = f"""
@@ -135,3 +140,24 @@ SELECT rule, camera_id, count(*) AS sessions, sum(seconds)::BIGINT AS duration_s
 FROM (SELECT *, floor(duration)::BIGINT AS seconds FROM ({SESSIONS_BY_RULE_SQL}))
 GROUP BY GROUPING SETS ((rule, camera_id), (rule))
 """
+
+_WEEK_OF_ARRIVAL = f"date_trunc('week', {utc_date_of('arrived_at')})::DATE"
+_WEEKS_SQL = f"SELECT DISTINCT {_WEEK_OF_ARRIVAL} AS week FROM frame_log"
+
+# Every load's sessions are worked out from scratch, with the week as part of the camera's name.
+_ENTRIES_BY_LOAD_SQL = f"""
+SELECT * REPLACE ({{'id': camera_id, 'week': week}} AS camera_id)
+FROM frame_log JOIN ({_WEEKS_SQL}) ON {_WEEK_OF_ARRIVAL} <= week
+"""
+
+UPSERT_SESSIONS_SQL = f"""
+SELECT * EXCLUDE (weeks, absent),
+       list_min([w FOR w IN weeks IF w > coalesce(absent, '-infinity')]) AS changed_week
+FROM (
+    SELECT *, (SELECT max(week) FROM ({_WEEKS_SQL}) WHERE NOT list_contains(weeks, week)) AS absent
+    FROM (
+        SELECT camera_id.id AS camera_id, * EXCLUDE (camera_id), list(camera_id.week) AS weeks
+        FROM ({capped_sessions_of(samples_of(_ENTRIES_BY_LOAD_SQL))})
+        GROUP BY ALL))
+WHERE absent IS NULL OR absent < list_max(weeks)
+"""

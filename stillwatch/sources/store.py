@@ -53,7 +53,8 @@ class LogTable:
             version = max(self.versions(), default=-1) + 1
         target = self.folder / f"version={version}"
         if not target.exists():
-            description = {"kind": self.kind, "key": self.key, "schema": rows.schema.jsonValue()}
+            description = {"kind": self.kind, "key": self.key, "layout": self.layout}
+            description["schema"] = rows.schema.jsonValue()
             self.folder.add_file(_DESCRIPTION, json.dumps(description).encode())
             draft = self.folder / draft_name()
             rows.write.partitionBy(*self.layout).parquet(str(draft))
@@ -162,12 +163,11 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     folder = Location(spark.sparkContext, path)
     if not (folder / _DESCRIPTION).exists():
         return spark.read.parquet(path)
-    match _describe(folder):
-        case {"kind": KeyedTable.kind, "key": key}:
-            return KeyedTable(spark, path, key).read()
-        case {"kind": SnapshotTable.kind}:
-            return SnapshotTable(spark, path).read()
-    return LogTable(spark, path).read()
+    description = _describe(folder)
+    if description["kind"] == KeyedTable.kind:
+        return KeyedTable(spark, path, description["key"], description["layout"]).read()
+    table = SnapshotTable if description["kind"] == SnapshotTable.kind else LogTable
+    return table(spark, path, description["layout"]).read()
 
 
 def _describe(folder: Location) -> dict:

@@ -28,6 +28,7 @@ CHUNK_HEADER_BYTES = 8
 HEADER_FIELDS = {"declared": 48, "width": 64, "height": 68, "scale": 128, "rate": 132}
 
 _MIN_SIDE = 16
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class VideoReader(Protocol):
@@ -66,7 +67,7 @@ class AviFiles:
 
     def frames(self, first: str, count: str) -> Column:
         read = arrow_batched(read_avi_frames, "array<binary>")
-        return read("location", F.expr(first), F.expr(count), F.expr("3L * width * height"))
+        return read("location", F.expr(first), F.expr(count), "width", "height")
 
 
 class OpenCvFiles:
@@ -86,14 +87,16 @@ class OpenCvFiles:
         return read("location", F.expr(first), F.expr(count))
 
 
-def list_video_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_video_files(spark: SparkSession, folder: str, watch: bool = False) -> DataFrame:
     """A table of videos from a folder that has a sub-folder for each camera. No file is opened.
 
     ``video_id`` is a hash of the path and ``start_ts`` is the file's modification time. Where
-    better values are known, build a table with the same columns from them.
+    better values are known, build a table with the same columns from them. With ``watch``, the
+    result is a stream that also has the files that arrive later.
     """
     apply_defaults(spark)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    reader = (spark.readStream if watch else spark.read).format("binaryFile")
+    files = reader.schema(_FILE_LISTING).option("recursiveFileLookup", True).load(folder)
     return files.selectExpr(
         "xxhash64(path) AS video_id",
         "split_part(path, '/', -2) AS camera_id",
@@ -132,11 +135,11 @@ def read_avi_header(location: str) -> tuple[bytes, int] | None:
         return None
 
 
-def read_avi_frames(location: str, first: int, count: int, frame_bytes: int) -> list[bytes]:
-    stride = CHUNK_HEADER_BYTES + frame_bytes
+def read_avi_frames(location: str, first: int, count: int, width: int, height: int) -> list[bytes]:
+    stride = CHUNK_HEADER_BYTES + 3 * width * height
     with open_in_task(location) as file:
         data = file.read_at(count * stride, HEADER_BYTES + first * stride)
-    return [data[end - frame_bytes : end] for end in range(stride, len(data) + 1, stride)]
+    return [data[at + CHUNK_HEADER_BYTES : at + stride] for at in range(0, len(data), stride)]
 
 
 @contextmanager

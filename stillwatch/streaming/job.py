@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from stillwatch.runtime import cached, session_settings
 from stillwatch.sources.filesystem import Location
@@ -45,6 +46,7 @@ class LiveJob:
         self.output = output
         self._folder = Location(spark.sparkContext, output)
         self._writers: dict[str, DataStreamWriter] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def with_watermark(self, frames: DataFrame, lateness: int, clock: str = "ts") -> DataFrame:
         """Allow frames to trail the newest one by ``lateness`` seconds; later ones are dropped.
@@ -69,8 +71,14 @@ class LiveJob:
 
     def append_to(self, table: str, rows: DataFrame) -> None:
         """Add a query that appends each row to a table exactly once."""
+        self._schemas[table] = rows.schema
         self.add(table, rows.writeStream.format("parquet").option("path", self.path(table)))
 
+    def watch(self, table: str) -> DataFrame:
+        """A stream of the rows that `append_to` has committed to a table."""
+        folder = (self._folder / table).make_folder()
+        return self.spark.readStream.schema(self._schemas[table]).parquet(str(folder))
+
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]
     ) -> None:

@@ -148,4 +148,4 @@ def _close_by_own_clock(
         state.update((*pending, *(session or (0, 0, 0))))
         state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + 1)
     if results:
-        yield pd.DataFrame(results)
+        yield pd.DataFrame(results, columns=["camera_id", *Session._fields])

@@ -3,13 +3,21 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from stillwatch.operators.joins import BROADCAST_LIMIT_SETTING
+from stillwatch.runtime import session_settings
+from stillwatch.sources.tables import SCHEMAS
+from tests import made_up
+from tests.support import write_tables
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
+        .config("spark.stillwatch.statePartitions", "2")
+        .config("spark.driver.memory", "3g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Results are in UTC whatever the session says, so the tests run far away from it.
@@ -31,3 +39,27 @@ def fleet():
 def large_fleet():
     """Folder with the tables of about a thousand cameras."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_fleet(spark, tmp_path_factory):
+    """Folder with the tables of a few made-up cameras that do everything awkward."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables(spark))
+
+
+@pytest.fixture(scope="session")
+def empty_fleet(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+
+
+@pytest.fixture(params=["fleet", "odd_fleet"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Make every table count as too large to broadcast, as it would on a large cluster."""
+    limits = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        yield

@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -59,7 +61,6 @@ def table_rows(data_dir, name):
 
 def sql_table(sql, data_dir):
     with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
@@ -75,8 +76,19 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def pick(row, *names):
+    return {name: row[name] for name in names}
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _order(row):
-    exact = [(v is None, v) for _, v in sorted(row.items()) if not isinstance(v, float | None)]
+    exact = [(name, v) for name, v in sorted(row.items()) if not isinstance(v, float)]
     return repr(exact), [v for _, v in sorted(row.items()) if isinstance(v, float)]
 
 
@@ -101,7 +113,7 @@ def assert_same_rows(actual, expected):
 
 
 def _column_types(table):
-    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+    return [(f.name, "time" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
 
 
 def assert_matches_sql(frame, sql, data_dir):
