@@ -24,9 +24,12 @@ def seconds_by_block(
     samples: DataFrame, keys: Sequence[str], block_seconds: int = HOUR
 ) -> DataFrame:
     """The samples' sorted whole ``seconds``, one row per key and block of time."""
-    block_start = (period_of("ts", block_seconds) * block_seconds).alias("block_start")
+    # With all keys known not to be null, later joins add no filters of their own, and both uses
+    # of the blocks can share one computation.
+    block_start = F.coalesce(period_of("ts", block_seconds) * block_seconds, F.lit(0))
     return (
-        samples.groupBy(block_start, *keys)
+        samples.where(" AND ".join(f"{name} IS NOT NULL" for name in ("ts", *keys)))
+        .groupBy(block_start.alias("block_start"), *keys)
         .agg(F.expr("sort_array(collect_list(unix_seconds(ts))) AS seconds"))
         .withColumn("block_end", F.expr(f"block_start + {block_seconds}"))
     )

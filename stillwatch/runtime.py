@@ -23,6 +23,7 @@ SESSION_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Unlike the default form, this one has statistics by which a time filter can skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
