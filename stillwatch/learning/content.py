@@ -87,21 +87,22 @@ def _predict(rows: DataFrame, model: classifier.Model | None) -> DataFrame:
 
 
 def _contrast(frame: Frame) -> np.ndarray:
-    return frame.gray - (frame.background + frame.light_shift)
+    return frame.gray.astype(np.int32) - frame.background - int(frame.light_shift)
 
 
 def _features(contrast: np.ndarray) -> list[float]:
     layers = [contrast, -contrast]
     layers += [layer > level for layer in layers for level in CONTRASTS]
-    totals = np.zeros((len(layers), contrast.shape[0] + 1, contrast.shape[1] + 1))
+    # Running totals may wrap around in a huge picture, but their differences are still right.
+    totals = np.zeros((len(layers), contrast.shape[0] + 1, contrast.shape[1] + 1), np.int32)
     totals[:, 1:, 1:] = layers
-    totals = totals.cumsum(axis=1).cumsum(axis=2)
+    totals = totals.cumsum(axis=1, dtype=np.int32).cumsum(axis=2, dtype=np.int32)
     features = []
-    for window in WINDOWS:
-        height, width = np.minimum(window, contrast.shape)
+    for full_height, full_width in WINDOWS:
+        height, width = min(full_height, contrast.shape[0]), min(full_width, contrast.shape[1])
         columns = totals[:, height:] - totals[:, :-height]
         sums = columns[:, :, width:] - columns[:, :, :-width]
-        features += (sums.max(axis=(1, 2)) / np.prod(window)).tolist()
+        features += (sums.max(axis=(1, 2)) / (full_height * full_width)).tolist()
     return features
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stillwatch.functions.columns import in_chunks
 from stillwatch.functions.graph import least_connected
 from stillwatch.operators.joins import Lookup
 from stillwatch.runtime import materialize
@@ -36,7 +37,7 @@ def with_component(nodes: DataFrame, links: DataFrame, chunk_links: int = CHUNK_
 
 def _components(links: DataFrame, chunk_links: int, seed: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, chunk_links):
+        for chunk in in_chunks(batches, chunk_links):
             yield _local_roots(chunk, seed)
 
     local = links.select("a", "b").mapInArrow(contract, "node bigint, root bigint")
@@ -53,18 +54,6 @@ def _components(links: DataFrame, chunk_links: int, seed: int) -> DataFrame:
     return materialize(relabelled) if seed else relabelled
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    held, count = [], 0
-    for batch in batches:
-        held.append(batch)
-        count += len(batch)
-        if count >= rows:
-            yield pa.Table.from_batches(held)
-            held, count = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _local_roots(links: pa.Table, seed: int) -> pa.RecordBatch:
     ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
     # Roots are chosen in a scrambled order that all tasks share, as chains that are numbered

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stillwatch.functions.columns import each_of
+from stillwatch.functions.times import HOUR, period_of
 from stillwatch.operators.capping import cut_sessions, seconds_by_block
 from stillwatch.operators.detection import background_lookup, judge_frames
 from stillwatch.operators.frames import measure_frames
@@ -34,16 +36,24 @@ def sampling_loss(
     )
     # Longer windows are made of whole seconds, so the frames themselves are read only once.
     seconds = sample_latest(entries, ENTRY_TIES, summaries=[F.max("moving").alias("any_moving")])
+    # A block holds whole windows of every length, so one sort of it serves all the intervals.
+    in_block = Window.partitionBy(period_of("ts", math.lcm(HOUR, *intervals)), *CAMERA)
+    in_block, second = in_block.orderBy("ts"), F.unix_seconds("ts")
+    motion = F.when(F.col("any_moving"), second)
+    neighbours = {
+        "next_second": F.lead(second).over(in_block),
+        "motion_before": F.max(motion).over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
+    }
     return (
-        seconds.withColumn("interval_seconds", each_of(intervals))
-        .withColumn("window", F.expr("floor(unix_seconds(ts) / interval_seconds)"))
-        .groupBy("camera_id", "interval_seconds", "window")
-        .agg(F.max_by("moving", "ts").alias("kept"), F.max("any_moving").alias("any_moving"))
+        seconds.withColumns(neighbours)
+        .withColumn("interval_seconds", each_of(intervals))
+        .withColumn("start", second - F.pmod(second, "interval_seconds"))
+        .withColumn("kept", F.expr("coalesce(next_second >= start + interval_seconds, true)"))
         .groupBy("camera_id", "interval_seconds")
         .agg(
-            F.count("*").alias("windows"),
-            F.count_if("any_moving").alias("motion_windows"),
-            F.count_if("kept").alias("kept_windows"),
+            F.expr("count_if(kept) AS windows"),
+            F.expr("count_if(any_moving AND nvl(motion_before < start, true)) AS motion_windows"),
+            F.expr("count_if(kept AND moving) AS kept_windows"),
         )
         .withColumn("loss_share", F.expr("1 - try_divide(kept_windows, motion_windows)"))
     )

@@ -11,6 +11,7 @@ import logging
 from collections.abc import Callable, Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +20,19 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from stillwatch.functions.times import DAY, MICROS
 from stillwatch.operators.joins import Lookup
 from stillwatch.operators.lateness import with_newest_second
-from stillwatch.operators.sampling import sample_entries
+from stillwatch.operators.sampling import ENTRY_TIES, sample_entries
 from stillwatch.operators.sessions import GAP, MAX_DURATION, require_positive
 from stillwatch.runtime import cached, side_by_side
 from stillwatch.sources.store import SnapshotTable
 from stillwatch.streaming.job import END_OF_TIME_MICROS, LiveJob
-from stillwatch.streaming.rules import SESSION_FIELDS, Rule, Session, in_order
+from stillwatch.streaming.packing import pack_samples, unpack_samples
+from stillwatch.streaming.rules import SESSION_FIELDS, Rule, Session
 from stillwatch.streaming.sessions import as_capped_sessions
 
 logger = logging.getLogger(__name__)
 
 _CLOCKS = "camera_id string, reached bigint, last_arrival timestamp, last_entry bigint"
 _ENTRIES = "camera_id string, ts timestamp, frame_id bigint, entry_id bigint, movement boolean"
-_SAMPLE_FIELDS = "at bigint, frame_id bigint, entry_id bigint, moving boolean"
 
 
 def late_frames_job(entries: DataFrame, output: str) -> LiveJob:
@@ -51,18 +52,17 @@ def on_time_sessions_job(
     require_positive(gap=gap, max_duration=max_duration)
     job = LiveJob(entries.sparkSession, output)
     _divert_late_entries(job, entries, keep=sample_entries)
+    packs = pack_samples(job.log("on_time").watch(_ENTRIES), *ENTRY_TIES)
     # This clock stands still, so the watermark moves only when the input ends.
-    samples = job.log("on_time").watch(_ENTRIES).selectExpr("*", "timestamp_seconds(1) AS clock")
+    packs = packs.withColumn("clock", F.timestamp_seconds(F.lit(1)))
     closed = (
-        job.with_watermark(samples, lateness=DAY, clock="clock")
+        job.with_watermark(packs, lateness=DAY, clock="clock")
         .where(f"unix_micros(clock) < {END_OF_TIME_MICROS}")
-        .selectExpr("*", "unix_micros(ts) AS at", "coalesce(movement, false) AS moving")
-        .drop("ts", "movement")
         .groupBy("camera_id")
         .applyInPandasWithState(
             partial(_close_by_own_clock, Rule(gap, max_duration)),
-            f"camera_id string, {SESSION_FIELDS}",
-            f"{_SAMPLE_FIELDS}, {SESSION_FIELDS}",
+            f"camera_id string, {SESSION_FIELDS}, stopped boolean",
+            f"newest binary, {SESSION_FIELDS}",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -124,28 +124,19 @@ def _close_by_own_clock(
     rule: Rule, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Keep a camera's open session, and the sample of its newest second until a later one comes."""
-    pending, session = None, None
-    if state.exists:
-        pending, fields = state.get[:4], state.get[4:]
-        session = Session(*fields) if fields[-1] else None
-    if state.hasTimedOut:
-        samples = iter([(END_OF_TIME_MICROS, 0, 0, False)])
-    else:
-        samples = in_order(chunks, ["at", "frame_id", "entry_id", "moving"])
-
-    results = []
-    for sample in samples:
-        if pending and sample[0] // MICROS > pending[0] // MICROS:
-            for at, moving in ((pending[0], pending[-1]), (sample[0], False)):
-                closed, session = rule.step(session, at, moving)
-                if closed:
-                    results.append((*key, *closed))
-        pending = max(pending or sample, sample)
+    newest, *fields = state.getOption or (b"", 0, 0, 0)
+    session = Session(*fields) if fields[-1] else None
+    samples = unpack_samples(chunks, len(ENTRY_TIES), earlier=bytes(newest))
+    seconds = samples[:, 0] // MICROS
+    now = END_OF_TIME_MICROS if state.hasTimedOut else samples[-1, 0]
+    final = samples[np.diff(seconds, append=now // MICROS) > 0]
+    # The newest second moves the clock on, but counts as still until its sample is final.
+    progress = rule.advance(session, np.append(final[:, 0], now), np.append(final[:, -1], False))
 
     if state.hasTimedOut:
         state.remove()
     else:
-        state.update((*pending, *(session or (0, 0, 0))))
+        state.update((samples[-1].tobytes(), *(progress.still_open() or (0, 0, 0))))
         state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + 1)
-    if results:
-        yield pd.DataFrame(results, columns=["camera_id", *Session._fields])
+    if progress.closed.any():
+        yield pd.DataFrame({"camera_id": key[0], **progress.closed_columns()})

@@ -1,18 +1,19 @@
-"""The session rules as steps from one sample to the next. Times are epoch microseconds."""
+"""The session rules over one camera's share of a micro-batch. Times are epoch microseconds."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 from stillwatch.functions.times import MICROS
 
 SESSION_FIELDS = "start bigint, end bigint, events bigint"
 
+_NEVER = np.iinfo(np.int64).max
+
 
 class Session(NamedTuple):
     """All that needs to be remembered of an open session, however long it gets."""
@@ -22,33 +23,63 @@ class Session(NamedTuple):
     events: int
 
 
+class Progress(NamedTuple):
+    """Sessions in time order, as columns. ``stopped`` marks those that a still sample closed."""
+
+    start: np.ndarray
+    end: np.ndarray
+    events: np.ndarray
+    stopped: np.ndarray
+    closed: np.ndarray
+
+    def still_open(self) -> Session | None:
+        return None if self.closed.all() else self.last()
+
+    def last(self) -> Session:
+        return Session(int(self.start[-1]), int(self.end[-1]), int(self.events[-1]))
+
+    def closed_columns(self) -> dict[str, np.ndarray]:
+        return {name: getattr(self, name)[self.closed] for name in (*Session._fields, "stopped")}
+
+
 @dataclass(frozen=True)
 class Rule:
     silence: int
     max_duration: int | None = None
     stops_when_still: bool = False
 
-    def deadline(self, session: Session) -> int:
-        """When the session closes unless more motion comes first."""
-        second = session.end // MICROS + self.silence
+    def deadline[T: (int, np.ndarray)](self, start: T, end: T) -> T:
+        """When a session closes unless more motion comes first."""
+        second = end // MICROS + self.silence
         if self.max_duration is not None:
-            second = min(second, session.start // MICROS + self.max_duration)
+            second = np.minimum(second, start // MICROS + self.max_duration)
         return second * MICROS
 
-    def step(
-        self, session: Session | None, at: int, moving: bool
-    ) -> tuple[Session | None, Session | None]:
-        """The session that a sample closes, and the one that is open after it."""
-        if session is None or at >= self.deadline(session):
-            return session, Session(at, at, 1) if moving else None
-        if moving:
-            return None, Session(session.start, at, session.events + 1)
-        return (session, None) if self.stops_when_still else (None, session)
-
-
-def in_order(chunks: Iterable[pd.DataFrame], columns: Sequence[str]) -> Iterator[tuple]:
-    """One camera's samples of one micro-batch as sorted tuples: at most one for each second."""
-    parts = [[chunk[name].to_numpy() for name in columns] for chunk in chunks]
-    values = [np.concatenate(column) for column in zip(*parts, strict=True)]
-    order = np.lexsort(values[::-1])
-    return zip(*(column[order].tolist() for column in values), strict=True)
+    def advance(self, session: Session | None, at: np.ndarray, moving: np.ndarray) -> Progress:
+        """The given session and all that follow it, after further samples in time order."""
+        if session:
+            at, moving = np.append(session.end, at), np.append(True, moving)
+        places = np.flatnonzero(moving)
+        starts, weights = at[places], np.ones(len(places), np.int64)
+        if session:
+            starts[0], weights[0] = session.start, session.events
+
+        opens = self._openings(places, at[places] // MICROS, starts // MICROS)
+        last_places = places[np.roll(opens, -1)]
+        start, end = starts[opens], at[last_places]
+        deadline = self.deadline(start, end)
+        stopped = self.stops_when_still & (np.append(at, _NEVER)[last_places + 1] < deadline)
+        events = np.add.reduceat(weights, np.flatnonzero(opens))
+        return Progress(start, end, events, stopped, closed=stopped | (deadline <= at[-1]))
+
+    def _openings(self, places: np.ndarray, seconds: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Which of the moving samples open a session."""
+        opens = np.ones(len(seconds), bool)
+        opens[1:] = np.diff(seconds) >= self.silence
+        if self.stops_when_still:
+            opens[1:] |= np.diff(places) > 1
+        if self.max_duration is not None:
+            for first, stop in pairwise([*np.flatnonzero(opens), len(opens)]):
+                while (first := seconds.searchsorted(starts[first] + self.max_duration)) < stop:
+                    opens[first] = True
+        return opens

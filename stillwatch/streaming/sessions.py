@@ -8,8 +8,10 @@ numbers. Columns are the same as those of `stillwatch.operators.sessions`.
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +33,11 @@ from stillwatch.operators.sessions import (
     whole_second_span,
     with_capped_reason,
 )
-from stillwatch.streaming.rules import SESSION_FIELDS, Rule, Session, in_order
+from stillwatch.streaming.packing import pack_samples, unpack_samples
+from stillwatch.streaming.rules import SESSION_FIELDS, Rule, Session
 
 Chunks = Iterator[pd.DataFrame]
+Outcome = tuple[Session | None, dict]
 
 
 def capped_sessions(
@@ -108,16 +112,15 @@ def camera_status(
 class _CameraProcessor(StatefulProcessor):
     """Feeds each camera's samples to a rule, and keeps its session between micro-batches."""
 
+    ties: tuple[str, ...] = ("frame_id",)
     returns: str
 
     def __init__(self, rule: Rule):
         self.rule = rule
 
     def apply_to(self, samples: DataFrame) -> DataFrame:
-        narrow = samples.selectExpr(
-            "camera_id", "unix_micros(ts) AS at", "frame_id", "coalesce(movement, false) AS moving"
-        )
-        return narrow.groupBy("camera_id").transformWithStateInPandas(
+        by_camera = pack_samples(samples, *self.ties).groupBy("camera_id")
+        return by_camera.transformWithStateInPandas(
             self, f"camera_id string, {self.returns}", outputMode="Append", timeMode="EventTime"
         )
 
@@ -127,15 +130,15 @@ class _CameraProcessor(StatefulProcessor):
 
     def handleInputRows(self, key: tuple, rows: Chunks, timerValues: TimerValues) -> Chunks:
         before = self._stored()
-        after, results = self.advance(before, in_order(rows, ["at", "frame_id", "moving"]))
+        after, columns = self.advance(before, *unpack_samples(rows, len(self.ties)).T)
         if after != before:
             self._store(before, after)
-        if results:
-            yield pd.DataFrame([(*key, *result) for result in results])
+        if any(map(len, columns.values())):
+            yield pd.DataFrame({"camera_id": key[0], **columns})
 
-    def advance(self, session: Session | None, samples: Iterator[tuple]) -> tuple:
-        """The session to keep after the samples, and the rows to emit."""
-        raise NotImplementedError
+    @abstractmethod
+    def advance(self, session: Session | None, *samples: np.ndarray) -> Outcome:
+        """The session to keep after the samples, and the columns to emit."""
 
     def _stored(self) -> Session | None:
         fields = self.state.get()
@@ -151,29 +154,29 @@ class _CameraProcessor(StatefulProcessor):
 class _Closer(_CameraProcessor):
     """Emits closed sessions. A timer at the deadline closes one that no further sample does."""
 
+    ties = ()
     returns = f"{SESSION_FIELDS}, stopped boolean"
 
-    def advance(self, session: Session | None, samples: Iterator[tuple]) -> tuple:
-        results = []
-        for at, _, moving in samples:
-            closed, session = self.rule.step(session, at, moving)
-            if closed:
-                results.append((*closed, at < self.rule.deadline(closed)))
-        return session, results
+    def advance(self, session: Session | None, *samples: np.ndarray) -> Outcome:
+        progress = self.rule.advance(session, *samples)
+        return progress.still_open(), progress.closed_columns()
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Chunks:
         session = self._stored()
         self.state.clear()
-        yield pd.DataFrame([(*key, *session, False)])
+        yield pd.DataFrame({"camera_id": key, **session._asdict(), "stopped": False})
 
     def _store(self, before: Session | None, after: Session | None) -> None:
         super()._store(before, after)
         if before:
-            self.handle.deleteTimer(self.rule.deadline(before) // 1000)
+            self.handle.deleteTimer(self._timer_millis(before))
         if after:
-            self.handle.registerTimer(self.rule.deadline(after) // 1000)
+            self.handle.registerTimer(self._timer_millis(after))
+
+    def _timer_millis(self, session: Session) -> int:
+        return int(self.rule.deadline(session.start, session.end)) // 1000
 
 
 class _Alerter(_CameraProcessor):
@@ -181,13 +184,14 @@ class _Alerter(_CameraProcessor):
 
     returns = "at bigint, frame_id bigint, previous bigint"
 
-    def advance(self, session: Session | None, samples: Iterator[tuple]) -> tuple:
-        results = []
-        for at, frame_id, moving in samples:
-            closed, session = self.rule.step(session, at, moving)
-            if session.events == 1:
-                results.append((at, frame_id, closed.end if closed else at))
-        return session, results
+    def advance(self, session: Session | None, *samples: np.ndarray) -> Outcome:
+        at, frame_id, moving = samples
+        progress = self.rule.advance(session, at, moving)
+        is_new = progress.start >= at[0]
+        opened = progress.start[is_new]
+        previous = np.append(at[0], progress.end[:-1])[is_new]
+        alerts = {"at": opened, "frame_id": frame_id[at.searchsorted(opened)], "previous": previous}
+        return progress.last(), alerts
 
 
 class _Reporter(_CameraProcessor):
@@ -195,9 +199,10 @@ class _Reporter(_CameraProcessor):
 
     returns = f"at bigint, frame_id bigint, moving boolean, {SESSION_FIELDS}, deadline bigint"
 
-    def advance(self, session: Session | None, samples: Iterator[tuple]) -> tuple:
-        for latest in samples:
-            at, _, moving = latest
-            _, session = self.rule.step(session, at, moving)
+    def advance(self, session: Session | None, *samples: np.ndarray) -> Outcome:
+        at, frame_id, moving = samples
+        session = self.rule.advance(session, at, moving).still_open()
         shown = session or Session(0, 0, 0)
-        return session, [(*latest, *shown, self.rule.deadline(shown))]
+        latest = {"at": at[-1], "frame_id": frame_id[-1], "moving": bool(moving[-1])}
+        row = latest | shown._asdict() | {"deadline": self.rule.deadline(shown.start, shown.end)}
+        return session, {name: [value] for name, value in row.items()}

@@ -1,7 +1,9 @@
 """Sampling and the session rules, at their boundaries and across blocks of time."""
 
 import json
+from itertools import batched
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -129,19 +131,28 @@ def test_run_and_gap_sessions_do_not_depend_on_the_blocks(spark, cameras, pause,
 
 
 @settings(deadline=None)
-@given(histories, st.integers(1, 14), st.integers(1, 40))
-def test_stepwise_rules_close_the_same_sessions(cameras, pause, limit):
+@given(histories, st.integers(1, 14), st.integers(1, 40), st.integers(1, 30))
+def test_stream_rules_close_the_same_sessions_wherever_they_are_cut(cameras, pause, limit, size):
     samples = brute_force.samples_of(entries_of(cameras[:1]), "entry_id")
     steps = [(round(s["ts"].timestamp() * 1e6), bool(s["movement"])) for s in samples]
     for rule, expected in (
         (Rule(pause, limit), brute_force.capped_sessions(samples, pause, limit)),
         (Rule(pause, stops_when_still=True), brute_force.run_sessions(samples, pause)),
     ):
-        session, sizes = None, []
-        for at, moving in [*steps, (2**62, False)]:
-            closed, session = rule.step(session, at, moving)
-            sizes += [closed.events] if closed else []
-        assert sizes == [row["events_processed"] for row in expected]
+        session, closed = None, []
+        for micro_batch in batched([*steps, (2**62, False)], size):
+            progress = rule.advance(session, *np.array(micro_batch).T)
+            session = progress.still_open()
+            closed += zip(*progress.closed_columns().values())
+        assert [(start // 10**6, end // 10**6, *rest) for start, end, *rest in closed] == [
+            (
+                int(row["start_time"].timestamp()),
+                int(row["end_time"].timestamp()),
+                row["events_processed"],
+                row["reason"] == STOPPED,
+            )
+            for row in expected
+        ]
 
 
 @pytest.mark.parametrize(("start", "every", "count"), [(0, 1, 13), (0.5, 1, 14), (0, 5, 3)])
