@@ -64,15 +64,17 @@ class SessionLoader:
         samples = self._samples.read().where(F.col("ts") >= horizon)
 
         firsts = new.groupBy("camera_id").agg(F.min(F.unix_seconds("ts")).alias("first_new"))
-        first_new = Lookup(materialize(firsts), "camera_id")
-        deadline = F.least(
-            F.unix_seconds("end_time") + self.gap, F.unix_seconds("start_time") + self.max_duration
+        start, end = F.unix_seconds("start_time"), F.unix_seconds("end_time")
+        was_open = F.least(end + self.gap, start + self.max_duration) > F.col("first_new")
+        # No camera has more than a session a minute or so, so this join has no hot key.
+        restarts = (
+            firsts.join(stored, "camera_id", "left")
+            .groupBy("camera_id")
+            .agg(F.min(F.least("first_new", F.when(was_open, start))).alias("restart"))
         )
-        reopened = first_new.join(stored).where(deadline > F.col("first_new"))
-        starts = first_new.rows.union(reopened.select("camera_id", F.unix_seconds("start_time")))
-        restarts = starts.groupBy("camera_id").agg(F.min("first_new").alias("restart"))
-        recent = Lookup(materialize(restarts), "camera_id").join(samples)
-        return sample_entries(recent.where("unix_seconds(ts) >= restart")), reopened
+        restart = Lookup(materialize(restarts), "camera_id")
+        recent = restart.join(samples).where("unix_seconds(ts) >= restart")
+        return sample_entries(recent), restart.join(stored).where(start >= F.col("restart"))
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -18,17 +18,17 @@ from pyspark.sql import functions as F
 
 from stillwatch.functions.columns import once
 from stillwatch.functions.times import HOUR, period_of
+from stillwatch.operators.sampling import with_time_and_keys
 
 
 def seconds_by_block(
     samples: DataFrame, keys: Sequence[str], block_seconds: int = HOUR
 ) -> DataFrame:
     """The samples' sorted whole ``seconds``, one row per key and block of time."""
-    # With all keys known not to be null, later joins add no filters of their own, and both uses
-    # of the blocks can share one computation.
+    # Like the other keys, the block is declared never null, as it is used twice and joined on.
     block_start = F.coalesce(period_of("ts", block_seconds) * block_seconds, F.lit(0))
     return (
-        samples.where(" AND ".join(f"{name} IS NOT NULL" for name in ("ts", *keys)))
+        with_time_and_keys(samples, keys)
         .groupBy(block_start.alias("block_start"), *keys)
         .agg(F.expr("sort_array(collect_list(unix_seconds(ts))) AS seconds"))
         .withColumn("block_end", F.expr(f"block_start + {block_seconds}"))

@@ -34,51 +34,80 @@ def collapse_runs(
     ``length``; and each column of ``totals`` under its aggregate, which must be one that can be
     applied to its own results (sum, min or max). ``wanted`` filters finished runs.
     """
-    row = f"struct({', '.join(['ts', *fields])})"
+    totals = totals or {}
     wanted = F.lit(True) if wanted is None else wanted
-    runs = rows.withColumn("lane", period_of("ts", block_seconds)).selectExpr(
-        "lane",
-        *keys,
-        *(totals or ()),
-        f"{row} AS first",
-        f"{row} AS last",
-        f"if(false, {row}, NULL) AS next",
-        "1 AS length",
-    )
-    totals = {**(totals or {}), "length": F.sum}
-    runs = _merge_neighbours(runs, keys, continues, totals)
+    opens = F.when(F.isnotnull("previous") & continues, 0).otherwise(1)
+    blocks = rows.withColumn("lane", period_of("ts", block_seconds))
+    runs = _runs_within_lanes(blocks, keys, ["ts", *fields], opens, totals)
 
     # Only a block's first and last run can go on in another block. They meet in the key's null
     # lane, while all other runs are finished and stay in the lane of their block.
-    at_edge = F.expr("leads OR next IS NULL")
+    at_edge = F.expr("run = 1 OR next IS NULL")
     runs = runs.where(at_edge | wanted).withColumn("lane", F.when(~at_edge, F.col("lane")))
-    return _merge_neighbours(runs, keys, continues, totals).where(wanted).drop("lane", "leads")
+    return _join_cut_runs(runs, keys, opens, {**totals, "length": F.sum}).where(wanted)
+
+
+def _runs_within_lanes(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    opens: Column,
+    totals: Mapping[str, Aggregate],
+) -> DataFrame:
+    lane, columns = f"PARTITION BY lane, {', '.join(keys)}", ", ".join(order)
+    in_order = f"{lane} ORDER BY {columns}"
+
+    def row_by(pick: str) -> Column:
+        # Field by field, because an aggregate over whole structs would need another sort.
+        return F.expr(f"struct({', '.join(f'{pick}({n}, place) AS {n}' for n in order)})")
+
+    marked = rows.selectExpr(
+        "*",
+        f"struct({columns}) AS current",
+        f"lag(struct({columns})) OVER ({in_order}) AS previous",
+        f"row_number() OVER ({in_order}) AS place",
+    )
+    return (
+        _with_run_numbers(marked, opens, in_order)
+        .groupBy("lane", *keys, "run")
+        .agg(
+            row_by("min_by").alias("first"),
+            row_by("max_by").alias("last"),
+            F.count("*").alias("length"),
+            *(total(name).alias(name) for name, total in totals.items()),
+        )
+        .selectExpr("*", f"lead(first) OVER ({lane} ORDER BY run) AS next")
+    )
 
 
-def _merge_neighbours(
-    runs: DataFrame, keys: Sequence[str], continues: Column, totals: Mapping[str, Aggregate]
+def _join_cut_runs(
+    runs: DataFrame, keys: Sequence[str], opens: Column, totals: Mapping[str, Aggregate]
 ) -> DataFrame:
-    lane = f"PARTITION BY lane, {', '.join(keys)} ORDER BY first"
+    in_order = f"PARTITION BY lane, {', '.join(keys)} ORDER BY first"
     marked = runs.selectExpr(
         "*",
         "first AS current",
-        f"lag(if(next IS NULL, last, NULL)) OVER ({lane}) AS previous",
-        f"coalesce(next, lead(first) OVER ({lane})) AS following",
-    ).withColumn("opens", F.when(F.isnotnull("previous") & continues, 0).otherwise(1))
+        f"lag(if(next IS NULL, last, NULL)) OVER ({in_order}) AS previous",
+        f"coalesce(next, lead(first) OVER ({in_order})) AS following",
+    )
     return (
-        marked.selectExpr("*", f"sum(opens) OVER ({lane} ROWS UNBOUNDED PRECEDING) AS run")
+        _with_run_numbers(marked, opens, in_order)
         .groupBy("lane", *keys, "run")
         .agg(
             F.expr("min(first) AS first"),
             F.expr("max(last) AS last"),
             F.expr("max_by(following, last) AS next"),
-            F.expr("bool_or(previous IS NULL) AS leads"),
             *(total(name).alias(name) for name, total in totals.items()),
         )
-        .drop("run")
+        .drop("lane", "run")
     )
 
 
+def _with_run_numbers(rows: DataFrame, opens: Column, in_order: str) -> DataFrame:
+    so_far = F.expr(f"sum(opens) OVER ({in_order} ROWS UNBOUNDED PRECEDING)")
+    return rows.withColumn("opens", opens).withColumn("run", so_far)
+
+
 def with_previous_second(
     samples: DataFrame, keys: Sequence[str], within: int, block_seconds: int = HOUR
 ) -> DataFrame:

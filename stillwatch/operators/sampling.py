@@ -28,6 +28,15 @@ def assign_windows(frames: DataFrame, every: int = 1) -> DataFrame:
     return frames.withColumn("window_start", period_start("ts", every))
 
 
+def with_time_and_keys(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The frames that have a time and all keys.
+
+    Once that is known, later joins add no filters of their own to the scan, so several uses of
+    the same samples stay alike and share one computation.
+    """
+    return frames.where(" AND ".join(f"{name} IS NOT NULL" for name in ("ts", *keys)))
+
+
 def sample_latest(
     frames: DataFrame,
     ties: Sequence[str] = ("frame_id",),
@@ -39,13 +48,13 @@ def sample_latest(
 
     The latest frame has the greatest ``ts``, then the greatest ``ties``. Whatever the other
     frames showed is lost, except for the aggregates named in ``summaries``. Frames without a
-    time are ignored. All columns travel through the shuffle, so select first.
+    time or a key are ignored. All columns travel through the shuffle, so select first.
 
     Each task thins its own frames before the shuffle, and windows are part of the shuffle key,
     so a busy camera is spread over the cluster. A stream needs a watermark on ``ts``; it emits
     each sample once, when the watermark has passed it, with its ``window`` as the event time.
     """
-    timed = frames.where("ts IS NOT NULL")
+    timed = with_time_and_keys(frames, keys)
     if frames.isStreaming:
         windows = timed.withColumn("window", F.window("ts", f"{every} seconds"))
         samples = latest_of_each(windows, ["window", *keys], ties, summaries)

@@ -16,7 +16,7 @@ from stillwatch.functions.times import (
 from stillwatch.operators import neighbours, sessions
 from stillwatch.operators.joins import Lookup
 from stillwatch.operators.metrics import count_capped
-from stillwatch.operators.ordered import with_running_sum
+from stillwatch.operators.quantiles import exact_quantiles
 from stillwatch.plans import history
 from stillwatch.runtime import materialize
 from stillwatch.sources.tables import read_table
@@ -28,7 +28,7 @@ FENCE_SPREADS = 3
 
 def hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each hour each camera spent in a period of activity."""
-    samples = history.stored_log_samples(spark, data_dir)
+    samples = history.log_samples(spark, data_dir)
     sampled = samples.select("camera_id", period_of("ts", HOUR).alias("hour"), "ts")
     covered = _by_hour(sessions.gap_sessions(samples)).selectExpr(
         "camera_id", "hour", "until - since AS seconds", "since = unix_seconds(start_time) AS starts"
@@ -153,27 +153,15 @@ def motion_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of motion far longer than is usual for their camera, such as a jam or a breakdown.
 
-    The fence lies three interquartile ranges above the upper quartile. Quartiles are exact, from
-    counts of each duration, so no task has to sort all sessions of a busy camera.
+    The fence lies three interquartile ranges above the upper quartile.
     """
     micros = micros_between("start_time", "end_time").alias("micros")
     runs = history.run_sessions(spark, data_dir).select("camera_id", "start_time", micros)
     runs = materialize(runs)
-    counts = runs.groupBy("camera_id", "micros").count()
-    ranked = with_running_sum(
-        counts, "reached", F.col("count"), ["camera_id"], ["micros"], F.expr(f"micros div {MICROS}")
-    )
-    totals = runs.groupBy("camera_id").agg(F.count("*").alias("total"))
-    totals = materialize(totals.where(F.col("total") >= FENCE_MIN_SESSIONS))
     fences = (
-        Lookup(totals, "camera_id", traffic=runs)
-        .join(ranked)
-        .groupBy("camera_id")
-        .agg(
-            F.expr("min(micros) FILTER (WHERE 4 * reached >= total) AS q1"),
-            F.expr("min(micros) FILTER (WHERE 4 * reached >= 3 * total) AS q3"),
-        )
-        .withColumn("fence", F.expr(f"q3 + {FENCE_SPREADS} * (q3 - q1)"))
+        exact_quantiles(runs, "camera_id", "micros", bucket_width=MICROS, q1=25, q3=75)
+        .where(F.col("size") >= FENCE_MIN_SESSIONS)
+        .selectExpr("camera_id", "q1", "q3", f"q3 + {FENCE_SPREADS} * (q3 - q1) AS fence")
     )
     unusual = Lookup(materialize(fences), "camera_id").join(runs).where("micros > fence")
     unusual = unusual.withColumnRenamed("micros", "duration")

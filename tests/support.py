@@ -80,10 +80,10 @@ def pick(row, *names):
     return {name: row[name] for name in names}
 
 
-def plan_of(frame):
+def plan_of(frame, mode="formatted"):
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as text:
-        frame.explain("formatted")
+        frame.explain(mode)
     return text.getvalue()
 
 

@@ -37,6 +37,24 @@ def test_sessions_read_only_the_columns_they_need(spark, fleet):
         assert not re.search("arrived_at|payload_bytes|frame_rate", scan)
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        history.capped_sessions,
+        history.duration_stats,
+        history.session_descriptions,
+        activity.hourly_occupancy,
+        tuning.session_limit_sweep,
+        archive.pixel_capped_sessions,
+    ],
+)
+def test_frames_that_are_used_twice_are_sampled_once(spark, fleet, plan):
+    frame = plan(spark, fleet)
+    frame.collect()
+    executed = plan_of(frame, "simple").partition("== Initial Plan ==")[0]
+    assert executed.count("partial_max(struct(ts") == 1
+
+
 def test_a_message_is_parsed_and_its_picture_decoded_once(spark, fleet):
     plan = plan_of(tuning.flag_detector_agreement(spark, fleet))
     assert plan.count("from_json(") == 1
