@@ -22,12 +22,10 @@ from stillwatch.sources.kafka import KafkaTopic
 from stillwatch.sources.sinks import print_descriptions
 from stillwatch.sources.store import load, save
 from stillwatch.sources.tables import read_as, watch_as
-from stillwatch.sources.videos import AviFiles, EmbeddedAvi, OpenCvFiles, list_video_files
+from stillwatch.sources.videos import VIDEO_READERS, list_video_files
 from stillwatch.streaming import topic
 from stillwatch.streaming.job import LiveJob
 
-VIDEO_READERS = {"table": EmbeddedAvi(), "avi": AviFiles(), "opencv": OpenCvFiles()}
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()

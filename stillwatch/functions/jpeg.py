@@ -34,10 +34,10 @@ def decode_jpeg(spark: SparkSession, payload: str) -> Column:
 
 
 def encode_jpeg(
-    spark: SparkSession, pixels: str, width: str, height: str, quality: int = QUALITY
+    spark: SparkSession, pixels: str, width: str, height: str, quality: int | Column = QUALITY
 ) -> Column:
     """A colour picture as a baseline JPEG."""
-    if not 1 <= quality <= 100:
+    if isinstance(quality, int) and not 1 <= quality <= 100:
         raise ValueError(f"quality must be from 1 to 100, not {quality}")
     encode = _register(spark, "Encode", "binary")
     return F.call_function(encode, pixels, width, height, F.lit(quality))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+MIN_SIDE = 16
+"""A picture with a shorter side is too small to judge."""
+
 # Shares of blue, green and red in a gray level, in thousandths.
 GRAY_WEIGHTS = (114, 587, 299)
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stillwatch.functions.columns import sha256
 from stillwatch.functions.detector import DEFAULT_DETECTOR, Detector
 from stillwatch.operators import footage
 from stillwatch.operators.backgrounds import as_backgrounds, superseding_backgrounds
@@ -16,7 +17,7 @@ from stillwatch.operators.joins import Lookup
 from stillwatch.operators.messages import MAX_MESSAGE_BYTES, encode_messages
 from stillwatch.operators.sessions import TIMEOUT, run_sessions
 from stillwatch.runtime import cached, materialize, side_by_side
-from stillwatch.sources.store import KeyedTable, LogTable, save, save_all
+from stillwatch.sources.store import KeyedTable, LogTable, SnapshotTable, save, save_all
 from stillwatch.sources.videos import VideoReader
 
 VIDEO = ("video_id", "camera_id", "file_path")
@@ -29,12 +30,30 @@ def catalog_videos(videos: DataFrame, output: str, reader: VideoReader = EMBEDDE
     return save(catalog, f"{output}/catalog")
 
 
+def store_frames(videos: DataFrame, output: str, reader: VideoReader = EMBEDDED) -> DataFrame:
+    """Write every frame at full size to the table ``frames``, and list them without pixels.
+
+    The table is laid out by the videos' status. The one pass over the footage thus also sets
+    the unreadable videos aside, with a row each in the folder ``status=unreadable``.
+    """
+    details = ("ts", "frame_rate", "width", "height", "pixel_sha256")
+    frames = (
+        footage.extract_frames(footage.probe_videos(videos, reader), reader)
+        .where("frame_id IS NOT NULL OR status = 'unreadable'")
+        .withColumn("pixel_sha256", sha256("pixels"))
+        .select(*VIDEO, "frame_id", *details, "pixels", "status")
+    )
+    table = SnapshotTable(videos.sparkSession, f"{output}/frames", layout=["status"])
+    stored = table.write(frames).where("status != 'unreadable'")
+    return stored.select("video_id", "frame_id", "camera_id", *details)
+
+
 class Publisher:
     """Turns videos into half-size JPEG frame messages, in tables under an output folder.
 
     - ``topic``: the records, with the video and picture size beside key and value;
     - ``backgrounds``: one for each video, from its first frame;
-    - ``set_aside``: unusable videos and oversize frames, with the reason;
+    - ``set_aside``: unusable videos, and frames that are oversize or undecodable, with the reason;
     - ``videos``: every video that has been dealt with, and its status.
     """
 
@@ -68,11 +87,13 @@ class Publisher:
     def _encode(self, videos: DataFrame) -> DataFrame:
         probed = footage.without_untimed_frames(footage.probe_videos(videos, self.reader))
         frames = resize_frames(footage.extract_frames(probed, self.reader), SCALE, SCALE)
-        oversize = f"octet_length(msg_value) > {self.max_message_bytes}"
+        reason = f"""CASE WHEN frame_id IS NULL THEN obstacle
+                          WHEN payload IS NULL THEN 'undecodable'
+                          WHEN length(msg_value) > {self.max_message_bytes} THEN 'oversize' END"""
         return encode_messages(compress_frames(frames)).selectExpr(
             *VIDEO,
             *("frame_id", "ts", "width", "height", "msg_key", "msg_value", "obstacle"),
-            f"coalesce(obstacle, if({oversize}, 'oversize', NULL)) AS reason",
+            f"{reason} AS reason",
             "if(frame_id = 0, pixels, NULL) AS pixels",
         )
 
@@ -113,7 +134,7 @@ def backfill_sessions(
 ) -> DataFrame:
     """Write run ``sessions`` of each video against its own first frame, and those ``set_aside``."""
     judged = materialize(footage.judge_videos(videos, reader, detector))
-    samples = judged.where("ts IS NOT NULL")
+    samples = judged.where("movement IS NOT NULL")
     return save_all(
         output,
         sessions=run_sessions(samples, timeout, keys=["video_id", "camera_id"]),

@@ -15,11 +15,9 @@ from stillwatch.sources.videos import EmbeddedAvi, VideoReader
 SCALE = 0.5
 """Footage is shrunk by this factor in both directions before anything else is done with it."""
 
-PIECE_BYTES = 16 * 2**20
+PIECE_FRAMES = 1_000
 EMBEDDED = EmbeddedAvi()
 
-_PIECES_PER_TASK = 8
-
 
 def probe_videos(videos: DataFrame, reader: VideoReader = EMBEDDED) -> DataFrame:
     """Add each video's size, frame counts, ``frame_rate``, ``duration`` and ``status``.
@@ -41,41 +39,45 @@ def probe_videos(videos: DataFrame, reader: VideoReader = EMBEDDED) -> DataFrame
 
 
 def extract_frames(
-    probed: DataFrame, reader: VideoReader = EMBEDDED, piece_bytes: int = PIECE_BYTES
+    probed: DataFrame,
+    reader: VideoReader = EMBEDDED,
+    sampled: bool = False,
+    piece_frames: int = PIECE_FRAMES,
 ) -> DataFrame:
     """One row for each frame of probed videos, with ``frame_id``, ``pixels`` and its time ``ts``.
 
-    A video without frames keeps one row with nulls there, so that a single pass over the footage
-    also tells which videos to set aside. Files are read in pieces that are spread over the
-    cluster, so one long file is no slower than many short ones.
+    If ``sampled``, only the last frame of each second is read. A video without frames keeps one
+    row with nulls, so that a single pass over the footage also tells which videos to set aside.
+    Files are read in pieces that are spread over the cluster, so one long file is no slower
+    than many short ones.
     """
     if reader.reads_files:
-        pieces = _spread_pieces(probed, piece_bytes)
+        pieces = _spread_pieces(probed, piece_frames)
     else:
-        pieces = probed.selectExpr("*", "0L AS piece_start", "frames_present AS piece_frames")
+        pieces = probed.selectExpr("*", "0L AS piece_start", "frames_present AS piece_end")
+    ids = "if(frames_present > 0, sequence(piece_start, piece_end - 1), NULL)"
+    if sampled:
+        ends_second = f"unix_seconds({_time_of('k + 1')}) > unix_seconds({_time_of('k')})"
+        ids = f"filter({ids}, k -> k + 1 = frames_present OR {ends_second})"
     kept = [name for name in probed.columns if name != "file_bytes"]
-    frames = F.posexplode_outer(reader.frames("piece_start", "piece_frames"))
-    return (
-        pieces.select(*kept, "piece_start", frames.alias("position", "pixels"))
-        .selectExpr(*kept, "piece_start + position AS frame_id", "pixels")
-        .withColumn("ts", _time_of("frame_id"))
-    )
+    frames = reader.read(pieces.withColumn("frame_ids", F.expr(ids)), kept)
+    return frames.withColumn("ts", F.expr(_time_of("frame_id")))
 
 
-def _spread_pieces(probed: DataFrame, piece_bytes: int) -> DataFrame:
-    step = f"greatest(floor({piece_bytes} / (3D * width * height)), 1)"
-    starts = f"sequence(0L, greatest(frames_present - 1, 0), {step})"
-    length = f"if(frames_present > 0, least({step}, frames_present - piece_start), NULL)"
-    pieces = probed.selectExpr("*", f"explode({starts}) AS piece_start")
-    pieces = pieces.withColumn("piece_frames", F.expr(length))
-    cores = probed.sparkSession.sparkContext.defaultParallelism
-    tasks = cores if pieces.isStreaming else max(cores, pieces.count() // _PIECES_PER_TASK)
-    return pieces.repartition(tasks, "video_id", "piece_start")
+def _spread_pieces(probed: DataFrame, piece_frames: int) -> DataFrame:
+    frames = probed.agg(F.sum("frames_present")).first()[0] or 0
+    tasks = max(probed.sparkSession.sparkContext.defaultParallelism, frames // piece_frames)
+    starts = f"sequence(0L, greatest(frames_present - 1, 0), {piece_frames})"
+    return (
+        probed.selectExpr("*", f"explode({starts}) AS piece_start")
+        .selectExpr("*", f"least(piece_start + {piece_frames}, frames_present) AS piece_end")
+        .repartition(tasks, "video_id", "piece_start")
+    )
 
 
-def _time_of(frame_id: str) -> Column:
+def _time_of(frame_id: str) -> str:
     offset = f"floor(try_divide(({frame_id}) * 1e6, frame_rate) + 0.5)"
-    return F.expr(f"timestamp_micros(try_add(unix_micros(start_ts), {offset}))")
+    return f"timestamp_micros(try_add(unix_micros(start_ts), {offset}))"
 
 
 def without_untimed_frames(probed: DataFrame) -> DataFrame:
@@ -85,8 +87,8 @@ def without_untimed_frames(probed: DataFrame) -> DataFrame:
 
 def with_opening_frame(probed: DataFrame, reader: VideoReader = EMBEDDED) -> DataFrame:
     """Add ``opening``, the pixels of each video's first frame if it has one."""
-    first = reader.frames("0L", "if(frames_present > 0, 1, NULL)")
-    return probed.withColumn("opening", F.get(first, 0))
+    wanted = probed.withColumn("frame_ids", F.expr("if(frames_present > 0, array(0L), NULL)"))
+    return reader.read(wanted, probed.columns).selectExpr(*probed.columns, "pixels AS opening")
 
 
 def latest_opening_backgrounds(
@@ -102,6 +104,7 @@ def latest_opening_backgrounds(
     latest = "max(struct(start_ts AS taken_at, video_id, width, height, opening AS pixels))"
     openings = (
         with_opening_frame(usable, reader)
+        .where("opening IS NOT NULL")
         .groupBy("camera_id")
         .agg(F.expr(latest).alias("latest"))
         .select("camera_id", "latest.*")
@@ -128,9 +131,7 @@ def judge_videos(
         return bool(_shrunk(detector, pixels, width, height, remembered[key]).mask.any())
 
     probed = without_untimed_frames(probe_videos(videos, reader))
-    frames = extract_frames(with_opening_frame(probed, reader), reader)
-    ends_second = F.unix_seconds(_time_of("frame_id + 1")) > F.unix_seconds("ts")
-    samples = frames.where(F.expr("ts IS NULL OR frame_id + 1 = frames_present") | ends_second)
+    samples = extract_frames(with_opening_frame(probed, reader), reader, sampled=True)
     movement = once(arrow_batched(moves, "boolean")(*PICTURE, "opening")).alias("movement")
     return samples.select("video_id", "camera_id", "file_path", "obstacle", "ts", movement)
 

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from stillwatch.functions.columns import arrow_batched, once
 from stillwatch.functions.detector import DEFAULT_DETECTOR, MEASURES, Detector, Measure, measuring
 from stillwatch.functions.jpeg import QUALITY, decode_jpeg, encode_jpeg
-from stillwatch.functions.pixels import as_colour, resize
+from stillwatch.functions.pixels import MIN_SIDE, as_colour, resize
 
-MIN_SIDE = 16
 PICTURE = ("pixels", "width", "height")
 VIEW = ("camera_id", "width", "height")
 
@@ -83,7 +82,7 @@ def blur_frames(frames: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> Dat
     return measure_frames(frames, "smooth", "smooth_sum", detector=detector)
 
 
-def compress_frames(frames: DataFrame, quality: int = QUALITY) -> DataFrame:
+def compress_frames(frames: DataFrame, quality: int | Column = QUALITY) -> DataFrame:
     """Add ``payload``, the picture as a JPEG."""
     return frames.withColumn("payload", once(encode_jpeg(frames.sparkSession, *PICTURE, quality)))
 

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stillwatch.functions.columns import sha256
-from stillwatch.jobs.footage import VIDEO, Publisher, backfill_sessions, catalog_videos
-from stillwatch.operators.footage import extract_frames, probe_videos
+from stillwatch.functions.columns import byte_count, sha256
+from stillwatch.jobs.footage import (
+    VIDEO,
+    Publisher,
+    backfill_sessions,
+    catalog_videos,
+    store_frames,
+)
+from stillwatch.operators.joins import Lookup
 from stillwatch.operators.messages import decode_messages
-from stillwatch.runtime import output_folder
-from stillwatch.sources.store import SnapshotTable
+from stillwatch.runtime import materialize, output_folder
 from stillwatch.sources.tables import read_table
 
 
@@ -21,20 +27,8 @@ def video_catalog(spark: SparkSession, data_dir: str, output: str | None = None)
 def extract_video_frames(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store every frame of every video at full size, and list the frames with their times.
-
-    The table is laid out by the videos' status. The one pass over the footage thus also sets
-    the unreadable videos aside, with a row each in the folder ``status=unreadable``.
-    """
-    frame = ("ts", "frame_rate", "width", "height")
-    frames = extract_frames(probe_videos(read_table(spark, data_dir, "videos")))
-    frames = frames.where("frame_id IS NOT NULL OR status = 'unreadable'")
-    table = SnapshotTable(spark, f"{output_folder(spark, output)}/frames", layout=["status"])
-    frames = frames.select(
-        *VIDEO, "frame_id", *frame, "pixels", sha256("pixels").alias("pixel_sha256"), "status"
-    )
-    stored = table.write(frames).where("status != 'unreadable'")
-    return stored.select("video_id", "frame_id", "camera_id", *frame, "pixel_sha256")
+    """Store every frame of every video at full size, and list the frames with their times."""
+    return store_frames(read_table(spark, data_dir, "videos"), output_folder(spark, output))
 
 
 def publish_video_frames(
@@ -60,3 +54,15 @@ def video_motion_sessions(
 ) -> DataFrame:
     """Sessions of unbroken motion straight from footage, without messages or JPEG between."""
     return backfill_sessions(read_table(spark, data_dir, "videos"), output_folder(spark, output))
+
+
+def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos that repeat one with a lower id byte for byte, and so would be published again."""
+    videos = read_table(spark, data_dir, "videos").where("file_bytes IS NOT NULL")
+    size, digest = byte_count("file_bytes").alias("file_size"), sha256("file_bytes").alias("digest")
+    hashed = materialize(videos.select(*VIDEO, size, digest))
+    originals = hashed.groupBy("digest").agg(
+        F.min("video_id").alias("original_id"), F.count("*").alias("uploads")
+    )
+    repeated = Lookup(originals.where("uploads > 1"), "digest")
+    return repeated.join(hashed).where("video_id != original_id").drop("digest")

@@ -1,4 +1,4 @@
-"""DuckDB statements of the results in `footage` that need only the videos' headers."""
+"""DuckDB statements of the results in `footage` that need no work on pixels."""
 
 
 def _number_at(offset: int) -> str:
@@ -29,3 +29,12 @@ SELECT video_id, camera_id, file_path,
        frame_count / nullif(frame_rate, 0) AS duration
 FROM videos LEFT JOIN ({READABLE_VIDEOS_SQL}) USING (video_id)
 """
+
+DUPLICATE_UPLOADS_SQL = """
+SELECT video_id, camera_id, file_path, octet_length(file_bytes) AS file_size,
+       min(video_id) OVER alike AS original_id, count(*) OVER alike AS uploads
+FROM videos
+WHERE file_bytes IS NOT NULL
+WINDOW alike AS (PARTITION BY md5(file_bytes))
+QUALIFY video_id != original_id
+"""

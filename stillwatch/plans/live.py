@@ -88,6 +88,13 @@ def stream_sample_latest(
     return _replay_appending(spark, data_dir, output, "samples", lambda rows: rows.select(*sample))
 
 
+def stream_capped_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Append capped sessions as their deadlines pass, waiting for late frames."""
+    return _replay_appending(spark, data_dir, output, "sessions", sessions.capped_sessions)
+
+
 def stream_run_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append sessions of unbroken motion as the motion stops or the camera falls silent."""
     return _replay_appending(spark, data_dir, output, "sessions", sessions.run_sessions)

@@ -1,4 +1,4 @@
-"""Reports for choosing the sampling interval, session limits, threshold and allowed lateness."""
+"""Reports for choosing the sampling interval, session limits, threshold, quality and lateness."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from stillwatch.functions.columns import each_of
 from stillwatch.functions.times import HOUR, period_of
 from stillwatch.operators.capping import cut_sessions, seconds_by_block
-from stillwatch.operators.detection import background_lookup, judge_frames
-from stillwatch.operators.frames import measure_frames
+from stillwatch.operators.detection import background_lookup, flag_motion, judge_frames
+from stillwatch.operators.frames import PICTURE, compress_frames, decode_frames, measure_frames
 from stillwatch.operators.lateness import with_newest_second
 from stillwatch.operators.messages import sample_messages, with_camera_key
 from stillwatch.operators.sampling import CAMERA, ENTRY_TIES, moving_frames, sample_latest
@@ -24,6 +24,7 @@ INTERVALS = (1, 2, 5, 10)
 GAPS = (30, 60, 90)
 LIMITS = (120, 300)
 THRESHOLDS = (10, 15, 20, 25, 30, 40, 50)
+QUALITIES = (25, 50, 75, 95)
 ALLOWANCES = (0, 1, 5, 30, 300, 3600)
 
 
@@ -103,6 +104,27 @@ def threshold_sweep(
     )
 
 
+def jpeg_quality_sweep(
+    spark: SparkSession, data_dir: str, qualities: Sequence[int] = QUALITIES
+) -> DataFrame:
+    """What each JPEG quality saves in bytes, and how many of the detector's verdicts it flips."""
+    originals = flag_motion(matched_images(spark, data_dir)).selectExpr(
+        *PICTURE, "background", "movement AS moved", "octet_length(pixels) AS raw_bytes"
+    )
+    trials = originals.withColumn("quality", each_of(qualities))
+    return (
+        flag_motion(decode_frames(compress_frames(trials, F.col("quality"))))
+        .groupBy("quality")
+        .agg(
+            F.count("*").alias("images"),
+            F.sum("raw_bytes").alias("raw_bytes"),
+            F.sum(F.octet_length("payload")).alias("jpeg_bytes"),
+            F.expr("count_if(moved AND NOT movement) AS lost_motion"),
+            F.expr("count_if(movement AND NOT moved) AS false_motion"),
+        )
+    )
+
+
 def flag_detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each camera's own motion flag compares with what the detector finds."""
     records = read_table(spark, data_dir, "frame_messages")

@@ -1,21 +1,22 @@
-"""Readers for the forms that footage comes in.
-
-A reader's ``probe`` adds `PROBE_TYPE`'s columns to a table of videos, all null if a video is
-unreadable. Its ``frames`` gives a range of a probed video's frames as an array of colour pixels.
-"""
+"""Readers for the forms that footage comes in."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stillwatch.functions.columns import arrow_batched, byte_slices, once
+from stillwatch.functions.jpeg import decode_jpeg
+from stillwatch.functions.pixels import MIN_SIDE
 from stillwatch.runtime import apply_defaults
 from stillwatch.sources.filesystem import open_in_task
+from stillwatch.sources.mp4 import read_index
 
 PROBE_TYPE = (
     "struct<width: int, height: int, frame_count: bigint, frames_present: bigint, "
@@ -27,17 +28,21 @@ HEADER_BYTES = 224
 CHUNK_HEADER_BYTES = 8
 HEADER_FIELDS = {"declared": 48, "width": 64, "height": 68, "scale": 128, "rate": 132}
 
-_MIN_SIDE = 16
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class VideoReader(Protocol):
     reads_files: bool
-    """Whether any task can fetch any range of frames, given only the video's ``location``."""
+    """Whether any task can fetch any frames, given only the video's ``location``."""
+
+    def probe(self, videos: DataFrame) -> DataFrame:
+        """Add the columns of `PROBE_TYPE`, all null for a video that is unreadable."""
 
-    def probe(self, videos: DataFrame) -> DataFrame: ...
+    def read(self, probed: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """One row for each of the ascending ``frame_ids``, with ``frame_id`` and ``pixels``.
 
-    def frames(self, first: str, count: str) -> Column: ...
+        A video whose ``frame_ids`` are null or empty gives one row with nulls there.
+        """
 
 
 class EmbeddedAvi:
@@ -49,11 +54,12 @@ class EmbeddedAvi:
         header, size = f"substr(file_bytes, 1, {HEADER_BYTES})", "octet_length(file_bytes)"
         return _probe_avi(videos, F.expr(f"struct({header} AS header, {size} AS size)"))
 
-    def frames(self, first: str, count: str) -> Column:
+    def read(self, probed: DataFrame, keep: Sequence[str]) -> DataFrame:
         length = "3L * width * height"
-        start = f"{HEADER_BYTES} + ({first} + k) * ({CHUNK_HEADER_BYTES} + {length})"
-        slots = f"array_repeat({CHUNK_HEADER_BYTES}, int({count}))"
-        return byte_slices("file_bytes", f"transform({slots}, (skip, k) -> {start} + skip)", length)
+        offset = f"{HEADER_BYTES + CHUNK_HEADER_BYTES} + k * ({CHUNK_HEADER_BYTES} + {length})"
+        pixels = byte_slices("file_bytes", f"transform(frame_ids, k -> {offset})", length)
+        frames = F.arrays_zip("frame_ids", pixels)
+        return probed.select(*keep, F.inline_outer(frames).alias("frame_id", "pixels"))
 
 
 class AviFiles:
@@ -62,12 +68,29 @@ class AviFiles:
     reads_files = True
 
     def probe(self, videos: DataFrame) -> DataFrame:
-        read = arrow_batched(read_avi_header, "struct<header: binary, size: bigint>")
+        read = arrow_batched(_avi_header, "struct<header: binary, size: bigint>")
         return _probe_avi(videos, read("location"))
 
-    def frames(self, first: str, count: str) -> Column:
-        read = arrow_batched(read_avi_frames, "array<binary>")
-        return read("location", F.expr(first), F.expr(count), "width", "height")
+    def read(self, probed: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return _read_files(probed, keep, _avi_frames)
+
+
+class Mp4Files:
+    """MP4 files at ``location``. Any codec can be probed, but only Motion JPEG decoded.
+
+    Frames that do not decode to the declared size have null pixels.
+    """
+
+    reads_files = True
+
+    def probe(self, videos: DataFrame) -> DataFrame:
+        return _probe_files(videos, _probe_mp4)
+
+    def read(self, probed: DataFrame, keep: Sequence[str]) -> DataFrame:
+        stored = _read_files(probed, keep, _mp4_payloads)
+        fitting = "if(picture.width = width AND picture.height = height, picture.pixels, NULL)"
+        decoded = stored.withColumn("picture", once(decode_jpeg(probed.sparkSession, "pixels")))
+        return decoded.withColumn("pixels", F.expr(fitting)).drop("picture")
 
 
 class OpenCvFiles:
@@ -79,12 +102,18 @@ class OpenCvFiles:
     reads_files = True
 
     def probe(self, videos: DataFrame) -> DataFrame:
-        probed = arrow_batched(probe_with_opencv, PROBE_TYPE)("location")
-        return videos.select("*", F.inline(F.array(probed)))
+        return _probe_files(videos, probe_with_opencv)
 
-    def frames(self, first: str, count: str) -> Column:
-        read = arrow_batched(read_with_opencv, "array<binary>")
-        return read("location", F.expr(first), F.expr(count))
+    def read(self, probed: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return _read_files(probed, keep, frames_with_opencv)
+
+
+VIDEO_READERS: dict[str, VideoReader] = {
+    "table": EmbeddedAvi(),
+    "avi": AviFiles(),
+    "mp4": Mp4Files(),
+    "opencv": OpenCvFiles(),
+}
 
 
 def list_video_files(spark: SparkSession, folder: str, watch: bool = False) -> DataFrame:
@@ -116,7 +145,7 @@ def _probe_avi(videos: DataFrame, file: Column) -> DataFrame:
                  AND substr(file.header, 9, 4) = binary('AVI ')"""
     chunk_bytes = f"{CHUNK_HEADER_BYTES} + 3D * avi.width * avi.height"
     probed = f"""
-        CASE WHEN least(avi.width, avi.height) >= {_MIN_SIDE} THEN try_cast(struct(
+        CASE WHEN least(avi.width, avi.height) >= {MIN_SIDE} THEN try_cast(struct(
             avi.width, avi.height, avi.declared,
             least(avi.declared, floor((file.size - {HEADER_BYTES}) / ({chunk_bytes}))),
             try_divide(avi.rate, avi.scale)) AS {PROBE_TYPE}) END"""
@@ -127,7 +156,31 @@ def _probe_avi(videos: DataFrame, file: Column) -> DataFrame:
     )
 
 
-def read_avi_header(location: str) -> tuple[bytes, int] | None:
+def _probe_files(videos: DataFrame, probe: Callable[[str], tuple | None]) -> DataFrame:
+    return videos.select("*", F.inline(F.array(arrow_batched(probe, PROBE_TYPE)("location"))))
+
+
+def _read_files(
+    probed: DataFrame, keep: Sequence[str], frames_of: Callable[[dict], Iterator[bytes | None]]
+) -> DataFrame:
+    """Frames leave Python one at a time, so a long range takes no more memory than a short one."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, video in enumerate(batch["video"].to_pylist()):
+                kept = batch.select(keep).take([place])
+                ids = video["frame_ids"]
+                for frame_id, pixels in zip(ids, frames_of(video)) if ids else [(None, None)]:
+                    row = kept.append_column("frame_id", pa.array([frame_id], pa.int64()))
+                    yield row.append_column("pixels", pa.array([pixels], pa.binary()))
+
+    wanted = F.struct("location", "width", "height", "frame_ids").alias("video")
+    schema = StructType([probed.schema[name] for name in keep])
+    schema = schema.add("frame_id", "long").add("pixels", "binary")
+    return probed.select(*keep, wanted).mapInArrow(read, schema)
+
+
+def _avi_header(location: str) -> tuple[bytes, int] | None:
     try:
         with open_in_task(location) as file:
             return file.read(HEADER_BYTES), file.size()
@@ -135,11 +188,31 @@ def read_avi_header(location: str) -> tuple[bytes, int] | None:
         return None
 
 
-def read_avi_frames(location: str, first: int, count: int, width: int, height: int) -> list[bytes]:
-    stride = CHUNK_HEADER_BYTES + 3 * width * height
-    with open_in_task(location) as file:
-        data = file.read_at(count * stride, HEADER_BYTES + first * stride)
-    return [data[at + CHUNK_HEADER_BYTES : at + stride] for at in range(0, len(data), stride)]
+def _avi_frames(video: dict) -> Iterator[bytes]:
+    length = 3 * video["width"] * video["height"]
+    with open_in_task(video["location"]) as file:
+        for frame_id in video["frame_ids"]:
+            chunk = HEADER_BYTES + frame_id * (CHUNK_HEADER_BYTES + length)
+            yield file.read_at(length, chunk + CHUNK_HEADER_BYTES)
+
+
+def _probe_mp4(location: str) -> tuple | None:
+    try:
+        with open_in_task(location) as file:
+            index, size = read_index(file), file.size()
+    except FileNotFoundError:
+        return None
+    if not index or min(index.width, index.height) < MIN_SIDE:
+        return None
+    present = int((index.offsets + index.sizes <= size).cumprod().sum())
+    return index.width, index.height, len(index.sizes), present, index.frame_rate
+
+
+def _mp4_payloads(video: dict) -> Iterator[bytes]:
+    with open_in_task(video["location"]) as file:
+        index = read_index(file)
+        for frame_id in video["frame_ids"]:
+            yield file.read_at(index.sizes[frame_id], index.offsets[frame_id])
 
 
 @contextmanager
@@ -147,27 +220,30 @@ def _opened_with_opencv(location: str) -> Iterator[tuple[Any, Any]]:
     try:
         import cv2
     except ImportError as missing:
-        raise ImportError("compressed footage needs stillwatch[video] on the executors") from missing
-    video = cv2.VideoCapture(location.removeprefix("file:"))
+        raise ImportError("this reader needs stillwatch[video] on the executors") from missing
+    capture = cv2.VideoCapture(location.removeprefix("file:"))
     try:
-        yield cv2, video
+        yield cv2, capture
     finally:
-        video.release()
+        capture.release()
 
 
 def probe_with_opencv(location: str) -> tuple | None:
-    with _opened_with_opencv(location) as (cv2, video):
+    with _opened_with_opencv(location) as (cv2, capture):
         properties = (cv2.CAP_PROP_FRAME_WIDTH, cv2.CAP_PROP_FRAME_HEIGHT, cv2.CAP_PROP_FRAME_COUNT)
-        width, height, count = (max(int(video.get(name)), 0) for name in properties)
-        if min(width, height) < _MIN_SIDE:
+        width, height, count = (max(int(capture.get(name)), 0) for name in properties)
+        if min(width, height) < MIN_SIDE:
             return None
-        return width, height, count, count, video.get(cv2.CAP_PROP_FPS)
-
-
-def read_with_opencv(location: str, first: int, count: int) -> list[bytes]:
-    with _opened_with_opencv(location) as (cv2, video):
-        video.set(cv2.CAP_PROP_POS_FRAMES, first)
-        frames = []
-        while len(frames) < count and video.grab():
-            frames.append(video.retrieve()[1].tobytes())
-        return frames
+        return width, height, count, count, capture.get(cv2.CAP_PROP_FPS)
+
+
+def frames_with_opencv(video: dict) -> Iterator[bytes | None]:
+    """Seek once, as that decodes from the last key frame, and then step over unwanted frames."""
+    with _opened_with_opencv(video["location"]) as (cv2, capture):
+        position = video["frame_ids"][0]
+        capture.set(cv2.CAP_PROP_POS_FRAMES, position)
+        for frame_id in video["frame_ids"]:
+            reached = all(capture.grab() for _ in range(position, frame_id + 1))
+            position = frame_id + 1
+            decoded, image = capture.retrieve() if reached else (False, None)
+            yield image.tobytes() if decoded else None

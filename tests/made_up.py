@@ -64,6 +64,36 @@ def avi(images, rate=1, scale=1, declared=None, size=None):
     return bytes(header) + b"".join(b"00db\0\0\0\0" + as_bytes(image) for image in images)
 
 
+def mp4(payloads, wide=False):
+    """Eight 64 x 48 frames at 12.5 a second, in chunks of 3, 3 and 2, after a sound track."""
+
+    def box(kind, *parts):
+        return struct.pack(">I4s", 8 + sum(map(len, parts)), kind) + b"".join(parts)
+
+    def table(kind, *numbers):
+        return box(kind, struct.pack(f">{len(numbers) + 1}I", 0, *numbers))
+
+    def track(handler, *parts):
+        return box(b"trak", box(b"mdia", box(b"hdlr", bytes(8), handler), *parts))
+
+    def head(offsets):
+        entry = box(b"jpeg", bytes(24), struct.pack(">HH", 64, 48), bytes(50))
+        tables = box(
+            b"stbl",
+            box(b"stsd", struct.pack(">II", 0, 1), entry),
+            table(b"stts", 2, 5, 80, 3, 80),
+            table(b"stsc", 2, 1, 3, 1, 3, 2, 1),
+            table(b"stsz", 0, 8, *map(len, payloads)),
+            box(b"co64", struct.pack(">4Q", 3, *offsets)) if wide else table(b"stco", 3, *offsets),
+        )
+        pictures = track(b"vide", table(b"mdhd", 0, 0, 1_000, 640), box(b"minf", tables))
+        return box(b"ftyp", b"isom") + box(b"moov", track(b"soun"), pictures)
+
+    chunks = [b"sound" + b"".join(payloads[first : first + 3]) for first in (0, 3, 6)]
+    start = len(head([0, 0, 0])) + len(box(b"mdat", b"sound"))
+    return head([start + sum(map(len, chunks[:n])) for n in range(3)]) + box(b"mdat", *chunks)
+
+
 def video(video_id, content, camera_id="gate", start=0):
     names = {"video_id": video_id, "camera_id": camera_id, "file_path": f"clip-{video_id % 9}.avi"}
     return names | {"start_ts": at(start), "file_bytes": content}

@@ -232,6 +232,26 @@ def test_threshold_sweep(spark, data_dir):
     assert_same_rows(tuning.threshold_sweep(spark, data_dir), expected)
 
 
+def test_jpeg_quality_sweep(spark, data_dir):
+    moved = {row["image_id"]: row["movement"] for row in matched_images(data_dir)}
+    matched, expected = frame_of(spark, matched_images(data_dir), "frame_images"), []
+    for quality in (5, 95):
+        reread = rows_of(frames.decode_frames(frames.compress_frames(matched, quality)))
+        verdicts = [(moved[j["image_id"]], j["movement"]) for j in brute_force.judged(reread, data_dir)]
+        expected.append(
+            {
+                "quality": quality,
+                "images": len(moved),
+                "raw_bytes": sum(len(row["pixels"]) for row in reread),
+                "jpeg_bytes": sum(len(row["payload"]) for row in reread),
+                "lost_motion": verdicts.count((True, False)),
+                "false_motion": verdicts.count((False, True)),
+            }
+        )
+    assert expected[0]["jpeg_bytes"] < expected[1]["jpeg_bytes"]
+    assert_same_rows(tuning.jpeg_quality_sweep(spark, data_dir, (5, 95)), expected)
+
+
 def test_build_backgrounds(spark, data_dir):
     expected = []
     for own in grouped([row for row in sound_images(data_dir) if row["ts"]], "camera_id"):

@@ -69,7 +69,7 @@ def test_files_give_the_same_catalogue(odd_fleet, video_files, tmp_path):
 
 def test_files_read_in_small_pieces_give_the_same_frames(odd_fleet, video_files):
     reader = videos.AviFiles()
-    frames = extract_frames(probe_videos(video_files, reader), reader, piece_bytes=30_000)
+    frames = extract_frames(probe_videos(video_files, reader), reader, piece_frames=3)
     present = frames.where("frame_id IS NOT NULL").select(*FRAME, "width", "height", "pixels")
     assert_same_rows(present, all_video_frames(odd_fleet))
     assert frames.select("video_id").distinct().count() == video_files.count()
@@ -151,6 +151,41 @@ def test_refresh_backgrounds_and_its_rerun(spark, data_dir, tmp_path):
     assert_same_rows(backgrounds.refresh_backgrounds(spark, data_dir, str(tmp_path)), unchanged)
 
 
+def test_mp4_files_whole_cut_off_and_damaged(spark, tmp_path):
+    shots = [made_up.scene(blocks=[(3 * k, 9, 20, 20)]) for k in range(8)]
+    pictures = made_up.jpegs(spark, shots)
+    files = {
+        "whole": made_up.mp4(pictures),
+        "wide offsets": made_up.mp4(pictures, wide=True),
+        "cut off": made_up.mp4(pictures)[:-5],
+        "other codec": made_up.mp4([b"no picture"] * 8),
+        "no index": made_up.mp4(pictures)[:150],
+        "no video": b"no video " * 40,
+    }
+    for camera, content in files.items():
+        (tmp_path / "in" / camera).mkdir(parents=True)
+        (tmp_path / "in" / camera / "clip.mp4").write_bytes(content)
+    listing, reader = videos.list_video_files(spark, f"{tmp_path}/in"), videos.Mp4Files()
+
+    catalog = catalog_videos(listing, str(tmp_path), reader)
+    assert {row.camera_id: (row.status, row.frames_present) for row in catalog.collect()} == {
+        **dict.fromkeys(["whole", "wide offsets", "other codec"], ("ok", 8)),
+        **dict.fromkeys(["no index", "no video"], ("unreadable", None)),
+        "cut off": ("truncated", 7),
+    }
+    assert catalog.dropna().select("frame_rate", "duration").distinct().collect() == [(12.5, 0.64)]
+
+    frames = extract_frames(probe_videos(listing, reader), reader, piece_frames=3)
+    frames = rows_of(frames.where("pixels IS NOT NULL"))
+    assert len(frames) == 8 + 8 + 7
+    assert all(abs(picture_of(frame) - shots[frame["frame_id"]]).mean() < 2 for frame in frames)
+
+    publisher = Publisher(spark, str(tmp_path), reader)
+    assert publisher.publish_new(listing).count() == len(frames)
+    reasons = publisher.set_aside.read().groupBy("reason").count()
+    assert dict(reasons.collect()) == {"undecodable": 8, "unreadable": 2}
+
+
 class MadeUpCapture:
     """Stands in for OpenCV's reader, with five frames in any file but ``/broken.mp4``."""
 
@@ -187,5 +222,5 @@ def test_opencv_reader_probes_and_seeks(monkeypatch):
     monkeypatch.setitem(sys.modules, "cv2", opencv)
     assert videos.probe_with_opencv("file:/clip.mp4") == (64, 48, 5, 5, 12.5)
     assert videos.probe_with_opencv("file:/broken.mp4") is None
-    assert videos.read_with_opencv("/clip.mp4", 1, 2) == [b"\1", b"\2"]
-    assert videos.read_with_opencv("/clip.mp4", 3, 9) == [b"\3", b"\4"]
+    frames = videos.frames_with_opencv({"location": "/clip.mp4", "frame_ids": [1, 2, 4, 7]})
+    assert list(frames) == [b"\1", b"\2", b"\4", None]

@@ -38,6 +38,7 @@ BATCH = {
     topic.topic_capped_sessions: topic_sql.TOPIC_CAPPED_SESSIONS_SQL,
     topic.topic_resumed_reads: topic_sql.TOPIC_RESUMED_READS_SQL,
     footage.video_catalog: footage_sql.VIDEO_CATALOG_SQL,
+    footage.duplicate_uploads: footage_sql.DUPLICATE_UPLOADS_SQL,
     backgrounds.background_audit: backgrounds_sql.BACKGROUND_AUDIT_SQL,
     tuning.sampling_loss: tuning_sql.SAMPLING_LOSS_SQL,
     tuning.session_limit_sweep: tuning_sql.SESSION_LIMIT_SWEEP_SQL,
@@ -59,6 +60,7 @@ STREAMS = {
     live.stream_frame_archive: live_sql.FRAME_ARCHIVE_SQL,
     live.stream_publish_video_frames: live_sql.PUBLISHED_VIDEOS_SQL,
     live.stream_sample_latest: live_sql.FINAL_SAMPLES_SQL,
+    live.stream_capped_sessions: history_sql.CAPPED_SESSIONS_SQL,
     live.stream_run_sessions: history_sql.RUN_SESSIONS_SQL,
     live.stream_gap_sessions: history_sql.GAP_SESSIONS_SQL,
     live.stream_motion_alerts: live_sql.MOTION_ALERTS_SQL,
