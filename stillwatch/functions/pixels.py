@@ -75,7 +75,9 @@ class Blur:
         self._bands_by_length: dict[int, list[tuple[slice, np.ndarray]]] = {}
 
     def __call__(self, gray: np.ndarray) -> np.ndarray:
-        return (self._downwards(self._downwards(gray.astype(float).T).T) + 0.5).astype(np.uint8)
+        levels = self._downwards(self._downwards(gray.astype(float).T).T)
+        levels += 0.5
+        return levels.astype(np.uint8)
 
     def _downwards(self, levels: np.ndarray) -> np.ndarray:
         length = len(levels)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stillwatch.functions.columns import sha256
 from stillwatch.functions.detector import DEFAULT_DETECTOR, Detector

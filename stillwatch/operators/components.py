@@ -36,11 +36,11 @@ def with_component(nodes: DataFrame, links: DataFrame, chunk_links: int = CHUNK_
 
 
 def _components(links: DataFrame, chunk_links: int, seed: int) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, chunk_links):
             yield _local_roots(chunk, seed)
 
-    local = links.select("a", "b").mapInArrow(contract, "node bigint, root bigint")
+    local = links.select("a", "b").mapInArrow(find_roots, "node bigint, root bigint")
     roots = materialize(local.groupBy("node").agg(F.collect_set("root").alias("roots")))
     labels = roots.selectExpr("node", "array_min(roots) AS component")
     bridges = roots.selectExpr("array_min(roots) AS a", "explode(roots) AS b").where("a != b")

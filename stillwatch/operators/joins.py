@@ -14,7 +14,6 @@ ROWS_PER_LANE = 1_000
 
 _BYTES_PER_FIELD = 24
 _HOT_KEYS = 1_000
-_STREAM_LANES = 16
 
 
 class Lookup:
@@ -24,8 +23,8 @@ class Lookup:
     is small it is broadcast. Otherwise both sides are shuffled, with the facts of busy keys dealt
     over several lanes and those keys' rows repeated in each lane.
 
-    Busy keys are found by counting the facts. Where those are costly to compute, ``traffic`` can
-    give cheaper rows in which the same keys are busy.
+    Busy keys are found by counting the facts. Where those are costly to compute or a stream,
+    ``traffic`` can give other rows in which the same keys are busy.
     """
 
     def __init__(self, rows: DataFrame, key: str, traffic: DataFrame | None = None):
@@ -45,12 +44,10 @@ class Lookup:
         """An inner or left join, with the facts on the left."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.key, how)
-        if facts.isStreaming:
-            sides = (side.withColumn("lanes", F.lit(_STREAM_LANES)) for side in (facts, self.rows))
-        else:
-            hot = hot_keys(facts if self.traffic is None else self.traffic, self.key)
-            sides = (with_lane_count(side, hot, self.key) for side in (facts, self.rows))
-        facts, rows = sides
+        if facts.isStreaming and self.traffic is None:
+            return facts.join(self.rows.hint("merge"), self.key, how)
+        hot = hot_keys(facts if self.traffic is None else self.traffic, self.key)
+        facts, rows = (with_lane_count(side, hot, self.key) for side in (facts, self.rows))
         repeated = rows.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
         joined = with_lane(facts).join(repeated.hint("merge"), [self.key, "lane"], how)
         return joined.drop("lane", "lanes")

@@ -31,7 +31,7 @@ def hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = history.log_samples(spark, data_dir)
     sampled = samples.select("camera_id", period_of("ts", HOUR).alias("hour"), "ts")
     covered = _by_hour(sessions.gap_sessions(samples)).selectExpr(
-        "camera_id", "hour", "until - since AS seconds", "since = unix_seconds(start_time) AS starts"
+        "camera_id", "hour", "until - since AS seconds", "since = unix_seconds(start_time) AS opens"
     )
     return (
         sampled.unionByName(covered, allowMissingColumns=True)
@@ -39,7 +39,7 @@ def hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("ts").alias("samples"),
             F.expr("coalesce(sum(seconds), 0) AS motion_seconds"),
-            F.count_if("starts").alias("sessions_started"),
+            F.count_if("opens").alias("sessions_started"),
         )
         .withColumn("occupancy", F.col("motion_seconds") / HOUR)
     )

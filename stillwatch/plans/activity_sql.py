@@ -54,7 +54,8 @@ QUALIFY place <= 3
 SITE_PEAK_CONCURRENCY_SQL = f"""
 SELECT site_id, count(DISTINCT camera_id) AS active_cameras, max(together) AS peak_cameras,
        to_timestamp(first(s ORDER BY together DESC, s)) AS peak_at,
-       count(DISTINCT s) AS motion_seconds, count(DISTINCT s) FILTER (together > 1) AS shared_seconds
+       count(DISTINCT s) AS motion_seconds,
+       count(DISTINCT s) FILTER (together > 1) AS shared_seconds
 FROM (
     SELECT *, count(*) OVER (PARTITION BY site_id, s) AS together
     FROM (SELECT site_id, camera_id, {_EACH_SECOND} AS s

@@ -7,7 +7,8 @@ def samples_of(frames: str, ties: str = "entry_id DESC") -> str:
     SELECT *, coalesce(movement, false) AS moving, epoch_us(ts) // 1000000 AS s
     FROM ({frames})
     WHERE ts IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY camera_id, s ORDER BY ts DESC, frame_id DESC, {ties}) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY camera_id, s ORDER BY ts DESC, frame_id DESC, {ties}) = 1
     """
 
 

@@ -11,13 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwatch.operators.detection import background_lookup, judge_frames
 from stillwatch.operators.messages import decode_messages
 from stillwatch.runtime import output_folder
 from stillwatch.sources.tables import read_table
-from stillwatch.streaming import fleet, late, sessions, topic
+from stillwatch.streaming import fleet, images, late, sessions, topic
 from stillwatch.streaming.job import LiveJob
-from stillwatch.streaming.replay import lateness_of, replay
+from stillwatch.streaming.replay import Replay
 
 
 def stream_topic_capped_sessions(
@@ -69,14 +68,7 @@ def stream_detect_motion(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Judge each arriving image against its stored background, or say why that cannot be done."""
-    backgrounds = background_lookup(read_table(spark, data_dir, "backgrounds"))
-
-    def build(images: DataFrame, output: str) -> LiveJob:
-        job = LiveJob(spark, output)
-        verdict = ("image_id", "camera_id", "status", "changed_pixels", "movement")
-        job.append_to("verdicts", judge_frames(images, backgrounds).select(*verdict))
-        return job
-
+    build = partial(images.verdicts_job, backgrounds=read_table(spark, data_dir, "backgrounds"))
     return _replay(spark, data_dir, output, "frame_images", build).table("verdicts")
 
 
@@ -160,22 +152,23 @@ def stream_on_time_sessions(
 def _replay(
     spark: SparkSession, data_dir: str, output: str | None, table: str, build: Callable
 ) -> LiveJob:
-    return replay(spark, data_dir, table, partial(build, output=output_folder(spark, output)))
+    replay = Replay(spark, data_dir, table)
+    return replay.run(build(replay.stream, output=output_folder(spark, output)))
 
 
 def _replay_topic(
     spark: SparkSession, data_dir: str, output: str | None, build: Callable
 ) -> DataFrame:
-    messages = decode_messages(read_table(spark, data_dir, "frame_messages"), "skip")
-    build = partial(build, lateness=lateness_of(messages, "appended_at"))
-    job = _replay(spark, data_dir, output, "frame_messages", build)
+    replay, output = Replay(spark, data_dir, "frame_messages"), output_folder(spark, output)
+    lateness = replay.lateness(decode_messages(replay.rows, "skip"))
+    job = replay.run(build(replay.stream, output=output, lateness=lateness))
     topic.report_sessions(job)
     return job.table("sessions")
 
 
 def _replay_log(spark: SparkSession, data_dir: str, output: str | None, build: Callable) -> LiveJob:
-    lateness = lateness_of(read_table(spark, data_dir, "frame_log"), "arrived_at")
-    return _replay(spark, data_dir, output, "frame_log", partial(build, lateness=lateness))
+    replay, output = Replay(spark, data_dir, "frame_log"), output_folder(spark, output)
+    return replay.run(build(replay.stream, output=output, lateness=replay.lateness()))
 
 
 def _replay_appending(

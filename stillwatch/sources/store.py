@@ -23,7 +23,6 @@ DELETED = "deleted"
 """Optional boolean column of an upsert that removes the row with that key."""
 
 _DESCRIPTION = "_table.json"
-_COMPACT_AFTER = 32
 
 Schema = StructType | str
 
@@ -102,25 +101,32 @@ class SnapshotTable(LogTable):
 class KeyedTable(LogTable):
     """A table in which each write inserts, updates or deletes rows, at most one for each key.
 
-    A write stores only its own rows and a read picks each key's newest. Every so often the
-    current rows are stored as a snapshot, from which later reads start. ``layout`` must be part
+    A write stores only its own rows and a read picks each key's newest. After every so many
+    writes the current rows are stored as a snapshot, from which later reads start. A table that
+    is too large for that can be left to occasional calls of `compact`. ``layout`` must be part
     of ``key``, so that filters on it skip files.
     """
 
     kind = "keyed"
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], layout: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        layout: Sequence[str] = (),
+        compact_every: int | None = 32,
     ):
         super().__init__(spark, path, layout)
         self.key = key
+        self.compact_every = compact_every
         self._compacted = SnapshotTable(spark, f"{path}/_compacted", layout)
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         stored = super().write(rows, version)
-        if len(self._live_versions()[1]) > _COMPACT_AFTER:
+        if self.compact_every and len(self._live_versions()[1]) >= self.compact_every:
             self.compact()
         return stored
 
@@ -128,14 +134,20 @@ class KeyedTable(LogTable):
         snapshot, changes = self._live_versions(before)
         if not snapshot and not changes:
             return self._scan([], schema).drop("version", DELETED)
-        rows = self._scan(changes, None)
-        if snapshot:
-            rows = rows.unionByName(self._compacted._scan(snapshot, None))
-        if len(snapshot + changes) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
-            rows = rows.withColumn("version", F.row_number().over(newest_first))
-            rows = rows.where("version = 1")
-        return rows.where(~F.col(DELETED)).drop("version", DELETED)
+        return self._newest(self._all_rows(snapshot, changes), len(snapshot + changes))
+
+    def find(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that have one of the keys.
+
+        The search reads only key columns, in the partitions that the keys lie in. Other columns
+        are then read only from the writes in which something was found.
+        """
+        rows = self._all_rows(*self._live_versions(before))
+        for name in self.layout:
+            rows = rows.where(F.col(name).isin(_distinct_values(keys, name)))
+        found = rows.join(keys, list(self.key), "left_semi")
+        versions = _distinct_values(found, "version")
+        return self._newest(found.where(F.col("version").isin(versions)), len(versions))
 
     def compact(self) -> None:
         """Store the current rows as a snapshot, so that reading them needs no shuffle."""
@@ -146,6 +158,20 @@ class KeyedTable(LogTable):
         snapshot = self._compacted.versions(before)[-1:]
         return snapshot, [v for v in self.versions(before) if not snapshot or v > snapshot[0]]
 
+    def _all_rows(self, snapshot: list[int], changes: list[int]) -> DataFrame:
+        rows = self._scan(changes, None)
+        return rows.unionByName(self._compacted._scan(snapshot, None)) if snapshot else rows
+
+    def _newest(self, rows: DataFrame, writes: int) -> DataFrame:
+        if writes > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
+            rows = rows.withColumn("version", age).where("version = 1")
+        return rows.where(~F.col(DELETED)).drop("version", DELETED)
+
+
+def _distinct_values(rows: DataFrame, partition_column: str) -> list:
+    return [value for (value,) in rows.select(partition_column).distinct().collect()]
+
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the whole content of the table at a path, and return them as stored."""

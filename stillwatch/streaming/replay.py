@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwatch.functions.times import MICROS, micros_between
 from stillwatch.runtime import scratch_path
 from stillwatch.sources.filesystem import Location
 from stillwatch.sources.tables import read_table, table_path, watch_as
@@ -25,52 +24,61 @@ ARRIVAL = {
 _SLICE_BYTES_PER_CORE = 64 * 2**20
 
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    build: Callable[[DataFrame], LiveJob],
-    slices: int | None = None,
-) -> LiveJob:
-    """Feed a table's rows, unchanged and in order of arrival, to the job built on their stream.
+class Replay:
+    """A table's ``rows`` as a ``stream``: unchanged, in order of arrival, and in slices.
 
-    The rows come in slices that suit the cluster's size, two at least. The job stops after each
-    and resumes from its checkpoint, as it would if a scheduler ran it. It ends with the last.
+    By default there are as many slices as suit the cluster's size, and two at least.
     """
-    rows = read_table(spark, data_dir, table)
-    if slices is None:
-        size = Location(spark.sparkContext, table_path(data_dir, table)).size()
-        cores = spark.sparkContext.defaultParallelism
-        slices = max(2, math.ceil(size / (cores * _SLICE_BYTES_PER_CORE)))
-    shares = [number / slices for number in range(1, slices + 1)]
-    ends = rows.agg(F.percentile_approx(F.expr(ARRIVAL[table]), shares, 1_000)).first()[0]
-
-    folder = Location(spark.sparkContext, scratch_path(spark))
-    waiting, inbox = folder / "waiting", (folder / "inbox").make_folder()
-    if ends:
-        cases = " ".join(f"WHEN {ARRIVAL[table]} <= {end} THEN {i}" for i, end in enumerate(ends))
-        sliced = rows.withColumn("slice", F.expr(f"CASE {cases} ELSE {slices - 1} END"))
-        sliced.write.partitionBy("slice").parquet(str(waiting))
-    else:
-        rows.write.parquet(f"{waiting}/slice=0")
-
-    job = build(watch_as(spark, str(inbox), table))
-    if job.has_run():
-        raise FileExistsError(f"{job.output} is in use; a replay needs a new output folder")
-    names = [f"slice={i}" for i in range(slices) if (waiting / f"slice={i}").exists()]
-    for name in names:
-        (waiting / name).move_to(inbox / name)
-        if name == names[-1]:
-            job.end_input()
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, slices: int | None = None):
+        context = spark.sparkContext
+        if slices is None:
+            size = Location(context, table_path(data_dir, table)).size()
+            slices = max(2, math.ceil(size / (context.defaultParallelism * _SLICE_BYTES_PER_CORE)))
+        folder = Location(context, scratch_path(spark))
+        self._waiting, self._inbox = folder / "waiting", (folder / "inbox").make_folder()
+        self.rows = read_table(spark, data_dir, table)
+        self.stream = watch_as(spark, str(self._inbox), table)
+        self._slice = _slice_of(self.rows, ARRIVAL[table], slices)
+
+    def lateness(self, frames: DataFrame | None = None) -> int:
+        """The least lateness, in seconds, at which a watermark drops none of the rows.
+
+        ``frames`` are the rows with their event time ``ts`` added, if they do not have one.
+        """
+        timed = (self.rows if frames is None else frames).where("ts IS NOT NULL")
+        second = F.unix_seconds("ts")
+        spans = sorted(timed.groupBy(self._slice).agg(F.min(second), F.max(second)).collect())
+        reached = accumulate((last for _, _, last in spans), max)
+        return max([0, *(newest - first for newest, (_, first, _) in zip(reached, spans[1:]))])
+
+    def run(self, job: LiveJob) -> LiveJob:
+        """Feed a job that reads the stream, and end it with the last slice.
+
+        The job stops after each slice and resumes from its checkpoint, as under a scheduler.
+        """
+        if job.has_run():
+            raise FileExistsError(f"{job.output} is in use; a replay needs a new output folder")
+        *earlier, last = self._write_slices()
+        for name in earlier:
+            (self._waiting / name).move_to(self._inbox / name)
+            job.catch_up()
+        (self._waiting / last).move_to(self._inbox / last)
+        job.end_input()
         job.catch_up()
-    return job
+        return job
 
+    def _write_slices(self) -> list[str]:
+        self.rows.select("*", self._slice).write.partitionBy("slice").parquet(str(self._waiting))
+        names = sorted(name for name in self._waiting.names() if name.startswith("slice="))
+        if not names:
+            self.rows.write.parquet(f"{self._waiting}/empty")
+        return names or ["empty"]
 
-def lateness_of(frames: DataFrame, arrival: str) -> int:
-    """Seconds of lateness under which no stored frame is dropped, wherever the stream is cut.
 
-    A frame can trail one that arrived before it by no more than their delays differ.
-    """
-    delay = micros_between("ts", arrival)
-    spread = frames.agg(F.max(delay) - F.min(delay)).first()[0] or 0
-    return math.ceil(spread / MICROS)
+def _slice_of(rows: DataFrame, arrival: str, slices: int) -> Column:
+    """A label that sorts in order of arrival and gives each slice about as many rows."""
+    shares = [number / slices for number in range(1, slices + 1)]
+    ends = rows.agg(F.percentile_approx(F.expr(arrival), shares, 1_000)).first()[0] or [0]
+    cases = " ".join(f"WHEN {arrival} <= {end} THEN '{n:06}'" for n, end in enumerate(ends))
+    return F.expr(f"CASE {cases} ELSE '{slices:06}' END AS slice")

@@ -123,16 +123,16 @@ def archive_job(records: DataFrame, output: str) -> LiveJob:
     itself is the state, so a resend is recognised however late it comes.
     """
     job = LiveJob(records.sparkSession, output)
-    archive = KeyedTable(job.spark, job.path("archive"), _ARCHIVE_KEY, layout=["frame_date"])
+    archive = KeyedTable(
+        job.spark, job.path("archive"), _ARCHIVE_KEY, layout=["frame_date"], compact_every=None
+    )
     rejects = job.log("rejects")
     copy = ("partition_no", "log_offset", "frame_rate", "movement", "payload")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         frames = batch.where("error IS NULL").selectExpr(*_ARCHIVE_KEY, "1L AS copies", *copy)
         if archive.versions(before=batch_id):
-            days = [day for (day,) in frames.select("frame_date").distinct().collect()]
-            stored = archive.read(before=batch_id).where(F.col("frame_date").isin(days))
-            frames = frames.unionByName(stored.join(frames, list(_ARCHIVE_KEY), "left_semi"))
+            frames = frames.unionByName(archive.find(frames, before=batch_id))
         merged = frames.groupBy(*_ARCHIVE_KEY).agg(
             F.sum("copies").alias("copies"), F.max(F.struct(*copy)).alias("copy")
         )

@@ -9,6 +9,8 @@ from stillwatch.sources.tables import SCHEMAS
 from tests import made_up
 from tests.support import write_tables
 
+JAVA_OPTIONS = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +19,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.stillwatch.statePartitions", "2")
         .config("spark.driver.memory", "3g")
+        # On tables this small, most time goes into building and compiling plans.
+        .config("spark.driver.extraJavaOptions", JAVA_OPTIONS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

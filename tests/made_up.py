@@ -142,7 +142,8 @@ def _odd_log(dice):
                     "payload_bytes": dice.choice([None, 0, *[9_000 + 400 * moving] * 20]),
                 }
                 sent = None if dice.random() < 0.01 else time
-                rows += [entry(len(rows), sent, flag, camera, **details)] * dice.choice([1, 1, 1, 2])
+                copies = dice.choice([1, 1, 1, 2])
+                rows += [entry(len(rows), sent, flag, camera, **details)] * copies
     rows += [entry(-1, None, camera_id="timeless"), entry(-2, 5, False, camera_id="still")]
     dice.shuffle(rows)
     return rows

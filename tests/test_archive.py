@@ -237,7 +237,8 @@ def test_jpeg_quality_sweep(spark, data_dir):
     matched, expected = frame_of(spark, matched_images(data_dir), "frame_images"), []
     for quality in (5, 95):
         reread = rows_of(frames.decode_frames(frames.compress_frames(matched, quality)))
-        verdicts = [(moved[j["image_id"]], j["movement"]) for j in brute_force.judged(reread, data_dir)]
+        judged = brute_force.judged(reread, data_dir)
+        verdicts = [(moved[row["image_id"]], row["movement"]) for row in judged]
         expected.append(
             {
                 "quality": quality,

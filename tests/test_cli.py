@@ -31,8 +31,8 @@ def test_from_video_files_to_printed_sessions(spark, footage, tmp_path, capsys,
     run(f"publish --videos {footage} --reader avi --output {tmp_path}/sent {mode}")
     sent = f"--input {tmp_path}/sent/topic --backgrounds {tmp_path}/sent/backgrounds"
     run(f"detect {sent} --output {tmp_path}/seen --print {mode}")
-    sessions = load(spark, f"{tmp_path}/seen/sessions")
-    assert sessions.select("camera_id", "duration", "events_processed").collect() == [("gate", 2, 3)]
+    found = load(spark, f"{tmp_path}/seen/sessions")
+    assert found.select("camera_id", "duration", "events_processed").collect() == [("gate", 2, 3)]
     assert capsys.readouterr().out.count("End session since movement stopped.") == 1
 
 

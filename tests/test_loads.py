@@ -28,7 +28,8 @@ def load(spark, tmp_path):
 
 def test_late_frames_shift_and_remove_sessions(load):
     first = [entry(number, time) for number, time in enumerate([50, 100, 150, 200, 900, 2_000])]
-    assert load(FIRST, first) == [(50, 3, FIRST), (200, 1, FIRST), (900, 1, FIRST), (2_000, 1, FIRST)]
+    loaded = load(FIRST, first)
+    assert loaded == [(50, 3, FIRST), (200, 1, FIRST), (900, 1, FIRST), (2_000, 1, FIRST)]
     late = [entry(10, 0), entry(11, 900.5, movement=False), entry(12, 2_000.5)]
     revised = [(0, 3, SECOND), (150, 2, SECOND), (2_000, 1, FIRST)]
     assert load(SECOND, late) == revised

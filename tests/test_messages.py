@@ -40,7 +40,8 @@ VALUES = {
     "bad_utf8": [b"\xff", b"\xff\xfe" + spelled(), spelled(note='"ü"').replace(b"\xbc", b"")],
     "bad_json": [
         *(text.encode() for text in (" ", "{oops", "[]", '"ping"', '""', "null", "5")),
-        *(spelled() + tail for tail in (b" x", b"}", b",", b"]", b"{}", b",{}", b',{"frame_id":1}]')),
+        *(spelled() + tail for tail in (b" x", b"}", b",", b"]", b"{}", b",{}")),
+        spelled() + b',{"frame_id":1}]',
         *(spelled(frame_rate=rate) for rate in ("NaN", "Infinity", "025", "+1", ".5", "1.")),
         *(spelled(extra=text) for text in ("NaN", "[1,]", '"a\nb"', r'"\x"')),
         spelled()[:-1],

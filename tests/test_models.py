@@ -71,10 +71,10 @@ def test_held_out_flags_change_no_prediction(spark, fleet, tmp_path):
         for row in table_rows(fleet, "frame_log")
     ]
     before, after = (
-        models.learn_missing_flags(spark, folder).orderBy("camera_id", "ts").toArrow()["probability"]
+        models.learn_missing_flags(spark, folder).orderBy("camera_id", "ts").toArrow()
         for folder in (fleet, write_tables(tmp_path, frame_log=entries))
     )
-    assert np.allclose(before, after, atol=1e-9)
+    assert np.allclose(before["probability"], after["probability"], atol=1e-9)
 
 
 def test_without_training_data_nothing_is_predicted(spark, odd_fleet):
@@ -91,7 +91,8 @@ def test_training_data_of_one_class_predicts_that_class(spark, odd_fleet):
 
 def test_detected_objects_agree_with_held_out_labels(spark, large_fleet):
     objects = rows_of(models.object_detection(spark, large_fleet))
-    found = {o[0]["image_id"]: max(x["object_class"] for x in o) for o in grouped(objects, "image_id")}
+    objects.sort(key=lambda box: LABELS.index(box["object_class"]))
+    found = {box["image_id"]: box["object_class"] for box in objects}
     labels = {row["image_id"]: row["seen"] for row in table_rows(large_fleet, "frame_labels")}
     images = models.matched_images(spark, large_fleet).select("image_id", "ts", "width", "height")
     images = {row["image_id"]: row for row in rows_of(images)}

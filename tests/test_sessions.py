@@ -62,15 +62,9 @@ CASES = {
     ),
 }
 
-histories = st.lists(
-    st.lists(
-        st.tuples(st.sampled_from([0, 0.5, 1, 1, 2, 3, 7, 12]), st.sampled_from([1, 1, 1, 0, None])),
-        min_size=30,
-        max_size=120,
-    ),
-    min_size=4,
-    max_size=8,
-)
+pauses, flags = st.sampled_from([0, 0.5, 1, 1, 2, 3, 7, 12]), st.sampled_from([1, 1, 1, 0, None])
+one_history = st.lists(st.tuples(pauses, flags), min_size=30, max_size=120)
+histories = st.lists(one_history, min_size=4, max_size=8)
 
 
 def entries_of(cameras):
@@ -102,11 +96,9 @@ def case_sessions(spark):
 @pytest.mark.parametrize("name", CASES)
 def test_boundary_case(case_sessions, name):
     for found, expected in zip(case_sessions, CASES[name][2:]):
-        assert expected == [
-            (offset_of(s["start_time"]), offset_of(s["end_time"]), s["events_processed"], s["reason"])
-            for s in found
-            if s["camera_id"] == name
-        ]
+        own = [session for session in found if session["camera_id"] == name]
+        spans = [(offset_of(s["start_time"]), offset_of(s["end_time"])) for s in own]
+        assert [(*at, s["events_processed"], s["reason"]) for at, s in zip(spans, own)] == expected
 
 
 @settings(deadline=None, max_examples=12)

@@ -6,13 +6,21 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from stillwatch.plans import history_sql, live_sql
+from stillwatch.plans import history_sql, live, live_sql
 from stillwatch.sources.sinks import write_sessions
-from stillwatch.sources.tables import SCHEMAS, read_table, watch_as
+from stillwatch.sources.tables import SCHEMAS, watch_as
 from stillwatch.streaming import fleet, late, sessions, topic
-from stillwatch.streaming.replay import lateness_of, replay
+from stillwatch.streaming.replay import Replay
 from tests.made_up import entry, message, record
-from tests.support import arrow_table, assert_matches_sql, at, offset_of, rows_of
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    at,
+    offset_of,
+    rows_of,
+    table_rows,
+    write_tables,
+)
 
 
 class Feed:
@@ -121,17 +129,37 @@ def test_following_for_a_time_and_handing_sessions_to_another_sink(spark, tmp_pa
     assert sorted(row.duration for row in spark.table("closed_periods").collect()) == [0, 59]
 
 
-def test_finer_cuts_change_no_result(spark, odd_fleet, tmp_path):
-    lateness = lateness_of(read_table(spark, odd_fleet, "frame_log"), "arrived_at")
-    periods = partial(
-        fleet.appending_job, table="sessions", operator=sessions.gap_sessions, lateness=lateness
+def test_finer_cuts_change_no_watermarked_result(spark, odd_fleet, tmp_path):
+    replay = Replay(spark, odd_fleet, "frame_log", slices=5)
+    job = fleet.appending_job(
+        replay.stream, str(tmp_path), "sessions", sessions.gap_sessions, replay.lateness()
     )
-    for build, name, sql in (
-        (periods, "periods", history_sql.GAP_SESSIONS_SQL),
-        (late.on_time_sessions_job, "on_time", live_sql.ON_TIME_SESSIONS_SQL),
-    ):
-        build = partial(build, output=f"{tmp_path}/{name}")
-        job = replay(spark, odd_fleet, "frame_log", build, slices=5)
-        assert_matches_sql(job.table("sessions"), sql, odd_fleet)
+    assert_matches_sql(replay.run(job).table("sessions"), history_sql.GAP_SESSIONS_SQL, odd_fleet)
+
+
+def test_finer_cuts_change_no_on_time_session(spark, odd_fleet, tmp_path):
+    replay = Replay(spark, odd_fleet, "frame_log", slices=4)
+    job = replay.run(late.on_time_sessions_job(replay.stream, str(tmp_path)))
+    assert_matches_sql(job.table("sessions"), live_sql.ON_TIME_SESSIONS_SQL, odd_fleet)
     with pytest.raises(FileExistsError):
-        replay(spark, odd_fleet, "frame_log", build)
+        replay.run(job)
+
+
+@pytest.mark.parametrize(
+    ("plan", "sql"),
+    [
+        (live.stream_capped_sessions, history_sql.CAPPED_SESSIONS_SQL),
+        (live.stream_motion_alerts, live_sql.MOTION_ALERTS_SQL),
+        (live.stream_camera_status, live_sql.CAMERA_STATUS_SQL),
+        (live.stream_gap_sessions, history_sql.GAP_SESSIONS_SQL),
+        (live.stream_site_activity, live_sql.SITE_ACTIVITY_SQL),
+        (live.stream_confirmed_motion, live_sql.CONFIRMED_MOTION_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_restart_amid_open_sessions_and_windows(spark, odd_fleet, tmp_path, plan, sql):
+    """With every frame on time, the watermark stands right at the cut when the job stops."""
+    log = table_rows(odd_fleet, "frame_log")
+    punctual = [row | {"arrived_at": row["ts"]} for row in log if row["ts"]]
+    folder = write_tables(tmp_path, frame_log=punctual, cameras=table_rows(odd_fleet, "cameras"))
+    assert_matches_sql(plan(spark, folder), sql, folder)

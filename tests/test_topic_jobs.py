@@ -170,6 +170,7 @@ def test_consumer_neither_repeats_nor_misses_records(spark, tmp_path, monkeypatc
     consumer = TopicConsumer(spark, str(tmp_path))
     for day in (days[1], days[1], days[0], days[2]):
         consumer.read_until(records, day)
-    taken = consumer.records.read().orderBy("log_offset").select("log_offset", "read_date")
-    assert taken.collect() == [(0, days[0]), (4, days[0]), (5, days[0]), (9, days[1]), (12, days[2])]
+    taken = consumer.records.read().select("log_offset", "read_date")
+    assert dict(taken.collect()) == {0: days[0], 4: days[0], 5: days[0], 9: days[1], 12: days[2]}
+    assert taken.count() == len(rows)
     assert consumer.positions.read().collect() == [(0, 12)]
