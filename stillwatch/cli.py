@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stillwatch.functions.detector import DEFAULT_DETECTOR, Detector
 from stillwatch.jobs.footage import Publisher, backfill_sessions, catalog_videos
 from stillwatch.jobs.sessions import detector_sessions, flag_sessions
-from stillwatch.operators.backgrounds import latest_backgrounds
 from stillwatch.operators.descriptions import describe_capped_sessions, describe_run_sessions
 from stillwatch.operators.sessions import GAP, MAX_DURATION, TIMEOUT
 from stillwatch.runtime import apply_defaults
+from stillwatch.sources.backgrounds import load_backgrounds
 from stillwatch.sources.kafka import KafkaTopic
 from stillwatch.sources.sinks import print_descriptions
-from stillwatch.sources.store import load, save
+from stillwatch.sources.store import save
 from stillwatch.sources.tables import read_as, watch_as
 from stillwatch.sources.videos import VIDEO_READERS, list_video_files
 from stillwatch.streaming import topic
@@ -32,8 +32,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if getattr(args, "kafka", None) and not args.topic:
         parser.error("--kafka needs --topic")
-    if args.command is publish and args.kafka and args.stream:
-        parser.error("--kafka cannot be combined with --stream when publishing")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stillwatch").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("stillwatch").getOrCreate()
@@ -44,12 +42,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Turn videos into frame messages, and save a background from each."""
     reader = VIDEO_READERS[args.reader]
+    send = KafkaTopic(args.kafka, args.topic).send if args.kafka else None
     if args.stream:
-        _drive(topic.publish_job(_videos(spark, args), args.output, reader), args)
-        return
-    records = Publisher(spark, args.output, reader).publish_new(_videos(spark, args))
-    if args.kafka:
-        KafkaTopic(args.kafka, args.topic).send(records)
+        _drive(topic.publish_job(_videos(spark, args), args.output, reader, send), args)
+    else:
+        Publisher(spark, args.output, reader, send).publish_new(_videos(spark, args))
 
 
 def catalog(spark: SparkSession, args: Namespace) -> None:
@@ -78,7 +75,7 @@ def detect(spark: SparkSession, args: Namespace) -> None:
     """Find motion in the pictures, and group it into sessions of unbroken motion."""
     settings = {"detector": Detector(threshold=args.threshold), "timeout": args.timeout}
     records, describe = _records(spark, args), partial(describe_run_sessions, timeout=args.timeout)
-    stored = latest_backgrounds(load(spark, args.backgrounds))
+    stored = load_backgrounds(spark, args.backgrounds)
     if args.stream:
         job = topic.detector_sessions_job(records, stored, args.output, args.lateness, **settings)
         _drive_sessions(job, describe, args)
@@ -148,7 +145,7 @@ def build_parser() -> ArgumentParser:
     add(backfill, _video_options, _run_options)
     add(flags, _topic_options, _stream_options, _session_options, _capped_options)
     detecting = add(detect, _topic_options, _stream_options, _session_options, _run_options)
-    detecting.add_argument("--backgrounds", required=True, help="table of backgrounds")
+    detecting.add_argument("--backgrounds", required=True, help="a table, or <camera>.jpg files")
     add(archive, _topic_options, _stream_options).set_defaults(stream="catch-up")
     reporting = add(report)
     reporting.add_argument("plan", type=_plan, help="such as history.capped_sessions")

@@ -66,8 +66,8 @@ def gaussian_weights(size: int, sigma: float = 0) -> np.ndarray:
 class Blur:
     """A Gaussian blur with mirrored borders, rounded only once at the end.
 
-    Each direction is a product with a band matrix, which is several times faster than adding up
-    shifted copies. Doubles hold the sums exactly.
+    Each direction is a product with band matrices, which is several times faster than adding up
+    shifted copies. Doubles hold the sums exactly, and a strip of them stays in the CPU's cache.
     """
 
     def __init__(self, size: int, sigma: float = 0):
@@ -75,17 +75,18 @@ class Blur:
         self._bands_by_length: dict[int, list[tuple[slice, np.ndarray]]] = {}
 
     def __call__(self, gray: np.ndarray) -> np.ndarray:
-        levels = self._downwards(self._downwards(gray.astype(float).T).T)
-        levels += 0.5
-        return levels.astype(np.uint8)
-
-    def _downwards(self, levels: np.ndarray) -> np.ndarray:
-        length = len(levels)
-        if length not in self._bands_by_length:
+        for length in set(gray.shape) - self._bands_by_length.keys():
             self._bands_by_length[length] = self._bands(length)
-        return np.concatenate([band @ levels[rows] for rows, band in self._bands_by_length[length]])
+        downwards, across = (self._bands_by_length[length] for length in gray.shape)
+        strips = []
+        for rows, down in downwards:
+            strip = down @ gray[rows].astype(float)
+            strip = np.concatenate([strip[:, columns] @ band.T for columns, band in across], axis=1)
+            strips.append((strip + 0.5).astype(np.uint8))
+        return np.concatenate(strips)
 
     def _bands(self, length: int) -> list[tuple[slice, np.ndarray]]:
+        """For each stretch of output positions: the input positions it needs, and their weights."""
         size = len(self._weights)
         sources = sliding_window_view(np.pad(np.arange(length), size // 2, "reflect"), size)
         bands = []

@@ -14,10 +14,10 @@ def base64_line(data: Column | str) -> Column:
 def plain_decimal(name: str) -> Column:
     """The shortest decimal that reads back as the same double, with a point and no exponent."""
     # Outside everyday magnitudes, JVMs before 19 print some doubles with needless digits.
+    candidates = (f"printf('%.{places}E', {name})" for places in (14, 15, 16))
     shortest = f"""
         CASE WHEN abs({name}) BETWEEN 1e-3 AND 1e15 THEN string({name})
-             WHEN double(printf('%.14E', {name})) = {name} THEN printf('%.14E', {name})
-             WHEN double(printf('%.15E', {name})) = {name} THEN printf('%.15E', {name})
+             {" ".join(f"WHEN double({text}) = {name} THEN {text}" for text in candidates)}
              ELSE string({name}) END"""
     exponent = "int(substring_index(text, 'E', -1))"
     digits = "translate(substring_index(text, 'E', 1), '-.', '')"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,9 @@ class Publisher:
     - ``backgrounds``: one for each video, from its first frame;
     - ``set_aside``: unusable videos, and frames that are oversize or undecodable, with the reason;
     - ``videos``: every video that has been dealt with, and its status.
+
+    ``send`` also hands the records on, such as to a broker. A video counts as dealt with only
+    after that, so each record is sent at least once.
     """
 
     def __init__(
@@ -61,27 +65,29 @@ class Publisher:
         spark: SparkSession,
         output: str,
         reader: VideoReader = EMBEDDED,
+        send: Callable[[DataFrame], None] | None = None,
         max_message_bytes: int = MAX_MESSAGE_BYTES,
     ):
         self.reader = reader
+        self.send = send
         self.max_message_bytes = max_message_bytes
         self.topic = LogTable(spark, f"{output}/topic")
         self.backgrounds = LogTable(spark, f"{output}/backgrounds")
         self.set_aside = LogTable(spark, f"{output}/set_aside")
         self.videos = LogTable(spark, f"{output}/videos")
 
-    def publish_new(self, videos: DataFrame) -> DataFrame:
-        """Publish the videos that no earlier run has, and return the records added.
+    def publish_new(self, videos: DataFrame) -> None:
+        """Publish the videos that no earlier run has.
 
         Each table leaves out the videos that it holds, in case a run failed between two writes.
         """
-        results = self._results(materialize(self._encode(_absent_from(self.videos, videos))))
-        return self._write({table: _absent_from(table, rows) for table, rows in results.items()})
+        encoded = materialize(self._encode(_absent_from(self.videos, videos)))
+        self._publish(encoded, lambda table, rows: table.write(_absent_from(table, rows)))
 
     def publish_batch(self, videos: DataFrame, batch_id: int) -> None:
         """Publish one micro-batch of a stream of videos. A repeat of it adds nothing."""
         with cached(self._encode(videos)) as encoded:
-            self._write(self._results(encoded), batch_id)
+            self._publish(encoded, lambda table, rows: table.write(rows, batch_id))
 
     def _encode(self, videos: DataFrame) -> DataFrame:
         probed = footage.without_untimed_frames(footage.probe_videos(videos, self.reader))
@@ -96,25 +102,23 @@ class Publisher:
             "if(frame_id = 0, pixels, NULL) AS pixels",
         )
 
-    def _results(self, encoded: DataFrame) -> dict[LogTable, DataFrame]:
-        records = encoded.where("frame_id IS NOT NULL AND reason IS NULL")
-        openings = encoded.where("frame_id = 0").selectExpr(
+    def _publish(self, encoded: DataFrame, append: Callable[[LogTable, DataFrame], object]) -> None:
+        records = encoded.where("frame_id IS NOT NULL AND reason IS NULL").select(
+            "msg_key", "msg_value", "video_id", "width", "height"
+        )
+        openings = encoded.where("pixels IS NOT NULL").selectExpr(
             "video_id", "camera_id", "ts AS taken_at", "width", "height", "pixels"
         )
-        unpublished = encoded.where("reason IS NOT NULL")
+        unpublished = encoded.where("reason IS NOT NULL").select(*VIDEO, "frame_id", "reason")
+        side_by_side(
+            partial(append, self.topic, records),
+            partial(append, self.backgrounds, as_backgrounds(openings)),
+            partial(append, self.set_aside, unpublished),
+        )
+        if self.send:
+            self.send(records)
         videos = encoded.where("coalesce(frame_id, 0) = 0")
-        return {
-            self.topic: records.select("msg_key", "msg_value", "video_id", "width", "height"),
-            self.backgrounds: as_backgrounds(openings),
-            self.set_aside: unpublished.select(*VIDEO, "frame_id", "reason"),
-            self.videos: videos.selectExpr(*VIDEO, "coalesce(obstacle, 'published') AS status"),
-        }
-
-    def _write(self, results: dict[LogTable, DataFrame], version: int | None = None) -> DataFrame:
-        tables = (self.topic, self.backgrounds, self.set_aside)
-        records, *_ = side_by_side(*(partial(t.write, results[t], version) for t in tables))
-        self.videos.write(results[self.videos], version)
-        return records
+        append(self.videos, videos.selectExpr(*VIDEO, "coalesce(obstacle, 'published') AS status"))
 
 
 def _absent_from(table: LogTable, rows: DataFrame) -> DataFrame:

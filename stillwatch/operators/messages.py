@@ -31,16 +31,16 @@ RECORD_COLUMNS = ("partition_no", "log_offset", "appended_at", "msg_key", "msg_v
 # Variants keep each field's JSON type, which a typed schema would coerce silently.
 _MESSAGE_TYPE = ", ".join(f"{name}: variant" for name in (*REQUIRED_FIELDS, "movement"))
 
-# Spark stops reading after the first JSON value and ignores the rest. So the text is read as the
-# first item of a list, which is whole only if its second item, the text's own hash, comes back.
-_SEALED_MESSAGE = f"""
+# Spark ignores whatever follows the first JSON value. Inside an envelope, such a tail is an error.
+_ENVELOPE = f"""
     CASE WHEN is_valid_utf8(string(msg_value)) THEN from_json(
-        concat('[', string(msg_value), ',{{"frame_id":', xxhash64(msg_value), '}}]'),
-        'array<struct<{_MESSAGE_TYPE}>>',
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')) END"""
+        concat('{{"items":[', string(msg_value), '],"whole":true}}'),
+        'items array<struct<{_MESSAGE_TYPE}>>, whole boolean, damage string',
+        map('columnNameOfCorruptRecord', 'damage',
+            'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')) END"""
 _MESSAGE = """
-    CASE WHEN size(sealed) = 2 AND try_cast(sealed[1].frame_id AS bigint) = xxhash64(msg_value)
-    THEN sealed[0] END"""
+    CASE WHEN envelope.whole AND envelope.damage IS NULL AND size(envelope.items) = 1
+    THEN envelope.items[0] END"""
 
 _NUMBER_KINDS = "('BIGINT', 'DECIMAL', 'DOUBLE')"
 
@@ -91,7 +91,7 @@ def decode_messages(
         for name in REQUIRED_FIELDS
     )
     steps = {
-        "sealed": _SEALED_MESSAGE,
+        "envelope": _ENVELOPE,
         "message": _MESSAGE,
         "kinds": f"struct({', '.join(kinds)})",
         "encoded": "try_cast(message.frame_bytes AS string)",

@@ -159,7 +159,7 @@ def attach_sessions(
     )
     return (
         samples.withColumn("minute", period_of("ts", MINUTE))
-        .join(ranges, ["minute", *keys])
+        .join(ranges.hint("shuffle_hash"), ["minute", *keys])
         .where("unix_seconds(ts) BETWEEN from_second AND to_second")
         .selectExpr(*samples.columns, *columns)
     )

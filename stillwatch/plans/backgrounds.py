@@ -14,7 +14,8 @@ from stillwatch.operators.ordered import collapse_runs
 from stillwatch.operators.sampling import CAMERA
 from stillwatch.plans.archive import image_samples
 from stillwatch.runtime import output_folder
-from stillwatch.sources.store import KeyedTable, save
+from stillwatch.sources.backgrounds import save_backgrounds
+from stillwatch.sources.store import KeyedTable
 from stillwatch.sources.tables import read_table
 
 SWAMPED_SHARE = 0.5
@@ -24,7 +25,7 @@ SCENE_CHANGE_SAMPLES = 3
 def build_backgrounds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save each camera's first archived frame as its background, and list what was saved."""
     built = backgrounds.first_frame_backgrounds(read_table(spark, data_dir, "frame_images"))
-    stored = save(built, f"{output_folder(spark, output)}/backgrounds")
+    stored = save_backgrounds(built, output_folder(spark, output))
     stored = stored.withColumnRenamed("taken_at", "ts")
     return _with_checksums(stored, "camera_id", "image_id", "ts", "width", "height")
 
@@ -32,7 +33,7 @@ def build_backgrounds(spark: SparkSession, data_dir: str, output: str | None = N
 def median_backgrounds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save backgrounds that passing objects do not spoil: each pixel's median over all frames."""
     built = backgrounds.median_backgrounds(read_table(spark, data_dir, "frame_images"))
-    stored = save(built, f"{output_folder(spark, output)}/backgrounds")
+    stored = save_backgrounds(built, output_folder(spark, output))
     return _with_checksums(stored, *VIEW, "images")
 
 

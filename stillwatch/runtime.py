@@ -22,7 +22,7 @@ SESSION_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Unlike the default form, this one has statistics by which a time filter can skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -93,9 +93,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of a block. Unlike `materialize`, this leaves no files behind."""
+    """Compute rows once and keep them for the length of a block.
+
+    Unlike `materialize`, this leaves no files behind, which suits the micro-batches of a stream.
+    """
     try:
-        yield rows.persist()
+        rows.persist().write.format("noop").mode("append").save()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -125,8 +125,9 @@ def list_video_files(spark: SparkSession, folder: str, watch: bool = False) -> D
     """
     apply_defaults(spark)
     reader = (spark.readStream if watch else spark.read).format("binaryFile")
-    files = reader.schema(_FILE_LISTING).option("recursiveFileLookup", True).load(folder)
-    return files.selectExpr(
+    # By default a stream would skip footage that is a week older than the newest it has seen.
+    reader = reader.schema(_FILE_LISTING).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.load(folder).selectExpr(
         "xxhash64(path) AS video_id",
         "split_part(path, '/', -2) AS camera_id",
         "path AS file_path",

@@ -90,7 +90,7 @@ class LiveJob:
 
         def compute_and_handle(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                if batch.count() or batch_id == 0:
+                if batch_id == 0 or batch.count():
                     handle(batch, batch_id)
 
         self.add(name, rows.writeStream.foreachBatch(compute_and_handle))

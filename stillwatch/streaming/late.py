@@ -101,7 +101,6 @@ def _divert_late_entries(
             )
         )
         with cached(unseen) as judged:
-            judged.count()
             punctual = judged.where("seconds_behind = 0").drop("seconds_behind")
             side_by_side(
                 partial(late.write, judged.where("seconds_behind > 0"), batch_id),

@@ -92,7 +92,6 @@ def _take_in(
             tables[frames] = samples.selectExpr(
                 "camera_id", "ts", *MESSAGE_TIES, "movement", f"{usable} AS usable"
             )
-            sifted.count()
             side_by_side(*(partial(table.write, rows, batch_id) for table, rows in tables.items()))
 
     job.add("intake", records.writeStream.foreachBatch(store))
@@ -149,9 +148,14 @@ def archive_job(records: DataFrame, output: str) -> LiveJob:
     return job
 
 
-def publish_job(videos: DataFrame, output: str, reader: VideoReader = EMBEDDED) -> LiveJob:
+def publish_job(
+    videos: DataFrame,
+    output: str,
+    reader: VideoReader = EMBEDDED,
+    send: Callable[[DataFrame], None] | None = None,
+) -> LiveJob:
     """Publish the frames of each arriving video exactly once, to the tables of a `Publisher`."""
     job = LiveJob(videos.sparkSession, output)
-    publisher = Publisher(job.spark, output, reader)
+    publisher = Publisher(job.spark, output, reader, send)
     job.add("publish", videos.writeStream.foreachBatch(publisher.publish_batch))
     return job

@@ -2,12 +2,15 @@
 
 import os
 
+import numpy as np
 import pytest
 
 from stillwatch.cli import main
+from stillwatch.sources.backgrounds import load_backgrounds
 from stillwatch.sources.store import load
 from tests import made_up
-from tests.support import MONDAY
+from tests.brute_force import picture_of, smooth
+from tests.support import MONDAY, rows_of
 
 
 def run(line):
@@ -36,6 +39,15 @@ def test_from_video_files_to_printed_sessions(spark, footage, tmp_path, capsys,
     assert capsys.readouterr().out.count("End session since movement stopped.") == 1
 
 
+def test_backgrounds_from_picture_files(spark, tmp_path):
+    view = smooth(made_up.scene())
+    (jpeg,) = made_up.jpegs(spark, [np.dstack([view] * 3)])
+    (tmp_path / "lane 2.jpg").write_bytes(jpeg)
+    (loaded,) = rows_of(load_backgrounds(spark, f"{tmp_path}/*.jpg"))
+    assert loaded["camera_id"] == "lane 2"
+    assert abs(picture_of(loaded, channels=1) - view).max() <= 2
+
+
 def test_catalog_and_backfill(spark, footage, tmp_path):
     source = f"--videos {footage} --reader avi --output {tmp_path}"
     run(f"catalog {source}")

@@ -108,21 +108,23 @@ def test_publish_video_frames_and_its_rerun(spark, data_dir, tmp_path):
 
 def test_oversize_frames_are_set_aside(spark, odd_fleet, tmp_path):
     publisher = Publisher(spark, str(tmp_path), max_message_bytes=1_300)
-    records = rows_of(publisher.publish_new(read_table(spark, odd_fleet, "videos")))
+    publisher.publish_new(read_table(spark, odd_fleet, "videos"))
+    records = rows_of(publisher.topic.read())
     oversize = publisher.set_aside.read().where("reason = 'oversize'").count()
     assert max(len(row["msg_value"]) for row in records) <= 1_300
     assert 0 < oversize == len(timed_frames(odd_fleet)) - len(records)
 
 
-def test_publishing_resumes_after_a_failure_between_writes(spark, odd_fleet, tmp_path, monkeypatch):
-    stored = read_table(spark, odd_fleet, "videos")
-    failing = Publisher(spark, str(tmp_path))
-    monkeypatch.setattr(failing.videos, "write", None)
-    with pytest.raises(TypeError):
-        failing.publish_new(stored.where("video_id < 3"))
-    publisher = Publisher(spark, str(tmp_path))
+def test_publishing_resumes_after_a_failed_send(spark, odd_fleet, tmp_path):
+    def refuse(records):
+        raise ConnectionError
+
+    stored, sent = read_table(spark, odd_fleet, "videos"), []
+    with pytest.raises(ConnectionError):
+        Publisher(spark, str(tmp_path), send=refuse).publish_new(stored.where("video_id < 3"))
+    publisher = Publisher(spark, str(tmp_path), send=lambda records: sent.append(records.count()))
     publisher.publish_new(stored)
-    assert publisher.topic.read().count() == len(timed_frames(odd_fleet))
+    assert sum(sent) == publisher.topic.read().count() == len(timed_frames(odd_fleet))
     assert publisher.videos.read().count() == stored.count()
 
 
@@ -181,7 +183,8 @@ def test_mp4_files_whole_cut_off_and_damaged(spark, tmp_path):
     assert all(abs(picture_of(frame) - shots[frame["frame_id"]]).mean() < 2 for frame in frames)
 
     publisher = Publisher(spark, str(tmp_path), reader)
-    assert publisher.publish_new(listing).count() == len(frames)
+    publisher.publish_new(listing)
+    assert publisher.topic.read().count() == len(frames)
     reasons = publisher.set_aside.read().groupBy("reason").count()
     assert dict(reasons.collect()) == {"undecodable": 8, "unreadable": 2}
 

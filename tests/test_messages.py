@@ -1,5 +1,6 @@
 """The wire format. All messages here are made up for the tests, and many are broken on purpose."""
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -42,6 +43,7 @@ VALUES = {
         *(text.encode() for text in (" ", "{oops", "[]", '"ping"', '""', "null", "5")),
         *(spelled() + tail for tail in (b" x", b"}", b",", b"]", b"{}", b",{}")),
         spelled() + b',{"frame_id":1}]',
+        spelled() + b"]}",
         *(spelled(frame_rate=rate) for rate in ("NaN", "Infinity", "025", "+1", ".5", "1.")),
         *(spelled(extra=text) for text in ("NaN", "[1,]", '"a\nb"', r'"\x"')),
         spelled()[:-1],
@@ -93,6 +95,23 @@ def test_well_formed_messages_read_as_python_reads_them(records):
     assert_same_rows(messages.decode_messages(records, "skip").select(*columns), expected)
 
 
+def test_randomly_damaged_messages_are_judged_as_python_judges_them(spark):
+    dice, rows = random.Random(1), []
+    whole = spelled(frame_bytes='"YWJjZA=="', movement='[1, {"a": "b"}]', note='{"x": [true, "y"]}')
+    for offset in range(20_000):
+        value = bytearray(whole)
+        for _ in range(dice.choice([1, 1, 2, 3])):
+            at_byte = dice.randrange(len(value))
+            junk = dice.choices(b'{}[]",:\\ \n\0019.eE-+=aA\xff', k=dice.choice([0, 1, 1]))
+            value[at_byte : at_byte + dice.choice([0, 1, 1, 4])] = junk
+        rows.append(record(offset, bytes(value)))
+    flagged = messages.decode_messages(frame_of(spark, rows, "frame_messages"), "flag")
+    for actual, row in zip(rows_of(flagged.orderBy("log_offset")), rows, strict=True):
+        expected = parse_record(row)
+        columns = ("msg_value", "error", *(() if expected["error"] else FRAME))
+        assert pick(actual, *columns) == pick(expected, *columns)
+
+
 def test_strict_mode_names_the_malformed_record(spark):
     rows = [record(1, message(0)), record(2, b"{oops", partition=3)]
     decoded = messages.decode_messages(frame_of(spark, rows, "frame_messages"))
