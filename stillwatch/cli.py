@@ -34,7 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--kafka needs --topic")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stillwatch").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("stillwatch").getOrCreate()
+    builder = SparkSession.builder.appName("stillwatch").config("spark.ui.enabled", args.ui)
+    spark = builder.getOrCreate()
     apply_defaults(spark)
     args.command(spark, args)
 
@@ -128,6 +129,7 @@ def _tell(described: DataFrame, args: Namespace) -> None:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stillwatch", description=__doc__)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page during the job")
     parser.set_defaults(stream=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 

@@ -20,7 +20,7 @@ def with_newest_second(entries: DataFrame, block_seconds: int = 10 * MINUTE) ->
     """
     timed = entries.where("ts IS NOT NULL")
     return with_running_max(
-        timed.select("camera_id", *ARRIVAL_ORDER, "ts", "frame_id", "movement"),
+        timed.select("camera_id", *ARRIVAL_ORDER, "ts", "frame_id", "movement").distinct(),
         "newest_second",
         F.unix_seconds("ts"),
         CAMERA,

@@ -145,7 +145,7 @@ class KeyedTable(LogTable):
         rows = self._all_rows(*self._live_versions(before))
         for name in self.layout:
             rows = rows.where(F.col(name).isin(_distinct_values(keys, name)))
-        found = rows.join(keys, list(self.key), "left_semi")
+        found = rows.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
         versions = _distinct_values(found, "version")
         return self._newest(found.where(F.col("version").isin(versions)), len(versions))
 

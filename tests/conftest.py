@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.stillwatch.statePartitions", "2")
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn768m")
+        .config("spark.buffer.pageSize", "2m")
         # On tables this small, most time goes into building and compiling plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

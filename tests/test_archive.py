@@ -9,6 +9,7 @@ from stillwatch.functions.detector import Detector
 from stillwatch.operators import backgrounds as background_operators
 from stillwatch.operators import detection, frames
 from stillwatch.plans import archive, backgrounds, live, tuning
+from stillwatch.sources.backgrounds import load_backgrounds
 from stillwatch.sources.store import load
 from stillwatch.sources.tables import read_table
 from tests import brute_force, made_up
@@ -262,6 +263,15 @@ def test_build_backgrounds(spark, data_dir):
     assert_same_rows(backgrounds.build_backgrounds(spark, data_dir), expected)
 
 
+def test_backgrounds_from_picture_files(spark, tmp_path):
+    view = brute_force.smooth(made_up.scene())
+    (jpeg,) = made_up.jpegs(spark, [np.dstack([view] * 3)])
+    (tmp_path / "lane 2.jpg").write_bytes(jpeg)
+    (loaded,) = rows_of(load_backgrounds(spark, f"{tmp_path}/*.jpg"))
+    assert loaded["camera_id"] == "lane 2"
+    assert abs(brute_force.picture_of(loaded, channels=1) - view).max() <= 2
+
+
 def lower_median(images):
     return np.sort([brute_force.smooth(image) for image in images], axis=0)[(len(images) - 1) // 2]
 
