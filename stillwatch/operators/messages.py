@@ -82,7 +82,7 @@ def decode_messages(
 
     A malformed record fails the job, is skipped, or is flagged. Flagging adds ``error``, the first
     that applies of 'empty', 'bad_utf8', 'bad_json', 'missing_field', 'bad_field' and 'bad_base64';
-    the other new columns of such a record mean nothing.
+    such a record keeps whichever fields could still be read.
     """
     if on_error not in ("fail", "skip", "flag"):
         raise ValueError(f"on_error must be 'fail', 'skip' or 'flag', not {on_error!r}")

@@ -117,7 +117,7 @@ def pixel_capped_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_key_frames(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the most changed frame of each detected session as its preview, and list them."""
     moving = moving_frames(detection.flag_motion(image_samples(spark, data_dir)))
-    moving = materialize(moving.select("image_id", "camera_id", "ts", "changed_pixels", "movement"))
+    moving = materialize(moving.drop("background"))
     members = sessions.attach_sessions(
         moving, sessions.capped_sessions(moving), start_time="start_time"
     )
@@ -127,8 +127,7 @@ def session_key_frames(spark: SparkSession, data_dir: str, output: str | None =
         F.avg("changed_pixels").alias("mean_changed_pixels"),
     )
     chosen = materialize(chosen.select("camera_id", "start_time", "frame.*", "mean_changed_pixels"))
-    pictures = read_table(spark, data_dir, "frame_images").select("image_id", *frames.PICTURE)
-    previews = Lookup(chosen, "image_id").join(pictures)
+    previews = Lookup(chosen, "image_id").join(moving.select("image_id", *frames.PICTURE))
     return save(previews, f"{output_folder(spark, output)}/key_frames").select(chosen.columns)
 
 

@@ -37,7 +37,7 @@ def publish_video_frames(
     """The sender job: publish all videos as half-size JPEG messages, and read those back."""
     publisher = Publisher(spark, output_folder(spark, output))
     publisher.publish_new(read_table(spark, data_dir, "videos"))
-    return decode_messages(publisher.topic.read()).selectExpr(
+    return decode_messages(publisher.topic.read(), "flag").selectExpr(
         "video_id",
         "frame_id",
         "camera_id",

@@ -52,7 +52,7 @@ def stream_publish_video_frames(
     """Publish videos as they arrive, and list for each what ended up in the topic."""
     job = _replay(spark, data_dir, output, "videos", topic.publish_job)
     published = (
-        decode_messages(job.table("topic"))
+        decode_messages(job.table("topic"), "flag")
         .groupBy("video_id")
         .agg(
             F.count("*").alias("messages"),

@@ -103,6 +103,8 @@ class LiveJob:
 
     def table(self, table: str) -> DataFrame:
         """What one of the job's tables holds now."""
+        if table in self._schemas:
+            return self.spark.read.schema(self._schemas[table]).parquet(self.path(table))
         return load(self.spark, self.path(table))
 
     def has_run(self) -> bool:

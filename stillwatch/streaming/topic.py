@@ -108,7 +108,7 @@ def _counted(closed: DataFrame) -> DataFrame:
 
 def report_sessions(job: LiveJob) -> dict:
     """Save, log and return the counters and duration statistics of a session job so far."""
-    samples = sample_latest(job.table("frames"), MESSAGE_TIES).where("usable")
+    samples = sample_latest(job.log("frames").read(schema=_FRAMES), MESSAGE_TIES).where("usable")
     metrics = save(session_counters(samples, job.table("sessions")), job.path("metrics"))
     report = metrics.first().asDict()
     logger.info("sessions in %s: %s", job.output, report)

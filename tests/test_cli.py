@@ -54,6 +54,12 @@ def test_flag_job_takes_its_limits(spark, odd_fleet, tmp_path, capsys):
     assert "max duration of 10 seconds" in printed
 
 
+def test_a_stream_that_has_had_no_input_reports_zeros(spark, tmp_path):
+    (tmp_path / "topic").mkdir()
+    run(f"flags --input {tmp_path}/topic --output {tmp_path}/out --stream catch-up")
+    assert load(spark, f"{tmp_path}/out/metrics").first().sessions_processed == 0
+
+
 def test_archive_of_a_watched_folder(spark, footage, tmp_path):
     run(f"publish --videos {footage} --reader avi --output {tmp_path}/sent")
     run(f"archive --input {tmp_path}/sent/topic --output {tmp_path}/kept")
