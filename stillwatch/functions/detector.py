@@ -30,6 +30,12 @@ class Detector:
     min_area: float = 500
     """A region gets a box if its area is above this. Smaller regions still count as motion."""
 
+    def __post_init__(self) -> None:
+        if self.blur_size < 1 or self.blur_size % 2 == 0:
+            raise ValueError(f"the blur size must be odd and positive, not {self.blur_size}")
+        if not 0 <= self.threshold <= 255:
+            raise ValueError(f"the threshold must be from 0 to 255, not {self.threshold}")
+
     @cached_property
     def blur(self) -> Blur:
         return Blur(self.blur_size, self.sigma)

@@ -52,9 +52,7 @@ def to_gray(image: np.ndarray) -> np.ndarray:
 
 
 def gaussian_weights(size: int, sigma: float = 0) -> np.ndarray:
-    """Whole weights that add up to 4096. A sigma of 0 is derived from the size."""
-    if size < 1 or size % 2 == 0:
-        raise ValueError(f"the blur size must be odd and positive, not {size}")
+    """An odd number of whole weights that add up to 4096. A sigma of 0 follows from the size."""
     reach = size // 2
     sigma = sigma or 0.3 * (reach - 1) + 0.8
     bell = np.exp(-((np.arange(size) - reach) ** 2) / (2 * sigma**2))

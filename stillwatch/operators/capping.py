@@ -6,7 +6,8 @@ deadline of the session that is open at its end, and a limit of n seconds allows
 
 So each stretch of motion works out, within its block, which deadline it would hand on for each
 one it might receive. Chaining those small tables gives every stretch its true deadline, and all
-stretches are then cut at the same time. No task sees more than a block of a camera's samples.
+stretches are then cut at the same time. No group holds more than a block of a camera's samples,
+and a chain grows by only about a kilobyte for each hour of unbroken motion.
 """
 
 from __future__ import annotations

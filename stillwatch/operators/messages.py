@@ -90,6 +90,7 @@ def decode_messages(
         f"substring_index(coalesce(schema_of_variant(message.{name}), 'VOID'), '(', 1) AS {name}"
         for name in REQUIRED_FIELDS
     )
+    # Each step becomes a column of its own, so that the costly ones run once per record.
     steps = {
         "envelope": _ENVELOPE,
         "message": _MESSAGE,

@@ -145,8 +145,9 @@ def attach_sessions(
 ) -> DataFrame:
     """Keep the samples that lie in a session, and add columns of that session to them.
 
-    ``columns`` maps each new name to a session column. The range join runs as an equi-join on
-    minutes, so a sample meets only the few sessions of its own camera and minute.
+    ``columns`` maps each new name to an expression over the session. The range join runs as an
+    equi-join on minutes, so a sample meets only the few sessions of its own camera and minute.
+    Both sides grow with the data, so neither is ever broadcast.
     """
     ranges = sessions.withColumn(
         "minute", F.explode(periods_covered("start_time", "end_time", MINUTE))

@@ -110,7 +110,7 @@ class LiveJob:
     def has_run(self) -> bool:
         return (self._folder / "checkpoints").exists()
 
-    def run(self, seconds: float | None = None, every: int = 1) -> None:
+    def run(self, seconds: float | None = None, every: int = 5) -> None:
         """Keep all queries running, for ever or for a time, with a micro-batch every so often."""
         until = None if seconds is None else time.monotonic() + seconds
         queries: list[StreamingQuery] = []
@@ -152,7 +152,10 @@ class LiveJob:
         # Every state partition costs a task and a commit in each micro-batch, however empty.
         cores = str(self.spark.sparkContext.defaultParallelism)
         partitions = self.spark.conf.get(STATE_PARTITIONS_SETTING, cores)
-        with session_settings(self.spark, settings | {"spark.sql.shuffle.partitions": partitions}):
+        settings["spark.sql.shuffle.partitions"] = partitions
+        # What a new watermark closes comes out in the next micro-batch, even if no input follows.
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "true"
+        with session_settings(self.spark, settings):
             return writer.start()
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from stillwatch.functions.detector import DEFAULT_DETECTOR, Detector
 from stillwatch.functions.times import utc_date
 from stillwatch.jobs.footage import Publisher
-from stillwatch.operators import messages
-from stillwatch.operators.detection import background_lookup, judge_frames, skipped_samples
+from stillwatch.operators import detection, messages
 from stillwatch.operators.footage import EMBEDDED
 from stillwatch.operators.metrics import session_counters
 from stillwatch.operators.sampling import MESSAGE_TIES, sample_latest
@@ -26,9 +25,11 @@ from stillwatch.streaming.job import LiveJob
 
 logger = logging.getLogger(__name__)
 
+Step = Callable[[DataFrame], DataFrame]
+
 _FRAMES = (
     "camera_id string, ts timestamp, frame_id bigint, partition_no int, log_offset bigint, "
-    "movement boolean, usable boolean"
+    "movement boolean, status string"
 )
 _ARCHIVE_KEY = ("camera_id", "ts", "frame_id", "frame_date")
 
@@ -44,7 +45,7 @@ def flag_sessions_job(
     job = LiveJob(records.sparkSession, output)
 
     def sift(batch: DataFrame) -> DataFrame:
-        return messages.sift_records(batch, "movement")
+        return messages.sift_records(batch, "movement").withColumn("status", F.lit(detection.OK))
 
     closed = sessions.capped_sessions(_take_in(job, records, sift, lateness), gap, max_duration)
     job.append_to("sessions", _counted(with_session_id(closed, "capped")))
@@ -65,38 +66,36 @@ def detector_sessions_job(
     cannot be judged are listed in ``skipped``, and count as silence.
     """
     job = LiveJob(records.sparkSession, output)
-    lookup = background_lookup(backgrounds)
+    lookup = detection.background_lookup(backgrounds)
 
     def sift(batch: DataFrame) -> DataFrame:
         by_camera = lookup.with_traffic(messages.with_camera_key(batch))
-        return judge_frames(messages.sift_records(batch, "payload"), by_camera, detector)
+        return detection.judge_frames(messages.sift_records(batch, "payload"), by_camera, detector)
 
-    closed = sessions.run_sessions(_take_in(job, records, sift, lateness), timeout)
+    samples = _take_in(job, records, sift, lateness, skipped=detection.skipped_samples)
+    closed = sessions.run_sessions(samples, timeout)
     job.append_to("sessions", _counted(with_session_id(closed, "run")))
     return job
 
 
 def _take_in(
-    job: LiveJob, records: DataFrame, sift: Callable[[DataFrame], DataFrame], lateness: int
+    job: LiveJob, records: DataFrame, sift: Step, lateness: int, **from_samples: Step
 ) -> DataFrame:
-    """Parse each record once, into ``rejects`` or thinned ``frames``; return the final samples."""
-    frames, rejects, skipped = (job.log(name) for name in ("frames", "rejects", "skipped"))
+    """Parse each record once, into ``rejects`` or thinned ``frames``; return the final samples.
+
+    ``from_samples`` names further tables to make of each micro-batch's samples.
+    """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(sift(batch)) as sifted:
             samples = messages.sifted_samples(sifted)
-            tables = {rejects: messages.sifted_rejects(sifted)}
-            if "status" in samples.columns:
-                tables[skipped] = skipped_samples(samples)
-            usable = "status = 'ok'" if skipped in tables else "true"
-            tables[frames] = samples.selectExpr(
-                "camera_id", "ts", *MESSAGE_TIES, "movement", f"{usable} AS usable"
-            )
-            side_by_side(*(partial(table.write, rows, batch_id) for table, rows in tables.items()))
+            tables = {"frames": samples, "rejects": messages.sifted_rejects(sifted)}
+            tables |= {name: make(samples) for name, make in from_samples.items()}
+            side_by_side(*(partial(job.log(name).write, tables[name], batch_id) for name in tables))
 
     job.add("intake", records.writeStream.foreachBatch(store))
-    thinned = job.with_watermark(frames.watch(_FRAMES), lateness)
-    samples = sample_latest(thinned, MESSAGE_TIES).where("usable")
+    thinned = job.with_watermark(job.log("frames").watch(_FRAMES), lateness)
+    samples = sample_latest(thinned, MESSAGE_TIES).where(detection.is_ok())
     return samples.observe("samples", F.count_if("movement").alias("events_received"))
 
 
@@ -108,7 +107,8 @@ def _counted(closed: DataFrame) -> DataFrame:
 
 def report_sessions(job: LiveJob) -> dict:
     """Save, log and return the counters and duration statistics of a session job so far."""
-    samples = sample_latest(job.log("frames").read(schema=_FRAMES), MESSAGE_TIES).where("usable")
+    frames = job.log("frames").read(schema=_FRAMES)
+    samples = sample_latest(frames, MESSAGE_TIES).where(detection.is_ok())
     metrics = save(session_counters(samples, job.table("sessions")), job.path("metrics"))
     report = metrics.first().asDict()
     logger.info("sessions in %s: %s", job.output, report)
