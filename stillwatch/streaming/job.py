@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,7 @@ class LiveJob:
         self.spark = spark
         self.output = output
         self._folder = Location(spark.sparkContext, output)
+        self._signals = self._folder / "signals"
         self._writers: dict[str, DataStreamWriter] = {}
         self._schemas: dict[str, StructType] = {}
 
@@ -57,7 +59,7 @@ class LiveJob:
         """
         if lateness < 0:
             raise ValueError(f"lateness cannot be negative, but is {lateness}")
-        markers = self.spark.readStream.text(str((self._folder / "end_of_input").make_folder()))
+        markers = self.spark.readStream.text(str(self._signals.make_folder()))
         end = markers.selectExpr(
             "'' AS camera_id", f"timestamp_micros({END_OF_TIME_MICROS}) AS {clock}"
         )
@@ -114,6 +116,7 @@ class LiveJob:
         """Keep all queries running, for ever or for a time, with a micro-batch every so often."""
         until = None if seconds is None else time.monotonic() + seconds
         queries: list[StreamingQuery] = []
+        self._wake()
         try:
             for writer in self._writers.values():
                 queries.append(self._start(writer.trigger(processingTime=f"{every} seconds")))
@@ -127,6 +130,7 @@ class LiveJob:
 
     def catch_up(self) -> None:
         """Process all input that has arrived, then stop. Open sessions stay open."""
+        self._wake()
         for writer in self._writers.values():
             query = self._start(writer.trigger(availableNow=True))
             try:
@@ -137,7 +141,7 @@ class LiveJob:
 
     def end_input(self) -> None:
         """Declare that no input will follow what the next micro-batch reads."""
-        (self._folder / "end_of_input").add_file("marker", b"end\n")
+        self._signals.add_file("end-of-input", b"end\n")
 
     def finish(self) -> None:
         """Process the remaining input and close everything that is open, once and for all."""
@@ -145,6 +149,15 @@ class LiveJob:
         self.end_input()
         self.catch_up()
 
+    def _wake(self) -> None:
+        """Bring about one micro-batch, with an empty file, even if no input has arrived.
+
+        A job may have stopped between moving the watermark and emitting what that closes. On a
+        restart, Spark would hold those rows back until more input came.
+        """
+        if self._signals.exists() and self.has_run():
+            self._signals.add_file(f"wake-{uuid.uuid4().hex}", b"")
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         on_local_disk = self._folder.qualified().startswith("file:")
         defaults = _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})

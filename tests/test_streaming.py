@@ -129,6 +129,17 @@ def test_following_for_a_time_and_handing_sessions_to_another_sink(spark, tmp_pa
     assert sorted(row.duration for row in spark.table("closed_periods").collect()) == [0, 59]
 
 
+def test_an_interrupted_finish_can_be_repeated(spark, tmp_path):
+    build = partial(fleet.appending_job, table="sessions", operator=sessions.gap_sessions)
+    feed = Feed(spark, tmp_path, "frame_log", build)
+    job = feed.deliver(entry(0, 0), entry(1, 30))
+    job.end_input()
+    job.run(seconds=3, every=10**8)
+    assert job.table("sessions").count() == 0
+    feed.job().finish()
+    assert [row.duration for row in job.table("sessions").collect()] == [30]
+
+
 def test_finer_cuts_change_no_watermarked_result(spark, odd_fleet, tmp_path):
     replay = Replay(spark, odd_fleet, "frame_log", slices=5)
     job = fleet.appending_job(
