@@ -129,8 +129,7 @@ def _close_by_own_clock(
     seconds = samples[:, 0] // MICROS
     now = END_OF_TIME_MICROS if state.hasTimedOut else samples[-1, 0]
     final = samples[np.diff(seconds, append=now // MICROS) > 0]
-    # The newest second moves the clock on, but counts as still until its sample is final.
-    progress = rule.advance(session, np.append(final[:, 0], now), np.append(final[:, -1], False))
+    progress = rule.advance(session, final[:, 0], final[:, -1], now)
 
     if state.hasTimedOut:
         state.remove()

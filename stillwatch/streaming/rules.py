@@ -55,8 +55,13 @@ class Rule:
             second = np.minimum(second, start // MICROS + self.max_duration)
         return second * MICROS
 
-    def advance(self, session: Session | None, at: np.ndarray, moving: np.ndarray) -> Progress:
-        """The given session and all that follow it, after further samples in time order."""
+    def advance(
+        self, session: Session | None, at: np.ndarray, moving: np.ndarray, now: int
+    ) -> Progress:
+        """The given session and all that follow it, after further samples in time order.
+
+        ``now`` is the time before which no other sample can still come.
+        """
         if session:
             at, moving = np.append(session.end, at), np.append(True, moving)
         places = np.flatnonzero(moving)
@@ -70,7 +75,7 @@ class Rule:
         deadline = self.deadline(start, end)
         stopped = self.stops_when_still & (np.append(at, _NEVER)[last_places + 1] < deadline)
         events = np.add.reduceat(weights, np.flatnonzero(opens))
-        return Progress(start, end, events, stopped, closed=stopped | (deadline <= at[-1]))
+        return Progress(start, end, events, stopped, closed=stopped | (deadline <= now))
 
     def _openings(self, places: np.ndarray, seconds: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Which of the moving samples open a session."""

@@ -129,16 +129,16 @@ class _CameraProcessor(StatefulProcessor):
         self.state = handle.getValueState("session", SESSION_FIELDS)
 
     def handleInputRows(self, key: tuple, rows: Chunks, timerValues: TimerValues) -> Chunks:
-        before = self._stored()
-        after, columns = self.advance(before, *unpack_samples(rows, len(self.ties)).T)
+        before, watermark = self._stored(), timerValues.getCurrentWatermarkInMs() * 1000
+        after, columns = self.advance(before, unpack_samples(rows, len(self.ties)).T, watermark)
         if after != before:
             self._store(before, after)
         if any(map(len, columns.values())):
             yield pd.DataFrame({"camera_id": key[0], **columns})
 
     @abstractmethod
-    def advance(self, session: Session | None, *samples: np.ndarray) -> Outcome:
-        """The session to keep after the samples, and the columns to emit."""
+    def advance(self, session: Session | None, samples: np.ndarray, watermark: int) -> Outcome:
+        """The session to keep after the samples, which come as columns, and the columns to emit."""
 
     def _stored(self) -> Session | None:
         fields = self.state.get()
@@ -157,8 +157,8 @@ class _Closer(_CameraProcessor):
     ties = ()
     returns = f"{SESSION_FIELDS}, stopped boolean"
 
-    def advance(self, session: Session | None, *samples: np.ndarray) -> Outcome:
-        progress = self.rule.advance(session, *samples)
+    def advance(self, session: Session | None, samples: np.ndarray, watermark: int) -> Outcome:
+        progress = self.rule.advance(session, *samples, now=watermark)
         return progress.still_open(), progress.closed_columns()
 
     def handleExpiredTimer(
@@ -184,9 +184,9 @@ class _Alerter(_CameraProcessor):
 
     returns = "at bigint, frame_id bigint, previous bigint"
 
-    def advance(self, session: Session | None, *samples: np.ndarray) -> Outcome:
+    def advance(self, session: Session | None, samples: np.ndarray, watermark: int) -> Outcome:
         at, frame_id, moving = samples
-        progress = self.rule.advance(session, at, moving)
+        progress = self.rule.advance(session, at, moving, now=watermark)
         is_new = progress.start >= at[0]
         opened = progress.start[is_new]
         previous = np.append(at[0], progress.end[:-1])[is_new]
@@ -199,9 +199,9 @@ class _Reporter(_CameraProcessor):
 
     returns = f"at bigint, frame_id bigint, moving boolean, {SESSION_FIELDS}, deadline bigint"
 
-    def advance(self, session: Session | None, *samples: np.ndarray) -> Outcome:
+    def advance(self, session: Session | None, samples: np.ndarray, watermark: int) -> Outcome:
         at, frame_id, moving = samples
-        session = self.rule.advance(session, at, moving).still_open()
+        session = self.rule.advance(session, at, moving, now=at[-1]).still_open()
         shown = session or Session(0, 0, 0)
         latest = {"at": at[-1], "frame_id": frame_id[-1], "moving": bool(moving[-1])}
         row = latest | shown._asdict() | {"deadline": self.rule.deadline(shown.start, shown.end)}

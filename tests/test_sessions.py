@@ -133,7 +133,7 @@ def test_stream_rules_close_the_same_sessions_wherever_they_are_cut(cameras, pau
     ):
         session, closed = None, []
         for micro_batch in batched([*steps, (2**62, False)], size):
-            progress = rule.advance(session, *np.array(micro_batch).T)
+            progress = rule.advance(session, *np.array(micro_batch).T, now=micro_batch[-1][0])
             session = progress.still_open()
             closed += zip(*progress.closed_columns().values())
         assert [(start // 10**6, end // 10**6, *rest) for start, end, *rest in closed] == [
