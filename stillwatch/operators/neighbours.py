@@ -27,33 +27,63 @@ def neighbour_pairs(cameras: DataFrame) -> DataFrame:
     return listed.where("neighbour_id != camera_id")
 
 
+def meetings(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each pair with the rows of its two cameras that share a ``bucket``: ``own`` and ``other``.
+
+    A pair looks up only the buckets of its quieter camera. The rows of a busy camera are thus
+    never multiplied by its neighbours, nor brought together in one task.
+    """
+    sizes = rows.groupBy("camera_id").count()
+    sides = (
+        pairs.join(sizes.toDF("camera_id", "own_size"), "camera_id")
+        .join(sizes.toDF("neighbour_id", "other_size"), "neighbour_id")
+        .selectExpr(
+            *pairs.columns,
+            "if(own_size <= other_size, camera_id, neighbour_id) AS quiet_id",
+            "if(own_size <= other_size, neighbour_id, camera_id) AS busy_id",
+        )
+    )
+    quiet = rows.selectExpr("camera_id AS quiet_id", "bucket", "struct(*) AS quiet")
+    busy = rows.selectExpr("camera_id AS busy_id", "bucket", "struct(*) AS busy")
+    return (
+        sides.join(quiet, "quiet_id")
+        .join(busy, ["busy_id", "bucket"])
+        .selectExpr(
+            *pairs.columns,
+            "bucket",
+            "if(camera_id = quiet_id, quiet, busy) AS own",
+            "if(camera_id = quiet_id, busy, quiet) AS other",
+        )
+    )
+
+
 def handoffs(sessions: DataFrame, cameras: DataFrame, within: int = HANDOFF_SECONDS) -> DataFrame:
     """For each listed pair, how many sessions are followed by one of the neighbour, and how soon.
 
-    Starts are joined by buckets as long as ``within``, so a session meets one short list of its
-    neighbour's starts, however busy either camera is. The sessions are read twice.
+    Starts meet in buckets as long as ``within``, each of which also lists those of the next. A
+    session thus sees one short list of its neighbour's starts. The sessions are read repeatedly.
     """
-    reach = within * MICROS
-    pairs = neighbour_pairs(cameras)
-    starts = sessions.selectExpr("camera_id", "unix_micros(start_time) AS start")
-    starts = starts.withColumn("bucket", F.expr(f"start - pmod(start, {reach})"))
-    upcoming = (
-        starts.withColumn("bucket", F.expr(f"explode(array(bucket - {reach}, bucket))"))
-        .groupBy(F.col("camera_id").alias("neighbour_id"), "bucket")
-        .agg(F.collect_list("start").alias("upcoming"))
+    reach, pairs = within * MICROS, neighbour_pairs(cameras)
+    own_bucket = f"start - pmod(start, {reach})"
+    buckets = (
+        sessions.selectExpr("camera_id", "unix_micros(start_time) AS start")
+        .withColumn("bucket", F.expr(f"explode(array({own_bucket} - {reach}, {own_bucket}))"))
+        .groupBy("camera_id", "bucket")
+        .agg(F.collect_list("start").alias("starts"))
     )
-    lag = f"array_min(filter(upcoming, t -> t > start AND t <= start + {reach})) - start AS lag"
+    first_after = f"array_min(filter(other.starts, t -> t > start AND t <= start + {reach}))"
     lags = (
-        Lookup(pairs, "camera_id")
-        .join(starts)
-        .join(upcoming, ["neighbour_id", "bucket"], "left")
-        .selectExpr("camera_id", "neighbour_id", "start", lag)
+        meetings(buckets, pairs)
+        .withColumn("start", F.explode("own.starts"))
+        .where(f"start < bucket + {reach}")
+        .selectExpr("camera_id", "neighbour_id", f"{first_after} - start AS lag")
     )
+    listed = pairs.join(sessions.groupBy("camera_id").count(), "camera_id", "left")
     return (
-        lags.unionByName(pairs, allowMissingColumns=True)
+        lags.unionByName(listed, allowMissingColumns=True)
         .groupBy("camera_id", "neighbour_id")
         .agg(
-            F.count("start").alias("sessions"),
+            F.expr("coalesce(max(count), 0) AS sessions"),
             F.count("lag").alias("followed"),
             (F.avg("lag") / MICROS).alias("mean_lag"),
         )
@@ -84,21 +114,14 @@ def incidents(sessions: DataFrame, cameras: DataFrame) -> DataFrame:
 def _overlaps(sessions: DataFrame, cameras: DataFrame) -> DataFrame:
     """Links between sessions. One camera's sessions are disjoint, so a bucket holds only a few."""
     covered = F.explode(periods_covered("start_time", "end_time", _OVERLAP_BUCKET))
-    spans = sessions.withColumn("bucket", covered)
     pairs = neighbour_pairs(cameras).join(cameras.select("camera_id", "site_id"), "camera_id")
     overlap_start = "greatest(own.start_time, other.start_time)"
-    linked = F.expr(
-        f"""own.neighbour_id = other.camera_id AND own.bucket = other.bucket
-            AND {overlap_start} <= least(own.end_time, other.end_time)"""
-    )
-    first_meeting = F.col("own.bucket") == period_of(overlap_start, _OVERLAP_BUCKET)
     # Neighbours mostly share a site, which brings the links of an incident together.
-    place = F.hash(F.coalesce("site_id", F.hash("own.camera_id")), period_of(overlap_start, HOUR))
+    place = F.hash(F.coalesce("site_id", F.hash("camera_id")), period_of(overlap_start, HOUR))
     return (
-        Lookup(pairs, "camera_id")
-        .join(spans)
-        .alias("own")
-        .join(spans.alias("other"), linked & first_meeting)
+        meetings(sessions.withColumn("bucket", covered), pairs)
+        .where(f"{overlap_start} <= least(own.end_time, other.end_time)")
+        .where(F.col("bucket") == period_of(overlap_start, _OVERLAP_BUCKET))
         .select(F.expr("own.node AS a"), F.expr("other.node AS b"), place.alias("place"))
         .repartition("place")
         .sortWithinPartitions("place")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwatch.functions.times import HOUR, period_start
-from stillwatch.operators.joins import Lookup
 from stillwatch.operators.metrics import count_capped, duration_statistics
-from stillwatch.operators.neighbours import neighbour_pairs, site_lookup
+from stillwatch.operators.neighbours import meetings, neighbour_pairs, site_lookup
 from stillwatch.operators.sampling import CAMERA, moving_frames, sample_entries
 from stillwatch.sources.store import KeyedTable
 from stillwatch.streaming import sessions
@@ -123,13 +122,13 @@ def confirmed_motion_job(
     every confirmation of the samples in its middle part.
     """
     job, samples = _job_and_samples(entries, output, lateness)
-    neighbours, confirmed = Lookup(neighbour_pairs(cameras), "camera_id"), job.log("confirmed")
+    pairs, confirmed = neighbour_pairs(cameras), job.log("confirmed")
     block = _CONFIRM_BLOCK_SECONDS
     windows = (
         moving_frames(samples)
         .groupBy(F.window("window", f"{block + 2 * within} seconds", f"{block} seconds"), *CAMERA)
         .agg(F.expr("collect_list(struct(ts, frame_id, unix_seconds(ts) AS s)) AS samples"))
-        .selectExpr("camera_id", f"unix_seconds(window.start) + {within} AS middle", "samples")
+        .selectExpr("camera_id", f"unix_seconds(window.start) + {within} AS bucket", "samples")
     )
     nearest = " ".join(
         f"WHEN array_contains(seen, s - {apart}) OR array_contains(seen, s + {apart}) THEN {apart}L"
@@ -137,12 +136,11 @@ def confirmed_motion_job(
     )
 
     def append(closed: DataFrame, batch_id: int) -> None:
-        witnesses = closed.selectExpr("camera_id AS neighbour_id", "middle", "samples.s AS seen")
         confirmations = (
-            neighbours.join(closed)
-            .join(witnesses, ["neighbour_id", "middle"])
-            .selectExpr("camera_id", "middle", "seen", "inline(samples)")
-            .where(f"s >= middle AND s < middle + {block}")
+            meetings(closed, pairs)
+            .selectExpr("camera_id", "bucket", "other.samples.s AS seen", "own.samples")
+            .selectExpr("camera_id", "bucket", "seen", "inline(samples)")
+            .where(f"s >= bucket AND s < bucket + {block}")
             .withColumn("apart", F.expr(f"CASE {nearest} END"))
             .groupBy("camera_id", "ts", "frame_id")
             .agg(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stillwatch.operators import footage
 from stillwatch.operators.components import with_component
 from stillwatch.operators.joins import Lookup
+from stillwatch.operators.neighbours import meetings
 from stillwatch.plans import activity, archive, history, topic, tuning
 from stillwatch.runtime import session_settings
 from stillwatch.sources.tables import read_table
@@ -89,6 +90,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, no_broad
     assert max(sizes) < 60_000
 
 
+def test_a_busy_camera_is_not_multiplied_by_its_neighbours(spark):
+    """Pairing every bucket of the busy camera with every neighbour would make four billion rows."""
+    busy = spark.range(200_000).selectExpr("'busy' AS camera_id", "id AS bucket")
+    quiet = spark.range(20_000).selectExpr("string(id) AS camera_id", "20 * id AS bucket")
+    pairs = quiet.selectExpr("'busy' AS camera_id", "camera_id AS neighbour_id")
+    met = meetings(busy.union(quiet), pairs)
+    assert met.where("own.camera_id = 'busy' AND other.camera_id = neighbour_id").count() == 10_000
+
+
 def test_components_of_long_chains_hubs_and_random_links(spark):
     dice = random.Random(5)
     links = [(node, node + 1) for node in range(3_000)]
