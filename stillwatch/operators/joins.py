@@ -6,7 +6,15 @@ from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType, StringType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 BROADCAST_LIMIT_SETTING = "spark.stillwatch.broadcastLimitBytes"
 BROADCAST_LIMIT = 64 * 2**20
@@ -17,22 +25,29 @@ _HOT_KEYS = 1_000
 
 
 class Lookup:
-    """A table of flat columns that grows with the fleet, ready to be joined to many more facts.
+    """A table that grows with the input, ready to be joined to many more facts.
 
     The table is measured once, as its size on disk says little about pictures in memory. If it
     is small it is broadcast. Otherwise both sides are shuffled, with the facts of busy keys dealt
     over several lanes and those keys' rows repeated in each lane.
 
     Busy keys are found by counting the facts. Where those are costly to compute or a stream,
-    ``traffic`` can give other rows in which the same keys are busy.
+    ``traffic`` can give other rows in which the same keys are busy. Where they are cheap to
+    shuffle, ``narrow_facts`` holds broadcasts to an eighth of the usual limit.
     """
 
-    def __init__(self, rows: DataFrame, key: str, traffic: DataFrame | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        traffic: DataFrame | None = None,
+        narrow_facts: bool = False,
+    ):
         self.rows = rows
         self.key = key
         self.traffic = traffic
-        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT))
-        self.is_small = _bytes_in_memory(rows) <= int(limit)
+        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
+        self.is_small = _bytes_in_memory(rows) <= (limit // 8 if narrow_facts else limit)
 
     def with_traffic(self, traffic: DataFrame) -> Lookup:
         """The same table for other facts, without measuring it again."""
@@ -41,7 +56,7 @@ class Lookup:
         return other
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join, with the facts on the left."""
+        """An inner, left, semi or anti join, with the facts on the left."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.key, how)
         if facts.isStreaming and self.traffic is None:
@@ -83,11 +98,25 @@ def with_lane(rows: DataFrame) -> DataFrame:
 
 
 def _bytes_in_memory(rows: DataFrame) -> int:
-    size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
-    for column in _columns_of_type(rows, StringType, BinaryType):
-        size += F.coalesce(F.octet_length(column), F.lit(0))
+    size = sum(_size_of(F.col(field.name), field.dataType) for field in rows.schema)
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
+def _size_of(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum(_size_of(value[field.name], field.dataType) for field in kind)
+        case ArrayType(elementType=NumericType()):
+            content = 8 * F.array_size(value).cast("bigint")
+        case ArrayType(elementType=element):
+            nothing = F.lit(0).cast("bigint")
+            content = F.aggregate(value, nothing, lambda n, item: n + _size_of(item, element))
+        case _:
+            content = F.lit(0)
+    return _BYTES_PER_FIELD + F.coalesce(content, F.lit(0)).cast("bigint")
+
+
 def _columns_of_type(rows: DataFrame, *types: type) -> list[Column]:
     return [F.col(field.name) for field in rows.schema if isinstance(field.dataType, types)]

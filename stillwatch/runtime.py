@@ -80,14 +80,14 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_path(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once into the shared folder and read them back.
 
     This cuts the lineage in a way that outlives any executor, and each later use reads only
     the columns it needs.
     """
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

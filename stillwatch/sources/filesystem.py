@@ -35,6 +35,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
     def size(self) -> int:
         """Bytes in the file, or in all files under the folder."""
         return self._system.getContentSummary(self._path).getLength()
