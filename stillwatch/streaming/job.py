@@ -82,7 +82,11 @@ class LiveJob:
         return self.spark.readStream.schema(self._schemas[table]).parquet(str(folder))
 
     def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], object],
+        mode: str = "append",
     ) -> None:
         """Add a query that hands over its first micro-batch and each later one that has rows.
 
@@ -95,7 +99,7 @@ class LiveJob:
                 if batch_id == 0 or batch.count():
                     handle(batch, batch_id)
 
-        self.add(name, rows.writeStream.foreachBatch(compute_and_handle))
+        self.add(name, rows.writeStream.outputMode(mode).foreachBatch(compute_and_handle))
 
     def path(self, table: str) -> str:
         return f"{self.output}/{table}"
