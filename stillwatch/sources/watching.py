@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from stillwatch.sources.filesystem import Location
 
 BATCH_BYTES_SETTING = "spark.stillwatch.batchBytes"
-BATCH_BYTES = "16g"
+BATCH_BYTES = 16 * 2**30
 
 # Unless told otherwise, Spark skips files that are a week older than the newest it has seen.
 _ANY_AGE = "100000d"
@@ -34,6 +34,6 @@ def watch_files(
     defaults = {
         "recursiveFileLookup": "true",
         "maxFileAge": _ANY_AGE,
-        "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, BATCH_BYTES),
+        "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)),
     }
     return spark.readStream.load(path, file_format, schema, **(defaults | options))
