@@ -12,6 +12,7 @@ A null text is empty.
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Callable
 from urllib.parse import unquote
 
@@ -31,6 +32,7 @@ _VERDICTS = (
     f"doc_id bigint, locator {_LOCATOR}, digest binary, "
     f"first struct<doc_id bigint, locator {_LOCATOR}>, rival string"
 )
+_PART_FILE = re.compile(r"/part-[^/]*\.parquet$")
 # A lone space needs no replacing, and leaving it out saves most of the work.
 _WHITE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
@@ -155,14 +157,14 @@ def _rank(doc_id: Column, locator: Column) -> Column:
 
 def _as_files(docs: DataFrame) -> str:
     """The Parquet folder that the rows are a plain read of, or else a new one that holds them."""
-    spark, files = docs.sparkSession, docs.inputFiles()
+    spark, files = docs.sparkSession, set(docs.inputFiles())
     folders = {posixpath.dirname(unquote(file)) for file in files}
-    if len(folders) == 1 and all(posixpath.basename(file).startswith("part-") for file in files):
-        folder = folders.pop()
-        is_parquet = all(file.endswith(".parquet") for file in files)
-        if is_parquet and "_metadata" not in docs.columns:
-            if docs.sameSemantics(spark.read.parquet(folder)):
-                return folder
+    is_plain_read = docs._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    if is_plain_read and len(folders) == 1 and all(map(_PART_FILE.search, files)):
+        whole = spark.read.parquet(folder := folders.pop())
+        same = set(whole.inputFiles()) == files and whole.dtypes == docs.dtypes
+        if same and "_metadata" not in docs.columns:
+            return folder
     folder = scratch_path(spark)
     needed = ("doc_id", "text")
     names = (name if name in needed else f"column_{n}" for n, name in enumerate(docs.columns))
