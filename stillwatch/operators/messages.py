@@ -5,6 +5,7 @@ Everything here is built-in expressions, so it runs in the JVM and on streams as
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from stillwatch.operators.sampling import (
     sample_latest,
     with_event_time,
 )
+from stillwatch.runtime import apply_defaults
 
 DEFAULT_CAMERA = "video"
 MAX_MESSAGE_BYTES = 5_242_880
@@ -30,17 +32,22 @@ RECORD_COLUMNS = ("partition_no", "log_offset", "appended_at", "msg_key", "msg_v
 
 # Variants keep each field's JSON type, which a typed schema would coerce silently.
 _MESSAGE_TYPE = ", ".join(f"{name}: variant" for name in (*REQUIRED_FIELDS, "movement"))
+_VARIANT_DEFAULTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+_STANDARD_JSON = f"""
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '{2**31 - 1}'"""
 
-# Spark ignores whatever follows the first JSON value. Inside an envelope, such a tail is an error.
+# Spark ignores whatever follows the first JSON value, so the value is put between two seals in a
+# list. They hold its own hash, and so cannot be forged by a value that breaks out of the list.
+_SEAL = """'{"seal":"', seal, '"}'"""
 _ENVELOPE = f"""
     CASE WHEN is_valid_utf8(string(msg_value)) THEN from_json(
-        concat('{{"items":[', string(msg_value), '],"whole":true}}'),
-        'items array<struct<{_MESSAGE_TYPE}>>, whole boolean, damage string',
-        map('columnNameOfCorruptRecord', 'damage',
-            'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')) END"""
+        concat('{{"items":[', {_SEAL}, ',', string(msg_value), ',', {_SEAL}, ']}}'),
+        'items array<struct<seal: string, {_MESSAGE_TYPE}>>, damage string',
+        map('columnNameOfCorruptRecord', 'damage', {_STANDARD_JSON})) END"""
 _MESSAGE = """
-    CASE WHEN envelope.whole AND envelope.damage IS NULL AND size(envelope.items) = 1
-    THEN envelope.items[0] END"""
+    CASE WHEN envelope.damage IS NULL AND size(envelope.items) = 3
+              AND get(envelope.items, 0).seal = seal AND get(envelope.items, 2).seal = seal
+    THEN envelope.items[1] END"""
 
 _NUMBER_KINDS = "('BIGINT', 'DECIMAL', 'DOUBLE')"
 
@@ -86,12 +93,14 @@ def decode_messages(
     """
     if on_error not in ("fail", "skip", "flag"):
         raise ValueError(f"on_error must be 'fail', 'skip' or 'flag', not {on_error!r}")
+    apply_defaults(records.sparkSession, _VARIANT_DEFAULTS)
     kinds = (
         f"substring_index(coalesce(schema_of_variant(message.{name}), 'VOID'), '(', 1) AS {name}"
         for name in REQUIRED_FIELDS
     )
     # Each step becomes a column of its own, so that the costly ones run once per record.
     steps = {
+        "seal": "sha1(msg_value)",
         "envelope": _ENVELOPE,
         "message": _MESSAGE,
         "kinds": f"struct({', '.join(kinds)})",
@@ -121,6 +130,13 @@ def decode_messages(
     return messages.where(F.assert_true(F.isnull("error"), complaint).isNull()).drop("error")
 
 
+def with_claimed_time(records: DataFrame) -> DataFrame:
+    """Add the ``ts`` that each message states, without reading or checking the rest of it."""
+    sent = F.expr(f"from_json(string(msg_value), 'timestamp double', map({_STANDARD_JSON}))")
+    stated = records.withColumn("timestamp", once(sent["timestamp"]))
+    return with_event_time(stated.where(F.col("timestamp").between(0, MAX_TIMESTAMP)))
+
+
 def rejected_records(messages: DataFrame) -> DataFrame:
     """The flagged messages, as the original records with their ``error``."""
     return messages.where("error IS NOT NULL").selectExpr(*RECORD_COLUMNS, "error")
@@ -135,11 +151,16 @@ def sample_messages(records: DataFrame, *columns: str) -> DataFrame:
     return sample_latest(frames, MESSAGE_TIES)
 
 
-def sift_records(records: DataFrame, *columns: str) -> DataFrame:
+def sift_records(
+    records: DataFrame, *columns: str, then: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """`sample_messages` and the malformed records together, from one pass over the topic.
 
     A malformed record forms a group of its own, in the struct ``reject``, which is null for
     samples. Store the small result, then part it with `sifted_samples` and `sifted_rejects`.
+
+    ``then`` is a further step for the samples. Rejects go around it, as they have no camera and
+    would all meet in one task of a join. Both read the same shuffle, so nothing is parsed twice.
     """
     sample_columns = ("camera_id", "ts", *MESSAGE_TIES, *columns)
     rows = decode_messages(records, "flag").selectExpr(
@@ -147,7 +168,11 @@ def sift_records(records: DataFrame, *columns: str) -> DataFrame:
         f"if(error IS NULL, NULL, struct({', '.join(RECORD_COLUMNS)}, error)) AS reject",
     )
     group = ["window_start", "camera_id", "reject"]
-    return latest_of_each(assign_windows(rows), group, MESSAGE_TIES).drop("window_start")
+    sifted = latest_of_each(assign_windows(rows), group, MESSAGE_TIES).drop("window_start")
+    if then is None:
+        return sifted
+    rejects = sifted.where("ts IS NULL").select("reject")
+    return then(sifted_samples(sifted)).unionByName(rejects, allowMissingColumns=True)
 
 
 def sifted_samples(sifted: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stillwatch.operators.messages import MAX_MESSAGE_BYTES
 from stillwatch.runtime import apply_defaults
 
+BATCH_RECORDS = 1_000_000
+"""The most records in one micro-batch. The others wait for the next."""
+
 # A request holds the key and the record's framing as well as the value.
 _REQUEST_OVERHEAD_BYTES = 1_024
 
@@ -23,11 +26,13 @@ class KafkaTopic:
     group_id: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def stream(self, spark: SparkSession, starting: str = "earliest") -> DataFrame:
+    def stream(
+        self, spark: SparkSession, starting: str = "earliest", batch_records: int = BATCH_RECORDS
+    ) -> DataFrame:
         """The records as an endless stream. A checkpoint's position wins over ``starting``."""
         apply_defaults(spark)
-        reader = spark.readStream.format("kafka").options(**self.read_options(starting))
-        return as_records(reader.load())
+        options = self.stream_options(starting, batch_records)
+        return as_records(spark.readStream.format("kafka").options(**options).load())
 
     def snapshot(
         self, spark: SparkSession, starting: str = "earliest", ending: str = "latest"
@@ -53,6 +58,9 @@ class KafkaTopic:
             **self.options,
         }
 
+    def stream_options(self, starting: str, batch_records: int) -> dict[str, str]:
+        return {"maxOffsetsPerTrigger": str(batch_records), **self.read_options(starting)}
+
     def write_options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,

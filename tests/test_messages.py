@@ -34,6 +34,7 @@ VALUES = {
         *(spelled(frame_bytes=f'"{text}"') for text in ("YQ==", "YWI=", "YWJj", r"\/\/8=", "YR==")),
         spelled(extra='{"timestamp": "x", "deep": [1, {"a": 1, "a": 2}]}', note='"trüb ☂"'),
         spelled(Timestamp='"other field"'),
+        spelled(movement='{"a":1,"a":2}', seal="[1]"),
         b" \r\n\t" + spelled() + b"\n ",
         b'{"frame_id": "overridden", ' + spelled()[1:],
     ],
@@ -44,6 +45,8 @@ VALUES = {
         *(spelled() + tail for tail in (b" x", b"}", b",", b"]", b"{}", b",{}")),
         spelled() + b',{"frame_id":1}]',
         spelled() + b"]}",
+        *(spelled() + tail for tail in (b'],"x":[1', b'],"whole":true} junk', b",{}]} junk")),
+        b'{}],"items":[{},' + spelled(),
         *(spelled(frame_rate=rate) for rate in ("NaN", "Infinity", "025", "+1", ".5", "1.")),
         *(spelled(extra=text) for text in ("NaN", "[1,]", '"a\nb"', r'"\x"')),
         spelled()[:-1],
@@ -112,6 +115,12 @@ def test_randomly_damaged_messages_are_judged_as_python_judges_them(spark):
         assert pick(actual, *columns) == pick(expected, *columns)
 
 
+def test_a_huge_message_is_well_formed(spark):
+    huge = frame_of(spark, [record(0, message(0, bytes(16_000_000)))], "frame_messages")
+    decoded = messages.decode_messages(huge, "flag").selectExpr("error", "length(payload)")
+    assert decoded.collect() == [(None, 16_000_000)]
+
+
 def test_strict_mode_names_the_malformed_record(spark):
     rows = [record(1, message(0)), record(2, b"{oops", partition=3)]
     decoded = messages.decode_messages(frame_of(spark, rows, "frame_messages"))
@@ -158,6 +167,7 @@ def test_kafka_options():
         "startingOffsets": "earliest",
         "maxRecordsPerPartition": "5",
     }
+    assert topic.stream_options("earliest", 700)["maxOffsetsPerTrigger"] == "700"
     assert int(topic.write_options()["kafka.max.request.size"]) > messages.MAX_MESSAGE_BYTES
 
 
