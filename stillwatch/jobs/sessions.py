@@ -11,6 +11,7 @@ Both jobs parse the topic once and write these tables under their output folder:
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -62,7 +63,8 @@ def detector_sessions(
     Samples that cannot be judged go to the table ``skipped`` and count as silence.
     """
     lookup = background_lookup(backgrounds, traffic=with_camera_key(records))
-    sifted = materialize(judge_frames(sift_records(records, "payload"), lookup, detector))
+    judge = partial(judge_frames, backgrounds=lookup, detector=detector)
+    sifted = materialize(sift_records(records, "payload", then=judge))
     samples = sifted_samples(sifted).where(is_ok())
     stored = save_all(
         output,

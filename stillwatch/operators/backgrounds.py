@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwatch.functions.columns import byte_slices
 from stillwatch.functions.detector import DEFAULT_DETECTOR, Detector
-from stillwatch.operators.folding import fold_groups
+from stillwatch.functions.times import MICROS
+from stillwatch.operators.folding import fold_slices
 from stillwatch.operators.frames import VIEW, blur_frames, is_sound, sound_frames
-from stillwatch.operators.joins import ROWS_PER_LANE, hot_keys, with_lane, with_lane_count
+from stillwatch.operators.joins import hot_keys, with_lane, with_lane_count
+from stillwatch.operators.sampling import IMAGE_TIES
 
-_PIECE_PIXELS = 1_024
-_PICTURES_AT_ONCE = 1_024
+FRAMES_PER_LANE = 50
+
+_FEWEST_PIECE_PIXELS = 32
+_MOST_PIECE_PIXELS = 16_384
 _LEVELS = 256
-_TALLY = (
-    "camera_id string, width int, height int, piece int, "
-    "images bigint, median binary, histogram binary"
-)
+_TALLY = "images bigint, median binary, histogram binary"
 
 
 def as_backgrounds(frames: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
@@ -55,84 +57,100 @@ def superseding_backgrounds(candidates: DataFrame, stored: DataFrame) -> DataFra
 
 
 def median_backgrounds(
-    frames: DataFrame, detector: Detector = DEFAULT_DETECTOR, rows_per_lane: int = ROWS_PER_LANE
+    frames: DataFrame, detector: Detector = DEFAULT_DETECTOR, rows_per_lane: int = FRAMES_PER_LANE
 ) -> DataFrame:
     """For each camera and picture size, the lower median of the smoothed frames at each pixel.
 
-    Pixels are independent, so pictures are cut into pieces that go to different tasks. The
-    frames of a busy camera are also dealt over lanes, whose histograms are added up afterwards.
+    A busy camera is spread over tasks in two ways: its pictures are cut into pieces, and its
+    frames are dealt over lanes, whose histograms are added up afterwards.
     """
-    # The root balances the frames that one lane counts against the histograms to add up.
-    hot = hot_keys(frames, "camera_id", rows_per_lane).withColumn("lanes", F.ceil(F.sqrt("lanes")))
-    dealt = with_lane(with_lane_count(sound_frames(frames), hot, "camera_id"))
-    pieces = _pieces(blur_frames(dealt, detector), "smooth", *VIEW, "lanes", "lane")
-    tallies = fold_groups(pieces, [*VIEW, "piece", "lane"], [], _tally_lane, _TALLY)
-    medians = fold_groups(tallies, [*VIEW, "piece"], [], _add_up_lanes, _TALLY)
+    hot = hot_keys(frames, "camera_id", rows_per_lane)
+    busy = with_lane_count(sound_frames(frames), hot, "camera_id").withColumnRenamed("lanes", "tasks")
+    # A histogram is as large as a thousand frames, so lanes pay only for the very busiest.
+    dealt = with_lane(busy.withColumn("lanes", F.expr("ceil(sqrt(tasks / 20))")))
+    smoothed = blur_frames(dealt, detector)
+    pieces = _pieces(smoothed, "smooth", *VIEW, "lanes", "lane", count="ceil(tasks / lanes)")
+    tallies = fold_slices(pieces, [*VIEW, "piece", "lane"], [], _tally_lane, _TALLY)
+    medians = fold_slices(tallies, [*VIEW, "piece"], [], _add_up_lanes, "images long, median binary")
     whole = F.expr("listagg(median) WITHIN GROUP (ORDER BY piece) AS pixels")
     return medians.groupBy(*VIEW, "images").agg(whole)
 
 
-def _tally_lane(rows: Iterator[dict]) -> Iterator[dict]:
+def _tally_lane(slices: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    held = []
+    for piece in slices:
+        held.append(_levels(piece))
+        if piece["lanes"][0].as_py() > 1 or sum(map(len, held)) > _LEVELS:
+            break
+    else:
+        levels = np.sort(np.concatenate(held), axis=0, kind="stable")
+        median = levels[(len(levels) - 1) // 2].tobytes()
+        yield {"images": [len(levels)], "median": [median], "histogram": [None]}
+        return
     images, histogram = 0, 0
-    for chunk in batched(rows, _PICTURES_AT_ONCE):
-        levels = np.frombuffer(b"".join(row["levels"] for row in chunk), np.uint8)
-        levels = levels.reshape(len(chunk), -1)
-        images += len(chunk)
-        if chunk[0]["lanes"] == 1 and images < _PICTURES_AT_ONCE:
-            median = np.sort(levels, axis=0, kind="stable")[(images - 1) // 2]
-            yield chunk[0] | {"images": images, "median": median.tobytes()}
-            return
+    for levels in chain(held, map(_levels, slices)):
+        images += len(levels)
         bins = levels + _LEVELS * np.arange(levels.shape[1])
         histogram += np.bincount(bins.ravel(), minlength=_LEVELS * levels.shape[1])
-    yield chunk[0] | {"images": images, "histogram": histogram.astype("<u4").tobytes()}
+    yield {"images": [images], "median": [None], "histogram": [histogram.astype("<u4").tobytes()]}
 
 
-def _add_up_lanes(tallies: Iterator[dict]) -> Iterator[dict]:
-    first = next(tallies)
-    if first["median"] is not None:
-        yield first
-        return
+def _add_up_lanes(slices: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     images, histogram = 0, 0
-    for tally in chain([first], tallies):
-        images += tally["images"]
-        histogram += np.frombuffer(tally["histogram"], "<u4").astype(np.int64)
+    for tallies in slices:
+        if not tallies["median"].null_count:
+            yield {"images": tallies["images"], "median": tallies["median"]}
+            return
+        images += tallies["images"].to_numpy().sum()
+        histogram += _levels(tallies, "histogram").view("<u4").sum(axis=0, dtype=np.int64)
     reached = histogram.reshape(-1, _LEVELS).cumsum(axis=1) >= (images + 1) // 2
-    median = reached.argmax(axis=1).astype(np.uint8)
-    yield first | {"images": images, "median": median.tobytes(), "histogram": None}
+    yield {"images": [images], "median": [reached.argmax(axis=1).astype(np.uint8).tobytes()]}
 
 
 def adaptive_motion(
-    samples: DataFrame,
+    frames: DataFrame,
     backgrounds: DataFrame,
     detector: Detector = DEFAULT_DETECTOR,
     inertia: int = 8,
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
-    """Judge `matched_samples` against backgrounds that follow the scene.
+    """Judge the latest of `matched_frames` in each second against a background that follows them.
 
     A camera starts from its stored background, which after each sample moves ``1 / inertia`` of
     the way towards it. The rounding in that step ties each sample to all earlier ones, so the
-    work is split across pixels and not along time. Smoothing is done beforehand, in any order.
+    work is split across pixels and not along time: into the more pieces, the busier the camera is
+    in ``traffic`` or else in the frames. Smoothing is done beforehand, in any order.
     """
     threshold = detector.threshold
 
-    def follow(rows: Iterator[dict]) -> Iterator[dict]:
-        background = np.frombuffer(next(rows)["levels"], np.uint8).astype(np.int32)
-        for row in rows:
-            change = np.frombuffer(row["levels"], np.uint8) - background
-            background += (change + inertia // 2) // inertia
-            changed = np.count_nonzero(np.abs(change) > threshold)
-            yield row | {"changed": changed, "total": int(background.sum())}
-
-    smoothed = blur_frames(samples.drop("background"), detector)
-    seen = _pieces(smoothed, "smooth", "camera_id", "image_id", "unix_micros(ts) AS micros")
-    # Having no time, the stored background sorts ahead of its camera's samples.
-    stored = _pieces(backgrounds.where(is_sound(channels=1)), "pixels", "camera_id")
-    results = fold_groups(
-        seen.unionByName(stored, allowMissingColumns=True),
+    def follow(slices: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        first = next(slices)
+        background = _levels(first[:1])[0].astype(np.int32)
+        for samples in _last_of_each_second(chain([first[1:]], slices)):
+            changes = _levels(samples).astype(np.int32)
+            followed = np.empty_like(changes)
+            for change, after in zip(changes, followed):
+                change -= background
+                background = np.add(background, (change + inertia // 2) // inertia, out=after)
+            yield {
+                "image_id": samples["image_id"],
+                "micros": samples["micros"],
+                "changed": (np.abs(changes) > threshold).sum(axis=1),
+                "total": followed.sum(axis=1),
+            }
+
+    hot = hot_keys(frames if traffic is None else traffic, "camera_id", FRAMES_PER_LANE)
+    timed = with_lane_count(frames.where("ts IS NOT NULL").drop("background"), hot, "camera_id")
+    frame = ("camera_id", "unix_micros(ts) AS micros", *IMAGE_TIES)
+    seen = _pieces(blur_frames(timed, detector), "smooth", *frame)
+    # Having no time, the stored background sorts ahead of its camera's frames.
+    stored = with_lane_count(backgrounds.where(is_sound(channels=1)), hot, "camera_id")
+    results = fold_slices(
+        seen.unionByName(_pieces(stored, "pixels", "camera_id"), allowMissingColumns=True),
         ["camera_id", "piece"],
-        ["micros"],
+        ["micros", *IMAGE_TIES],
         follow,
-        "image_id bigint, camera_id string, micros bigint, changed bigint, total bigint",
+        "image_id bigint, micros bigint, changed bigint, total bigint",
     )
     return results.groupBy("image_id", "camera_id", F.timestamp_micros("micros").alias("ts")).agg(
         F.sum("changed").alias("changed_pixels"),
@@ -141,8 +159,29 @@ def adaptive_motion(
     )
 
 
-def _pieces(pictures: DataFrame, gray: str, *keep: str) -> DataFrame:
-    """One row for each numbered ``piece`` of a gray picture, with its ``levels``."""
-    offsets = f"sequence(0, octet_length({gray}) - 1, {_PIECE_PIXELS})"
-    pieces = F.posexplode(byte_slices(gray, offsets, _PIECE_PIXELS)).alias("piece", "levels")
-    return pictures.select(*map(F.expr, keep), pieces)
+def _last_of_each_second(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    undecided = []
+    for piece in filter(len, slices):
+        frames = pa.concat_batches([*undecided, piece])
+        last = np.flatnonzero(np.diff(frames["micros"].to_numpy() // MICROS))
+        if len(last):
+            yield frames.take(last)
+        undecided = [frames[-1:]]
+    yield from undecided
+
+
+def _levels(pieces: pa.RecordBatch, column: str = "levels") -> np.ndarray:
+    """Binary values of one length as the rows of a matrix, without a copy."""
+    values = pieces[column]
+    _, offsets, data = values.buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(data, np.uint8)[start:end].reshape(len(values), -1)
+
+
+def _pieces(pictures: DataFrame, gray: str, *keep: str, count: str = "lanes") -> DataFrame:
+    """A gray picture in about ``count`` pieces: a row for each ``piece``, with its ``levels``."""
+    share = f"int(ceil(octet_length({gray}) / {count}))"
+    size = F.expr(f"least(greatest({share}, {_FEWEST_PIECE_PIXELS}), {_MOST_PIECE_PIXELS})")
+    sized = pictures.withColumn("piece_size", size)
+    levels = byte_slices(gray, f"sequence(0, octet_length({gray}) - 1, piece_size)", "piece_size")
+    return sized.select(*map(F.expr, keep), F.posexplode(levels).alias("piece", "levels"))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from stillwatch.functions.detector import DEFAULT_DETECTOR, Detector, Frame, Measure
 from stillwatch.functions.regions import box_outlines
-from stillwatch.operators.frames import VIEW, decode_frames, is_sound, measure_frames, sound_frames
+from stillwatch.operators.frames import decode_frames, is_sound, measure_frames
 from stillwatch.operators.joins import Lookup
 from stillwatch.operators.sampling import IMAGE_TIES, MESSAGE_TIES, sample_latest
 
 OK = "ok"
+BOX_COLOUR = (0, 255, 0)
+BOX_THICKNESS = 2
 
 
 def background_lookup(backgrounds: DataFrame, traffic: DataFrame | None = None) -> Lookup:
@@ -58,11 +60,12 @@ def matched_frames(frames: DataFrame, backgrounds: Lookup) -> DataFrame:
     return attach_background(frames, backgrounds).where(is_ok()).drop("status")
 
 
-def matched_samples(images: DataFrame, backgrounds: Lookup) -> DataFrame:
-    """Of the `matched_frames`, the latest of each camera and second."""
-    # Only one picture size can match, so sampling each size apart lets sampling precede the join.
-    samples = sample_latest(sound_frames(images), IMAGE_TIES, keys=VIEW)
-    return matched_frames(samples.drop("window_start"), backgrounds)
+def sample_measured(measured: DataFrame) -> DataFrame:
+    """Of `matched_frames` that have been measured, the latest of each camera and second.
+
+    Measuring the few frames that sampling drops costs less than shuffling all their pictures.
+    """
+    return sample_latest(measured.drop("pixels", "background"), IMAGE_TIES).drop("window_start")
 
 
 def diff_frames(frames: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
@@ -96,37 +99,49 @@ def region_boxes(frames: DataFrame, *keys: str) -> DataFrame:
     return numbered.selectExpr(*keys, "position + 1 AS region_no", "region.*")
 
 
+def box_list() -> Column:
+    """The boxes of ``regions`` as 'x,y,w,h', separated by semicolons."""
+    return F.expr("array_join(transform(regions, r -> concat_ws(',', r.x, r.y, r.w, r.h)), ';')")
+
+
 def annotate_frames(
     frames: DataFrame,
     detector: Detector = DEFAULT_DETECTOR,
-    colour: tuple[int, int, int] = (0, 255, 0),
-    thickness: int = 2,
+    colour: tuple[int, int, int] = BOX_COLOUR,
+    thickness: int = BOX_THICKNESS,
 ) -> DataFrame:
     """Draw a box around each large region, and add ``box_count`` and ``painted_pixels``."""
+    drawn = measure_frames(frames, detector=detector, drawing=_drawing(colour, thickness))
+    return drawn.drop("pixels").select("*", "drawing.*").drop("drawing")
+
+
+def _drawing(colour: tuple[int, int, int], thickness: int, only_with_boxes: bool = False) -> Measure:
     if thickness < 1:
         raise ValueError(f"lines must be at least 1 pixel thick, not {thickness}")
 
-    def draw(frame: Frame) -> tuple:
-        large = [region for region in frame.regions if region.area > detector.min_area]
+    def draw(frame: Frame) -> tuple | None:
+        large = [region for region in frame.regions if region.area > frame.detector.min_area]
+        if only_with_boxes and not large:
+            return None
         painted = box_outlines(frame.mask.shape, large, thickness)
         image = frame.image.copy()
         image[painted] = colour
         return image.tobytes(), len(large), int(painted.sum())
 
-    drawing = Measure("struct<pixels: binary, box_count: int, painted_pixels: bigint>", draw)
-    drawn = measure_frames(frames, detector=detector, drawing=drawing)
-    return drawn.drop("pixels").select("*", "drawing.*").drop("drawing")
+    return Measure("struct<pixels: binary, box_count: int, painted_pixels: bigint>", draw)
 
 
 def detect_motion(
-    frames: DataFrame, backgrounds: Lookup, detector: Detector = DEFAULT_DETECTOR
+    frames: DataFrame, backgrounds: Lookup, detector: Detector = DEFAULT_DETECTOR, draw: bool = False
 ) -> DataFrame:
     """The whole detector: ``status``, ``changed_pixels``, ``movement`` and the large ``regions``.
 
-    Frames that cannot be judged are kept, with null results. The pictures are dropped.
+    Frames that cannot be judged are kept, with null results. The pictures are dropped. With
+    ``draw``, those that have a large region come back in ``drawing``, as from `annotate_frames`.
     """
     attached = attach_background(frames, backgrounds)
-    measured = measure_frames(attached, "changed_pixels", "regions", detector=detector)
+    own = {"drawing": _drawing(BOX_COLOUR, BOX_THICKNESS, only_with_boxes=True)} if draw else {}
+    measured = measure_frames(attached, "changed_pixels", "regions", detector=detector, **own)
     return large_regions(_with_movement(measured.drop("pixels", "background")), detector.min_area)
 
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_AT_ONCE = 64
+_BYTES_AT_ONCE = 2**20
 
 
 def fold_groups(
@@ -42,3 +44,44 @@ def fold_groups(
 
     grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
     return grouped.mapInArrow(fold_partition, schema)
+
+
+def fold_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fold: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]],
+    returns: str,
+) -> DataFrame:
+    """Like `fold_groups`, but a group comes as slices of Arrow batches, and never row by row.
+
+    ``fold`` yields a list or array for each column of ``returns``. The keys are added to those.
+    """
+    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(returns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+        for batch in batches:
+            codes = [batch[key].dictionary_encode("encode").indices.to_numpy() for key in keys]
+            starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+            groups = batch.select(keys).take(starts).to_pylist()
+            for group, (start, end) in zip(groups, pairwise([*starts, len(batch)])):
+                yield group, batch.slice(start, end - start)
+
+    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for group, own in groupby(slices(batches), itemgetter(0)):
+            for columns in fold(piece for _, piece in own):
+                count = len(next(iter(columns.values())))
+                columns |= {key: [value] * count for key, value in group.items()}
+                held.append(pa.RecordBatch.from_pydict(columns, arrow_schema))
+                if (size := size + held[-1].nbytes) >= _BYTES_AT_ONCE:
+                    yield pa.concat_batches(held)
+                    held, size = [], 0
+        if held:
+            yield pa.concat_batches(held)
+
+    # Pictures compress so well that Spark would merge the tasks, unless their number is given.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
+    return grouped.mapInArrow(fold_partition, schema)

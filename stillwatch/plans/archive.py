@@ -28,9 +28,9 @@ def matched_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.matched_frames(*images_and_backgrounds(spark, data_dir))
 
 
-def image_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest of the `matched_images` of each camera and second."""
-    return detection.matched_samples(*images_and_backgrounds(spark, data_dir))
+def flagged_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest of the `matched_images` of each camera and second, with its motion flag."""
+    return detection.sample_measured(detection.flag_motion(matched_images(spark, data_dir)))
 
 
 def resize_frames(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,13 +92,8 @@ def detect_motion(spark: SparkSession, data_dir: str, output: str | None = None)
         boxes=detection.region_boxes(judged, *image).withColumnRenamed("region_no", "box_no"),
         set_aside=judged.where(~detection.is_ok()).selectExpr(*image, "status AS reason"),
     )
-    return judged.where(detection.is_ok()).selectExpr(
-        *image,
-        "changed_pixels",
-        "movement",
-        "size(regions) AS box_count",
-        "array_join(transform(regions, r -> concat_ws(',', r.x, r.y, r.w, r.h)), ';') AS boxes",
-    )
+    boxes = F.size("regions").alias("box_count"), detection.box_list().alias("boxes")
+    return judged.where(detection.is_ok()).select(*image, "changed_pixels", "movement", *boxes)
 
 
 def annotate_frames(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -111,13 +106,12 @@ def annotate_frames(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def pixel_capped_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped sessions from detected motion, for cameras that send no flag."""
-    return sessions.capped_sessions(detection.flag_motion(image_samples(spark, data_dir)))
+    return sessions.capped_sessions(flagged_samples(spark, data_dir))
 
 
 def session_key_frames(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the most changed frame of each detected session as its preview, and list them."""
-    moving = moving_frames(detection.flag_motion(image_samples(spark, data_dir)))
-    moving = materialize(moving.drop("background"))
+    moving = materialize(moving_frames(flagged_samples(spark, data_dir)))
     members = sessions.attach_sessions(
         moving, sessions.capped_sessions(moving), start_time="start_time"
     )
@@ -127,7 +121,10 @@ def session_key_frames(spark: SparkSession, data_dir: str, output: str | None =
         F.avg("changed_pixels").alias("mean_changed_pixels"),
     )
     chosen = materialize(chosen.select("camera_id", "start_time", "frame.*", "mean_changed_pixels"))
-    previews = Lookup(chosen, "image_id").join(moving.select("image_id", *frames.PICTURE))
+    pictures = read_table(spark, data_dir, "frame_images").select("image_id", *frames.PICTURE)
+    # The bare ids stay small enough to broadcast for longer than the rows that they come from.
+    wanted = Lookup(chosen.select("image_id"), "image_id", chosen).join(pictures, "left_semi")
+    previews = chosen.join(wanted.hint("merge"), "image_id")
     return save(previews, f"{output_folder(spark, output)}/key_frames").select(chosen.columns)
 
 
@@ -159,4 +156,5 @@ def motion_heatmap(spark: SparkSession, data_dir: str, cell: int = HEATMAP_CELL)
 
 def region_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changed regions followed from frame to frame, to count passing objects and not frames."""
-    return tracks.region_tracks(detection.motion_regions(image_samples(spark, data_dir)))
+    found = detection.motion_regions(matched_images(spark, data_dir))
+    return tracks.region_tracks(detection.sample_measured(found))

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from stillwatch.functions.columns import sha256
 from stillwatch.jobs import footage
 from stillwatch.operators import backgrounds
-from stillwatch.operators.detection import flag_motion
 from stillwatch.operators.frames import VIEW, is_sound, pixel_sum
 from stillwatch.operators.ordered import collapse_runs
 from stillwatch.operators.sampling import CAMERA
-from stillwatch.plans.archive import image_samples
+from stillwatch.plans.archive import flagged_samples, matched_images
 from stillwatch.runtime import output_folder
 from stillwatch.sources.backgrounds import save_backgrounds
 from stillwatch.sources.store import KeyedTable
@@ -78,7 +77,7 @@ def background_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scene_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which most of the view has changed, as after new light or a moved camera."""
-    samples = flag_motion(image_samples(spark, data_dir)).selectExpr(
+    samples = flagged_samples(spark, data_dir).selectExpr(
         "camera_id",
         "ts",
         "changed_pixels / (width * height) AS share",
@@ -103,5 +102,5 @@ def scene_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaptive_background_motion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Motion against a background that follows the scene, so that lasting changes fade out."""
-    stored = read_table(spark, data_dir, "backgrounds")
-    return backgrounds.adaptive_motion(image_samples(spark, data_dir), stored)
+    stored, images = (read_table(spark, data_dir, name) for name in ("backgrounds", "frame_images"))
+    return backgrounds.adaptive_motion(matched_images(spark, data_dir), stored, traffic=images)
