@@ -16,17 +16,18 @@ from stillwatch.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Pictures are up to 40 times larger in memory than on disk, so work is dealt out in smaller
+# portions than Spark would choose from the compressed sizes.
 SESSION_DEFAULTS = {
-    # Pictures are up to 40 times larger in memory than on disk, so work is dealt out in
-    # smaller portions than Spark would choose from the compressed sizes.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.parquet.columnarReaderBatchSize": "64",
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Unlike the default form, this one has statistics by which a time filter can skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+WIDE_ROW_DEFAULTS = SESSION_DEFAULTS | {"spark.sql.parquet.columnarReaderBatchSize": "64"}
+"""For tables whose cells can be megabytes, of which Spark would otherwise read 4,096 at once."""
 
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SESSION_DEFAULTS) -> None:

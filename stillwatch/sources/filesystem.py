@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkContext
 
+_DRAFT = "_draft-"
+
 
 class Location:
     """A file or folder, reached through Spark's Hadoop configuration. Not for use in tasks."""
@@ -73,6 +75,12 @@ class Location:
             draft.move_to(target)
         return target
 
+    def remove_draft(self) -> None:
+        """Remove what is left of a folder that the caller made under a `draft_name`."""
+        if not self._path.getName().startswith(_DRAFT):
+            raise ValueError(f"{self} is no draft")
+        self._system.delete(self._path, True)
+
     def read(self) -> bytes:
         stream = self._system.open(self._path)
         try:
@@ -89,7 +97,7 @@ class Location:
 
 def draft_name() -> str:
     """A name for unfinished output. Spark's readers skip names that start with an underscore."""
-    return f"_draft-{uuid.uuid4().hex}"
+    return f"{_DRAFT}{uuid.uuid4().hex}"
 
 
 def open_in_task(path: str) -> pa.NativeFile:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from functools import partial
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from stillwatch.runtime import side_by_side
 from stillwatch.sources.filesystem import Location, draft_name
+from stillwatch.sources.watching import watch_files
 
 DELETED = "deleted"
 """Optional boolean column of an upsert that removes the row with that key."""
@@ -50,16 +52,20 @@ class LogTable:
         """Store rows under a version, by default the next one, and return that version's rows."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        target = self.folder / f"version={version}"
-        if not target.exists():
-            description = {"kind": self.kind, "key": self.key, "layout": self.layout}
-            description["schema"] = rows.schema.jsonValue()
-            self.folder.add_file(_DESCRIPTION, json.dumps(description).encode())
+        if not self.folder_of(version).exists():
             draft = self.folder / draft_name()
             rows.write.partitionBy(*self.layout).parquet(str(draft))
-            draft.move_to(target)
+            self.adopt(draft, version, rows.schema)
         return self._scan([version], rows.schema).drop("version")
 
+    def adopt(self, written: Location, version: int, schema: StructType) -> None:
+        """Make a folder of finished files a new version, without copying them."""
+        _add_description(self, schema)
+        written.move_to(self.folder_of(version))
+
+    def folder_of(self, version: int) -> Location:
+        return self.folder / f"version={version}"
+
     def read(self, before: int | None = None, schema: Schema | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a version.
 
@@ -72,9 +78,8 @@ class LogTable:
         return self._scan([version], None).drop("version")
 
     def watch(self, schema: Schema) -> DataFrame:
-        """A stream of all rows that have been or will be written."""
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(str(self.folder.make_folder()))
+        """A stream of all rows that have been or will be written, never part of a write."""
+        return watch_files(self.spark, str(self.folder.make_folder()), schema, bounded=False)
 
     def _scan(self, versions: list[int], schema: Schema | None) -> DataFrame:
         if schema is None:
@@ -120,7 +125,7 @@ class KeyedTable(LogTable):
         super().__init__(spark, path, layout)
         self.key = key
         self.compact_every = compact_every
-        self._compacted = SnapshotTable(spark, f"{path}/_compacted", layout)
+        self._compacted = LogTable(spark, f"{path}/_compacted")
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         if DELETED not in rows.columns:
@@ -139,28 +144,41 @@ class KeyedTable(LogTable):
     def find(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that have one of the keys.
 
-        The search reads only key columns, in the partitions that the keys lie in. Other columns
-        are then read only from the writes in which something was found.
+        The search reads only key columns. Other columns are then read only from the writes in
+        which something was found.
         """
         rows = self._all_rows(*self._live_versions(before))
-        for name in self.layout:
-            rows = rows.where(F.col(name).isin(_distinct_values(keys, name)))
         found = rows.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
-        versions = _distinct_values(found, "version")
+        versions = distinct_values(found, "version")
         return self._newest(found.where(F.col("version").isin(versions)), len(versions))
 
-    def compact(self) -> None:
-        """Store the current rows as a snapshot, so that reading them needs no shuffle."""
-        if changes := self._live_versions()[1]:
-            self._compacted.write(self.read().withColumn(DELETED, F.lit(False)), changes[-1])
+    def compact(self, without: DataFrame | None = None) -> None:
+        """Store the current rows as a snapshot, so that reading them needs no shuffle.
+
+        Rows with a key in ``without`` are left out, and so are deleted without using up a version.
+        """
+        snapshot, changes = self._live_versions()
+        if changes or without is not None:
+            rows = self.read()
+            if without is not None:
+                rows = rows.join(without, list(self.key), "left_anti").select(rows.columns)
+            self._snapshots((snapshot + changes)[-1]).write(rows.withColumn(DELETED, F.lit(False)))
+
+    def _snapshots(self, version: int) -> SnapshotTable:
+        """The states of the table that were stored between a write and the next."""
+        return SnapshotTable(self.spark, str(self._compacted.folder_of(version)), self.layout)
 
     def _live_versions(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        snapshot = self._compacted.versions(before)[-1:]
+        begun = reversed(self._compacted.versions(before))
+        snapshot = next(([v] for v in begun if self._snapshots(v).versions()), [])
         return snapshot, [v for v in self.versions(before) if not snapshot or v > snapshot[0]]
 
     def _all_rows(self, snapshot: list[int], changes: list[int]) -> DataFrame:
         rows = self._scan(changes, None)
-        return rows.unionByName(self._compacted._scan(snapshot, None)) if snapshot else rows
+        for version in snapshot:
+            stored = self._snapshots(version).read()
+            rows = rows.unionByName(stored.withColumn("version", F.lit(version)))
+        return rows
 
     def _newest(self, rows: DataFrame, writes: int) -> DataFrame:
         if writes > 1:
@@ -169,7 +187,52 @@ class KeyedTable(LogTable):
         return rows.where(~F.col(DELETED)).drop("version", DELETED)
 
 
-def _distinct_values(rows: DataFrame, partition_column: str) -> list:
+class DatedTable:
+    """A `KeyedTable` for each date, in a folder ``<column>=<date>``.
+
+    Work on some dates lists and opens only those, however long the table's history is. The date
+    must follow from the key.
+    """
+
+    kind = "dated"
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], column: str):
+        self.spark = spark
+        self.folder = Location(spark.sparkContext, path)
+        self.key = key
+        self.column = column
+        self.layout = [column]
+
+    def dates(self) -> list[date]:
+        return self._dates_in(self.folder)
+
+    def on(self, day: date) -> KeyedTable:
+        path = f"{self.folder}/{self.column}={day}"
+        return KeyedTable(self.spark, path, self.key, compact_every=None)
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        """Store rows in one pass. A repeat completes the dates that a failed write left out."""
+        _add_description(self, rows.schema)
+        rows, draft = rows.withColumn(DELETED, F.lit(False)), self.folder / draft_name()
+        rows.write.partitionBy(self.column).parquet(str(draft))
+        for day in self._dates_in(draft):
+            if not (table := self.on(day)).folder_of(version).exists():
+                table.adopt(draft / f"{self.column}={day}", version, rows.drop(self.column).schema)
+        draft.remove_draft()
+
+    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+        """The rows of some dates that the table has, by default of all."""
+        schema = StructType.fromJson(_describe(self.folder)["schema"])
+        days = self.dates() if dates is None else dates
+        parts = (self.on(day).read().withColumn(self.column, F.lit(day)) for day in days)
+        return reduce(DataFrame.unionByName, parts, self.spark.read.schema(schema).parquet().limit(0))
+
+    def _dates_in(self, folder: Location) -> list[date]:
+        names = (name.partition("=") for name in folder.names())
+        return sorted(date.fromisoformat(day) for name, _, day in names if name == self.column)
+
+
+def distinct_values(rows: DataFrame, partition_column: str) -> list:
     return [value for (value,) in rows.select(partition_column).distinct().collect()]
 
 
@@ -192,10 +255,18 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     description = _describe(folder)
     if description["kind"] == KeyedTable.kind:
         return KeyedTable(spark, path, description["key"], description["layout"]).read()
+    if description["kind"] == DatedTable.kind:
+        return DatedTable(spark, path, description["key"], *description["layout"]).read()
     table = SnapshotTable if description["kind"] == SnapshotTable.kind else LogTable
     return table(spark, path, description["layout"]).read()
 
 
+def _add_description(table: LogTable | DatedTable, schema: StructType) -> None:
+    description = {"kind": table.kind, "key": table.key, "layout": table.layout}
+    description["schema"] = schema.jsonValue()
+    table.folder.add_file(_DESCRIPTION, json.dumps(description).encode())
+
+
 def _describe(folder: Location) -> dict:
     description = folder / _DESCRIPTION
     if not description.exists():

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stillwatch.runtime import apply_defaults
+from stillwatch.runtime import SESSION_DEFAULTS, WIDE_ROW_DEFAULTS, apply_defaults
+from stillwatch.sources.watching import watch_files
 
 SCHEMAS = {
     "frame_messages": (
@@ -20,11 +21,16 @@ SCHEMAS = {
         "width int, height int, pixels binary"
     ),
     "frame_labels": "image_id bigint, seen string",
+    "frame_boxes": "image_id bigint, boxes array<struct<seen:string,x:int,y:int,w:int,h:int>>",
     "backgrounds": "camera_id string, taken_at timestamp, width int, height int, pixels binary",
     "videos": (
         "video_id bigint, camera_id string, file_path string, start_ts timestamp, "
         "file_bytes binary"
     ),
+    "mp4_videos": (
+        "video_id bigint, camera_id string, file_path string, start_ts timestamp, "
+        "file_bytes binary"
+    ),
     "cameras": "camera_id string, site_id bigint, place_name string, neighbours array<string>",
 }
 
@@ -40,15 +46,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet data at any path, with the schema of the named table."""
-    apply_defaults(spark)
+    _prepare_for(spark, name)
     return _only_columns_of(name, spark.read.schema(SCHEMAS[name]).parquet(path))
 
 
-def watch_as(spark: SparkSession, path: str, name: str, **options: str) -> DataFrame:
+def watch_as(spark: SparkSession, path: str, name: str, bounded: bool = True) -> DataFrame:
     """A stream of the Parquet files that lie or arrive under a folder, as the named table."""
-    apply_defaults(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **options)
-    return reader.parquet(path)
+    _prepare_for(spark, name)
+    return watch_files(spark, path, SCHEMAS[name], bounded=bounded)
+
+
+def _prepare_for(spark: SparkSession, name: str) -> None:
+    apply_defaults(spark, WIDE_ROW_DEFAULTS if "binary" in SCHEMAS[name] else SESSION_DEFAULTS)
 
 
 def _only_columns_of(name: str, rows: DataFrame) -> DataFrame:

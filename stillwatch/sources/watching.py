@@ -14,26 +14,29 @@ BATCH_BYTES = 16 * 2**30
 _ANY_AGE = "100000d"
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+
+
 def watch_files(
     spark: SparkSession,
     path: str,
     schema: StructType | str,
     file_format: str = "parquet",
-    **options: str,
+    bounded: bool = True,
 ) -> DataFrame:
     """A stream of every file at or under a path, however old.
 
     A micro-batch takes files up to the size in `BATCH_BYTES_SETTING`, and at least one. The
     others wait for later batches, so a failure amid a backlog repeats only a bounded part of it.
+    Where several files belong together and must not be parted, the stream cannot be ``bounded``.
     """
     path = str(path).rstrip("/")
     if Location(spark.sparkContext, path).is_file():
         # Spark watches a single file only if a pattern names it.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    defaults = {
-        "recursiveFileLookup": "true",
-        "maxFileAge": _ANY_AGE,
-        "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)),
-    }
-    return spark.readStream.load(path, file_format, schema, **(defaults | options))
+    options = {"recursiveFileLookup": "true", "maxFileAge": _ANY_AGE}
+    if bounded:
+        options["maxBytesPerTrigger"] = str(batch_bytes(spark))
+    return spark.readStream.load(path, file_format, schema, **options)

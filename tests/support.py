@@ -23,6 +23,9 @@ ARROW_TYPES = {
     "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
+    "array<struct<seen:string,x:int,y:int,w:int,h:int>>": pa.list_(
+        pa.struct({"seen": pa.string()} | dict.fromkeys("xywh", pa.int32()))
+    ),
 }
 
 
