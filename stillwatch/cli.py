@@ -7,24 +7,29 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stillwatch.functions.detector import DEFAULT_DETECTOR, Detector
+from stillwatch.jobs.archive import FrameArchive
+from stillwatch.jobs.boxes import motion_boxes
 from stillwatch.jobs.footage import Publisher, backfill_sessions, catalog_videos
 from stillwatch.jobs.sessions import detector_sessions, flag_sessions
 from stillwatch.operators.descriptions import describe_capped_sessions, describe_run_sessions
 from stillwatch.operators.sessions import GAP, MAX_DURATION, TIMEOUT
-from stillwatch.runtime import apply_defaults
+from stillwatch.runtime import apply_defaults, session_settings
 from stillwatch.sources.backgrounds import load_backgrounds
-from stillwatch.sources.kafka import KafkaTopic
+from stillwatch.sources.kafka import BATCH_RECORDS, KafkaTopic
 from stillwatch.sources.sinks import print_descriptions
 from stillwatch.sources.store import save
 from stillwatch.sources.tables import read_as, watch_as
 from stillwatch.sources.videos import VIDEO_READERS, list_video_files
+from stillwatch.sources.watching import BATCH_BYTES_SETTING
 from stillwatch.streaming import topic
 from stillwatch.streaming.job import LiveJob
+from stillwatch.streaming.monitor import counters_job
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,7 +42,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     builder = SparkSession.builder.appName("stillwatch").config("spark.ui.enabled", args.ui)
     spark = builder.getOrCreate()
     apply_defaults(spark)
-    args.command(spark, args)
+    bound = {BATCH_BYTES_SETTING: str(args.batch_bytes)} if args.batch_bytes else {}
+    with session_settings(spark, bound):
+        args.command(spark, args)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -66,8 +73,7 @@ def flags(spark: SparkSession, args: Namespace) -> None:
     limits = {"gap": args.gap, "max_duration": args.max_duration}
     records, describe = _records(spark, args), partial(describe_capped_sessions, **limits)
     if args.stream:
-        job = topic.flag_sessions_job(records, args.output, args.lateness, **limits)
-        _drive_sessions(job, describe, args)
+        _drive_sessions(partial(topic.flag_sessions_job, records, **limits), describe, args)
     else:
         _tell(describe(flag_sessions(records, args.output, **limits)), args)
 
@@ -78,17 +84,33 @@ def detect(spark: SparkSession, args: Namespace) -> None:
     records, describe = _records(spark, args), partial(describe_run_sessions, timeout=args.timeout)
     stored = load_backgrounds(spark, args.backgrounds)
     if args.stream:
-        job = topic.detector_sessions_job(records, stored, args.output, args.lateness, **settings)
-        _drive_sessions(job, describe, args)
+        build = partial(topic.detector_sessions_job, records, stored, **settings)
+        _drive_sessions(build, describe, args)
     else:
         _tell(describe(detector_sessions(records, stored, args.output, **settings)), args)
 
 
+def boxes(spark: SparkSession, args: Namespace) -> None:
+    """Store a box around each large moving region, and the pictures with those drawn in."""
+    stored, detector = load_backgrounds(spark, args.backgrounds), Detector(threshold=args.threshold)
+    motion_boxes(_records(spark, args), stored, args.output, detector).show()
+
+
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep each camera's messages, late messages and closed sessions counted."""
+    _drive(counters_job(_records(spark, args), args.output, args.gap, args.max_duration), args)
+
+
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Keep each frame of the topic once, in an archive laid out by date."""
     _drive(topic.archive_job(_records(spark, args), args.output), args)
 
 
+def prune(spark: SparkSession, args: Namespace) -> None:
+    """Delete from an archive the still frames of past days that lie in no session."""
+    FrameArchive(spark, args.output).prune(args.before, args.gap, args.max_duration).show()
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made plans over a folder of tables."""
     writes = "output" in inspect.signature(args.plan).parameters
@@ -105,7 +127,9 @@ def _videos(spark: SparkSession, args: Namespace) -> DataFrame:
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.kafka:
         source = KafkaTopic(args.kafka, args.topic, args.group)
-        return source.stream(spark) if args.stream else source.snapshot(spark)
+        if args.stream:
+            return source.stream(spark, batch_records=args.batch_records)
+        return source.snapshot(spark)
     return (watch_as if args.stream else read_as)(spark, args.input, "frame_messages")
 
 
@@ -114,10 +138,11 @@ def _drive(job: LiveJob, args: Namespace) -> None:
     {"follow": follow, "catch-up": job.catch_up, "finish": job.finish}[args.stream]()
 
 
-def _drive_sessions(job: LiveJob, describe: Callable, args: Namespace) -> None:
-    if args.print:
-        closed = describe(job.watch("sessions")).writeStream
-        job.add("print", closed.foreachBatch(lambda batch, _: print_descriptions(batch)))
+def _drive_sessions(build: Callable[..., LiveJob], describe: Callable, args: Namespace) -> None:
+    def announce(closed: DataFrame) -> None:
+        _tell(describe(closed), args)
+
+    job = build(output=args.output, lateness=args.lateness, announce=announce)
     _drive(job, args)
     topic.report_sessions(job)
 
@@ -130,7 +155,7 @@ def _tell(described: DataFrame, args: Namespace) -> None:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stillwatch", description=__doc__)
     parser.add_argument("--ui", action="store_true", help="serve Spark's web page during the job")
-    parser.set_defaults(stream=None)
+    parser.set_defaults(stream=None, batch_bytes=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *option_groups: Callable) -> ArgumentParser:
@@ -146,9 +171,12 @@ def build_parser() -> ArgumentParser:
     add(catalog, _video_options)
     add(backfill, _video_options, _run_options)
     add(flags, _topic_options, _stream_options, _session_options, _capped_options)
-    detecting = add(detect, _topic_options, _stream_options, _session_options, _run_options)
-    detecting.add_argument("--backgrounds", required=True, help="a table, or <camera>.jpg files")
+    add(detect, _topic_options, _stream_options, _session_options, _run_options, _view_options)
+    add(boxes, _topic_options, _detector_options, _view_options)
+    add(monitor, _topic_options, _stream_options, _capped_options).set_defaults(stream="catch-up")
     add(archive, _topic_options, _stream_options).set_defaults(stream="catch-up")
+    pruning = add(prune, _capped_options)
+    pruning.add_argument("--before", type=date.fromisoformat, required=True, help="first day to spare")
     reporting = add(report)
     reporting.add_argument("plan", type=_plan, help="such as history.capped_sessions")
     reporting.add_argument("--data", required=True, help="folder of input tables")
@@ -180,6 +208,10 @@ def _stream_options(parser: ArgumentParser) -> None:
         help="run as a stream that keeps going, stops when it has caught up, or then ends for good",
     )
     parser.add_argument("--seconds", type=float, help="stop following after this long")
+    parser.add_argument("--batch-bytes", type=int, help="most bytes of files in a micro-batch")
+    parser.add_argument(
+        "--batch-records", type=int, default=BATCH_RECORDS, help="most Kafka records in one"
+    )
 
 
 def _session_options(parser: ArgumentParser) -> None:
@@ -192,9 +224,17 @@ def _capped_options(parser: ArgumentParser) -> None:
     parser.add_argument("--max-duration", type=int, default=MAX_DURATION, help="limit in seconds")
 
 
-def _run_options(parser: ArgumentParser) -> None:
+def _view_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--backgrounds", required=True, help="a table, or <camera>.jpg files")
+
+
+def _detector_options(parser: ArgumentParser) -> None:
     threshold = DEFAULT_DETECTOR.threshold
     parser.add_argument("--threshold", type=int, default=threshold, help="gray levels of change")
+
+
+def _run_options(parser: ArgumentParser) -> None:
+    _detector_options(parser)
     parser.add_argument("--timeout", type=int, default=TIMEOUT, help="silent seconds that close")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 from itertools import chain
 
@@ -33,11 +34,13 @@ _CLIP = (
 def export_clips(
     records: DataFrame, output: str, gap: int = GAP, max_duration: int = MAX_DURATION
 ) -> DataFrame:
-    """Write one file per capped session to the folder ``clips``, and list them in ``index``.
+    """Write one file per capped session, and list them in ``index`` by their paths in ``clips``.
 
-    A clip is the JPEGs of the session's samples end to end. Executors write the files under names
-    that follow from the session, so a rerun or a retried task leaves one file for each.
+    A clip is the JPEGs of the session's samples end to end. Each run has a sub-folder of its own,
+    which counts once its index is there, so a session that late frames have moved leaves no stale
+    clip beside the new one. Names follow from the sessions, which makes a retried task harmless.
     """
+    run = f"run-{uuid.uuid4().hex}"
     sampled = sample_messages(records, "movement", "if(movement, payload, NULL) AS payload")
     picture = F.when(has_jpeg_markers("payload"), F.col("payload")).alias("picture")
     samples = materialize(moving_frames(sampled).select("camera_id", "ts", "movement", picture))
@@ -49,7 +52,7 @@ def export_clips(
         file_name="session_id || '.mjpeg'",
     )
     context = records.sparkSession.sparkContext
-    folder = Location(context, f"{output}/clips").make_folder().qualified()
+    folder = Location(context, f"{output}/clips/{run}").make_folder().qualified()
 
     def write_clip(rows: Iterator[dict]) -> Iterator[dict]:
         first = next(rows)
@@ -71,6 +74,7 @@ def export_clips(
         "camera_id",
         "timestamp_seconds(first) AS start_time",
         "timestamp_seconds(last) AS end_time",
-        "* EXCEPT (camera_id, first, last)",
+        "* EXCEPT (camera_id, first, last, file_name)",
+        f"'{run}/' || file_name AS file_name",
     )
     return save(index, f"{output}/index")

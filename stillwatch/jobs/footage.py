@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stillwatch.functions.columns import sha256
 from stillwatch.functions.detector import DEFAULT_DETECTOR, Detector
@@ -16,7 +17,7 @@ from stillwatch.operators.frames import compress_frames, resize_frames
 from stillwatch.operators.joins import Lookup
 from stillwatch.operators.messages import MAX_MESSAGE_BYTES, encode_messages
 from stillwatch.operators.sessions import TIMEOUT, run_sessions
-from stillwatch.runtime import cached, materialize, side_by_side
+from stillwatch.runtime import materialize, side_by_side
 from stillwatch.sources.store import KeyedTable, LogTable, SnapshotTable, save, save_all
 from stillwatch.sources.videos import VideoReader
 
@@ -75,57 +76,64 @@ class Publisher:
         self.backgrounds = LogTable(spark, f"{output}/backgrounds")
         self.set_aside = LogTable(spark, f"{output}/set_aside")
         self.videos = LogTable(spark, f"{output}/videos")
+        self._runs = LogTable(spark, f"{output}/_runs", layout=["outcome"])
 
     def publish_new(self, videos: DataFrame) -> None:
-        """Publish the videos that no earlier run has.
+        """Publish the videos that no earlier run or micro-batch has.
 
-        Each table leaves out the videos that it holds, in case a run failed between two writes.
+        A run writes all its outcomes at once. Its records then become part of the topic by a
+        rename, so they are written only that once. A run that failed after its write is completed.
         """
-        encoded = materialize(self._encode(_absent_from(self.videos, videos)))
-        self._publish(encoded, lambda table, rows: table.write(_absent_from(table, rows)))
-
-    def publish_batch(self, videos: DataFrame, batch_id: int) -> None:
-        """Publish one micro-batch of a stream of videos. A repeat of it adds nothing."""
-        with cached(self._encode(videos)) as encoded:
-            self._publish(encoded, lambda table, rows: table.write(rows, batch_id))
+        run = max(self.videos.versions(), default=-1) + 1
+        if self._runs.folder_of(run).exists():
+            self._complete(run)
+            run += 1
+        if run:
+            arrived = videos.select("video_id")
+            again = self.videos.read().join(arrived, "video_id", "left_semi").select("video_id")
+            videos = Lookup(again, "video_id", traffic=again).join(videos, "left_anti")
+        self._runs.write(self._encode(videos), run)
+        self._complete(run)
 
     def _encode(self, videos: DataFrame) -> DataFrame:
+        """A 'record' for each frame that can be sent; a 'note' for each video and other frame."""
         probed = footage.without_untimed_frames(footage.probe_videos(videos, self.reader))
         frames = resize_frames(footage.extract_frames(probed, self.reader), SCALE, SCALE)
         reason = f"""CASE WHEN frame_id IS NULL THEN obstacle
                           WHEN payload IS NULL THEN 'undecodable'
                           WHEN length(msg_value) > {self.max_message_bytes} THEN 'oversize' END"""
-        return encode_messages(compress_frames(frames)).selectExpr(
-            *VIDEO,
-            *("frame_id", "ts", "width", "height", "msg_key", "msg_value", "obstacle"),
-            f"{reason} AS reason",
-            "if(frame_id = 0, pixels, NULL) AS pixels",
+        outcomes = """array(if(frame_id IS NOT NULL AND reason IS NULL, 'record', NULL),
+                            if(frame_id > 0 AND reason IS NULL, NULL, 'note'))"""
+        return (
+            encode_messages(compress_frames(frames))
+            .withColumn("reason", F.expr(reason))
+            .withColumn("outcome", F.explode(F.array_compact(F.expr(outcomes))))
+            .selectExpr(
+                *VIDEO,
+                *("frame_id", "ts", "width", "height", "obstacle", "reason", "outcome", "msg_key"),
+                "if(outcome = 'record', msg_value, NULL) AS msg_value",
+                "if(outcome = 'note' AND frame_id = 0, pixels, NULL) AS pixels",
+            )
         )
 
-    def _publish(self, encoded: DataFrame, append: Callable[[LogTable, DataFrame], object]) -> None:
-        records = encoded.where("frame_id IS NOT NULL AND reason IS NULL").select(
-            "msg_key", "msg_value", "video_id", "width", "height"
-        )
-        openings = encoded.where("pixels IS NOT NULL").selectExpr(
+    def _complete(self, run: int) -> None:
+        notes = self._runs.read_version(run).where("outcome = 'note'")
+        no_records = notes.select("msg_key", "msg_value", "video_id", "width", "height").limit(0)
+        if (written := self._runs.folder_of(run) / "outcome=record").exists():
+            self.topic.adopt(written, run, no_records.schema)
+        records = self.topic.write(no_records, run)
+        openings = notes.where("pixels IS NOT NULL").selectExpr(
             "video_id", "camera_id", "ts AS taken_at", "width", "height", "pixels"
         )
-        unpublished = encoded.where("reason IS NOT NULL").select(*VIDEO, "frame_id", "reason")
+        unpublished = notes.where("reason IS NOT NULL").select(*VIDEO, "frame_id", "reason")
         side_by_side(
-            partial(append, self.topic, records),
-            partial(append, self.backgrounds, as_backgrounds(openings)),
-            partial(append, self.set_aside, unpublished),
+            partial(self.backgrounds.write, as_backgrounds(openings), run),
+            partial(self.set_aside.write, unpublished, run),
         )
         if self.send:
             self.send(records)
-        videos = encoded.where("coalesce(frame_id, 0) = 0")
-        append(self.videos, videos.selectExpr(*VIDEO, "coalesce(obstacle, 'published') AS status"))
-
-
-def _absent_from(table: LogTable, rows: DataFrame) -> DataFrame:
-    if not table.versions():
-        return rows
-    held = materialize(table.read().selectExpr("video_id", "true AS held").distinct())
-    return Lookup(held, "video_id").join(rows, "left").where("held IS NULL").select(rows.columns)
+        videos = notes.where("coalesce(frame_id, 0) = 0")
+        self.videos.write(videos.selectExpr(*VIDEO, "coalesce(obstacle, 'published') AS status"), run)
 
 
 def backfill_sessions(

@@ -16,6 +16,7 @@ SCALE = 0.5
 """Footage is shrunk by this factor in both directions before anything else is done with it."""
 
 PIECE_FRAMES = 1_000
+PIECE_BYTES = 2**22
 EMBEDDED = EmbeddedAvi()
 
 
@@ -48,36 +49,40 @@ def extract_frames(
 
     If ``sampled``, only the last frame of each second is read. A video without frames keeps one
     row with nulls, so that a single pass over the footage also tells which videos to set aside.
-    Files are read in pieces that are spread over the cluster, so one long file is no slower
-    than many short ones.
+
+    One long video is no slower than many short ones. Files are read in pieces that are spread
+    over the cluster. A table cell beyond `PIECE_BYTES` or ``piece_frames`` is cut where it is read,
+    and ranges of that size go on to other tasks; the frames of shorter ones are not shuffled.
     """
+    spark, kept = probed.sparkSession, [name for name in probed.columns if name != "file_bytes"]
+    tasks = spark.sparkContext.defaultParallelism
+
+    def pieces_of(videos: DataFrame, size: int) -> DataFrame:
+        pieces = reader.pieces(videos, size)
+        if not sampled:
+            return pieces
+        own, following = (f"unix_seconds({_time_of(f'f.{name}')})" for name in ("elapsed", "next"))
+        samples = F.expr(f"filter(frames, f -> f.next IS NULL OR {following} > {own})")
+        return pieces.withColumn("frames", once(samples)).where("NOT array_size(frames) <=> 0")
+
     if reader.reads_files:
-        pieces = _spread_pieces(probed, piece_frames)
+        total = probed.agg(F.sum("frames_present")).first()[0] or 0
+        tasks, first = max(tasks, total // piece_frames), F.get("frames", 0)["frame_id"]
+        pieces = pieces_of(probed, piece_frames).repartition(tasks, "video_id", first)
+        frames = reader.read(pieces, kept)
     else:
-        pieces = probed.selectExpr("*", "0L AS piece_start", "frames_present AS piece_end")
-    ids = "if(frames_present > 0, sequence(piece_start, piece_end - 1), NULL)"
-    if sampled:
-        ends_second = f"unix_seconds({_time_of('k + 1')}) > unix_seconds({_time_of('k')})"
-        ids = f"filter({ids}, k -> k + 1 = frames_present OR {ends_second})"
-    kept = [name for name in probed.columns if name != "file_bytes"]
-    frames = reader.read(pieces.withColumn("frame_ids", F.expr(ids)), kept)
-    return frames.withColumn("ts", F.expr(_time_of("frame_id")))
-
-
-def _spread_pieces(probed: DataFrame, piece_frames: int) -> DataFrame:
-    frames = probed.agg(F.sum("frames_present")).first()[0] or 0
-    tasks = max(probed.sparkSession.sparkContext.defaultParallelism, frames // piece_frames)
-    starts = f"sequence(0L, greatest(frames_present - 1, 0), {piece_frames})"
-    return (
-        probed.selectExpr("*", f"explode({starts}) AS piece_start")
-        .selectExpr("*", f"least(piece_start + {piece_frames}, frames_present) AS piece_end")
-        .repartition(tasks, "video_id", "piece_start")
-    )
+        size = f"least({piece_frames}, ceil({PIECE_BYTES} / (3D * width * height)))"
+        short, long = (
+            reader.read(pieces_of(probed.where(f"(frames_present > {size}) IS {test}"), 2**31), kept)
+            for test in ("NOT TRUE", "TRUE")
+        )
+        frames = short.union(long.repartition(tasks, "video_id", F.expr(f"frame_id div {size}")))
+    return frames.withColumn("ts", F.expr(_time_of("elapsed"))).drop("elapsed")
 
 
-def _time_of(frame_id: str) -> str:
-    offset = f"floor(try_divide(({frame_id}) * 1e6, frame_rate) + 0.5)"
-    return f"timestamp_micros(try_add(unix_micros(start_ts), {offset}))"
+def _time_of(elapsed: str) -> str:
+    time = f"timestamp_micros(try_add(unix_micros(start_ts), {elapsed}))"
+    return f"if(frame_rate > 0, {time}, NULL)"
 
 
 def without_untimed_frames(probed: DataFrame) -> DataFrame:
@@ -87,8 +92,12 @@ def without_untimed_frames(probed: DataFrame) -> DataFrame:
 
 def with_opening_frame(probed: DataFrame, reader: VideoReader = EMBEDDED) -> DataFrame:
     """Add ``opening``, the pixels of each video's first frame if it has one."""
-    wanted = probed.withColumn("frame_ids", F.expr("if(frames_present > 0, array(0L), NULL)"))
-    return reader.read(wanted, probed.columns).selectExpr(*probed.columns, "pixels AS opening")
+    only_first = probed.selectExpr("*", "frames_present AS all_frames").withColumn(
+        "frames_present", F.expr("if(frames_present > 0, 1L, 0L)")
+    )
+    kept = [name for name in only_first.columns if name != "frames_present"]
+    openings = reader.read(reader.pieces(only_first, 1), kept).drop("frame_id", "elapsed")
+    return openings.withColumnsRenamed({"all_frames": "frames_present", "pixels": "opening"})
 
 
 def latest_opening_backgrounds(
@@ -118,25 +127,25 @@ def judge_videos(
 ) -> DataFrame:
     """The last frame of each second of each video, with ``movement`` against the first frame.
 
-    Frame times follow from the frame rate and each frame carries its video's first along, so
-    neither sampling nor comparing needs a shuffle. A video with an ``obstacle`` keeps one row.
+    Frame times are known before reading, and each frame carries its video's small background
+    along, so neither sampling nor comparing needs a join. A video with an ``obstacle`` keeps a row.
     """
-    remembered: dict[tuple, np.ndarray] = {}
-
-    def moves(pixels: bytes, width: int, height: int, opening: bytes) -> bool:
-        key = opening, width, height
-        if key not in remembered:
-            remembered.clear()
-            remembered[key] = _shrunk(detector, *key).smooth
-        return bool(_shrunk(detector, pixels, width, height, remembered[key]).mask.any())
-
-    probed = without_untimed_frames(probe_videos(videos, reader))
-    samples = extract_frames(with_opening_frame(probed, reader), reader, sampled=True)
-    movement = once(arrow_batched(moves, "boolean")(*PICTURE, "opening")).alias("movement")
+
+    def as_background(opening: bytes, width: int, height: int) -> bytes:
+        return _shrunk(detector, opening, width, height).smooth.tobytes()
+
+    def moves(pixels: bytes, width: int, height: int, background: bytes) -> bool:
+        frame = _shrunk(detector, pixels, width, height)
+        frame.background = np.frombuffer(background, np.uint8).reshape(frame.image.shape[:2])
+        return bool(frame.mask.any())
+
+    probed = with_opening_frame(without_untimed_frames(probe_videos(videos, reader)), reader)
+    background = arrow_batched(as_background, "binary")("opening", "width", "height")
+    probed = probed.withColumn("background", background).drop("opening")
+    samples = extract_frames(probed, reader, sampled=True)
+    movement = once(arrow_batched(moves, "boolean")(*PICTURE, "background")).alias("movement")
     return samples.select("video_id", "camera_id", "file_path", "obstacle", "ts", movement)
 
 
-def _shrunk(
-    detector: Detector, pixels: bytes, width: int, height: int, background: np.ndarray | None = None
-) -> Frame:
-    return Frame(detector, resize(as_colour(pixels, width, height), SCALE, SCALE), background)
+def _shrunk(detector: Detector, pixels: bytes, width: int, height: int) -> Frame:
+    return Frame(detector, resize(as_colour(pixels, width, height), SCALE, SCALE))

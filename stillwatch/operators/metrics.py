@@ -21,6 +21,18 @@ def duration_statistics() -> list[Column]:
     ]
 
 
+def closed_session_counters() -> list[Column]:
+    """Counts and `duration_statistics` of the rows that have a duration."""
+    inactive = F.col("duration").isNotNull() & (F.col("reason") == INACTIVITY)
+    return [
+        F.coalesce(F.sum("events_processed"), F.lit(0)).alias("events_processed"),
+        F.count("duration").alias("sessions_processed"),
+        F.count_if(inactive).alias("inactivity_sessions"),
+        F.count("duration").alias("duration_count"),
+        *duration_statistics(),
+    ]
+
+
 def count_capped() -> Column:
     return F.count_if(F.col("reason") == MAX_DURATION_REACHED).alias("capped")
 
@@ -46,10 +58,6 @@ def session_counters(
         .agg(
             F.count("moving").alias("samples"),
             F.count_if("moving").alias("events_received"),
-            F.coalesce(F.sum("events_processed"), F.lit(0)).alias("events_processed"),
-            F.count("reason").alias("sessions_processed"),
-            F.count_if(F.col("reason") == INACTIVITY).alias("inactivity_sessions"),
-            F.count("duration").alias("duration_count"),
-            *duration_statistics(),
+            *closed_session_counters(),
         )
     )

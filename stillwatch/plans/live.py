@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwatch.operators.messages import decode_messages
+from stillwatch.operators.messages import decode_messages, with_claimed_time
 from stillwatch.runtime import output_folder
 from stillwatch.sources.tables import read_table
-from stillwatch.streaming import fleet, images, late, sessions, topic
+from stillwatch.streaming import fleet, images, late, monitor, sessions, topic
 from stillwatch.streaming.job import LiveJob
 from stillwatch.streaming.replay import Replay
 
@@ -35,6 +35,14 @@ def stream_topic_pixel_run_sessions(
     return _replay_topic(spark, data_dir, output, build)
 
 
+def stream_topic_live_counters(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep the flag job's counters current for each camera and, under a null one, for them all."""
+    counters = _replay(spark, data_dir, output, "frame_messages", monitor.counters_job)
+    return counters.table("counters")
+
+
 def stream_frame_archive(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -160,7 +168,7 @@ def _replay_topic(
     spark: SparkSession, data_dir: str, output: str | None, build: Callable
 ) -> DataFrame:
     replay, output = Replay(spark, data_dir, "frame_messages"), output_folder(spark, output)
-    lateness = replay.lateness(decode_messages(replay.rows, "skip"))
+    lateness = replay.lateness(with_claimed_time(replay.rows))
     job = replay.run(build(replay.stream, output=output, lateness=lateness))
     topic.report_sessions(job)
     return job.table("sessions")

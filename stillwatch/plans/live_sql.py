@@ -95,3 +95,28 @@ WHERE seconds_behind > 0
 ON_TIME_SESSIONS_SQL = capped_sessions_of(
     samples_of(f"FROM ({ENTRIES_BEHIND_SQL}) WHERE seconds_behind = 0")
 )
+
+LIVE_COUNTERS_SQL = f"""
+WITH messages AS MATERIALIZED (
+    SELECT *, epoch_us(ts) // 1000000 AS second,
+           second < max(second) OVER (
+               PARTITION BY camera_id ORDER BY appended_at, partition_no, log_offset) AS late
+    FROM ({MESSAGES_SQL}) JOIN frame_messages USING (partition_no, log_offset)),
+samples AS MATERIALIZED (
+    {samples_of("FROM messages WHERE NOT late", ties="partition_no DESC, log_offset DESC")}),
+closed AS (
+    SELECT camera_id, events_processed, duration
+    FROM ({capped_sessions_of("FROM samples")})
+    JOIN (SELECT camera_id, max(second) AS reached FROM messages GROUP BY ALL) USING (camera_id)
+    WHERE reached >= least(epoch(end_time) + 60, epoch(start_time) + 120))
+SELECT camera_id, count(late) AS messages, count(*) FILTER (late) AS late_messages,
+       count(*) FILTER (moving) AS events_received,
+       coalesce(sum(events_processed), 0)::BIGINT AS events_processed,
+       count(duration) AS sessions_processed, sum(duration)::BIGINT AS duration_sum,
+       min(duration) AS duration_min, max(duration) AS duration_max, avg(duration) AS duration_mean
+FROM (SELECT camera_id, late FROM messages
+      UNION ALL BY NAME SELECT camera_id, moving FROM samples
+      UNION ALL BY NAME FROM closed)
+GROUP BY ROLLUP (camera_id)
+HAVING count(*) > 0
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from stillwatch.functions.columns import byte_count, sha256
 from stillwatch.functions.detector import Frame, Measure
 from stillwatch.functions.text import base64_line
 from stillwatch.functions.times import utc_date
+from stillwatch.jobs.archive import FrameArchive
+from stillwatch.jobs.boxes import motion_boxes
 from stillwatch.jobs.clips import export_clips
 from stillwatch.jobs.consumer import TopicConsumer
 from stillwatch.jobs.sessions import detector_sessions, flag_sessions
@@ -37,6 +41,22 @@ def topic_pixel_run_sessions(
     return detector_sessions(records, backgrounds, output_folder(spark, output))
 
 
+def topic_motion_boxes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The large moving regions in one picture per second, stored as boxes and drawn on it."""
+    records = read_table(spark, data_dir, "frame_messages")
+    backgrounds = read_table(spark, data_dir, "backgrounds")
+    return motion_boxes(records, backgrounds, output_folder(spark, output))
+
+
+def prune_frame_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive the topic, drop past days' still frames outside of sessions, and report the gain."""
+    records, output = read_table(spark, data_dir, "frame_messages"), output_folder(spark, output)
+    archive = FrameArchive(spark, output)
+    archive.add(messages.decode_messages(records, "skip"), version=0)
+    (today,) = records.agg(F.max(utc_date("appended_at"))).first()
+    return archive.prune(before=today or date.min)
+
+
 def decode_messages(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The well-formed messages as typed rows. In strict mode a malformed one fails the job."""
     records = read_table(spark, data_dir, "frame_messages")

@@ -73,3 +73,24 @@ FROM (
     FROM ({CHECKED_RECORDS_SQL}))
 GROUP BY read_date, partition_no
 """
+
+PRUNED_ARCHIVE_SQL = f"""
+WITH messages AS MATERIALIZED ({MESSAGES_SQL}),
+sessions AS MATERIALIZED (
+    {capped_sessions_of(samples_of("FROM messages", ties="partition_no DESC, log_offset DESC"))}),
+frames AS MATERIALIZED (
+    SELECT *, {utc_date_of("ts")} AS frame_date FROM messages
+    QUALIFY row_number() OVER (
+        PARTITION BY camera_id, ts, frame_id ORDER BY partition_no DESC, log_offset DESC) = 1)
+SELECT camera_id, frame_date,
+       count(*) FILTER (NOT goes) AS kept, count(*) FILTER (goes) AS deleted,
+       sum(if(goes, 0, payload_bytes))::BIGINT AS kept_bytes,
+       sum(if(goes, payload_bytes, 0))::BIGINT AS freed_bytes
+FROM (
+    SELECT frames.*,
+           movement IS FALSE AND start_time IS NULL
+           AND frame_date < (SELECT {utc_date_of("max(appended_at)")} FROM frame_messages) AS goes
+    FROM frames LEFT JOIN sessions ON frames.camera_id = sessions.camera_id
+         AND ts >= start_time AND epoch_us(ts) < epoch_us(end_time) + 1000000)
+GROUP BY camera_id, frame_date
+"""

@@ -4,20 +4,69 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-_MOST_FRAMES = 2**26
-
-
-class Mp4Index(NamedTuple):
-    width: int
-    height: int
-    frame_rate: float | None
-    offsets: np.ndarray
-    sizes: np.ndarray
+from stillwatch.functions.times import MICROS
+
+
+class Mp4Index:
+    """A video track's tables. They stay in their compact form, however many frames they list."""
+
+    def __init__(self, media: bytes, file_size: int):
+        header, tables = _box(media, b"mdhd"), _box(_box(media, b"minf"), b"stbl")
+        (self._timescale,) = struct.unpack_from(">I", header, 20 if header[0] else 12)
+        self.width, self.height = struct.unpack_from(">HH", _box(tables, b"stsd"), 40)
+
+        if wide := next(_boxes(pa.BufferReader(tables), b"co64"), None):
+            self._chunk_offsets = _numbers(wide, ">u8")
+        else:
+            self._chunk_offsets = _numbers(_box(tables, b"stco"))
+        first_chunks, lengths, _ = _numbers(_box(tables, b"stsc")).reshape(-1, 3).T
+        in_chunk = np.repeat(lengths, np.diff(first_chunks, append=len(self._chunk_offsets) + 1))
+        in_run, self._run_steps = _numbers(_box(tables, b"stts")).reshape(-1, 2).T
+        self._chunk_starts, self._run_starts = _totals_before(in_chunk), _totals_before(in_run)
+        self._run_ticks = _totals_before(in_run * self._run_steps)
+
+        sizes = _box(tables, b"stsz")
+        self._common_size, self.frame_count = struct.unpack_from(">II", sizes, 4)
+        self._listed_bytes = _totals_before(_numbers(sizes)[1:])
+        listed = self.frame_count if self._common_size else len(self._listed_bytes) - 1
+        if {listed, self._chunk_starts[-1], self._run_starts[-1]} != {self.frame_count}:
+            raise ValueError("the tables disagree on the number of frames")
+
+        starts, room = self._chunk_starts[:-1], file_size - self._chunk_offsets
+        if self._common_size:
+            fitting = room // self._common_size
+        else:
+            ends = self._listed_bytes.searchsorted(self._listed_bytes[starts] + room, "right")
+            fitting = ends - 1 - starts
+        self._present = _totals_before(np.clip(fitting, 0, in_chunk) * (self._chunk_offsets >= 0))
+        self.frames_present = int(self._present[-1])
+        ticks = int(self._run_ticks[-1])
+        timed = ticks and self._timescale
+        self.frame_rate = self.frame_count * self._timescale / ticks if timed else None
+
+    def frames(self, start: int, count: int) -> dict[str, np.ndarray]:
+        """Id, microseconds elapsed, offset and size of a range of the frames that are present."""
+        wanted = np.arange(start, min(start + count, self.frames_present))
+        chunk = self._present.searchsorted(wanted, "right") - 1
+        first = self._chunk_starts[chunk]
+        frame = first + wanted - self._present[chunk]
+        run = self._run_starts.searchsorted(frame, "right") - 1
+        ticks = self._run_ticks[run] + (frame - self._run_starts[run]) * self._run_steps[run]
+        seconds, rest = np.divmod(ticks, scale := self._timescale or 1)
+        before = self._bytes_before(frame)
+        return {
+            "frame_id": frame,
+            "elapsed": seconds * MICROS + (2 * rest * MICROS + scale) // (2 * scale),
+            "offset": self._chunk_offsets[chunk] + before - self._bytes_before(first),
+            "size": self._bytes_before(frame + 1) - before,
+        }
+
+    def _bytes_before(self, frame: np.ndarray) -> np.ndarray:
+        return frame * self._common_size if self._common_size else self._listed_bytes[frame]
 
 
 def read_index(file: pa.NativeFile) -> Mp4Index | None:
@@ -26,34 +75,14 @@ def read_index(file: pa.NativeFile) -> Mp4Index | None:
         for track in _boxes(pa.BufferReader(next(_boxes(file, b"moov"))), b"trak"):
             media = _box(track, b"mdia")
             if _box(media, b"hdlr")[8:12] == b"vide":
-                return _index_of(media)
+                return Mp4Index(media, file.size())
     except (StopIteration, ValueError, IndexError, struct.error):
         pass
     return None
 
 
-def _index_of(media: bytes) -> Mp4Index:
-    header, tables = _box(media, b"mdhd"), _box(_box(media, b"minf"), b"stbl")
-    (ticks_per_second,) = struct.unpack_from(">I", header, 20 if header[0] else 12)
-    width, height = struct.unpack_from(">HH", _box(tables, b"stsd"), 40)
-    ticks = int(_numbers(_box(tables, b"stts")).reshape(-1, 2).prod(axis=1).sum())
-
-    if wide := next(_boxes(pa.BufferReader(tables), b"co64"), None):
-        chunk_offsets = _numbers(wide, ">u8")
-    else:
-        chunk_offsets = _numbers(_box(tables, b"stco"))
-    first_chunks, lengths, _ = _numbers(_box(tables, b"stsc")).reshape(-1, 3).T
-    frames_in_chunk = np.repeat(lengths, np.diff(first_chunks, append=len(chunk_offsets) + 1))
-
-    common_size, count = struct.unpack_from(">II", listed := _box(tables, b"stsz"), 4)
-    if count != frames_in_chunk.sum() or count > _MOST_FRAMES:
-        raise ValueError("the tables disagree on the number of frames")
-    sizes = np.full(count, common_size) if common_size else _numbers(listed)[1:]
-    bytes_before = sizes.cumsum() - sizes
-    shifts = chunk_offsets - bytes_before[frames_in_chunk.cumsum() - frames_in_chunk]
-    offsets = bytes_before + np.repeat(shifts, frames_in_chunk)
-    rate = count * ticks_per_second / ticks if ticks else None
-    return Mp4Index(width, height, rate, offsets, sizes)
+def _totals_before(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], values.cumsum()])
 
 
 def _boxes(file: pa.NativeFile, wanted: bytes) -> Iterator[bytes]:
@@ -62,10 +91,10 @@ def _boxes(file: pa.NativeFile, wanted: bytes) -> Iterator[bytes]:
     while at + 8 <= end:
         size, kind, wide_size = struct.unpack(">I4sQ", file.read_at(16, at).ljust(16))
         skip, size = (16, wide_size) if size == 1 else (8, size or end - at)
-        if size < skip:
-            raise ValueError("a box is shorter than its own header")
+        if size < skip or (kind == wanted and at + size > end):
+            raise ValueError("a box is shorter than its own header, or cut off")
         if kind == wanted:
-            yield file.read_at(min(size, end - at) - skip, at + skip)
+            yield file.read_at(size - skip, at + skip)
         at += size
 
 

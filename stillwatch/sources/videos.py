@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any, Protocol
+from itertools import batched
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from stillwatch.functions.columns import arrow_batched, byte_slices, once
@@ -17,6 +19,7 @@ from stillwatch.functions.pixels import MIN_SIDE
 from stillwatch.runtime import apply_defaults
 from stillwatch.sources.filesystem import open_in_task
 from stillwatch.sources.mp4 import read_index
+from stillwatch.sources.watching import watch_files
 
 PROBE_TYPE = (
     "struct<width: int, height: int, frame_count: bigint, frames_present: bigint, "
@@ -29,23 +32,47 @@ CHUNK_HEADER_BYTES = 8
 HEADER_FIELDS = {"declared": 48, "width": 64, "height": 68, "scale": 128, "rate": 132}
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_READ = pa.struct({"frame_id": pa.int64(), "elapsed": pa.int64(), "pixels": pa.binary()})
+_MP4_FRAME = pa.struct(dict.fromkeys(["frame_id", "elapsed", "offset", "size", "next"], pa.int64()))
 
 
-class VideoReader(Protocol):
-    reads_files: bool
+class VideoReader:
+    """One form of footage. Unless a reader knows better, its frames are evenly spaced."""
+
+    reads_files = True
     """Whether any task can fetch any frames, given only the video's ``location``."""
 
     def probe(self, videos: DataFrame) -> DataFrame:
         """Add the columns of `PROBE_TYPE`, all null for a video that is unreadable."""
+        raise NotImplementedError
+
+    def pieces(self, probed: DataFrame, piece_frames: int) -> DataFrame:
+        """A row for every so many of the ``frames_present``, which it lists in ``frames``.
+
+        Each has its ``frame_id``, the microseconds ``elapsed`` before it, and those before the
+        ``next`` frame if there is one. A video without frames gives one row with a null list.
+        """
+
+        def elapsed(frame_id: str) -> str:
+            return f"floor(try_divide(({frame_id}) * 1e6, frame_rate) + 0.5)"
 
-    def read(self, probed: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row for each of the ascending ``frame_ids``, with ``frame_id`` and ``pixels``.
+        starts = f"sequence(0L, greatest(frames_present - 1, 0), {piece_frames})"
+        ids = f"sequence(piece_start, least(piece_start + {piece_frames}, frames_present) - 1)"
+        following = f"if(k + 1 < frames_present, {elapsed('k + 1')}, NULL)"
+        frame = f"struct(k AS frame_id, {elapsed('k')} AS elapsed, {following} AS next)"
+        return probed.selectExpr("*", f"explode({starts}) AS piece_start").selectExpr(
+            *probed.columns, f"if(frames_present > 0, transform({ids}, k -> {frame}), NULL) AS frames"
+        )
 
-        A video whose ``frame_ids`` are null or empty gives one row with nulls there.
+    def read(self, pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """One row for each of the ``frames``, with ``frame_id``, ``elapsed`` and ``pixels``.
+
+        A null list gives one row with nulls there.
         """
+        raise NotImplementedError
 
 
-class EmbeddedAvi:
+class EmbeddedAvi(VideoReader):
     """Uncompressed AVI in the column ``file_bytes``, taken apart inside the JVM."""
 
     reads_files = False
@@ -54,58 +81,65 @@ class EmbeddedAvi:
         header, size = f"substr(file_bytes, 1, {HEADER_BYTES})", "octet_length(file_bytes)"
         return _probe_avi(videos, F.expr(f"struct({header} AS header, {size} AS size)"))
 
-    def read(self, probed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def read(self, pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
         length = "3L * width * height"
         offset = f"{HEADER_BYTES + CHUNK_HEADER_BYTES} + k * ({CHUNK_HEADER_BYTES} + {length})"
-        pixels = byte_slices("file_bytes", f"transform(frame_ids, k -> {offset})", length)
-        frames = F.arrays_zip("frame_ids", pixels)
-        return probed.select(*keep, F.inline_outer(frames).alias("frame_id", "pixels"))
+        pixels = byte_slices("file_bytes", f"transform(frames.frame_id, k -> {offset})", length)
+        frames = F.arrays_zip("frames.frame_id", "frames.elapsed", pixels)
+        return pieces.select(*keep, F.inline_outer(frames).alias("frame_id", "elapsed", "pixels"))
 
 
-class AviFiles:
+class AviFiles(VideoReader):
     """Uncompressed AVI files at ``location``. Only the bytes that are asked for are fetched."""
 
-    reads_files = True
-
     def probe(self, videos: DataFrame) -> DataFrame:
         read = arrow_batched(_avi_header, "struct<header: binary, size: bigint>")
         return _probe_avi(videos, read("location"))
 
-    def read(self, probed: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return _read_files(probed, keep, _avi_frames)
+    def read(self, pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return _read_files(pieces, keep, _avi_frames)
 
 
-class Mp4Files:
-    """MP4 files at ``location``. Any codec can be probed, but only Motion JPEG decoded.
+class Mp4Files(VideoReader):
+    """MP4 files at ``location``. Any codec can be probed and timed, but only Motion JPEG decoded.
 
     Frames that do not decode to the declared size have null pixels.
     """
 
-    reads_files = True
-
     def probe(self, videos: DataFrame) -> DataFrame:
         return _probe_files(videos, _probe_mp4)
 
-    def read(self, probed: DataFrame, keep: Sequence[str]) -> DataFrame:
-        stored = _read_files(probed, keep, _mp4_payloads)
+    def pieces(self, probed: DataFrame, piece_frames: int) -> DataFrame:
+        """Each piece also gets its frames' offsets and sizes, so that it needs no index."""
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                videos = batch.select(["location", "frames_present"]).to_pylist()
+                for place, video in enumerate(videos):
+                    for frames in _mp4_pieces(video, piece_frames):
+                        yield batch.slice(place, 1).append_column("frames", frames)
+
+        frames_type = from_arrow_type(pa.list_(_MP4_FRAME))
+        return probed.mapInArrow(cut, StructType(list(probed.schema)).add("frames", frames_type))
+
+    def read(self, pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
+        stored = _read_files(pieces, keep, _mp4_payloads)
         fitting = "if(picture.width = width AND picture.height = height, picture.pixels, NULL)"
-        decoded = stored.withColumn("picture", once(decode_jpeg(probed.sparkSession, "pixels")))
+        decoded = stored.withColumn("picture", once(decode_jpeg(pieces.sparkSession, "pixels")))
         return decoded.withColumn("pixels", F.expr(fitting)).drop("picture")
 
 
-class OpenCvFiles:
+class OpenCvFiles(VideoReader):
     """Files at ``location`` in any format that OpenCV plays, such as H.264 in MP4.
 
     The executors need the ``video`` extra, and must see the files as local or mounted paths.
     """
 
-    reads_files = True
-
     def probe(self, videos: DataFrame) -> DataFrame:
         return _probe_files(videos, probe_with_opencv)
 
-    def read(self, probed: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return _read_files(probed, keep, frames_with_opencv)
+    def read(self, pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return _read_files(pieces, keep, frames_with_opencv)
 
 
 VIDEO_READERS: dict[str, VideoReader] = {
@@ -124,10 +158,11 @@ def list_video_files(spark: SparkSession, folder: str, watch: bool = False) -> D
     result is a stream that also has the files that arrive later.
     """
     apply_defaults(spark)
-    reader = (spark.readStream if watch else spark.read).format("binaryFile")
-    # By default a stream would skip footage that is a week older than the newest it has seen.
-    reader = reader.schema(_FILE_LISTING).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.load(folder).selectExpr(
+    if watch:
+        files = watch_files(spark, folder, _FILE_LISTING, "binaryFile")
+    else:
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr(
         "xxhash64(path) AS video_id",
         "split_part(path, '/', -2) AS camera_id",
         "path AS file_path",
@@ -162,23 +197,27 @@ def _probe_files(videos: DataFrame, probe: Callable[[str], tuple | None]) -> Dat
 
 
 def _read_files(
-    probed: DataFrame, keep: Sequence[str], frames_of: Callable[[dict], Iterator[bytes | None]]
+    pieces: DataFrame, keep: Sequence[str], frames_of: Callable[[dict], Iterator[bytes | None]]
 ) -> DataFrame:
-    """Frames leave Python one at a time, so a long range takes no more memory than a short one."""
+    """Frames leave Python a megabyte at a time, so a long piece takes no more memory than that."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for place, video in enumerate(batch["video"].to_pylist()):
-                kept = batch.select(keep).take([place])
-                ids = video["frame_ids"]
-                for frame_id, pixels in zip(ids, frames_of(video)) if ids else [(None, None)]:
-                    row = kept.append_column("frame_id", pa.array([frame_id], pa.int64()))
-                    yield row.append_column("pixels", pa.array([pixels], pa.binary()))
-
-    wanted = F.struct("location", "width", "height", "frame_ids").alias("video")
-    schema = StructType([probed.schema[name] for name in keep])
-    schema = schema.add("frame_id", "long").add("pixels", "binary")
-    return probed.select(*keep, wanted).mapInArrow(read, schema)
+            for place, video in enumerate(batch["video"]):
+                video, rows = video.as_py(), [(None, None, None)]
+                if video["frame_ids"]:
+                    times = (frame["elapsed"] for frame in video["frames"])
+                    rows = zip(video["frame_ids"], times, frames_of(video))
+                at_once = 1 + 2**20 // (3 * (video["width"] or 1) * (video["height"] or 1))
+                for lot in batched(rows, at_once):
+                    kept = batch.select(keep).take([place] * len(lot))
+                    added = (pa.array(own, field.type) for own, field in zip(zip(*lot), _READ))
+                    yield pa.record_batch([*kept.columns, *added], [*keep, *_READ.names])
+
+    ids = F.col("frames.frame_id").alias("frame_ids")
+    wanted = F.struct("location", "width", "height", "frames", ids).alias("video")
+    schema = StructType([*pieces.select(*keep).schema, *from_arrow_type(_READ)])
+    return pieces.select(*keep, wanted).mapInArrow(read, schema)
 
 
 def _avi_header(location: str) -> tuple[bytes, int] | None:
@@ -200,20 +239,33 @@ def _avi_frames(video: dict) -> Iterator[bytes]:
 def _probe_mp4(location: str) -> tuple | None:
     try:
         with open_in_task(location) as file:
-            index, size = read_index(file), file.size()
+            index = read_index(file)
     except FileNotFoundError:
         return None
     if not index or min(index.width, index.height) < MIN_SIDE:
         return None
-    present = int((index.offsets + index.sizes <= size).cumprod().sum())
-    return index.width, index.height, len(index.sizes), present, index.frame_rate
+    return index.width, index.height, index.frame_count, index.frames_present, index.frame_rate
 
 
-def _mp4_payloads(video: dict) -> Iterator[bytes]:
+def _mp4_pieces(video: dict, piece_frames: int) -> Iterator[pa.Array]:
+    """For each piece, a column with one list of its frames."""
+    if not (present := video["frames_present"]):
+        yield pa.nulls(1, pa.list_(_MP4_FRAME))
+        return
     with open_in_task(video["location"]) as file:
         index = read_index(file)
-        for frame_id in video["frame_ids"]:
-            yield file.read_at(index.sizes[frame_id], index.offsets[frame_id])
+    for start in range(0, present, piece_frames):
+        count = min(piece_frames, present - start)
+        ahead = index.frames(start, count + 1)
+        following = pa.array([*ahead["elapsed"][1:].tolist(), None][:count], pa.int64())
+        fields = [*(values[:count] for values in ahead.values()), following]
+        yield pa.ListArray.from_arrays([0, count], pa.StructArray.from_arrays(fields, type=_MP4_FRAME))
+
+
+def _mp4_payloads(video: dict) -> Iterator[bytes]:
+    with open_in_task(video["location"]) as file:
+        for frame in video["frames"]:
+            yield file.read_at(frame["size"], frame["offset"])
 
 
 @contextmanager

@@ -13,6 +13,7 @@ from stillwatch.operators.neighbours import meetings, neighbour_pairs, site_look
 from stillwatch.operators.sampling import CAMERA, moving_frames, sample_entries
 from stillwatch.sources.store import KeyedTable
 from stillwatch.streaming import sessions
+from stillwatch.streaming.counters import add_to_counters
 from stillwatch.streaming.job import LiveJob
 
 CONFIRM_SECONDS = 5
@@ -50,7 +51,6 @@ def session_metrics_job(entries: DataFrame, output: str, lateness: int = 0) -> L
     """Keep one row per hour in ``metrics``, over all capped sessions that ended in it."""
     job, samples = _job_and_samples(entries, output, lateness)
     metrics = KeyedTable(job.spark, job.path("metrics"), ["hour_start"])
-    sums = ("sessions_processed", "capped", "events_processed", "duration_sum")
 
     def upsert(closed: DataFrame, batch_id: int) -> None:
         new = closed.groupBy(period_start("end_time", HOUR).alias("hour_start")).agg(
@@ -59,18 +59,7 @@ def session_metrics_job(entries: DataFrame, output: str, lateness: int = 0) -> L
             F.sum("events_processed").alias("events_processed"),
             *duration_statistics(),
         )
-        stored = metrics.read(before=batch_id, schema=new.schema)
-        merged = (
-            new.unionByName(stored.join(new, "hour_start", "left_semi"))
-            .groupBy("hour_start")
-            .agg(
-                *(F.sum(name).alias(name) for name in sums),
-                F.min("duration_min").alias("duration_min"),
-                F.max("duration_max").alias("duration_max"),
-            )
-            .withColumn("duration_mean", F.expr("duration_sum / sessions_processed"))
-        )
-        metrics.write(merged, batch_id)
+        add_to_counters(metrics, new, batch_id)
 
     job.for_each_batch("metrics", sessions.capped_sessions(samples), upsert)
     return job

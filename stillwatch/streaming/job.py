@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from stillwatch.runtime import cached, session_settings
 from stillwatch.sources.filesystem import Location
 from stillwatch.sources.store import LogTable, load
+from stillwatch.sources.watching import watch_files
 
 logger = logging.getLogger(__name__)
 
@@ -26,13 +28,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# A local disk renames atomically and has Hadoop's own checksums, so the plain way is safe there.
-_LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
 
 
 class LiveJob:
@@ -48,6 +43,7 @@ class LiveJob:
         self._folder = Location(spark.sparkContext, output)
         self._signals = self._folder / "signals"
         self._writers: dict[str, DataStreamWriter] = {}
+        self._queries: list[StreamingQuery] = []
         self._schemas: dict[str, StructType] = {}
 
     def with_watermark(self, frames: DataFrame, lateness: int, clock: str = "ts") -> DataFrame:
@@ -59,7 +55,8 @@ class LiveJob:
         """
         if lateness < 0:
             raise ValueError(f"lateness cannot be negative, but is {lateness}")
-        markers = self.spark.readStream.text(str(self._signals.make_folder()))
+        signals = str(self._signals.make_folder())
+        markers = watch_files(self.spark, signals, "value string", "text", bounded=False)
         end = markers.selectExpr(
             "'' AS camera_id", f"timestamp_micros({END_OF_TIME_MICROS}) AS {clock}"
         )
@@ -79,7 +76,7 @@ class LiveJob:
     def watch(self, table: str) -> DataFrame:
         """A stream of the rows that `append_to` has committed to a table."""
         folder = (self._folder / table).make_folder()
-        return self.spark.readStream.schema(self._schemas[table]).parquet(str(folder))
+        return watch_files(self.spark, str(folder), self._schemas[table])
 
     def for_each_batch(
         self,
@@ -119,21 +116,32 @@ class LiveJob:
     def run(self, seconds: float | None = None, every: int = 5) -> None:
         """Keep all queries running, for ever or for a time, with a micro-batch every so often."""
         until = None if seconds is None else time.monotonic() + seconds
-        queries: list[StreamingQuery] = []
+        with self.running(every):
+            while until is None or time.monotonic() < until:
+                if any(query.awaitTermination(0.5) for query in self._queries):
+                    break
+
+    @contextmanager
+    def running(self, every: int = 0) -> Iterator[None]:
+        """Have all queries run for the length of a block."""
         self._wake()
         try:
             for writer in self._writers.values():
-                queries.append(self._start(writer.trigger(processingTime=f"{every} seconds")))
-            while until is None or time.monotonic() < until:
-                if any(query.awaitTermination(0.5) for query in queries):
-                    break
+                self._queries.append(self._start(writer.trigger(processingTime=f"{every} seconds")))
+            yield
         finally:
-            for query in queries:
+            while self._queries:
+                query = self._queries.pop(0)
                 query.stop()
                 _warn_of_late_rows(query)
 
+    def drain(self) -> None:
+        """While `running`, wait until all input has passed through all queries."""
+        for query in self._queries:
+            query.processAllAvailable()
+
     def catch_up(self) -> None:
-        """Process all input that has arrived, then stop. Open sessions stay open."""
+        """Process all input that has arrived, in bounded batches, then stop. Sessions stay open."""
         self._wake()
         for writer in self._writers.values():
             query = self._start(writer.trigger(availableNow=True))
@@ -149,23 +157,22 @@ class LiveJob:
 
     def finish(self) -> None:
         """Process the remaining input and close everything that is open, once and for all."""
-        self.catch_up()
-        self.end_input()
-        self.catch_up()
+        with self.running():
+            self.drain()
+            self.end_input()
+            self.drain()
 
     def _wake(self) -> None:
         """Bring about one micro-batch, with an empty file, even if no input has arrived.
 
         A job may have stopped between moving the watermark and emitting what that closes. On a
-        restart, Spark would hold those rows back until more input came.
+        restart, Spark would hold those rows back until more input came. A new job gets its tables.
         """
-        if self._signals.exists() and self.has_run():
+        if self._signals.exists():
             self._signals.add_file(f"wake-{uuid.uuid4().hex}", b"")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        on_local_disk = self._folder.qualified().startswith("file:")
-        defaults = _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})
-        settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         # Every state partition costs a task and a commit in each micro-batch, however empty.
         cores = str(self.spark.sparkContext.defaultParallelism)
         partitions = self.spark.conf.get(STATE_PARTITIONS_SETTING, cores)

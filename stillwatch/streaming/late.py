@@ -20,10 +20,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from stillwatch.functions.times import DAY, MICROS
 from stillwatch.operators.joins import Lookup
 from stillwatch.operators.lateness import with_newest_second
-from stillwatch.operators.sampling import ENTRY_TIES, sample_entries
+from stillwatch.operators.sampling import CAMERA, ENTRY_TIES, sample_entries
 from stillwatch.operators.sessions import GAP, MAX_DURATION, require_positive
 from stillwatch.runtime import cached, side_by_side
-from stillwatch.sources.store import SnapshotTable
+from stillwatch.sources.store import KeyedTable
 from stillwatch.streaming.job import END_OF_TIME_MICROS, LiveJob
 from stillwatch.streaming.packing import pack_samples, unpack_samples
 from stillwatch.streaming.rules import SESSION_FIELDS, Rule, Session
@@ -87,7 +87,7 @@ def _divert_late_entries(
     table, a micro-batch can be split by time as well.
     """
     late, on_time = job.log("late"), job.log("on_time")
-    clocks = SnapshotTable(job.spark, job.path("clocks"))
+    clocks = KeyedTable(job.spark, job.path("clocks"), CAMERA)
 
     def split(batch: DataFrame, batch_id: int) -> None:
         before = clocks.read(before=batch_id, schema=_CLOCKS)
@@ -112,10 +112,11 @@ def _divert_late_entries(
 
 
 def _advanced(clocks: DataFrame, entries: DataFrame) -> DataFrame:
-    """The clocks after more entries. Copies arrive together, so a cut can part only the last."""
+    """The clocks that entries have moved. Copies arrive together, so a cut parts only the last."""
     news = entries.selectExpr("camera_id", "unix_seconds(ts)", "arrived_at", "entry_id")
     last = F.expr("max(struct(last_arrival, last_entry)) AS last")
-    latest = clocks.union(news).groupBy("camera_id").agg(F.max("reached").alias("reached"), last)
+    moved = clocks.join(news.select("camera_id").distinct(), "camera_id", "left_semi")
+    latest = moved.union(news).groupBy("camera_id").agg(F.max("reached").alias("reached"), last)
     return latest.select("camera_id", "reached", "last.*")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stillwatch.runtime import scratch_path
 from stillwatch.sources.filesystem import Location
 from stillwatch.sources.tables import read_table, table_path, watch_as
+from stillwatch.sources.watching import batch_bytes
 from stillwatch.streaming.job import LiveJob
 
 # The order in which each table's rows first arrived.
@@ -21,24 +22,22 @@ ARRIVAL = {
     "videos": "video_id",
 }
 
-_SLICE_BYTES_PER_CORE = 64 * 2**20
-
 
 class Replay:
     """A table's ``rows`` as a ``stream``: unchanged, in order of arrival, and in slices.
 
-    By default there are as many slices as suit the cluster's size, and two at least.
+    Each slice is one micro-batch. By default there are two, or as many as `batch_bytes` calls for.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str, slices: int | None = None):
         context = spark.sparkContext
         if slices is None:
             size = Location(context, table_path(data_dir, table)).size()
-            slices = max(2, math.ceil(size / (context.defaultParallelism * _SLICE_BYTES_PER_CORE)))
+            slices = max(2, math.ceil(size / batch_bytes(spark)))
         folder = Location(context, scratch_path(spark))
         self._waiting, self._inbox = folder / "waiting", (folder / "inbox").make_folder()
         self.rows = read_table(spark, data_dir, table)
-        self.stream = watch_as(spark, str(self._inbox), table)
+        self.stream = watch_as(spark, str(self._inbox), table, bounded=False)
         self._slice = _slice_of(self.rows, ARRIVAL[table], slices)
 
     def lateness(self, frames: DataFrame | None = None) -> int:
@@ -55,19 +54,27 @@ class Replay:
     def run(self, job: LiveJob) -> LiveJob:
         """Feed a job that reads the stream, and end it with the last slice.
 
-        The job stops after each slice and resumes from its checkpoint, as under a scheduler.
+        Midway the job stops once, and resumes from its checkpoint.
         """
         if job.has_run():
             raise FileExistsError(f"{job.output} is in use; a replay needs a new output folder")
-        *earlier, last = self._write_slices()
-        for name in earlier:
-            (self._waiting / name).move_to(self._inbox / name)
-            job.catch_up()
-        (self._waiting / last).move_to(self._inbox / last)
-        job.end_input()
-        job.catch_up()
+        names = self._write_slices()
+        midway = len(names) // 2
+        for first, *others in filter(None, (names[:midway], names[midway:])):
+            self._release(first)
+            with job.running():
+                job.drain()
+                for name in others:
+                    self._release(name)
+                    job.drain()
+                if names[-1] in (first, *others):
+                    job.end_input()
+                    job.drain()
         return job
 
+    def _release(self, name: str) -> None:
+        (self._waiting / name).move_to(self._inbox / name)
+
     def _write_slices(self) -> list[str]:
         self.rows.select("*", self._slice).write.partitionBy("slice").parquet(str(self._waiting))
         names = sorted(name for name in self._waiting.names() if name.startswith("slice="))

@@ -41,26 +41,31 @@ Outcome = tuple[Session | None, dict]
 
 
 def capped_sessions(
-    samples: DataFrame, gap: int = GAP, max_duration: int = MAX_DURATION
+    samples: DataFrame, gap: int = GAP, max_duration: int = MAX_DURATION, tally: bool = False
 ) -> DataFrame:
-    """Each capped session once, when event time passes its deadline."""
+    """Each capped session once, when event time passes its deadline.
+
+    With ``tally``, further rows without a session count the ``events_received`` in each batch.
+    """
     require_positive(gap=gap, max_duration=max_duration)
-    closed = _Closer(Rule(gap, max_duration)).apply_to(moving_frames(samples))
-    return as_capped_sessions(closed, gap, max_duration)
+    closer = (_TallyingCloser if tally else _Closer)(Rule(gap, max_duration))
+    closed = closer.apply_to(moving_frames(samples))
+    return as_capped_sessions(closed, gap, max_duration, *closer.tallies)
 
 
-def as_capped_sessions(closed: DataFrame, gap: int, max_duration: int) -> DataFrame:
+def as_capped_sessions(closed: DataFrame, gap: int, max_duration: int, *keep: str) -> DataFrame:
     """The public columns of capped sessions, from a camera and the fields of a `Session`."""
     span = whole_second_span(f"start div {MICROS}", f"end div {MICROS}", "events")
-    return with_capped_reason(closed.select("camera_id", *span), gap, max_duration)
+    return with_capped_reason(closed.select("camera_id", *span, *keep), gap, max_duration)
 
 
-def run_sessions(samples: DataFrame, timeout: int = TIMEOUT) -> DataFrame:
+def run_sessions(samples: DataFrame, timeout: int = TIMEOUT, tally: bool = False) -> DataFrame:
     """Each run of unbroken motion once, at the first still sample or when it times out."""
     require_positive(timeout=timeout)
-    closed = _Closer(Rule(timeout, stops_when_still=True)).apply_to(samples)
+    closer = (_TallyingCloser if tally else _Closer)(Rule(timeout, stops_when_still=True))
     start, end = "timestamp_micros(start)", "timestamp_micros(end)"
-    return closed.select("camera_id", *run_columns(start, end, "events", F.col("stopped")))
+    columns = run_columns(start, end, "events", F.col("stopped"))
+    return closer.apply_to(samples).select("camera_id", *columns, *closer.tallies)
 
 
 def gap_sessions(samples: DataFrame, gap: int = GAP) -> DataFrame:
@@ -155,6 +160,7 @@ class _Closer(_CameraProcessor):
     """Emits closed sessions. A timer at the deadline closes one that no further sample does."""
 
     ties = ()
+    tallies: tuple[str, ...] = ()
     returns = f"{SESSION_FIELDS}, stopped boolean"
 
     def advance(self, session: Session | None, samples: np.ndarray, watermark: int) -> Outcome:
@@ -166,7 +172,8 @@ class _Closer(_CameraProcessor):
     ) -> Chunks:
         session = self._stored()
         self.state.clear()
-        yield pd.DataFrame({"camera_id": key, **session._asdict(), "stopped": False})
+        tallies = dict.fromkeys(self.tallies, 0)
+        yield pd.DataFrame({"camera_id": key, **session._asdict(), "stopped": False, **tallies})
 
     def _store(self, before: Session | None, after: Session | None) -> None:
         super()._store(before, after)
@@ -179,6 +186,18 @@ class _Closer(_CameraProcessor):
         return int(self.rule.deadline(session.start, session.end)) // 1000
 
 
+class _TallyingCloser(_Closer):
+    """Also emits a row with the number of moving samples that a camera has just sent."""
+
+    tallies = ("events_received",)
+    returns = f"{_Closer.returns}, events_received bigint"
+
+    def advance(self, session: Session | None, samples: np.ndarray, watermark: int) -> Outcome:
+        after, closed = super().advance(session, samples, watermark)
+        rows = {name: np.append(values.astype(object), None) for name, values in closed.items()}
+        return after, rows | {"events_received": np.append(0 * closed["events"], samples[-1].sum())}
+
+
 class _Alerter(_CameraProcessor):
     """Emits opening samples. A camera's last session is kept, to tell how long it was quiet."""
 

@@ -10,28 +10,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwatch.functions.detector import DEFAULT_DETECTOR, Detector
-from stillwatch.functions.times import utc_date
+from stillwatch.jobs.archive import FrameArchive
 from stillwatch.jobs.footage import Publisher
 from stillwatch.operators import detection, messages
 from stillwatch.operators.footage import EMBEDDED
-from stillwatch.operators.metrics import session_counters
+from stillwatch.operators.metrics import closed_session_counters
 from stillwatch.operators.sampling import MESSAGE_TIES, sample_latest
 from stillwatch.operators.sessions import GAP, MAX_DURATION, TIMEOUT, with_session_id
 from stillwatch.runtime import cached, side_by_side
-from stillwatch.sources.store import KeyedTable, save
+from stillwatch.sources.store import SnapshotTable
 from stillwatch.sources.videos import VideoReader
 from stillwatch.streaming import sessions
+from stillwatch.streaming.counters import add_to_counters
 from stillwatch.streaming.job import LiveJob
 
 logger = logging.getLogger(__name__)
 
 Step = Callable[[DataFrame], DataFrame]
+Listener = Callable[[DataFrame], None]
 
 _FRAMES = (
     "camera_id string, ts timestamp, frame_id bigint, partition_no int, log_offset bigint, "
     "movement boolean, status string"
 )
-_ARCHIVE_KEY = ("camera_id", "ts", "frame_id", "frame_date")
+_INTAKE = "rejected bigint, late_samples bigint, second_max bigint"
 
 
 def flag_sessions_job(
@@ -40,15 +42,22 @@ def flag_sessions_job(
     lateness: int = 0,
     gap: int = GAP,
     max_duration: int = MAX_DURATION,
+    announce: Listener | None = None,
 ) -> LiveJob:
-    """Append capped ``sessions`` as they close, from the motion flags that the senders set."""
+    """Append capped ``sessions`` as they close, from the motion flags that the senders set.
+
+    Malformed records go to ``rejects``, and samples that trail the newest of all cameras by more
+    than ``lateness`` seconds to ``late``. The row of ``intake`` counts both and that of
+    ``metrics`` the sessions, all current after each micro-batch. ``announce`` is also given the
+    sessions that a batch has closed.
+    """
     job = LiveJob(records.sparkSession, output)
 
     def sift(batch: DataFrame) -> DataFrame:
         return messages.sift_records(batch, "movement").withColumn("status", F.lit(detection.OK))
 
-    closed = sessions.capped_sessions(_take_in(job, records, sift, lateness), gap, max_duration)
-    job.append_to("sessions", _counted(with_session_id(closed, "capped")))
+    samples = _take_in(job, records, sift, lateness)
+    _put_out(job, sessions.capped_sessions(samples, gap, max_duration, True), "capped", announce)
     return job
 
 
@@ -59,91 +68,105 @@ def detector_sessions_job(
     lateness: int = 0,
     detector: Detector = DEFAULT_DETECTOR,
     timeout: int = TIMEOUT,
+    announce: Listener | None = None,
 ) -> LiveJob:
     """Append run ``sessions`` as they close, from the motion found in the pictures.
 
     Pictures are judged on arrival, so only flags wait in state for the watermark. Those that
-    cannot be judged are listed in ``skipped``, and count as silence.
+    cannot be judged are listed in ``skipped``, and count as silence. The other tables are those
+    of `flag_sessions_job`.
     """
     job = LiveJob(records.sparkSession, output)
     lookup = detection.background_lookup(backgrounds)
 
     def sift(batch: DataFrame) -> DataFrame:
         by_camera = lookup.with_traffic(messages.with_camera_key(batch))
-        return detection.judge_frames(messages.sift_records(batch, "payload"), by_camera, detector)
+        judge = partial(detection.judge_frames, backgrounds=by_camera, detector=detector)
+        return messages.sift_records(batch, "payload", then=judge)
 
     samples = _take_in(job, records, sift, lateness, skipped=detection.skipped_samples)
-    closed = sessions.run_sessions(samples, timeout)
-    job.append_to("sessions", _counted(with_session_id(closed, "run")))
+    _put_out(job, sessions.run_sessions(samples, timeout, tally=True), "run", announce)
     return job
 
 
 def _take_in(
     job: LiveJob, records: DataFrame, sift: Step, lateness: int, **from_samples: Step
 ) -> DataFrame:
-    """Parse each record once, into ``rejects`` or thinned ``frames``; return the final samples.
+    """Parse each record once, into ``rejects``, ``late`` or ``frames``; return the final samples.
 
-    ``from_samples`` names further tables to make of each micro-batch's samples.
+    Samples are set aside here by the very watermark that Spark derives from the earlier batches,
+    so that none is dropped unseen. ``from_samples`` names further tables to make of each batch.
     """
+    intake = SnapshotTable(job.spark, job.path("intake"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        before = intake.read(before=batch_id, schema=_INTAKE).first()
+        behind = F.lit(before and before.second_max) - F.unix_seconds("ts")
+        is_late = F.coalesce(behind > lateness, F.lit(False))
         with cached(sift(batch)) as sifted:
             samples = messages.sifted_samples(sifted)
-            tables = {"frames": samples, "rejects": messages.sifted_rejects(sifted)}
-            tables |= {name: make(samples) for name, make in from_samples.items()}
-            side_by_side(*(partial(job.log(name).write, tables[name], batch_id) for name in tables))
+            tables = {
+                "frames": samples.where(~is_late),
+                "late": samples.where(is_late).withColumn("seconds_behind", behind),
+                "rejects": messages.sifted_rejects(sifted),
+                **{name: make(samples) for name, make in from_samples.items()},
+            }
+            counts = sifted.agg(
+                F.count_if(F.isnull("ts")).alias("rejected"),
+                F.count_if(is_late).alias("late_samples"),
+                F.max(F.unix_seconds("ts")).alias("second_max"),
+            )
+            writes = (partial(job.log(name).write, rows, batch_id) for name, rows in tables.items())
+            side_by_side(*writes, partial(add_to_counters, intake, counts, batch_id))
 
     job.add("intake", records.writeStream.foreachBatch(store))
     thinned = job.with_watermark(job.log("frames").watch(_FRAMES), lateness)
-    samples = sample_latest(thinned, MESSAGE_TIES).where(detection.is_ok())
-    return samples.observe("samples", F.count_if("movement").alias("events_received"))
+    return sample_latest(thinned, MESSAGE_TIES).where(detection.is_ok())
+
+
+def _put_out(job: LiveJob, tallied: DataFrame, rule: str, announce: Listener | None) -> None:
+    metrics = SnapshotTable(job.spark, job.path("metrics"))
+    received = F.coalesce(F.sum("events_received"), F.lit(0)).alias("events_received")
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        closed = with_session_id(batch.where("start_time IS NOT NULL").drop("events_received"), rule)
+        counts = batch.agg(received, *closed_session_counters())
+        stored, _ = side_by_side(
+            partial(job.log("sessions").write, closed, batch_id),
+            partial(add_to_counters, metrics, counts, batch_id),
+        )
+        if announce:
+            announce(stored)
 
-def _counted(closed: DataFrame) -> DataFrame:
-    """Have each micro-batch's progress report tell what it closed."""
-    events = F.sum("events_processed").alias("events_processed")
-    return closed.observe("sessions", F.count("*").alias("sessions_processed"), events)
+    job.for_each_batch("sessions", tallied, store)
 
 
 def report_sessions(job: LiveJob) -> dict:
-    """Save, log and return the counters and duration statistics of a session job so far."""
-    frames = job.log("frames").read(schema=_FRAMES)
-    samples = sample_latest(frames, MESSAGE_TIES).where(detection.is_ok())
-    metrics = save(session_counters(samples, job.table("sessions")), job.path("metrics"))
-    report = metrics.first().asDict()
-    logger.info("sessions in %s: %s", job.output, report)
+    """Log and return the counters and duration statistics of a session job so far."""
+    intake = SnapshotTable(job.spark, job.path("intake")).read(schema=_INTAKE).first()
+    losses = {name: intake[name] if intake else 0 for name in ("rejected", "late_samples")}
+    report = job.table("metrics").first().asDict() | losses
+    level = logging.WARNING if report["late_samples"] else logging.INFO
+    logger.log(level, "sessions in %s: %s", job.output, report)
     return report
 
 
 def archive_job(records: DataFrame, output: str) -> LiveJob:
-    """Keep each frame once in ``archive``, laid out by date, and malformed records in ``rejects``.
+    """Keep each frame once in a `FrameArchive`, and malformed records in ``rejects``.
 
-    The copy with the greatest place in the topic wins, and ``copies`` counts them all. The archive
-    itself is the state, so a resend is recognised however late it comes.
+    The archive itself is the state, so a resend is recognised however late it comes.
     """
     job = LiveJob(records.sparkSession, output)
-    archive = KeyedTable(
-        job.spark, job.path("archive"), _ARCHIVE_KEY, layout=["frame_date"], compact_every=None
-    )
-    rejects = job.log("rejects")
-    copy = ("partition_no", "log_offset", "frame_rate", "movement", "payload")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        frames = batch.where("error IS NULL").selectExpr(*_ARCHIVE_KEY, "1L AS copies", *copy)
-        if archive.versions(before=batch_id):
-            frames = frames.unionByName(archive.find(frames, before=batch_id))
-        merged = frames.groupBy(*_ARCHIVE_KEY).agg(
-            F.sum("copies").alias("copies"), F.max(F.struct(*copy)).alias("copy")
-        )
-        archive.write(merged.select(*_ARCHIVE_KEY, "copies", "copy.*"), batch_id)
+    archive = FrameArchive(job.spark, output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        quarantine = partial(rejects.write, messages.rejected_records(batch), batch_id)
-        side_by_side(quarantine, partial(upsert, batch, batch_id))
+        side_by_side(
+            partial(job.log("rejects").write, messages.rejected_records(batch), batch_id),
+            partial(archive.add, batch.where("error IS NULL"), batch_id),
+        )
 
-    flagged = messages.decode_messages(records, "flag").withColumns(
-        {"frame_date": utc_date("ts"), "msg_value": F.expr("if(error IS NULL, NULL, msg_value)")}
-    )
+    flagged = messages.decode_messages(records, "flag")
+    flagged = flagged.withColumn("msg_value", F.expr("if(error IS NULL, NULL, msg_value)"))
     job.for_each_batch("archive", flagged, store)
     return job
 
@@ -152,10 +175,10 @@ def publish_job(
     videos: DataFrame,
     output: str,
     reader: VideoReader = EMBEDDED,
-    send: Callable[[DataFrame], None] | None = None,
+    send: Listener | None = None,
 ) -> LiveJob:
     """Publish the frames of each arriving video exactly once, to the tables of a `Publisher`."""
     job = LiveJob(videos.sparkSession, output)
     publisher = Publisher(job.spark, output, reader, send)
-    job.add("publish", videos.writeStream.foreachBatch(publisher.publish_batch))
+    job.add("publish", videos.writeStream.foreachBatch(lambda batch, _: publisher.publish_new(batch)))
     return job

@@ -9,6 +9,10 @@ from stillwatch.sources.tables import SCHEMAS
 from tests import made_up
 from tests.support import write_tables
 
+PLAIN_CHECKPOINTS = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,6 +27,9 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        # A local disk renames atomically and has Hadoop's own checksums.
+        .config("spark.sql.streaming.checkpointFileManagerClass", PLAIN_CHECKPOINTS)
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Results are in UTC whatever the session says, so the tests run far away from it.

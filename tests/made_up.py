@@ -64,34 +64,49 @@ def avi(images, rate=1, scale=1, declared=None, size=None):
     return bytes(header) + b"".join(b"00db\0\0\0\0" + as_bytes(image) for image in images)
 
 
-def mp4(payloads, wide=False):
-    """Eight 64 x 48 frames at 12.5 a second, in chunks of 3, 3 and 2, after a sound track."""
+def _box(kind, *parts):
+    return struct.pack(">I4s", 8 + sum(map(len, parts)), kind) + b"".join(parts)
+
 
-    def box(kind, *parts):
-        return struct.pack(">I4s", 8 + sum(map(len, parts)), kind) + b"".join(parts)
+def _table(kind, *numbers):
+    return _box(kind, struct.pack(f">{len(numbers) + 1}I", 0, *numbers))
 
-    def table(kind, *numbers):
-        return box(kind, struct.pack(f">{len(numbers) + 1}I", 0, *numbers))
 
+def _mp4_head(timescale, *tables):
     def track(handler, *parts):
-        return box(b"trak", box(b"mdia", box(b"hdlr", bytes(8), handler), *parts))
+        return _box(b"trak", _box(b"mdia", _box(b"hdlr", bytes(8), handler), *parts))
+
+    entry = _box(b"jpeg", bytes(24), struct.pack(">HH", 64, 48), bytes(50))
+    index = _box(b"stbl", _box(b"stsd", struct.pack(">II", 0, 1), entry), *tables)
+    pictures = track(b"vide", _table(b"mdhd", 0, 0, timescale, 0), _box(b"minf", index))
+    return _box(b"ftyp", b"isom") + _box(b"moov", track(b"soun"), pictures)
+
+
+def mp4(payloads, wide=False):
+    """Eight 64 x 48 frames at 12.5 a second, in chunks of 3, 3 and 2, after a sound track."""
 
     def head(offsets):
-        entry = box(b"jpeg", bytes(24), struct.pack(">HH", 64, 48), bytes(50))
-        tables = box(
-            b"stbl",
-            box(b"stsd", struct.pack(">II", 0, 1), entry),
-            table(b"stts", 2, 5, 80, 3, 80),
-            table(b"stsc", 2, 1, 3, 1, 3, 2, 1),
-            table(b"stsz", 0, 8, *map(len, payloads)),
-            box(b"co64", struct.pack(">4Q", 3, *offsets)) if wide else table(b"stco", 3, *offsets),
+        return _mp4_head(
+            1_000,
+            _table(b"stts", 2, 5, 80, 3, 80),
+            _table(b"stsc", 2, 1, 3, 1, 3, 2, 1),
+            _table(b"stsz", 0, 8, *map(len, payloads)),
+            _box(b"co64", struct.pack(">4Q", 3, *offsets)) if wide else _table(b"stco", 3, *offsets),
         )
-        pictures = track(b"vide", table(b"mdhd", 0, 0, 1_000, 640), box(b"minf", tables))
-        return box(b"ftyp", b"isom") + box(b"moov", track(b"soun"), pictures)
 
     chunks = [b"sound" + b"".join(payloads[first : first + 3]) for first in (0, 3, 6)]
-    start = len(head([0, 0, 0])) + len(box(b"mdat", b"sound"))
-    return head([start + sum(map(len, chunks[:n])) for n in range(3)]) + box(b"mdat", *chunks)
+    start = len(head([0, 0, 0])) + len(_box(b"mdat", b"sound"))
+    return head([start + sum(map(len, chunks[:n])) for n in range(3)]) + _box(b"mdat", *chunks)
+
+
+def uniform_mp4(count):
+    """The head of a file with frames of 10 bytes. Two last a third of a second, the rest five."""
+
+    def head(offset):
+        times, chunks = _table(b"stts", 2, 2, 1, count - 2, 5), _table(b"stsc", 1, 1, count, 1)
+        return _mp4_head(3, times, chunks, _table(b"stsz", 10, count), _table(b"stco", 1, offset))
+
+    return head(len(head(0)))
 
 
 def video(video_id, content, camera_id="gate", start=0):

@@ -2,9 +2,13 @@
 
 import json
 import sys
+from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stillwatch.jobs.footage import Publisher, backfill_sessions, catalog_videos
 from stillwatch.operators.footage import extract_frames, probe_videos
@@ -12,11 +16,21 @@ from stillwatch.operators.frames import decode_frames
 from stillwatch.operators.messages import decode_messages
 from stillwatch.plans import backgrounds, footage, footage_sql
 from stillwatch.sources import videos
+from stillwatch.sources.mp4 import read_index
 from stillwatch.sources.store import load
-from stillwatch.sources.tables import read_table
+from stillwatch.sources.tables import read_table, watch_as
+from stillwatch.streaming.topic import publish_job
 from tests import brute_force, made_up
 from tests.brute_force import all_video_frames, digest, halve, picture_of, smooth
-from tests.support import assert_matches_sql, assert_same_rows, frame_of, pick, rows_of, table_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame_of,
+    pick,
+    rows_of,
+    table_rows,
+    write_tables,
+)
 
 FRAME = ("video_id", "frame_id", "camera_id", "ts", "frame_rate")
 
@@ -189,6 +203,57 @@ def test_mp4_files_whole_cut_off_and_damaged(spark, tmp_path):
     assert dict(reasons.collect()) == {"undecodable": 8, "unreadable": 2}
 
 
+def test_uploaded_mp4_files_are_split_by_their_own_index(spark, fleet, tmp_path):
+    uploads = [row for row in table_rows(fleet, "mp4_videos") if row["file_bytes"]]
+    for row in uploads:
+        row["location"] = str(tmp_path / f"{row['video_id']}.mp4")
+        Path(row["location"]).write_bytes(row["file_bytes"])
+    reader = videos.Mp4Files()
+    listing = frame_of(spark, uploads, "video_id bigint, start_ts timestamp, location string")
+    probed = probe_videos(listing, reader)
+    frames = rows_of(extract_frames(probed, reader, piece_frames=7).where("frame_id IS NOT NULL"))
+    for own in brute_force.grouped(frames, "video_id"):
+        content = next(row["file_bytes"] for row in uploads if row["video_id"] == own[0]["video_id"])
+        assert sorted(frame["frame_id"] for frame in own) == list(range(own[0]["frames_present"]))
+        if b"jpeg" in content and own[0]["status"] == "ok":
+            assert len(own) == content.count(b"\xff\xd8\xff")
+            assert sum(frame["pixels"] is not None for frame in own) > len(own) / 2
+    timed = [frame for frame in frames if frame["ts"]]
+    samples = extract_frames(probed, reader, sampled=True, piece_frames=7).where("ts IS NOT NULL")
+    assert_same_rows(samples, brute_force.samples_of(timed, "frame_id", key="video_id"))
+
+
+def test_an_mp4_index_of_a_billion_uneven_frames_is_not_expanded():
+    count = 10**9
+    index = read_index(pa.BufferReader(made_up.uniform_mp4(count) + bytes(5_000)))
+    assert (index.frame_count, index.frames_present) == (count, 500)
+    frames = index.frames(1, 3)
+    assert frames["elapsed"].tolist() == [333_333, 666_667, 2_333_333]
+    assert np.diff(frames["offset"]).tolist() == frames["size"][1:].tolist() == [10, 10]
+
+
+def test_a_long_video_in_a_cell_is_worked_on_by_several_tasks(spark):
+    shots = [made_up.scene(640, 480, light=light) % 256 for light in range(40)]
+    cell = frame_of(spark, [made_up.video(1, made_up.avi(shots))], "videos")
+    frames = rows_of(extract_frames(probe_videos(cell)).withColumn("task", F.spark_partition_id()))
+    assert len({frame["task"] for frame in frames}) > 1
+    assert len(frames) == 40 and all((picture_of(f) == shots[f["frame_id"]]).all() for f in frames)
+
+
+def test_a_stream_publishes_what_a_batch_run_has_not(spark, tmp_path):
+    def upload(video_id):
+        rows = [made_up.video(video_id, made_up.avi([made_up.scene()] * 2))]
+        write_tables(tmp_path / "in" / str(video_id), videos=rows)
+
+    upload(1)
+    publisher = Publisher(spark, f"{tmp_path}/out")
+    publisher.publish_new(read_table(spark, f"{tmp_path}/in/1", "videos"))
+    upload(2)
+    publish_job(watch_as(spark, f"{tmp_path}/in", "videos"), f"{tmp_path}/out").catch_up()
+    assert sorted(row.video_id for row in publisher.topic.read().collect()) == [1, 1, 2, 2]
+    assert not list((tmp_path / "out").rglob("outcome=record"))
+
+
 class MadeUpCapture:
     """Stands in for OpenCV's reader, with five frames in any file but ``/broken.mp4``."""
 

@@ -2,19 +2,25 @@
 
 import random
 import re
+from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from stillwatch.operators import footage
+from stillwatch.operators import backgrounds as background_operators
+from stillwatch.operators import components, footage
 from stillwatch.operators.components import with_component
+from stillwatch.operators.detection import background_lookup, judge_frames
 from stillwatch.operators.joins import Lookup
+from stillwatch.operators.messages import sift_records, with_camera_key
 from stillwatch.operators.neighbours import meetings
-from stillwatch.plans import activity, archive, history, topic, tuning
-from stillwatch.runtime import session_settings
+from stillwatch.plans import activity, archive, backgrounds, history, topic, tuning
+from stillwatch.runtime import materialize, session_settings
 from stillwatch.sources.tables import read_table
-from tests.brute_force import connected_groups, grouped
-from tests.support import frame_of, plan_of, rows_of
+from tests.brute_force import connected_groups, grouped, smooth
+from tests.made_up import picture_row, record, scene
+from tests.support import at, frame_of, plan_of, rows_of
 
 
 def steps(frame, name):
@@ -63,10 +69,69 @@ def test_a_message_is_parsed_and_its_picture_decoded_once(spark, fleet):
 
 
 def test_detection_moves_pixels_to_python_once_and_never_shuffles_them(spark, fleet):
-    videos = read_table(spark, fleet, "videos")
-    for frame in (archive.motion_regions(spark, fleet), footage.judge_videos(videos)):
-        assert len(steps(frame, "ArrowEvalPython")) == 1
-        assert not steps(frame, "Exchange")
+    frame = archive.motion_regions(spark, fleet)
+    assert len(steps(frame, "ArrowEvalPython")) == 1
+    assert not steps(frame, "Exchange")
+
+
+def test_only_long_videos_are_shuffled_and_samples_carry_the_small_background(spark, fleet):
+    frame = footage.judge_videos(read_table(spark, fleet, "videos"))
+    (spread,) = steps(frame, "Exchange")
+    assert "frame_id" in spread.partition("hashpartitioning")[2]
+    judging = [step for step in steps(frame, "ArrowEvalPython") if "moves(" in step]
+    assert judging and all("background" in step and "opening" not in step for step in judging)
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [archive.pixel_capped_sessions, backgrounds.scene_changes, backgrounds.adaptive_background_motion],
+)
+def test_sampling_neither_sorts_nor_shuffles_colour_pixels(spark, fleet, plan):
+    moves = steps(plan(spark, fleet), "(?:Sort|Exchange)")
+    assert moves and not any(re.search(r"\bpixels#", step) for step in moves)
+
+
+@pytest.mark.parametrize("plan", [archive.session_key_frames, archive.region_tracks])
+def test_intermediate_tables_hold_and_shuffle_no_pixels(spark, fleet, plan, monkeypatch):
+    def checked(rows):
+        assert "pixels" not in rows.columns
+        assert not any(re.search(r"\bpixels#", step) for step in steps(rows, "(?:Sort|Exchange)"))
+        return materialize(rows)
+
+    for module in (archive, components):
+        monkeypatch.setattr(module, "materialize", checked)
+    assert plan(spark, fleet).count()
+
+
+def test_rejects_go_around_the_background_join_and_are_parsed_once(spark, fleet, no_broadcasts):
+    records = frame_of(spark, [record(n, b"{oops") for n in range(4_000)], "frame_messages")
+    records = records.union(read_table(spark, fleet, "frame_messages"))
+    lookup = background_lookup(read_table(spark, fleet, "backgrounds"), with_camera_key(records))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sifted = sift_records(records, "payload", then=partial(judge_frames, backgrounds=lookup))
+        assert plan_of(sifted).count("from_json(") == 1
+        tasks = sifted.select("reject.error", F.spark_partition_id()).collect()
+    sizes = Counter(task for error, task in tasks if error).values()
+    assert sum(sizes) > 4_000 and max(sizes) < 1_000
+
+
+def test_a_busy_camera_with_small_pictures_is_followed_on_all_cores(spark, monkeypatch):
+    lights = [n % 90 for n in range(2_000)]
+    images = [picture_row(scene(light=light), camera_id="busy") for light in lights]
+    rows = [row | {"image_id": n, "frame_id": n, "ts": at(n / 2)} for n, row in enumerate(images)]
+    level, counted, fold_slices = smooth(scene()), [], background_operators.fold_slices
+    stored = frame_of(spark, [picture_row(level, camera_id="busy")], "backgrounds")
+
+    def counting(*arguments):
+        counted.append(fold_slices(*arguments))
+        return counted[0]
+
+    monkeypatch.setattr(background_operators, "fold_slices", counting)
+    found = background_operators.adaptive_motion(frame_of(spark, rows, "frame_images"), stored)
+    views = {light: smooth(scene(light=light)) for light in set(lights)}
+    sums = [(level := (7 * level + views[light] + 4) // 8).sum() for light in lights[1::2]]
+    assert [row["background_sum"] for row in rows_of(found.orderBy("ts"))] == sums
+    assert counted[0].select(F.spark_partition_id()).distinct().count() >= 7
 
 
 def test_the_top_of_each_site_is_cut_before_the_shuffle(spark, fleet):
@@ -111,3 +176,11 @@ def test_components_of_long_chains_hubs_and_random_links(spark):
     assert sorted(sorted(row["node"] for row in group) for group in found) == sorted(
         map(sorted, connected_groups(range(7_000), links))
     )
+
+
+def test_only_tables_with_pictures_make_the_reader_take_small_batches(spark, fleet):
+    session, setting = spark.newSession(), "spark.sql.parquet.columnarReaderBatchSize"
+    read_table(session, fleet, "frame_log")
+    assert session.conf.get(setting) == "4096"
+    read_table(session, fleet, "frame_images")
+    assert session.conf.get(setting) == "64"

@@ -37,6 +37,7 @@ BATCH = {
     topic.frame_descriptions: topic_sql.FRAME_DESCRIPTIONS_SQL,
     topic.topic_capped_sessions: topic_sql.TOPIC_CAPPED_SESSIONS_SQL,
     topic.topic_resumed_reads: topic_sql.TOPIC_RESUMED_READS_SQL,
+    topic.prune_frame_archive: topic_sql.PRUNED_ARCHIVE_SQL,
     footage.video_catalog: footage_sql.VIDEO_CATALOG_SQL,
     footage.duplicate_uploads: footage_sql.DUPLICATE_UPLOADS_SQL,
     backgrounds.background_audit: backgrounds_sql.BACKGROUND_AUDIT_SQL,
@@ -57,6 +58,7 @@ BATCH = {
 
 STREAMS = {
     live.stream_topic_capped_sessions: topic_sql.TOPIC_CAPPED_SESSIONS_SQL,
+    live.stream_topic_live_counters: live_sql.LIVE_COUNTERS_SQL,
     live.stream_frame_archive: live_sql.FRAME_ARCHIVE_SQL,
     live.stream_publish_video_frames: live_sql.PUBLISHED_VIDEOS_SQL,
     live.stream_sample_latest: live_sql.FINAL_SAMPLES_SQL,

@@ -1,15 +1,22 @@
 """When the standing jobs emit, and what they do about late frames, cuts, stops and failures."""
 
+import os
+import time
 from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
+from stillwatch.functions.times import DAY
+from stillwatch.jobs.archive import FrameArchive
 from stillwatch.plans import history_sql, live, live_sql
+from stillwatch.runtime import session_settings
 from stillwatch.sources.sinks import write_sessions
+from stillwatch.sources.store import load
 from stillwatch.sources.tables import SCHEMAS, watch_as
-from stillwatch.streaming import fleet, late, sessions, topic
+from stillwatch.sources.watching import BATCH_BYTES_SETTING
+from stillwatch.streaming import fleet, late, monitor, sessions, topic
 from stillwatch.streaming.replay import Replay
 from tests.made_up import entry, message, record
 from tests.support import (
@@ -17,6 +24,7 @@ from tests.support import (
     assert_matches_sql,
     at,
     offset_of,
+    pick,
     rows_of,
     table_rows,
     write_tables,
@@ -33,7 +41,8 @@ class Feed:
 
     def put(self, rows):
         target = self.inbox / f"{next(self.numbers)}.parquet"
-        pq.write_table(arrow_table(rows, SCHEMAS[self.table]), target)
+        pq.write_table(arrow_table(rows, SCHEMAS[self.table]), self.inbox / "_draft")
+        (self.inbox / "_draft").rename(target)
 
     def deliver(self, *rows):
         self.put(rows)
@@ -107,6 +116,76 @@ def test_the_archive_counts_a_repeated_micro_batch_once(spark, tmp_path):
     assert job.table("rejects").count() == 2
 
 
+def test_a_backlog_with_old_files_runs_in_bounded_batches(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "frame_messages", topic.archive_job)
+    feed.deliver(record(0, message(0)))
+    for offset in (1, 2, 3):
+        feed.put([record(offset, message(offset % 3))])
+    os.utime(feed.inbox / "2.parquet", (0, time.time() - 8 * DAY))
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        (job := feed.job()).catch_up()
+    assert job.log("rejects").versions() == [0, 1, 2, 3]
+    assert dict(job.table("archive").select("log_offset", "copies").collect()) == {1: 1, 2: 1, 3: 2}
+
+
+def test_an_archive_batch_opens_only_its_own_dates(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "frame_messages", topic.archive_job)
+    feed.deliver(record(0, message(0)), record(1, message(DAY)))
+    for file in (tmp_path / "out/archive/frame_date=2025-03-03").rglob("*.*"):
+        file.write_bytes(b"made unreadable for the test")
+    feed.deliver(record(2, message(DAY)))
+    assert load(spark, f"{tmp_path}/out/archive/frame_date=2025-03-04").first().copies == 2
+
+
+def test_pruning_between_batches_frees_still_frames_outside_sessions(spark, tmp_path):
+    flags = {0: 0, 10: 1, 11: 0, 12.2: 0, 12.5: 1, 13: 0, 500: None, DAY: 0}
+    feed = Feed(spark, tmp_path, "frame_messages", topic.archive_job)
+    feed.deliver(*(record(n, message(s, movement=flag)) for n, (s, flag) in enumerate(flags.items())))
+    for deleted in (2, 0):
+        report = FrameArchive(spark, f"{tmp_path}/out").prune(before=at(DAY).date())
+        counts = report.orderBy("frame_date").drop("camera_id", "frame_date").collect()
+        assert counts == [(5, deleted, 15, 3 * deleted), (1, 0, 3, 0)]
+    archived = rows_of(feed.deliver(record(9, message(700))).table("archive"))
+    assert sorted(offset_of(row["ts"]) for row in archived) == [10, 11, 12.2, 12.5, 500, 700, DAY]
+
+
+def test_frames_that_a_fast_clock_makes_late_are_listed_and_counted_live(spark, tmp_path):
+    def moving(seconds, key=b"gate"):
+        return [record(second, message(second, movement=1), key) for second in seconds]
+
+    feed = Feed(spark, tmp_path, "frame_messages", partial(topic.flag_sessions_job, lateness=10))
+    feed.put(moving(range(5)) + moving([3_600], b"fast"))
+    with (job := feed.job()).running():
+        job.drain()
+        assert job.table("metrics").select("events_received", "duration_max").collect() == [(5, 4)]
+        feed.put(moving([*range(5, 21), 3_589, 3_590]) + moving([3_620], b"fast"))
+        job.drain()
+        report = topic.report_sessions(job)
+    assert sorted(row.log_offset for row in job.table("late").collect()) == [*range(5, 21), 3_589]
+    expected = {"late_samples": 17, "events_received": 7, "events_processed": 5, "duration_mean": 4}
+    assert pick(report, *expected) == expected
+
+
+def test_live_counters_follow_each_cameras_own_clock(spark, tmp_path):
+    def sent(offset, second, flag, key=b"gate"):
+        return record(offset, message(second, movement=flag), key, appended=offset)
+
+    def counters(job):
+        return {camera: tuple(values) for camera, *values in job.table("counters").collect()}
+
+    feed = Feed(spark, tmp_path, "frame_messages", monitor.counters_job)
+    job = feed.deliver(sent(0, 0, 1), sent(1, 3, 1), sent(2, 9.1, 1), sent(3, 9_000, 1, b"fast"))
+    assert counters(job)["gate"] == (3, 0, 3, 0, 0, None, None, None, None)
+    forget_last_commit(tmp_path, "counters")
+    job = feed.deliver(sent(4, 9.6, 0), sent(5, 8, 1), sent(6, 63, 0), record(7, b"{oops"))
+    assert counters(job) == {
+        "gate": (6, 1, 2, 2, 1, 3, 3, 3, 3),
+        "fast": (1, 0, 1, 0, 0, None, None, None, None),
+        None: (7, 1, 3, 2, 1, 3, 3, 3, 3),
+    }
+    assert (job.table("late").first().log_offset, job.table("rejects").count()) == (5, 1)
+
+
 def test_metrics_count_a_repeated_micro_batch_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, "frame_log", fleet.session_metrics_job)
     feed.deliver(entry(0, 0), entry(1, 10), entry(2, 100))
@@ -146,6 +225,8 @@ def test_finer_cuts_change_no_watermarked_result(spark, odd_fleet, tmp_path):
         replay.stream, str(tmp_path), "sessions", sessions.gap_sessions, replay.lateness()
     )
     assert_matches_sql(replay.run(job).table("sessions"), history_sql.GAP_SESSIONS_SQL, odd_fleet)
+    starts = list((tmp_path / "signals").glob("wake-*"))
+    assert len(starts) == 2
 
 
 def test_finer_cuts_change_no_on_time_session(spark, odd_fleet, tmp_path):

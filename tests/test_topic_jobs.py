@@ -7,8 +7,9 @@ from functools import cache
 
 import pytest
 
+from stillwatch.jobs.clips import export_clips
 from stillwatch.jobs.consumer import TopicConsumer
-from stillwatch.operators.frames import decode_frames
+from stillwatch.operators.frames import compress_frames, decode_frames
 from stillwatch.plans import live, topic, tuning
 from stillwatch.sources.store import load
 from tests import brute_force, made_up
@@ -64,6 +65,15 @@ def test_only_whole_jpegs_decode(spark):
     assert [picture["pixels"] for picture in others] == [None] * len(damaged)
 
 
+def test_a_huge_picture_decodes_but_a_header_that_only_claims_to_be_one_does_not(spark):
+    blank = "cast(repeat('a', int(id) + 3 * 8200 * 8200) AS binary) AS pixels"
+    picture = spark.range(1, numPartitions=1).selectExpr("8200 AS width", "8200 AS height", blank)
+    huge = compress_frames(picture).select("payload").first().payload
+    payloads = frame_of(spark, [(huge,), (huge[:2000] + huge[-2:],)], "payload binary")
+    sizes = decode_frames(payloads).selectExpr("length(pixels)").collect()
+    assert sizes == [(3 * 8200 * 8200,), (None,)]
+
+
 def test_flag_job_and_its_rerun(spark, odd_fleet, tmp_path):
     first, second = (rows_of(topic.topic_capped_sessions(spark, odd_fleet, tmp_path)) for _ in "12")
     assert_same_rows(second, first)
@@ -151,11 +161,43 @@ def test_clips_and_their_rerun(spark, data_dir, tmp_path):
     for _ in range(2):
         index = topic.export_session_clips(spark, data_dir, str(output))
         assert_same_rows(index.drop("file_name"), expected)
-        files = {file.name: digest(file.read_bytes()) for file in (output / "clips").iterdir()}
+        files = clips_of_run(output, index)
         assert files == {row["file_name"]: row["clip_sha256"] for row in rows_of(index)}
         assert len(files) == len(expected)
 
 
+def clips_of_run(output, index):
+    (run,) = {row["file_name"].split("/")[0] for row in rows_of(index)}
+    files = (output / "clips" / run).iterdir()
+    return {f"{run}/{file.name}": digest(file.read_bytes()) for file in files}
+
+
+def test_a_late_frame_that_moves_a_session_leaves_one_clip(spark, tmp_path):
+    rows = [record(0, message(10, movement=1)), record(1, message(5, movement=1))]
+    for count in (1, 2):
+        index = export_clips(frame_of(spark, rows[:count], "frame_messages"), str(tmp_path))
+        assert list(clips_of_run(tmp_path, index)) == [index.first().file_name]
+
+
+def test_topic_motion_boxes(spark, data_dir, tmp_path):
+    expected, judged = [], judged_samples(spark, data_dir)
+    for sample in (sample for sample in judged if sample["status"] == "ok"):
+        large = [r for r in brute_force.regions(sample["diff"] > 25) if r[-1] > 500]
+        boxes = ";".join(f"{x},{y},{w},{h}" for x, y, w, h, _ in large)
+        frame = pick(sample, "camera_id", "ts", "frame_id", "changed_pixels")
+        expected.append(frame | {"box_count": len(large), "boxes": boxes})
+    assert_same_rows(topic.topic_motion_boxes(spark, data_dir, str(tmp_path)), expected)
+
+    assert load(spark, f"{tmp_path}/skipped").count() == len(judged) - len(expected)
+    boxes = rows_of(load(spark, f"{tmp_path}/boxes"))
+    drawn = {(row["camera_id"], row["ts"]): row for row in rows_of(load(spark, f"{tmp_path}/pictures"))}
+    assert len(boxes) == sum(row["box_count"] for row in expected)
+    assert len(drawn) == sum(row["box_count"] > 0 for row in expected)
+    for box in boxes:
+        picture = brute_force.picture_of(drawn[box["camera_id"], box["ts"]])
+        assert picture[box["y"], box["x"]].tolist() == [0, 255, 0]
+
+
 def test_consumer_neither_repeats_nor_misses_records(spark, tmp_path, monkeypatch):
     appended = {0: 5, 4: DAY + 5, 5: 7, 9: DAY + 9, 12: 2 * DAY}
     rows = [record(offset, message(0), appended=time) for offset, time in appended.items()]
