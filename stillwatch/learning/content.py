@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwatch.functions.detector import Frame, Measure
-from stillwatch.functions.regions import find_regions
 from stillwatch.learning import classifier
 from stillwatch.operators.frames import measure_frames
 from stillwatch.runtime import materialize
@@ -26,8 +25,6 @@ LABELS = ("nothing", "person", "vehicle")
 WINDOWS = ((5, 5), (9, 4), (13, 5), (8, 10), (12, 10), (12, 16))
 CONTRASTS = (30, 55)
 
-_PROPOSAL = "struct<x: int, y: int, w: int, h: int, features: array<double>>"
-
 
 def classify_frames(
     matched: DataFrame, labels: DataFrame, train_before: datetime, output: str
@@ -36,47 +33,28 @@ def classify_frames(
 
     Later labels serve only for the ``report`` that is written beside the model.
     """
-    frames = _described(matched, labels, train_before)
-    model = _train(frames, output)
-    predicted = _predict(frames.select("image_id", "trained_on", "seen", "features"), model)
-    classifier.report_recall(predicted.where("NOT trained_on"), "seen", LABELS, output)
-    return predicted
-
-
-def detect_objects(
-    matched: DataFrame, labels: DataFrame, train_before: datetime, output: str
-) -> DataFrame:
-    """A class and a box for each object in the moving frames.
-
-    Changed regions are the candidates. A model that is trained on whole frames' labels, as for
-    `classify_frames`, names each one or turns it down. Objects that touch share a box.
-    """
-    proposals = Measure(f"array<{_PROPOSAL}>", _proposals)
-    frames = _described(matched, labels, train_before, proposals=proposals)
-    candidates = frames.selectExpr("image_id", "camera_id", "ts", "inline(proposals)")
-    objects = _predict(candidates, _train(frames, output)).where(F.col("predicted") != LABELS[0])
-    return objects.withColumnRenamed("predicted", "object_class")
-
-
-def _described(
-    matched: DataFrame, labels: DataFrame, train_before: datetime, **measures: Measure
-) -> DataFrame:
-    features = Measure("array<double>", lambda frame: _features(_contrast(frame)))
-    described = measure_frames(matched, features=features, **measures).drop("pixels", "background")
+    features = Measure("array<double>", lambda frame: patch_features(contrast_of(frame)))
+    described = measure_frames(matched, features=features).select("image_id", "ts", "features")
     trains = (F.col("ts") < train_before) & F.col("seen").isin(*LABELS)
     labelled = described.join(labels, "image_id", "left")
-    return materialize(labelled.withColumn("trained_on", F.coalesce(trains, F.lit(False))))
+    frames = materialize(labelled.withColumn("trained_on", F.coalesce(trains, F.lit(False))))
+    model = train_forest(frames.where("trained_on"), output)
+    predicted = predict(frames.select("image_id", "trained_on", "seen", "features"), model)
+    classifier.report_recall(predicted.where("NOT trained_on"), "seen", LABELS, output)
+    return predicted
 
 
-def _train(frames: DataFrame, output: str) -> classifier.Model | None:
+def train_forest(examples: DataFrame, output: str) -> classifier.Model | None:
+    """Learn what is ``seen`` from ``features``."""
     # Trees differ by their features and not by sampled rows, which would depend on row order.
     forest = RandomForestClassifier(
         numTrees=30, maxDepth=5, minInstancesPerNode=3, bootstrap=False, seed=1
     )
-    return classifier.train(forest, frames.where("trained_on"), "seen", LABELS, output)
+    return classifier.train(forest, examples, "seen", LABELS, output)
 
 
-def _predict(rows: DataFrame, model: classifier.Model | None) -> DataFrame:
+def predict(rows: DataFrame, model: classifier.Model | None) -> DataFrame:
+    """Replace ``features`` by the ``predicted`` label and its ``confidence``."""
     best = F.expr("int(array_position(probabilities, array_max(probabilities)))")
     return (
         classifier.with_probabilities(rows, model, LABELS)
@@ -86,11 +64,13 @@ def _predict(rows: DataFrame, model: classifier.Model | None) -> DataFrame:
     )
 
 
-def _contrast(frame: Frame) -> np.ndarray:
+def contrast_of(frame: Frame) -> np.ndarray:
+    """The sharp gray picture less its background and the overall change of light."""
     return frame.gray.astype(np.int32) - frame.background - int(frame.light_shift)
 
 
-def _features(contrast: np.ndarray) -> list[float]:
+def patch_features(contrast: np.ndarray) -> list[float]:
+    """How well each of the `WINDOWS` can be filled with light and with dark contrast."""
     layers = [contrast, -contrast]
     layers += [layer > level for layer in layers for level in CONTRASTS]
     # Running totals may wrap around in a huge picture, but their differences are still right.
@@ -104,11 +84,3 @@ def _features(contrast: np.ndarray) -> list[float]:
         sums = columns[:, :, width:] - columns[:, :, :-width]
         features += (sums.max(axis=(1, 2)) / (full_height * full_width)).tolist()
     return features
-
-
-def _proposals(frame: Frame) -> list[tuple]:
-    if not frame.mask.any():
-        return []
-    contrast = _contrast(frame)
-    regions = find_regions(np.abs(frame.relit_change) > frame.detector.threshold)
-    return [(x, y, w, h, _features(contrast[y : y + h, x : x + w])) for x, y, w, h, _ in regions]

@@ -7,14 +7,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stillwatch.learning import objects
 from stillwatch.learning.anomalies import score_anomalies
 from stillwatch.learning.clusters import with_cluster
-from stillwatch.learning.content import classify_frames, detect_objects
+from stillwatch.learning.content import classify_frames
 from stillwatch.learning.flags import predict_flags
 from stillwatch.operators.sessions import run_sessions
 from stillwatch.plans.archive import matched_images
 from stillwatch.plans.history import log_samples
-from stillwatch.runtime import output_folder
+from stillwatch.runtime import materialize, output_folder
 from stillwatch.sources.tables import read_table
 
 TRAIN_BEFORE = datetime(2025, 3, 24, tzinfo=UTC)
@@ -39,10 +40,19 @@ def object_detection(
     data_dir: str,
     output: str | None = None,
     train_before: datetime = TRAIN_BEFORE,
+    saved_model: str | None = None,
 ) -> DataFrame:
-    """The box and class of each vehicle and person in the moving images."""
-    images, labels = matched_images(spark, data_dir), read_table(spark, data_dir, "frame_labels")
-    return detect_objects(images, labels, train_before, output_folder(spark, output))
+    """The box and class of each vehicle and person in the moving images.
+
+    Without the path of a ``saved_model``, one is trained on the hand-drawn boxes, and saved.
+    """
+    candidates = objects.object_candidates(matched_images(spark, data_dir))
+    if saved_model:
+        return objects.detect_objects(candidates, objects.load_object_model(saved_model))
+    candidates, drawn = materialize(candidates), read_table(spark, data_dir, "frame_boxes")
+    earlier = candidates.where(F.col("ts") < train_before)
+    model = objects.train_object_model(earlier, drawn, output_folder(spark, output))
+    return objects.detect_objects(candidates, model)
 
 
 def learn_missing_flags(

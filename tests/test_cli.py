@@ -64,6 +64,16 @@ def test_archive_of_a_watched_folder(spark, footage, tmp_path):
     run(f"publish --videos {footage} --reader avi --output {tmp_path}/sent")
     run(f"archive --input {tmp_path}/sent/topic --output {tmp_path}/kept")
     assert load(spark, f"{tmp_path}/kept/archive").count() == 20
+    run(f"prune --before 2030-01-01 --output {tmp_path}/kept")
+    assert load(spark, f"{tmp_path}/kept/archive").count() == 20
+
+
+def test_boxes_and_counters_of_a_topic(spark, footage, tmp_path):
+    run(f"publish --videos {footage} --reader avi --output {tmp_path}")
+    run(f"boxes --input {tmp_path}/topic --backgrounds {tmp_path}/backgrounds --output {tmp_path}")
+    assert load(spark, f"{tmp_path}/pictures").count() == 3
+    run(f"monitor --input {tmp_path}/topic --output {tmp_path}/live --batch-bytes 1000000")
+    assert load(spark, f"{tmp_path}/live/counters").first().messages == 20
 
 
 def test_any_plan_as_a_report(spark, odd_fleet, tmp_path):

@@ -5,6 +5,7 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stillwatch.plans import history_sql, models
 from stillwatch.sources.store import load
@@ -103,6 +104,43 @@ def test_detected_objects_agree_with_held_out_labels(spark, large_fleet):
         assert 0 <= box["y"] < box["y"] + box["h"] <= images[box["image_id"]]["height"]
 
 
+def overlap(a, b):
+    across = min(a["x"] + a["w"], b["x"] + b["w"]) - max(a["x"], b["x"])
+    down = min(a["y"] + a["h"], b["y"] + b["h"]) - max(a["y"], b["y"])
+    shared = max(across, 0) * max(down, 0)
+    return shared / (a["w"] * a["h"] + b["w"] * b["h"] - shared)
+
+
+def test_detected_boxes_match_held_out_drawn_ones(spark, large_fleet, tmp_path):
+    found = rows_of(models.object_detection(spark, large_fleet, str(tmp_path)))
+    later = models.matched_images(spark, large_fleet).where(F.col("ts") >= models.TRAIN_BEFORE)
+    later = {row["image_id"] for row in rows_of(later.select("image_id"))}
+    drawn = {row["image_id"]: row["boxes"] for row in table_rows(large_fleet, "frame_boxes")}
+    drawn = {key: boxes for key, boxes in drawn.items() if key in later and boxes is not None}
+    right = [
+        any(overlap(box, own) >= 0.5 and own["seen"] == box["object_class"] for own in drawn[key])
+        for box in found
+        if (key := box["image_id"]) in drawn
+    ]
+    assert mean(right) > 0.85 and sum(right) > 0.75 * sum(map(len, drawn.values()))
+
+    planted = [(30, 20, 24, 16), (5, 8, 7, 16)]
+    folder = write_tables(
+        tmp_path / "unlabelled",
+        frame_images=[made_up.picture_row(made_up.scene(blocks=planted), camera_id="gate")],
+        backgrounds=[made_up.picture_row(smooth(made_up.scene()), camera_id="gate")],
+    )
+    (model,) = (tmp_path / "models").iterdir()
+    boxes = models.object_detection(spark, folder, saved_model=str(model))
+    named = {row.object_class: (row.x, row.y, row.w, row.h) for row in boxes.collect()}
+    assert named == {"vehicle": planted[0], "person": planted[1]}
+
+
+def test_detection_without_a_model_or_boxes_warns(spark, empty_fleet, caplog):
+    assert models.object_detection(spark, empty_fleet).count() == 0
+    assert "no object can be found" in caplog.text
+
+
 def test_an_object_is_unusual_only_where_it_is_rare(spark, tmp_path):
     car = [(44, 26, 20, 20)]
     scenes = [("road", made_up.scene(blocks=car * (n % 2))) for n in range(20)]
