@@ -61,13 +61,19 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*+)?>|\Z", re.I) for tag
 
 
 class Page(NamedTuple):
-    """``blocks`` in page order and the place of each, and subtrees over ranges of those blocks."""
+    """``blocks`` in page order, the place of each, and which of them are ``titles``.
+
+    The other lists describe subtrees, inner ones first: the hash, the range of blocks, and
+    whether the element is one that can enclose an article.
+    """
 
     blocks: list[str]
     places: list[int]
+    titles: list[int]
     hashes: list[int]
     firsts: list[int]
     ends: list[int]
+    encloses: list[bool]
 
 
 @dataclass(slots=True)
@@ -108,7 +114,7 @@ class _PageReader:
     """Keeps the open elements. Inline ones count only as their text, unless they are clutter."""
 
     def __init__(self):
-        self.page = Page([], [], [], [], [])
+        self.page = Page(*([] for _ in Page._fields))
         self.open = [_Element("", 0, BODY)]
         self.open_tags: Counter[str] = Counter()
         self.pending: list[str] = []
@@ -139,6 +145,8 @@ class _PageReader:
         own = ARTICLE if tag == "article" or "article" in marks else BODY
         own = MAIN if tag == "main" or "main" in marks else own
         outer = self.open[-1].place
+        # An article within an article is, by the standard, a comment on it.
+        clutter |= own == outer == ARTICLE
         place = FURNITURE if outer == FURNITURE or (clutter and own != MAIN) else max(outer, own)
         doubtful = own == BODY and (tag in ("header", "form") or not marks.isdisjoint(LAYOUT_WORDS))
         holds_article = place != FURNITURE and (own > BODY or tag == "h1")
@@ -174,6 +182,8 @@ class _PageReader:
             is_menu = self.only_links and element.place < ARTICLE and element.tag != "h1"
             if element.tag in HEADINGS and self._in_header_of_article():
                 self.article_headings.append(len(self.page.blocks))
+            if element.tag == "h1":
+                self.page.titles.append(len(self.page.blocks))
             self.page.blocks.append(text)
             self.page.places.append(FURNITURE if is_menu else element.place)
             element.children.append(text)
@@ -198,6 +208,8 @@ class _PageReader:
             self.page.hashes.append(digest)
             self.page.firsts.append(element.first)
             self.page.ends.append(end)
+            containers = ("article",) if element.place == ARTICLE else ("div", "td")
+            self.page.encloses.append(element.tag in containers)
             self.open[-1].children.append(f"\t{digest}")
             self.open[-1].holds_article |= element.holds_article
             if element.doubtful:

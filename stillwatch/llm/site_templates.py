@@ -19,9 +19,10 @@ from stillwatch.operators.joins import Lookup
 from stillwatch.runtime import materialize
 
 _PAGE = (
-    "blocks array<string>, places array<tinyint>, "
-    "hashes array<bigint>, firsts array<int>, ends array<int>"
+    "blocks array<string>, places array<tinyint>, titles array<int>, "
+    "hashes array<bigint>, firsts array<int>, ends array<int>, encloses array<boolean>"
 )
+_MOST_OF_THE_TEXT = 0.6
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
@@ -41,7 +42,7 @@ def host_of(url: Column | str) -> Column:
 def extract_main_text(
     pages: DataFrame,
     around_article: Recurrence = Recurrence(pages=3, share=0.01),
-    within_article: Recurrence = Recurrence(pages=8, share=0.7),
+    within_article: Recurrence = Recurrence(pages=5, share=0.7),
 ) -> DataFrame:
     """Each row's ``page_id``, ``url``, main ``text`` and the number of ``template_blocks`` removed.
 
@@ -49,7 +50,8 @@ def extract_main_text(
     that recur are deleted. Articles also quote each other, so inside of one it takes more pages
     to make a template. Copies of a page count once. What recurrence cannot show, such as comments
     or the menu of a host's only page, is then recognised by its markup. If any text is left in
-    an ``article`` element, or else in ``main``, only that is taken.
+    an ``article`` element, or else in ``main``, only that is taken, and of that only the smallest
+    container with the title and most of the text.
 
     Character references are decoded, white space becomes one space, and blocks are joined by one.
     Null html gives an empty text, pages without a host form one host, and repeated rows stay
@@ -94,11 +96,26 @@ def _strip_templates(*columns: pa.Array) -> pa.Array:
 def main_text(page: Page, likely: list[int], certain: list[int]) -> tuple[str, int]:
     """A page's text without the given subtrees, and how many blocks went with them."""
     likely, certain = (list(_blocks_under(page, set(hashes))) for hashes in (likely, certain))
+    titles = [at for at in page.titles if page.places[at] != FURNITURE and not certain[at]]
+    # If even the title recurs, the page is one of several versions of an article.
+    if titles and all(likely[at] for at in titles):
+        likely = certain
     inside = _article_blocks(page.places, likely)
     deleted = [sure or (maybe and not own) for maybe, sure, own in zip(likely, certain, inside)]
     left = [FURNITURE if gone else place for place, gone in zip(page.places, deleted)]
     best = max([BODY, *left])
-    return " ".join(compress(page.blocks, (place == best for place in left))), sum(deleted)
+    blocks = [block if place == best else "" for block, place in zip(page.blocks, left)]
+    title = next((at for at in titles if blocks[at]), None)
+    return " ".join(filter(None, _around_title(page, blocks, title))), sum(deleted)
+
+
+def _around_title(page: Page, blocks: list[str], title: int | None) -> list[str]:
+    before = [0, *accumulate(map(len, blocks))]
+    for first, end in compress(zip(page.firsts, page.ends), page.encloses):
+        holds_title = title is not None and first <= title < end - 1
+        if holds_title and before[end] - before[first] >= _MOST_OF_THE_TEXT * before[-1]:
+            return blocks[first:end]
+    return blocks
 
 
 def _blocks_under(page: Page, hashes: set[int]) -> Iterator[bool]:

@@ -60,6 +60,14 @@ def test_only_recurrence_reveals_a_template_without_telling_markup(spark, either
     assert found[99].startswith("Welcome to our site Sign up today Story 5")
 
 
+def test_versions_of_one_article_are_not_taken_for_a_template(spark):
+    def page(story, version):
+        return f"<div>Our site</div><div><h1>Title {story}</h1><p>Take {version}<p>End {story}</div>"
+
+    rows = [(n, "http://a.example", page(min(n, 6), n)) for n in range(10)]
+    assert extracted(spark, rows)[9] == "Title 6 Take 9 End 6"
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
@@ -78,6 +86,9 @@ def test_only_recurrence_reveals_a_template_without_telling_markup(spark, either
         ("<body class=nav-open><div class='post has-comments tag-social'>a</div>", "a"),
         ("<div><a href=/>Home</a> | <a href=/x>News</a></div><p>see <a href=/>this</a>", "see this"),
         ("<table><tr><td>a<td>b<tr><td>c</table>d</div>e", "a b c de"),
+        ("<div><h1>T</h1><p>a long story</div><div><p>reply</div>", "T a long story"),
+        ("<div><h1>T</h1>by me</div><div>a long story</div>", "T by me a long story"),
+        ("<article><h1>T</h1>story<article>reply</article></article><article>x</article>", "T story"),
         ("a<script>never closed", "a"),
         ("a<p class='cut", "a"),
     ],
