@@ -62,9 +62,10 @@ class ExactDeduplication:
         self.job = LiveJob(spark, output_folder(spark, output))
         self.verdicts = self.job.log("verdicts")
         digest = F.unhex(hex_digest(normal_text("text"))).alias("digest")
-        arrivals = watch_files(spark, source, DOCUMENTS).select("doc_id", _locator(), digest)
-        # Both branches below read this shuffle, so that each text is read and hashed once.
-        arrivals = arrivals.repartition("locator")
+        hashed = watch_files(spark, source, DOCUMENTS).select("doc_id", _locator(), digest)
+        # Both branches below read this narrow table, so that each text is hashed once.
+        self.job.append_to("arrivals", hashed)
+        arrivals = self.job.watch("arrivals")
         state = arrivals.withColumn("batch_time", F.current_timestamp()).groupBy("digest")
         state = state.agg(
             F.min(F.struct("batch_time", "doc_id", "locator")).alias("first"),
