@@ -176,7 +176,9 @@ def build_parser() -> ArgumentParser:
     add(monitor, _topic_options, _stream_options, _capped_options).set_defaults(stream="catch-up")
     add(archive, _topic_options, _stream_options).set_defaults(stream="catch-up")
     pruning = add(prune, _capped_options)
-    pruning.add_argument("--before", type=date.fromisoformat, required=True, help="first day to spare")
+    pruning.add_argument(
+        "--before", type=date.fromisoformat, required=True, help="first day to spare"
+    )
     reporting = add(report)
     reporting.add_argument("plan", type=_plan, help="such as history.capped_sessions")
     reporting.add_argument("--data", required=True, help="folder of input tables")

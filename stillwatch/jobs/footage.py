@@ -133,7 +133,9 @@ class Publisher:
         if self.send:
             self.send(records)
         videos = notes.where("coalesce(frame_id, 0) = 0")
-        self.videos.write(videos.selectExpr(*VIDEO, "coalesce(obstacle, 'published') AS status"), run)
+        self.videos.write(
+            videos.selectExpr(*VIDEO, "coalesce(obstacle, 'published') AS status"), run
+        )
 
 
 def backfill_sessions(

@@ -33,13 +33,15 @@ def object_candidates(matched: DataFrame) -> DataFrame:
     return measured.selectExpr("image_id", "camera_id", "ts", "inline(candidates)")
 
 
-def train_object_model(candidates: DataFrame, drawn: DataFrame, output: str) -> classifier.Model | None:
+def train_object_model(
+    candidates: DataFrame, drawn: DataFrame, output: str
+) -> classifier.Model | None:
     """Learn from the candidates in images that have a list of hand-drawn ``boxes``, if any."""
     shared = """greatest(least(x + w, b.x + b.w) - greatest(x, b.x), 0)
                 * greatest(least(y + h, b.y + b.h) - greatest(y, b.y), 0)"""
     valid = f"filter(boxes, b -> b.seen IN {content.LABELS[1:]} AND b.w > 0 AND b.h > 0)"
     overlap = f"({shared}) / (w * h + b.w * b.h - {shared})"
-    best = F.expr(f"array_max(transform({valid}, b -> struct({overlap} AS overlap, b.seen AS seen)))")
+    best = F.array_max(F.expr(f"transform({valid}, b -> struct({overlap} AS overlap, b.seen))"))
     seen = F.when(best["overlap"] >= MATCHING_OVERLAP, best["seen"]).otherwise(content.LABELS[0])
     examples = candidates.join(drawn.where("boxes IS NOT NULL"), "image_id")
     return content.train_forest(examples.select("features", seen.alias("seen")), output)

@@ -65,13 +65,16 @@ def median_backgrounds(
     frames are dealt over lanes, whose histograms are added up afterwards.
     """
     hot = hot_keys(frames, "camera_id", rows_per_lane)
-    busy = with_lane_count(sound_frames(frames), hot, "camera_id").withColumnRenamed("lanes", "tasks")
+    busy = with_lane_count(sound_frames(frames), hot, "camera_id")
+    busy = busy.withColumnRenamed("lanes", "tasks")
     # A histogram is as large as a thousand frames, so lanes pay only for the very busiest.
     dealt = with_lane(busy.withColumn("lanes", F.expr("ceil(sqrt(tasks / 20))")))
     smoothed = blur_frames(dealt, detector)
     pieces = _pieces(smoothed, "smooth", *VIEW, "lanes", "lane", count="ceil(tasks / lanes)")
     tallies = fold_slices(pieces, [*VIEW, "piece", "lane"], [], _tally_lane, _TALLY)
-    medians = fold_slices(tallies, [*VIEW, "piece"], [], _add_up_lanes, "images long, median binary")
+    medians = fold_slices(
+        tallies, [*VIEW, "piece"], [], _add_up_lanes, "images long, median binary"
+    )
     whole = F.expr("listagg(median) WITHIN GROUP (ORDER BY piece) AS pixels")
     return medians.groupBy(*VIEW, "images").agg(whole)
 

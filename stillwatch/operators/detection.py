@@ -115,7 +115,9 @@ def annotate_frames(
     return drawn.drop("pixels").select("*", "drawing.*").drop("drawing")
 
 
-def _drawing(colour: tuple[int, int, int], thickness: int, only_with_boxes: bool = False) -> Measure:
+def _drawing(
+    colour: tuple[int, int, int], thickness: int, only_with_boxes: bool = False
+) -> Measure:
     if thickness < 1:
         raise ValueError(f"lines must be at least 1 pixel thick, not {thickness}")
 

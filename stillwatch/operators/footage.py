@@ -19,6 +19,8 @@ PIECE_FRAMES = 1_000
 PIECE_BYTES = 2**22
 EMBEDDED = EmbeddedAvi()
 
+_WHOLE_VIDEO = 2**31
+
 
 def probe_videos(videos: DataFrame, reader: VideoReader = EMBEDDED) -> DataFrame:
     """Add each video's size, frame counts, ``frame_rate``, ``duration`` and ``status``.
@@ -72,9 +74,10 @@ def extract_frames(
         frames = reader.read(pieces, kept)
     else:
         size = f"least({piece_frames}, ceil({PIECE_BYTES} / (3D * width * height)))"
+        is_long = F.expr(f"(frames_present > {size}) IS TRUE")
         short, long = (
-            reader.read(pieces_of(probed.where(f"(frames_present > {size}) IS {test}"), 2**31), kept)
-            for test in ("NOT TRUE", "TRUE")
+            reader.read(pieces_of(probed.where(chosen), _WHOLE_VIDEO), kept)
+            for chosen in (~is_long, is_long)
         )
         frames = short.union(long.repartition(tasks, "video_id", F.expr(f"frame_id div {size}")))
     return frames.withColumn("ts", F.expr(_time_of("elapsed"))).drop("elapsed")

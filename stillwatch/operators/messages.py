@@ -34,7 +34,8 @@ RECORD_COLUMNS = ("partition_no", "log_offset", "appended_at", "msg_key", "msg_v
 _MESSAGE_TYPE = ", ".join(f"{name}: variant" for name in (*REQUIRED_FIELDS, "movement"))
 _VARIANT_DEFAULTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 _STANDARD_JSON = f"""
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '{2**31 - 1}'"""
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{2**31 - 1}'"""
 
 # Spark ignores whatever follows the first JSON value, so the value is put between two seals in a
 # list. They hold its own hash, and so cannot be forged by a value that breaks out of the list.

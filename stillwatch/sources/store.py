@@ -225,7 +225,8 @@ class DatedTable:
         schema = StructType.fromJson(_describe(self.folder)["schema"])
         days = self.dates() if dates is None else dates
         parts = (self.on(day).read().withColumn(self.column, F.lit(day)) for day in days)
-        return reduce(DataFrame.unionByName, parts, self.spark.read.schema(schema).parquet().limit(0))
+        nothing = self.spark.read.schema(schema).parquet().limit(0)
+        return reduce(lambda rows, part: rows.unionByName(part), parts, nothing)
 
     def _dates_in(self, folder: Location) -> list[date]:
         names = (name.partition("=") for name in folder.names())

@@ -60,9 +60,9 @@ class VideoReader:
         ids = f"sequence(piece_start, least(piece_start + {piece_frames}, frames_present) - 1)"
         following = f"if(k + 1 < frames_present, {elapsed('k + 1')}, NULL)"
         frame = f"struct(k AS frame_id, {elapsed('k')} AS elapsed, {following} AS next)"
-        return probed.selectExpr("*", f"explode({starts}) AS piece_start").selectExpr(
-            *probed.columns, f"if(frames_present > 0, transform({ids}, k -> {frame}), NULL) AS frames"
-        )
+        frames = f"if(frames_present > 0, transform({ids}, k -> {frame}), NULL) AS frames"
+        pieces = probed.selectExpr("*", f"explode({starts}) AS piece_start")
+        return pieces.selectExpr(*probed.columns, frames)
 
     def read(self, pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row for each of the ``frames``, with ``frame_id``, ``elapsed`` and ``pixels``.
@@ -259,7 +259,9 @@ def _mp4_pieces(video: dict, piece_frames: int) -> Iterator[pa.Array]:
         ahead = index.frames(start, count + 1)
         following = pa.array([*ahead["elapsed"][1:].tolist(), None][:count], pa.int64())
         fields = [*(values[:count] for values in ahead.values()), following]
-        yield pa.ListArray.from_arrays([0, count], pa.StructArray.from_arrays(fields, type=_MP4_FRAME))
+        yield pa.ListArray.from_arrays(
+            [0, count], pa.StructArray.from_arrays(fields, type=_MP4_FRAME)
+        )
 
 
 def _mp4_payloads(video: dict) -> Iterator[bytes]:

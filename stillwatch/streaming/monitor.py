@@ -86,7 +86,8 @@ def _advance(rule: Rule, rows: Iterator[dict]) -> Iterator[dict]:
     final, newest = samples[:-1][np.diff(samples[:, 0] // MICROS) > 0], samples[-1]
     session = state["open"] and Session(**state["open"])
     progress = rule.advance(session, final[:, 0], final[:, -1], now=newest[0])
-    closed, counted_before = progress.closed_columns(), np.frombuffer(state["newest"], np.int64)[-1:]
+    closed = progress.closed_columns()
+    counted_before = np.frombuffer(state["newest"], np.int64)[-1:]
     yield {
         "camera_id": rows[0]["camera_id"],
         "reached": newest[0] // MICROS,

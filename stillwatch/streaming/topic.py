@@ -129,7 +129,9 @@ def _put_out(job: LiveJob, tallied: DataFrame, rule: str, announce: Listener | N
     received = F.coalesce(F.sum("events_received"), F.lit(0)).alias("events_received")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        closed = with_session_id(batch.where("start_time IS NOT NULL").drop("events_received"), rule)
+        closed = with_session_id(
+            batch.where("start_time IS NOT NULL").drop("events_received"), rule
+        )
         counts = batch.agg(received, *closed_session_counters())
         stored, _ = side_by_side(
             partial(job.log("sessions").write, closed, batch_id),
@@ -180,5 +182,7 @@ def publish_job(
     """Publish the frames of each arriving video exactly once, to the tables of a `Publisher`."""
     job = LiveJob(videos.sparkSession, output)
     publisher = Publisher(job.spark, output, reader, send)
-    job.add("publish", videos.writeStream.foreachBatch(lambda batch, _: publisher.publish_new(batch)))
+    job.add(
+        "publish", videos.writeStream.foreachBatch(lambda batch, _: publisher.publish_new(batch))
+    )
     return job

@@ -91,7 +91,9 @@ def mp4(payloads, wide=False):
             _table(b"stts", 2, 5, 80, 3, 80),
             _table(b"stsc", 2, 1, 3, 1, 3, 2, 1),
             _table(b"stsz", 0, 8, *map(len, payloads)),
-            _box(b"co64", struct.pack(">4Q", 3, *offsets)) if wide else _table(b"stco", 3, *offsets),
+            _box(b"co64", struct.pack(">4Q", 3, *offsets)) if wide else _table(
+                b"stco", 3, *offsets
+            ),
         )
 
     chunks = [b"sound" + b"".join(payloads[first : first + 3]) for first in (0, 3, 6)]

@@ -213,7 +213,9 @@ def test_uploaded_mp4_files_are_split_by_their_own_index(spark, fleet, tmp_path)
     probed = probe_videos(listing, reader)
     frames = rows_of(extract_frames(probed, reader, piece_frames=7).where("frame_id IS NOT NULL"))
     for own in brute_force.grouped(frames, "video_id"):
-        content = next(row["file_bytes"] for row in uploads if row["video_id"] == own[0]["video_id"])
+        content = next(
+            row["file_bytes"] for row in uploads if row["video_id"] == own[0]["video_id"]
+        )
         assert sorted(frame["frame_id"] for frame in own) == list(range(own[0]["frames_present"]))
         if b"jpeg" in content and own[0]["status"] == "ok":
             assert len(own) == content.count(b"\xff\xd8\xff")

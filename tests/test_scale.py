@@ -84,7 +84,11 @@ def test_only_long_videos_are_shuffled_and_samples_carry_the_small_background(sp
 
 @pytest.mark.parametrize(
     "plan",
-    [archive.pixel_capped_sessions, backgrounds.scene_changes, backgrounds.adaptive_background_motion],
+    [
+        archive.pixel_capped_sessions,
+        backgrounds.scene_changes,
+        backgrounds.adaptive_background_motion,
+    ],
 )
 def test_sampling_neither_sorts_nor_shuffles_colour_pixels(spark, fleet, plan):
     moves = steps(plan(spark, fleet), "(?:Sort|Exchange)")

@@ -140,7 +140,9 @@ def test_an_archive_batch_opens_only_its_own_dates(spark, tmp_path):
 def test_pruning_between_batches_frees_still_frames_outside_sessions(spark, tmp_path):
     flags = {0: 0, 10: 1, 11: 0, 12.2: 0, 12.5: 1, 13: 0, 500: None, DAY: 0}
     feed = Feed(spark, tmp_path, "frame_messages", topic.archive_job)
-    feed.deliver(*(record(n, message(s, movement=flag)) for n, (s, flag) in enumerate(flags.items())))
+    feed.deliver(
+        *(record(n, message(s, movement=flag)) for n, (s, flag) in enumerate(flags.items()))
+    )
     for deleted in (2, 0):
         report = FrameArchive(spark, f"{tmp_path}/out").prune(before=at(DAY).date())
         counts = report.orderBy("frame_date").drop("camera_id", "frame_date").collect()

@@ -190,7 +190,9 @@ def test_topic_motion_boxes(spark, data_dir, tmp_path):
 
     assert load(spark, f"{tmp_path}/skipped").count() == len(judged) - len(expected)
     boxes = rows_of(load(spark, f"{tmp_path}/boxes"))
-    drawn = {(row["camera_id"], row["ts"]): row for row in rows_of(load(spark, f"{tmp_path}/pictures"))}
+    drawn = {
+        (row["camera_id"], row["ts"]): row for row in rows_of(load(spark, f"{tmp_path}/pictures"))
+    }
     assert len(boxes) == sum(row["box_count"] for row in expected)
     assert len(drawn) == sum(row["box_count"] > 0 for row in expected)
     for box in boxes:
