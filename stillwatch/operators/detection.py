@@ -134,7 +134,10 @@ def _drawing(
 
 
 def detect_motion(
-    frames: DataFrame, backgrounds: Lookup, detector: Detector = DEFAULT_DETECTOR, draw: bool = False
+    frames: DataFrame,
+    backgrounds: Lookup,
+    detector: Detector = DEFAULT_DETECTOR,
+    draw: bool = False,
 ) -> DataFrame:
     """The whole detector: ``status``, ``changed_pixels``, ``movement`` and the large ``regions``.
 

@@ -1,4 +1,7 @@
-"""Standing jobs over a stream of frame-log entries, which carry the senders' motion flags."""
+"""Standing jobs over a stream of frame-log entries, which carry the senders' motion flags.
+
+Entries that come later than a job's ``lateness`` allows are listed in its table ``late``.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stillwatch.functions.times import HOUR, period_start
 from stillwatch.operators.metrics import count_capped, duration_statistics
@@ -14,7 +18,9 @@ from stillwatch.operators.sampling import CAMERA, moving_frames, sample_entries
 from stillwatch.sources.store import KeyedTable
 from stillwatch.streaming import sessions
 from stillwatch.streaming.counters import add_to_counters
+from stillwatch.streaming.intake import take_in
 from stillwatch.streaming.job import LiveJob
+from stillwatch.streaming.late import ENTRIES
 
 CONFIRM_SECONDS = 5
 
@@ -23,7 +29,8 @@ _CONFIRM_BLOCK_SECONDS = 30
 
 def _job_and_samples(entries: DataFrame, output: str, lateness: int) -> tuple[LiveJob, DataFrame]:
     job = LiveJob(entries.sparkSession, output)
-    return job, sample_entries(job.with_watermark(entries, lateness))
+    narrow = entries.select(*StructType.fromDDL(ENTRIES).names)
+    return job, sample_entries(take_in(job, narrow, lambda batch: batch, ENTRIES, lateness))
 
 
 def appending_job(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator
@@ -15,28 +14,27 @@ from pyspark.sql.types import StructType
 from stillwatch.runtime import cached, session_settings
 from stillwatch.sources.filesystem import Location
 from stillwatch.sources.store import LogTable, load
-from stillwatch.sources.watching import watch_files
-
-logger = logging.getLogger(__name__)
+from stillwatch.sources.watching import batch_bytes, watch_files
 
 END_OF_TIME_MICROS = 10**18
 STATE_PARTITIONS_SETTING = "spark.stillwatch.statePartitions"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-_STATE_DEFAULTS = {
+_QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Otherwise each partition reserves megabytes of disk, however little state it has.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.pollingDelay": "100ms",
 }
 
 
 class LiveJob:
     """Streaming queries that keep their tables and checkpoints under one output folder.
 
-    A job that is built again on the same folder resumes where it stopped. A query may read a
-    table that one added before it writes.
+    A job that is built again on the same folder resumes where it stopped. The first query reads
+    the input, and each other one a table that an earlier one writes.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -45,7 +43,9 @@ class LiveJob:
         self._folder = Location(spark.sparkContext, output)
         self._signals = self._folder / "signals"
         self._writers: dict[str, DataStreamWriter] = {}
-        self._queries: list[StreamingQuery] = []
+        self._first: list[StreamingQuery] = []
+        self._later: list[StreamingQuery] = []
+        self._bytes_passed_on = 0
         self._schemas: dict[str, StructType] = {}
 
     def with_watermark(self, frames: DataFrame, lateness: int, clock: str = "ts") -> DataFrame:
@@ -59,8 +59,11 @@ class LiveJob:
             raise ValueError(f"lateness cannot be negative, but is {lateness}")
         signals = str(self._signals.make_folder())
         markers = watch_files(self.spark, signals, "value string", "text", bounded=False)
+        # These must be nullable like the frames' own, or a batch without frames would give the
+        # state another schema.
         end = markers.selectExpr(
-            "'' AS camera_id", f"timestamp_micros({END_OF_TIME_MICROS}) AS {clock}"
+            "if(value = 'end', '', NULL) AS camera_id",
+            f"if(value = 'end', timestamp_micros({END_OF_TIME_MICROS}), NULL) AS {clock}",
         )
         marked = frames.unionByName(end, allowMissingColumns=True)
         return marked.withWatermark(clock, f"{lateness} seconds")
@@ -100,6 +103,19 @@ class LiveJob:
 
         self.add(name, rows.writeStream.outputMode(mode).foreachBatch(compute_and_handle))
 
+    def pass_on(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """From the first query, add to a log that later ones watch.
+
+        Those take all whole writes that have gathered. So that a backlog does not make theirs one
+        huge micro-batch, this waits for them whenever a batch's worth of bytes has been written.
+        """
+        log = self.log(table)
+        log.write(rows, batch_id)
+        self._bytes_passed_on += log.folder_of(batch_id).size()
+        if self._bytes_passed_on >= batch_bytes(self.spark):
+            _drain(self._later)
+            self._bytes_passed_on = 0
+
     def path(self, table: str) -> str:
         return f"{self.output}/{table}"
 
@@ -120,38 +136,35 @@ class LiveJob:
         until = None if seconds is None else time.monotonic() + seconds
         with self.running(every):
             while until is None or time.monotonic() < until:
-                if any(query.awaitTermination(0.5) for query in self._queries):
+                if any(query.awaitTermination(0.5) for query in self._first + self._later):
                     break
 
     @contextmanager
-    def running(self, every: int = 0) -> Iterator[None]:
+    def running(self, every: int = 0, only_backlog: bool = False) -> Iterator[None]:
         """Have all queries run for the length of a block."""
+        paced = {"processingTime": f"{every} seconds"}
+        first, *later = self._writers.values()
         self._wake()
         try:
-            for writer in self._writers.values():
-                self._queries.append(self._start(writer.trigger(processingTime=f"{every} seconds")))
+            for writer in later:
+                self._later.append(self._start(writer.trigger(**paced)))
+            trigger = {"availableNow": True} if only_backlog else paced
+            self._first.append(self._start(first.trigger(**trigger)))
             yield
         finally:
-            while self._queries:
-                query = self._queries.pop(0)
+            for query in self._first + self._later:
                 query.stop()
-                _warn_of_late_rows(query)
+            self._first, self._later = [], []
 
     def drain(self) -> None:
         """While `running`, wait until all input has passed through all queries."""
-        for query in self._queries:
-            query.processAllAvailable()
+        _drain(self._first + self._later)
 
     def catch_up(self) -> None:
         """Process all input that has arrived, in bounded batches, then stop. Sessions stay open."""
-        self._wake()
-        for writer in self._writers.values():
-            query = self._start(writer.trigger(availableNow=True))
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
-            _warn_of_late_rows(query)
+        with self.running(only_backlog=True):
+            self._first[0].awaitTermination()
+            _drain(self._later)
 
     def end_input(self) -> None:
         """Declare that no input will follow what the next micro-batch reads."""
@@ -174,7 +187,7 @@ class LiveJob:
             self._signals.add_file(f"wake-{uuid.uuid4().hex}", b"")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        settings = {key: self.spark.conf.get(key, value) for key, value in _QUERY_DEFAULTS.items()}
         # Every state partition costs a task and a commit in each micro-batch, however empty.
         cores = str(self.spark.sparkContext.defaultParallelism)
         partitions = self.spark.conf.get(STATE_PARTITIONS_SETTING, cores)
@@ -185,7 +198,6 @@ class LiveJob:
             return writer.start()
 
 
-def _warn_of_late_rows(query: StreamingQuery) -> None:
-    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-        logger.warning("%d samples came later than the allowed lateness and were dropped", dropped)
+def _drain(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()

@@ -32,7 +32,7 @@ from stillwatch.streaming.sessions import as_capped_sessions
 logger = logging.getLogger(__name__)
 
 _CLOCKS = "camera_id string, reached bigint, last_arrival timestamp, last_entry bigint"
-_ENTRIES = "camera_id string, ts timestamp, frame_id bigint, entry_id bigint, movement boolean"
+ENTRIES = "camera_id string, ts timestamp, frame_id bigint, entry_id bigint, movement boolean"
 
 
 def late_frames_job(entries: DataFrame, output: str) -> LiveJob:
@@ -52,7 +52,7 @@ def on_time_sessions_job(
     require_positive(gap=gap, max_duration=max_duration)
     job = LiveJob(entries.sparkSession, output)
     _divert_late_entries(job, entries, keep=sample_entries)
-    packs = pack_samples(job.log("on_time").watch(_ENTRIES), *ENTRY_TIES)
+    packs = pack_samples(job.log("on_time").watch(ENTRIES), *ENTRY_TIES)
     # This clock stands still, so the watermark moves only when the input ends.
     packs = packs.withColumn("clock", F.timestamp_seconds(F.lit(1)))
     closed = (
@@ -86,7 +86,7 @@ def _divert_late_entries(
     A stateful operator would send all entries of a camera to one task. With the clocks in a
     table, a micro-batch can be split by time as well.
     """
-    late, on_time = job.log("late"), job.log("on_time")
+    late = job.log("late")
     clocks = KeyedTable(job.spark, job.path("clocks"), CAMERA)
 
     def split(batch: DataFrame, batch_id: int) -> None:
@@ -104,7 +104,7 @@ def _divert_late_entries(
             punctual = judged.where("seconds_behind = 0").drop("seconds_behind")
             side_by_side(
                 partial(late.write, judged.where("seconds_behind > 0"), batch_id),
-                partial(on_time.write, keep(punctual), batch_id),
+                partial(job.pass_on, "on_time", keep(punctual), batch_id),
                 partial(clocks.write, _advanced(before, judged), batch_id),
             )
 

@@ -14,26 +14,26 @@ from stillwatch.jobs.archive import FrameArchive
 from stillwatch.jobs.footage import Publisher
 from stillwatch.operators import detection, messages
 from stillwatch.operators.footage import EMBEDDED
+from stillwatch.operators.messages import sifted_rejects, sifted_samples
 from stillwatch.operators.metrics import closed_session_counters
 from stillwatch.operators.sampling import MESSAGE_TIES, sample_latest
 from stillwatch.operators.sessions import GAP, MAX_DURATION, TIMEOUT, with_session_id
-from stillwatch.runtime import cached, side_by_side
+from stillwatch.runtime import side_by_side
 from stillwatch.sources.store import SnapshotTable
 from stillwatch.sources.videos import VideoReader
 from stillwatch.streaming import sessions
 from stillwatch.streaming.counters import add_to_counters
+from stillwatch.streaming.intake import Step, intake_counts, take_in
 from stillwatch.streaming.job import LiveJob
 
 logger = logging.getLogger(__name__)
 
-Step = Callable[[DataFrame], DataFrame]
 Listener = Callable[[DataFrame], None]
 
 _FRAMES = (
     "camera_id string, ts timestamp, frame_id bigint, partition_no int, log_offset bigint, "
     "movement boolean, status string"
 )
-_INTAKE = "rejected bigint, late_samples bigint, second_max bigint"
 
 
 def flag_sessions_job(
@@ -56,7 +56,7 @@ def flag_sessions_job(
     def sift(batch: DataFrame) -> DataFrame:
         return messages.sift_records(batch, "movement").withColumn("status", F.lit(detection.OK))
 
-    samples = _take_in(job, records, sift, lateness)
+    samples = _final_samples(job, records, sift, lateness)
     _put_out(job, sessions.capped_sessions(samples, gap, max_duration, True), "capped", announce)
     return job
 
@@ -84,44 +84,20 @@ def detector_sessions_job(
         judge = partial(detection.judge_frames, backgrounds=by_camera, detector=detector)
         return messages.sift_records(batch, "payload", then=judge)
 
-    samples = _take_in(job, records, sift, lateness, skipped=detection.skipped_samples)
+    def skipped(sifted: DataFrame) -> DataFrame:
+        return detection.skipped_samples(sifted_samples(sifted))
+
+    samples = _final_samples(job, records, sift, lateness, skipped=skipped)
     _put_out(job, sessions.run_sessions(samples, timeout, tally=True), "run", announce)
     return job
 
 
-def _take_in(
-    job: LiveJob, records: DataFrame, sift: Step, lateness: int, **from_samples: Step
+def _final_samples(
+    job: LiveJob, records: DataFrame, sift: Step, lateness: int, **tables: Step
 ) -> DataFrame:
-    """Parse each record once, into ``rejects``, ``late`` or ``frames``; return the final samples.
-
-    Samples are set aside here by the very watermark that Spark derives from the earlier batches,
-    so that none is dropped unseen. ``from_samples`` names further tables to make of each batch.
-    """
-    intake = SnapshotTable(job.spark, job.path("intake"))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        before = intake.read(before=batch_id, schema=_INTAKE).first()
-        behind = F.lit(before and before.second_max) - F.unix_seconds("ts")
-        is_late = F.coalesce(behind > lateness, F.lit(False))
-        with cached(sift(batch)) as sifted:
-            samples = messages.sifted_samples(sifted)
-            tables = {
-                "frames": samples.where(~is_late),
-                "late": samples.where(is_late).withColumn("seconds_behind", behind),
-                "rejects": messages.sifted_rejects(sifted),
-                **{name: make(samples) for name, make in from_samples.items()},
-            }
-            counts = sifted.agg(
-                F.count_if(F.isnull("ts")).alias("rejected"),
-                F.count_if(is_late).alias("late_samples"),
-                F.max(F.unix_seconds("ts")).alias("second_max"),
-            )
-            writes = (partial(job.log(name).write, rows, batch_id) for name, rows in tables.items())
-            side_by_side(*writes, partial(add_to_counters, intake, counts, batch_id))
-
-    job.add("intake", records.writeStream.foreachBatch(store))
-    thinned = job.with_watermark(job.log("frames").watch(_FRAMES), lateness)
-    return sample_latest(thinned, MESSAGE_TIES).where(detection.is_ok())
+    """Parse each record once, and keep the usable samples that the watermark has passed."""
+    frames = take_in(job, records, sift, _FRAMES, lateness, rejects=sifted_rejects, **tables)
+    return sample_latest(frames, MESSAGE_TIES).where(detection.is_ok())
 
 
 def _put_out(job: LiveJob, tallied: DataFrame, rule: str, announce: Listener | None) -> None:
@@ -145,11 +121,9 @@ def _put_out(job: LiveJob, tallied: DataFrame, rule: str, announce: Listener | N
 
 def report_sessions(job: LiveJob) -> dict:
     """Log and return the counters and duration statistics of a session job so far."""
-    intake = SnapshotTable(job.spark, job.path("intake")).read(schema=_INTAKE).first()
-    losses = {name: intake[name] if intake else 0 for name in ("rejected", "late_samples")}
-    report = job.table("metrics").first().asDict() | losses
-    level = logging.WARNING if report["late_samples"] else logging.INFO
-    logger.log(level, "sessions in %s: %s", job.output, report)
+    metrics = SnapshotTable(job.spark, job.path("metrics"))
+    report = intake_counts(job) | (metrics.read().first().asDict() if metrics.versions() else {})
+    logger.info("sessions in %s: %s", job.output, report)
     return report
 
 

@@ -1,6 +1,7 @@
 """When the standing jobs emit, and what they do about late frames, cuts, stops and failures."""
 
 import os
+import re
 import time
 from functools import partial
 from itertools import count
@@ -73,7 +74,8 @@ def test_sessions_close_on_a_still_frame_on_a_timer_and_at_the_end(spark, tmp_pa
 
     job = feed.deliver(entry(4, 6), entry(5, 25), entry(6, 55, True, "yard"))
     assert spans(job)[1:] == [(5, 2, "Inactivity")]
-    assert "1 samples came later than the allowed lateness" in caplog.text
+    assert "1 frames came too late" in caplog.text
+    assert job.table("late").select("entry_id", "seconds_behind").collect() == [(4, 14)]
 
     job.finish()
     assert spans(job)[2:] == [(55, 1, "Inactivity")]
@@ -128,6 +130,20 @@ def test_a_backlog_with_old_files_runs_in_bounded_batches(spark, tmp_path):
     assert dict(job.table("archive").select("log_offset", "copies").collect()) == {1: 1, 2: 1, 3: 2}
 
 
+def test_a_backlog_reaches_the_session_state_in_bounded_batches_too(spark, tmp_path):
+    build = partial(fleet.appending_job, table="sessions", operator=sessions.gap_sessions)
+    feed = Feed(spark, tmp_path, "frame_log", build)
+    for number in range(3):
+        feed.put([entry(n, 10 * n) for n in range(5 * number, 5 * number + 5)])
+        os.utime(feed.inbox / f"{number}.parquet", (0, time.time() + number))
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        (job := feed.job()).finish()
+    assert job.table("sessions").select("duration", "events_processed").collect() == [(140, 15)]
+    batches = (tmp_path / "out/checkpoints/sessions/sources").glob("*/[0-9]*")
+    writes = [set(re.findall(r"version=\d+", batch.read_text())) for batch in batches]
+    assert sorted(map(len, filter(None, writes))) == [1, 1, 1]
+
+
 def test_an_archive_batch_opens_only_its_own_dates(spark, tmp_path):
     feed = Feed(spark, tmp_path, "frame_messages", topic.archive_job)
     feed.deliver(record(0, message(0)), record(1, message(DAY)))
@@ -164,7 +180,7 @@ def test_frames_that_a_fast_clock_makes_late_are_listed_and_counted_live(spark,
         job.drain()
         report = topic.report_sessions(job)
     assert sorted(row.log_offset for row in job.table("late").collect()) == [*range(5, 21), 3_589]
-    expected = {"late_samples": 17, "events_received": 7, "events_processed": 5, "duration_mean": 4}
+    expected = {"late_frames": 17, "events_received": 7, "events_processed": 5, "duration_mean": 4}
     assert pick(report, *expected) == expected
 
 
