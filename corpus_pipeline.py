@@ -6,6 +6,8 @@ the last return documents with the columns that they came with.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stillwatch.llm.exact_dedup import drop_exact_duplicates
@@ -13,7 +15,8 @@ from stillwatch.llm.language import keep_languages, train_language_model
 from stillwatch.llm.plans import default_vocabulary, packing_report, read_corpus
 from stillwatch.llm.quality_rules import apply_quality_rules
 from stillwatch.llm.simhash import drop_near_duplicates
-from stillwatch.runtime import materialize
+from stillwatch.runtime import output_folder
+from stillwatch.sources.filesystem import Location, draft_name
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +25,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not clearly in one of the languages that the corpus is tagged with."""
+    """Drop documents that are not clearly in a language that the corpus is tagged with."""
     return keep_languages(docs, train_language_model(docs))
 
 
@@ -50,9 +53,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``<sf_dir>/documents.parquet``, storing each result for the next."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``<sf_dir>/documents.parquet`` and return the last one's result.
+
+    Each result is stored for the next stage, in a table under ``output`` that is named after its
+    own. A stage that has been stored there is not run again, so a failed run can be resumed.
+    """
+    docs, output = read_corpus(spark, sf_dir, "documents"), output_folder(spark, output)
+    for name, stage in STAGES:
+        table = Location(spark.sparkContext, f"{output}/{name}")
+        if not table.exists():
+            draft = Location(spark.sparkContext, f"{output}/{draft_name()}")
+            stage(spark, docs, sf_dir).write.parquet(str(draft))
+            draft.move_to(table)
+        docs = spark.read.parquet(str(table))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate and pack a table of documents.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    args = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    run(builder.getOrCreate(), args.data, args.output).show()
+
+
+if __name__ == "__main__":
+    main()

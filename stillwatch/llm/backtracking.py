@@ -51,7 +51,8 @@ class BacktrackingEncoder:
         for end, (reach, token) in self._automaton.iter(data):
             longest[end - reach] = token
 
-        lengths, shorter, compatible, stride = self._lengths, self._shorter, self._compatible, self._ids
+        lengths, shorter = self._lengths, self._shorter
+        compatible, stride = self._compatible, self._ids
         ids, at, token = [], 0, longest[0]
         while at < size:
             if token < 0:

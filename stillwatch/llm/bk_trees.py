@@ -46,7 +46,7 @@ class BkForest(NamedTuple):
         return cls(mask, np.concatenate(nodes), np.concatenate(edges))
 
     def search(self, queries: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Indexes of queries, and of the nodes of their trees within the radius, in bounded lots."""
+        """Indexes of queries and of their trees' nodes within the radius, in bounded lots."""
         keys = self.nodes[: len(self.nodes) - len(self.edges)] & np.uint64(self.mask)
         wanted = queries & np.uint64(self.mask)
         query = np.flatnonzero(np.isin(wanted, keys))

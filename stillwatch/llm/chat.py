@@ -146,7 +146,9 @@ def _render(repair: RoleRepair, template: ChatTemplate, rows: Iterator[dict]) ->
         "text": "".join(transcript.pieces) + ("" if first.get("after") else template.closing),
         "spans": transcript.spans,
         "n_turns": len(turns),
-        **{f"n_{kind}": sum(kind in a for a in actions) for kind in ("merged", "relabelled", "inserted")},
+        "n_merged": sum("merged" in action for action in actions),
+        "n_relabelled": sum("relabelled" in action for action in actions),
+        "n_inserted": actions.count("inserted"),
         "repair_cost": sum(move.cost for move in moves) + repair.rules.insert * len(closing),
     }
 

@@ -36,7 +36,8 @@ CLUTTER_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo "
     "comment comments commentlist disqus replies reply respond discussion "
     "cookie cookies consent gdpr notice popup modal dialog alert alertdialog newsletter subscribe "
-    "signup login share sharing social related recommended breadcrumb breadcrumbs pagination".split()
+    "signup login share sharing social related recommended "
+    "breadcrumb breadcrumbs pagination".split()
 )
 # These do too, but are also found on wrappers around the whole article.
 LAYOUT_WORDS = frozenset(

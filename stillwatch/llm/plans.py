@@ -20,12 +20,15 @@ from stillwatch.llm.quality_rules import check_quality
 from stillwatch.llm.simhash import near_duplicate_groups
 from stillwatch.llm.site_templates import extract_main_text
 from stillwatch.llm.vocabulary import Vocabulary, load_vocabulary
-from stillwatch.runtime import apply_defaults, output_folder
+from stillwatch.runtime import WIDE_ROW_DEFAULTS, apply_defaults, output_folder
+from stillwatch.sources.filesystem import Location
 from stillwatch.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 GOOD_SCORE = 0.7
 
+_ROW_GROUP_BYTES = 2**27
+
 EXACT_DUPLICATES_SQL = r"""
 WITH normal AS (
     SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text
@@ -42,9 +45,16 @@ WINDOW equal AS (PARTITION BY text)
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, with whatever columns it has."""
-    apply_defaults(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    """The table ``<data_dir>/<name>.parquet``, with whatever columns it has.
+
+    A lone file that is no larger than a row group cannot be split, so its rows are dealt out.
+    """
+    apply_defaults(spark, WIDE_ROW_DEFAULTS)
+    table = Location(spark.sparkContext, table_path(data_dir, name))
+    rows = spark.read.parquet(str(table))
+    if table.is_file() and table.size() <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def default_vocabulary(path: str | None = None) -> Vocabulary:
@@ -120,7 +130,7 @@ def packing_report(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream all documents through the deduplication, and say for each which copy stays."""
-    apply_defaults(spark)
+    apply_defaults(spark, WIDE_ROW_DEFAULTS)
     deduplication = ExactDeduplication(spark, table_path(data_dir, "documents"), output)
     deduplication.job.catch_up()
     digest = F.lower(F.hex("digest")).alias("text_sha256")

@@ -65,8 +65,9 @@ class RoleRepair:
         self.rules = rules
         self.states = tuple(rules.legal)
         self._bridges = {state: self._shortest_paths(state) for state in self.states}
-        self._moves = {pair: self._options(*pair) for pair in product(self.states, [*self.states, None])}
-        self.closing_costs = {state: rules.insert * len(self.closing(state)) for state in self.states}
+        situations = product(self.states, [*self.states, None])
+        self._moves = {situation: self._options(*situation) for situation in situations}
+        self.closing_costs = {s: rules.insert * len(self.closing(s)) for s in self.states}
 
     def known_role(self, name: str | None) -> str | None:
         name = (name or "").strip().lower()
@@ -75,7 +76,8 @@ class RoleRepair:
 
     def closing(self, state: str) -> tuple[str, ...]:
         """The fewest empty messages that end a conversation legally."""
-        return min((p for end, p in self._bridges[state].items() if end in self.rules.final), key=len)
+        paths = self._bridges[state]
+        return min((paths[end] for end in self.rules.final if end in paths), key=len)
 
     def costs_ahead(self, roles: Sequence[str | None], after: Costs) -> list[Costs]:
         """Before each turn and after the last: the least cost from each state to the end."""

@@ -129,8 +129,8 @@ def near_links(
             ]
             nodes = pa.array([f.nodes.view(np.int64) for f in forests], pa.list_(pa.int64()))
             edges = pa.array([f.edges for f in forests], pa.list_(pa.int32()))
-            columns = {"shard": batch["shard"], "part": batch["part"], "nodes": nodes, "edges": edges}
-            yield pa.record_batch(columns)
+            places = batch.select(["shard", "part"])
+            yield places.append_column("nodes", nodes).append_column("edges", edges)
 
     def search_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,9 +206,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, shard_size:
 
     hashed = block_udf(fingerprint, "bigint")("text").alias("fingerprint")
     rows = materialize(docs.select(_identity().alias("identity"), hashed))
-    distinct = materialize(
-        rows.groupBy("fingerprint").agg(F.min("identity").alias("first"), F.count("*").alias("rows"))
-    )
+    totals = F.min("identity").alias("first"), F.count("*").alias("rows")
+    distinct = materialize(rows.groupBy("fingerprint").agg(*totals))
     links = near_links(distinct, max_distance, shard_size)
     nodes = materialize(with_component(distinct.withColumnRenamed("fingerprint", "node"), links))
     leaders = materialize(

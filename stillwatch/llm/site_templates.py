@@ -72,12 +72,13 @@ def extract_main_text(
     )
     subtrees = parsed.selectExpr("host", "content", "hashes AS parts")
     recurring = recurring_parts(subtrees, around_article.pages, around_article.share)
-    certain = (F.col("documents") >= within_article.pages) & (F.col("share") >= within_article.share)
+    certain = F.expr(f"documents >= {within_article.pages} AND share >= {within_article.share}")
     templates = recurring.groupBy("host").agg(
         F.collect_list("part").alias("likely"),
         F.collect_list(F.when(certain, F.col("part"))).alias("certain"),
     )
-    found = (F.array_intersect(kind, "hashes") for kind in ("likely", "certain"))
+    lists = (F.coalesce(kind, F.array()) for kind in ("likely", "certain"))
+    found = (F.array_intersect(listed, "hashes") for listed in lists)
     strip = F.arrow_udf(_strip_templates, "text string, template_blocks int")
     return (
         Lookup(templates, "host")
@@ -89,7 +90,7 @@ def extract_main_text(
 
 def _strip_templates(*columns: pa.Array) -> pa.Array:
     rows = zip(*(column.to_pylist() for column in columns))
-    results = [main_text(Page(*page), likely or (), certain or ()) for likely, certain, *page in rows]
+    results = [main_text(Page(*page), likely, certain) for likely, certain, *page in rows]
     return pa.array(results, pa.struct({"text": pa.string(), "template_blocks": pa.int32()}))
 
 

@@ -29,7 +29,9 @@ from stillwatch.sources.filesystem import Location, create_in_task, open_in_task
 FILE_BYTES = 10**9
 
 # Fixed parts of the records that are written.
-HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "X-Page-ID"
 
@@ -58,8 +60,8 @@ def write_archives(
     missing ``url`` becomes the record's own id. Each record is a gzip member. A file appears only
     when whole, and the result lists only the files of tasks that succeeded.
     """
-    run = uuid.uuid4()
-    target = Location(pages.sparkSession.sparkContext, f"{folder}/{run.hex}").make_folder().qualified()
+    run, context = uuid.uuid4(), pages.sparkSession.sparkContext
+    target = Location(context, f"{folder}/{run.hex}").make_folder().qualified()
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,4 +197,5 @@ def resolve_revisits(entries: DataFrame) -> DataFrame:
         .dropDuplicates(["refers_to_record"])
     )
     lookup = Lookup(originals, "refers_to_record", narrow_facts=True)
-    return stored.unionByName(lookup.join(revisits.drop(*payload), "left"), allowMissingColumns=True)
+    resolved = lookup.join(revisits.drop(*payload), "left")
+    return stored.unionByName(resolved, allowMissingColumns=True)

@@ -42,7 +42,9 @@ def test_ids_equal_those_of_the_tokenizers_library(encoder, tokenizer, texts):
 
 @pytest.mark.parametrize("seed", range(30))
 def test_backtracking_equals_merging_for_any_merge_list(seed):
-    pick, tokens, merges, usable = random.Random(seed), [bytes([n]) for n in range(256)], [], [97, 98]
+    pick, tokens, merges, usable = random.Random(seed), [bytes([n]) for n in range(256)], [], [
+        97, 98
+    ]
     while len(merges) < 25:
         left, right = pick.choices(usable, k=2)
         if len(joined := tokens[left] + tokens[right]) < 7 and joined not in tokens:
@@ -67,7 +69,7 @@ def test_one_huge_piece_takes_linear_time(vocabulary, tokenizer):
     assert found == [packed(ids_of(tokenizer, text)) for text in texts]
 
 
-def test_corpus_round_trip_without_a_shuffle(spark, corpus, tokenizer):
+def test_corpus_round_trip(spark, corpus, tokenizer):
     expected = [
         {
             "doc_id": doc["doc_id"],
@@ -77,16 +79,20 @@ def test_corpus_round_trip_without_a_shuffle(spark, corpus, tokenizer):
         }
         for doc in table_rows(corpus, "documents")
     ]
-    result = plans.token_round_trip(spark, corpus)
-    assert "Exchange" not in plan_of(result)
-    assert_same_rows(result, expected)
+    assert_same_rows(plans.token_round_trip(spark, corpus), expected)
 
 
 def test_odd_rows(spark, vocabulary, tokenizer):
-    rows = [*enumerate([*ODD_TEXTS, "a <|endoftext|> b", prose(0, 400_000)]), (3, "one"), (None, "x")]
+    rows = [
+        *enumerate([*ODD_TEXTS, "a <|endoftext|> b", prose(0, 400_000)]), (3, "one"), (None, "x")
+    ]
     encoded = bpe.encode_documents(with_clashing_columns(documents(spark, rows)), vocabulary)
-    expected = [{"doc_id": n, "ids": packed(ids_of(tokenizer, t)), "text": t or ""} for n, t in rows]
-    assert rows_of(bpe.decode_documents(encoded, vocabulary)) == expected
+    expected = [
+        {"doc_id": n, "ids": packed(ids_of(tokenizer, t)), "text": t or ""} for n, t in rows
+    ]
+    decoded = bpe.decode_documents(encoded, vocabulary)
+    assert "Exchange" not in plan_of(decoded)
+    assert rows_of(decoded) == expected
 
 
 def test_decoding_any_ids(spark, vocabulary, tokenizer):

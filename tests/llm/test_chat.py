@@ -44,7 +44,8 @@ def test_repairs_are_legal_and_cheapest(rules):
         closing = repair.closing(moves[-1].role)
         spoken = [r for move in moves for r in (*move.inserted, *[move.role] * (not move.merges))]
         spoken = [START, *spoken, *closing]
-        assert all(b in LEGAL_TURNS[a] for a, b in zip(spoken, spoken[1:])) and spoken[-1] == "assistant"
+        assert all(b in LEGAL_TURNS[a] for a, b in zip(spoken, spoken[1:]))
+        assert spoken[-1] == "assistant"
         assert sum(m.cost for m in moves) + rules.insert * len(closing) == cheapest(roles, rules)
 
 
@@ -57,7 +58,11 @@ def test_each_kind_of_repair(spark):
         "user system user assistant": ("user(0)assistant(1)user(2)assistant(3)", 4),
         "user narrator": ("user(0)assistant(1)", 1),
     }
-    rows = [(c, n, role, str(n)) for c, roles in enumerate(cases) for n, role in enumerate(roles.split())]
+    rows = [
+        (conv_id, turn, role, str(turn))
+        for conv_id, roles in enumerate(cases)
+        for turn, role in enumerate(roles.split())
+    ]
     found = formatted(spark, rows)
     assert [(row["text"], row["repair_cost"]) for row in found] == list(cases.values())
     counts = [(row["n_merged"], row["n_inserted"], row["n_relabelled"]) for row in found]
@@ -81,7 +86,12 @@ def test_corpus_keeps_every_turn_in_order(spark, corpus):
 
 def test_odd_rows(spark):
     essay = "🙂" * 1_000_000
-    rows = [(1, None, "assistant", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a")]
+    rows = [
+        (1, None, "assistant", "last"),
+        (1, 5, "user", "b"),
+        (1, 5, "user", "a"),
+        (1, 5, "user", "a"),
+    ]
     rows += [(2, 0, None, None), (2, 1, None, essay), (None, None, None, None)]
     texts = [row["text"] for row in formatted(spark, rows)]
     assert texts == ["user(a+b)assistant(last)", f"user()assistant({essay})", "user()assistant()"]

@@ -75,7 +75,8 @@ def test_a_stored_table_is_read_in_place_but_a_filter_on_it_is_heeded(spark):
     kept = drop_exact_duplicates(stored)
     assert set(stored.inputFiles()) <= set(kept.inputFiles())
     assert [row["doc_id"] for row in rows_of(kept)] == [0]
-    assert [row["doc_id"] for row in rows_of(drop_exact_duplicates(stored.where("doc_id > 0")))] == [1]
+    kept = drop_exact_duplicates(stored.where("doc_id > 0"))
+    assert [row["doc_id"] for row in rows_of(kept)] == [1]
 
 
 def test_empty_table(spark):

@@ -69,8 +69,12 @@ def test_odd_rows(spark, vocabulary, tokenizer):
 
 
 def test_one_length_for_most_pieces(spark, either_join):
-    pieces = spark.range(6000).selectExpr("id AS doc_id", "0L AS start", "if(id % 9 = 0, 3, 5) AS length")
-    packed = rows_of(pack_pieces(with_clashing_columns(pieces).withColumn("offset", F.lit("old")), 16))
+    pieces = spark.range(6000).selectExpr(
+        "id AS doc_id", "0L AS start", "if(id % 9 = 0, 3, 5) AS length"
+    )
+    packed = rows_of(
+        pack_pieces(with_clashing_columns(pieces).withColumn("offset", F.lit("old")), 16)
+    )
     assert len(packed) == 6000 and {row["position"] for row in packed} == {"extra"}
     assert max(sequence_lengths(packed)) <= 16
 
@@ -87,7 +91,8 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     ids = [list(range(1, 13)), [21, 22, 23]]
     rows = [(n, np.array(own, "<u4").tobytes()) for n, own in enumerate(ids)]
     pieces = pack_pieces(cut_pieces(frame_of(spark, rows, "doc_id bigint, ids binary"), 8), 8)
-    found = [np.frombuffer(row["ids"], "<u4").tolist() for row in rows_of(assemble_sequences(pieces, 8, 99))]
+    sequences = rows_of(assemble_sequences(pieces, 8, pad_id=99))
+    found = [np.frombuffer(row["ids"], "<u4").tolist() for row in sequences]
     assert sorted(found) == [ids[0][:8], [9, 10, 11, 12, 0, 99, 99, 99], [21, 22, 23, 0]]
 
 

@@ -31,8 +31,15 @@ def test_each_stage_removes_what_it_should(spark, tokenizer):
     assert_packed(rows_of(packing(spark, docs, "unused")), rows_of(docs), tokenizer)
 
 
-def test_most_of_the_corpus_is_packed(spark, corpus):
-    assert 750 < corpus_pipeline.run(spark, corpus).where("start = 0").count() < 900
+def test_most_of_the_corpus_is_packed_and_no_stored_stage_runs_again(
+    spark, corpus, tmp_path, monkeypatch
+):
+    packed = corpus_pipeline.run(spark, corpus, str(tmp_path))
+    assert 750 < packed.where("start = 0").count() < 900
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES]
+    )
+    assert corpus_pipeline.run(spark, corpus, str(tmp_path)).count() == packed.count()
 
 
 def test_empty_table(spark, tmp_path):

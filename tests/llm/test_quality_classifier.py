@@ -8,7 +8,11 @@ import pytest
 
 from stillwatch.llm import plans
 from stillwatch.llm.boosting import Boosting, fit_forest
-from stillwatch.llm.quality_classifier import classify_quality, measure_documents, train_quality_model
+from stillwatch.llm.quality_classifier import (
+    classify_quality,
+    measure_documents,
+    train_quality_model,
+)
 from stillwatch.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame_of, rows_of, table_rows
@@ -80,7 +84,9 @@ def test_statistics_match_plain_counting_whatever_the_batch():
 def test_odd_rows(spark):
     good, bad = [prose(n, 80) for n in range(20)], [f"buy{n} " * 80 for n in range(20)]
     rows = [*enumerate([*good, *bad, *ODD_TEXTS, "buy " * 500_000]), (0, good[0]), (None, good[0])]
-    labels = [(n, int(n < 20)) for n in range(40)] + [(0, 1), (1, None), (None, 0), (999, 0), (41, 7)]
+    labels = [(n, int(n < 20)) for n in range(40)] + [
+        (0, 1), (1, None), (None, 0), (999, 0), (41, 7)
+    ]
     docs, labels = documents(spark, rows), frame_of(spark, labels, LABELS)
     found = rows_of(classify_quality(with_clashing_columns(docs), with_clashing_columns(labels)))
     score = {row["doc_id"]: row["score"] for row in found}
@@ -98,4 +104,6 @@ def test_training_rows_are_bounded(spark):
 def test_without_labels_or_documents(spark):
     nothing = frame_of(spark, [], LABELS)
     assert rows_of(classify_quality(documents(spark, []), nothing)) == []
-    assert rows_of(classify_quality(documents(spark, ["a"]), nothing)) == [{"doc_id": 0, "score": 0.5}]
+    assert rows_of(classify_quality(documents(spark, ["a"]), nothing)) == [
+        {"doc_id": 0, "score": 0.5}
+    ]

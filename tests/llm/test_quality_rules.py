@@ -32,7 +32,9 @@ def brute_force(docs, rules=QualityRules()):
         words, lines = words_of(text), text.split("\n")
         windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
         seen = Counter(windows)
-        repeats = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
+        repeats = {
+            at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)
+        }
         worded = [line for line in lines if words_of(line)]
         limit = max(rules.line_documents, rules.line_share * len(texts[host]))
         removed = [line for line in lines if counts[host][normal(line)] >= limit]

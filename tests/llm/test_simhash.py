@@ -8,7 +8,12 @@ import xxhash
 
 from stillwatch.llm import plans
 from stillwatch.llm.bk_trees import BkForest
-from stillwatch.llm.simhash import block_masks, drop_near_duplicates, near_duplicate_groups, near_links
+from stillwatch.llm.simhash import (
+    block_masks,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    near_links,
+)
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, rows_of, table_rows
 
@@ -58,7 +63,9 @@ def test_trees_find_exactly_the_neighbours(radius, mask):
     queries = stored[::2] + [value ^ 0x30 for value in stored[::3]]
     forest = BkForest.build(np.array(stored + stored[:5], np.uint64), mask)
     lots = forest.search(np.array(queries, np.uint64), radius)
-    found = [(queries[q], int(forest.nodes[n])) for query, node in lots for q, n in zip(query, node)]
+    found = [
+        (queries[q], int(forest.nodes[n])) for query, node in lots for q, n in zip(query, node)
+    ]
     same_tree = ((q, s) for q in queries for s in stored if not (q ^ s) & mask)
     assert sorted(found) == sorted((q, s) for q, s in same_tree if (q ^ s).bit_count() <= radius)
 
@@ -96,7 +103,9 @@ def odd_documents(spark):
 
 def test_odd_rows_match_brute_force(spark, no_broadcasts):
     docs = odd_documents(spark)
-    found = [r | {"fingerprint": r["fingerprint"] % 2**64} for r in rows_of(near_duplicate_groups(docs))]
+    found = [
+        r | {"fingerprint": r["fingerprint"] % 2**64} for r in rows_of(near_duplicate_groups(docs))
+    ]
     assert_same_rows(found, list(brute_force(rows_of(docs))))
 
 

@@ -47,7 +47,8 @@ def test_only_recurrence_reveals_a_template_without_telling_markup(spark, either
         quote = "<p>A saying that some articles share.</p>" * (n < 4)
         return (
             f"<div class='x{n}'><div>Welcome to our site</div><div>Sign  up today</div></div>"
-            f"<div><p>Story {n} begins.</p>{quote}<div>Tell a friend</div><p>Story {n} ends.</p></div>"
+            f"<div><p>Story {n} begins.</p>{quote}<div>Tell a friend</div>"
+            f"<p>Story {n} ends.</p></div>"
             f"<div>Offer number {n % 3}</div>"
         )
 
@@ -62,7 +63,7 @@ def test_only_recurrence_reveals_a_template_without_telling_markup(spark, either
 
 def test_versions_of_one_article_are_not_taken_for_a_template(spark):
     def page(story, version):
-        return f"<div>Our site</div><div><h1>Title {story}</h1><p>Take {version}<p>End {story}</div>"
+        return f"<div>Menu</div><div><h1>Title {story}</h1><p>Take {version}<p>End {story}</div>"
 
     rows = [(n, "http://a.example", page(min(n, 6), n)) for n in range(10)]
     assert extracted(spark, rows)[9] == "Title 6 Take 9 End 6"
@@ -81,14 +82,26 @@ def test_versions_of_one_article_are_not_taken_for_a_template(spark):
         ("<article>a</article><div id=comments><article>a long comment</article></div>", "a"),
         ("<p>intro</p><main>lead<article>a</article></main>", "a"),
         ("<p>intro</p><div role=main>a<p hidden>b<p style='display: none'>c</div>", "a"),
-        ("<article><header><h1>Title</h1>by me</header>a<footer>tags</footer></article>", "Title a"),
-        ("<form><div class=sidebar-layout><h1>T</h1>story<div id=sidebar>s</div></div></form>", "T story"),
+        (
+            "<article><header><h1>Title</h1>by me</header>a<footer>tags</footer></article>",
+            "Title a",
+        ),
+        (
+            "<form><div class=sidebar-layout><h1>T</h1>story<div id=sidebar>s</div></div></form>",
+            "T story",
+        ),
         ("<body class=nav-open><div class='post has-comments tag-social'>a</div>", "a"),
-        ("<div><a href=/>Home</a> | <a href=/x>News</a></div><p>see <a href=/>this</a>", "see this"),
+        (
+            "<div><a href=/>Home</a> | <a href=/x>News</a></div><p>see <a href=/>this</a>",
+            "see this",
+        ),
         ("<table><tr><td>a<td>b<tr><td>c</table>d</div>e", "a b c de"),
         ("<div><h1>T</h1><p>a long story</div><div><p>reply</div>", "T a long story"),
         ("<div><h1>T</h1>by me</div><div>a long story</div>", "T by me a long story"),
-        ("<article><h1>T</h1>story<article>reply</article></article><article>x</article>", "T story"),
+        (
+            "<article><h1>T</h1>story<article>reply</article></article><article>x</article>",
+            "T story",
+        ),
         ("a<script>never closed", "a"),
         ("a<p class='cut", "a"),
     ],
@@ -114,7 +127,9 @@ def test_hostile_pages_take_linear_time(unit):
 
 
 def test_hosts(spark):
-    urls = ["HTTP://me:pw@A.example:8/x@y", "//a.example?q", "a.example/x", "ftp://[::1]:2/", "", None]
+    urls = [
+        "HTTP://me:pw@A.example:8/x@y", "//a.example?q", "a.example/x", "ftp://[::1]:2/", "", None
+    ]
     hosts = frame_of(spark, [(url,) for url in urls], "url string").select(host_of("url"))
     assert [host for (host,) in hosts.collect()] == [*["a.example"] * 3, "[::1]", "", ""]
 

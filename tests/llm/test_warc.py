@@ -36,7 +36,9 @@ def salvaged(data):
 
 
 def outline(data):
-    return [e.problem if isinstance(e, Gap) else int(e.fields["warc-record-id"]) for e in salvaged(data)]
+    return [
+        e.problem if isinstance(e, Gap) else int(e.fields["warc-record-id"]) for e in salvaged(data)
+    ]
 
 
 def expected_report(pages, min_revisit_bytes=0):
@@ -54,7 +56,10 @@ def expected_report(pages, min_revisit_bytes=0):
     [
         ([], []),
         ([record(0), member(1), gzip.compress(record(2) + record(3))], [0, 1, 2, 3]),
-        ([b"junk", member(0), GZIP_MAGIC * 9, b"WARC/1.0\r\n", member(1)], ["no_version_line", 0, "truncated", 1]),
+        (
+            [b"junk", member(0), GZIP_MAGIC * 9, b"WARC/1.0\r\n", member(1)],
+            ["no_version_line", 0, "truncated", 1],
+        ),
         ([member(0)[:-8], bytes(8), member(1), member(2)[:-1]], ["bad_gzip", 1, "truncated"]),
         ([record(0).replace(b"Length: ", b"Length: 99"), record(1)], ["truncated", 1]),
         ([record(0)[:-20], record(1)], ["bad_length", 1]),
@@ -63,7 +68,10 @@ def expected_report(pages, min_revisit_bytes=0):
         ([record(0, b"right").replace(b"right", b"wrong"), record(1)], ["bad_digest", 1]),
         ([gzip.compress(b"no record"), member(1)], ["no_version_line", 1]),
         ([record(0, record(7) + member(8)), record(1)], [0, 1]),
-        ([bytes(2**20 - 4), record(0), bytes(2**21), member(1)], ["no_version_line", 0, "no_version_line", 1]),
+        (
+            [bytes(2**20 - 4), record(0), bytes(2**21), member(1)],
+            ["no_version_line", 0, "no_version_line", 1],
+        ),
     ],
 )
 def test_kinds_of_damage(parts, expected):
@@ -92,11 +100,16 @@ def test_corpus_round_trip(spark, corpus):
 @pytest.mark.parametrize("min_revisit_bytes", [0, 5])
 def test_odd_rows_round_trip(spark, tmp_path, no_broadcasts, min_revisit_bytes):
     htmls = [None, "", "é漢", "é漢", "é漢", record(9).decode(), "\r\n\r\n", prose(0, 400_000)]
-    rows = [(n, "http://a.example/é b\r\nWARC-Type: x" if n % 2 else None, h) for n, h in enumerate(htmls)]
-    pages = with_clashing_columns(frame_of(spark, [*rows, rows[2], rows[4], (None, "", "é漢")], PAGES))
+    urls = [None, "http://a.example/é b\r\nWARC-Type: x"]
+    rows = [(n, urls[n % 2], html) for n, html in enumerate(htmls)]
+    pages = with_clashing_columns(
+        frame_of(spark, [*rows, rows[2], rows[4], (None, "", "é漢")], PAGES)
+    )
     files = warc.write_archives(pages, str(tmp_path), min_revisit_bytes)
     records = warc.resolve_revisits(warc.read_archives(files.union(files)))
-    assert_same_rows(records.select(*REPORTED), list(expected_report(rows_of(pages), min_revisit_bytes)))
+    assert_same_rows(
+        records.select(*REPORTED), list(expected_report(rows_of(pages), min_revisit_bytes))
+    )
     restored = {row["page_id"]: row["payload"].decode() for row in rows_of(records)}
     assert restored == {page["page_id"]: page["html"] or "" for page in rows_of(pages)}
 
@@ -114,7 +127,9 @@ def test_damaged_files_yield_their_other_records_and_a_log(spark, tmp_path):
     entries = warc.read_archives(files)
     gap = {"path": victim.path, "offset": victim.offset, "length": victim.length}
     assert rows_of(warc.quarantined(entries).drop("problem")) == [gap]
-    sizes = {row["page_id"]: row["payload_bytes"] for row in rows_of(warc.resolve_revisits(entries))}
+    sizes = {
+        row["page_id"]: row["payload_bytes"] for row in rows_of(warc.resolve_revisits(entries))
+    }
     assert sizes == {n: len(html) for n, _, html in rows[:18]} | {18: None}
 
 
