@@ -5,7 +5,10 @@ Everything here is built from Spark's own functions; no text leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +17,16 @@ from stillwatch.functions.columns import once
 from stillwatch.llm.recurring import recurring_parts
 from stillwatch.operators.joins import Lookup
 
-WORD = r"[^\x20\x09-\x0D]+"
+# To Java, white space is exactly the ASCII space and the codes 9 to 13.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 5
 
-# White space and digits, except for a lone space, which needs no replacing.
-_SPACING_AND_NUMBERS = r"[\s\d]{2,}|[\x09-\x0D\d]"
+_CONTROLS_AND_DIGITS = r"[\x09-\x0D0-9]"
 _POSITION_BITS = 30
 
+Expression = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -70,7 +75,7 @@ def check_quality(
     hashes = F.array_compact(F.transform(_lines(text), _line_hash))
     lines = texts.select("host", F.xxhash64(text).alias("content"), hashes.alias("parts"))
     frequent = recurring_parts(lines, rules.line_documents, rules.line_share)
-    by_host = frequent.groupBy("host").agg(F.collect_list("part").alias("frequent"))
+    by_host = frequent.groupBy("host").agg(F.sort_array(F.collect_list("part")).alias("frequent"))
     measured = (
         Lookup(by_host, "host")
         .join(texts, "left")
@@ -100,7 +105,7 @@ def apply_quality_rules(
     return kept.select(document.alias("document")).select("document.*")
 
 
-def _let(value: Column, use) -> Column:
+def _let(value: Column, use: Expression) -> Column:
     """``use(value)``, with the value computed once however many lambdas refer to it."""
     return F.transform(F.array(value), lambda held: use(held))[0]
 
@@ -114,7 +119,7 @@ def _lines(text: Column) -> Column:
 
 
 def _line_hash(line: Column) -> Column:
-    normal = F.trim(F.regexp_replace(F.lower(line), _SPACING_AND_NUMBERS, " "))
+    normal = F.regexp_replace(F.replace(F.lower(line), F.lit(" ")), _CONTROLS_AND_DIGITS, "")
     return _let(normal, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
@@ -135,19 +140,31 @@ def _findings(text: Column, frequent: Column) -> Column:
 
 def _marked_lines(text: Column, frequent: Column) -> Column:
     def mark(line: Column) -> Column:
-        listed = F.coalesce(F.array_contains(frequent, _line_hash(line)), F.lit(False))
-        return F.struct(line.alias("text"), listed.alias("frequent"))
+        listed = F.when(frequent.isNotNull(), _let(_line_hash(line), partial(_holds, frequent)))
+        return F.struct(line.alias("text"), F.coalesce(listed, F.lit(False)).alias("frequent"))
 
     return F.transform(_lines(text), mark)
 
 
+def _holds(ordered: Column, value: Column) -> Column:
+    """Whether a sorted array has a value, by bisection."""
+
+    def leap(at: Column, bit: Column) -> Column:
+        further = at + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, further) <= value, further).otherwise(at)
+
+    bits = F.sequence(F.log2(F.size(ordered)).cast("int"), F.lit(0))
+    return ordered[F.aggregate(bits, F.lit(0), leap)] == value
+
+
 def _line_findings(lines: Column) -> Column:
     worded = F.filter(lines["text"], lambda line: line.rlike(WORD))
     removed = F.filter(lines, lambda line: line["frequent"])["text"]
     remaining = F.filter(lines, lambda line: ~line["frequent"])["text"]
     removed_words = F.regexp_count(F.concat_ws(" ", removed), F.lit(WORD))
+    duplicates = _let(worded, lambda held: _count(held) - _count(F.array_distinct(held)))
     return F.struct(
-        _let(worded, lambda held: _count(held) - _count(F.array_distinct(held))).alias("n_dup_lines"),
+        duplicates.alias("n_dup_lines"),
         _count(removed).alias("n_removed_lines"),
         removed_words.cast("bigint").alias("n_removed_words"),
         F.concat_ws("\n", remaining).alias("clean_text"),
@@ -157,12 +174,14 @@ def _line_findings(lines: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in repeated windows, in time n log n.
 
-    Sorting numbers made of a hash and a position finds the few windows that may be repeated.
-    Only those are spelled out and compared, which makes the count exact.
+    In most texts all windows have different hashes. In the others, sorting numbers made of a hash
+    and a position finds the suspects. Only those are spelled out, which makes the count exact.
     """
 
     def hashed(start: Column) -> Column:
-        window = F.xxhash64(*(words[start + step] for step in range(WINDOW_WORDS)))
+        return F.xxhash64(*(F.get(words, start + step) for step in range(WINDOW_WORDS)))
+
+    def key(window: Column, start: Column) -> Column:
         return F.shiftleft(window, _POSITION_BITS).bitwiseOR(start)
 
     def spelled(key: Column) -> Column:
@@ -176,22 +195,25 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda a, b: a + b)
 
+    def count(hashes: Column) -> Column:
+        keys = F.transform(hashes, key)
+        suspects = _with_equals(keys, lambda k: F.shiftright(k, _POSITION_BITS), lambda k: k)
+        windows = F.transform(suspects, spelled)
+        starts = F.sort_array(_with_equals(windows, itemgetter("window"), itemgetter("start")))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), _let(starts, covered))
+
     last = F.size(words) - WINDOW_WORDS
-    keys = F.transform(F.sequence(F.lit(0), last), hashed)
-    suspects = _with_equals(keys, lambda key: F.shiftright(key, _POSITION_BITS))
-    repeats = _with_equals(F.transform(suspects, spelled), lambda item: item["window"])
-    count = _let(F.sort_array(repeats["start"]), covered)
-    return F.when(last > 0, count).otherwise(0).cast("bigint")
+    repeated = F.when(last > 0, _let(F.transform(F.sequence(F.lit(0), last), hashed), count))
+    return F.coalesce(repeated, F.lit(0)).cast("bigint")
 
 
-def _with_equals(items: Column, key) -> Column:
-    """The items that share their key, by which they must sort first, with another one."""
+def _with_equals(items: Column, key: Expression, value: Expression) -> Column:
+    """The ``value`` of each item whose ``key`` is not unique. Items must sort by it first."""
 
-    def beside_equal(ordered: Column) -> Column:
-        def test(item: Column, at: Column) -> Column:
-            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
-            return (key(item) == before) | (key(item) == after)
+    def both_if_equal(item: Column, following: Column) -> Column:
+        return F.when(key(item) == key(following), F.array(value(item), value(following)))
 
-        return F.filter(ordered, test)
+    def neighbours(ordered: Column) -> Column:
+        return F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), both_if_equal)
 
-    return _let(F.sort_array(items), beside_equal)
+    return F.array_distinct(F.flatten(F.array_compact(_let(F.sort_array(items), neighbours))))
