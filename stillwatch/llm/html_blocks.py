@@ -44,6 +44,8 @@ LAYOUT_WORDS = frozenset(
     "nav navbar navigation menu menubar header masthead topbar banner footer contentinfo "
     "sidebar aside complementary widget toolbar search".split()
 )
+# With these, a header is that of the article, as in entry-header.
+ARTICLE_WORDS = frozenset("article entry post story content".split())
 # First words of classes that describe a state or a topic, such as has-comments or tag-social.
 MODIFIER_WORDS = frozenset("has no with without is tag category".split())
 
@@ -85,6 +87,7 @@ class _Element:
     inline: bool = False
     doubtful: bool = False
     holds_article: bool = False
+    only_headings: bool = False
     start_chars: int = 0
     children: list[str] = field(default_factory=list)
 
@@ -123,7 +126,6 @@ class _PageReader:
         self.only_links = True
         self.chars = 0
         self.doubts: list[tuple[int, int, int]] = []
-        self.article_headings: list[int] = []
 
     def text(self, text: str) -> None:
         if not self.open[-1].inline:
@@ -143,16 +145,7 @@ class _PageReader:
                 return
         while not inline and self.open[-1].tag in ("p", *IMPLIED_ENDS.get(tag, ())):
             self._close()
-        own = ARTICLE if tag == "article" or "article" in marks else BODY
-        own = MAIN if tag == "main" or "main" in marks else own
-        outer = self.open[-1].place
-        # An article within an article is, by the standard, a comment on it.
-        clutter |= own == outer == ARTICLE
-        place = FURNITURE if outer == FURNITURE or (clutter and own != MAIN) else max(outer, own)
-        doubtful = own == BODY and (tag in ("header", "form") or not marks.isdisjoint(LAYOUT_WORDS))
-        holds_article = place != FURNITURE and (own > BODY or tag == "h1")
-        first = len(self.page.blocks)
-        self.open.append(_Element(tag, first, place, inline, doubtful, holds_article, self.chars))
+        self.open.append(self._element(tag, marks, clutter, inline))
         self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -173,31 +166,40 @@ class _PageReader:
             if 2 * article_chars <= self.chars and end > reached:
                 first, reached = max(first, reached), end
                 places[first:end] = [FURNITURE] * (end - first)
-        for block in self.article_headings:
-            places[block] = ARTICLE
         return self.page
 
+    def _element(self, tag: str, marks: frozenset[str], clutter: bool, inline: bool) -> _Element:
+        outer, names = self.open[-1], marks | {tag}
+        own = MAIN if "main" in names else ARTICLE if "article" in names else BODY
+        # An article within an article is, by the standard, a comment on it.
+        clutter = (clutter and own != MAIN) or own == outer.place == ARTICLE
+        place = FURNITURE if clutter or outer.place == FURNITURE else max(outer.place, own)
+        heads_article = "article-header" in names or ("header" in names and outer.place >= MAIN)
+        like_layout = tag == "form" or not names.isdisjoint(LAYOUT_WORDS)
+        return _Element(
+            tag,
+            len(self.page.blocks),
+            place,
+            inline,
+            doubtful=like_layout and own == BODY and not heads_article,
+            holds_article=place != FURNITURE and (own > BODY or tag == "h1"),
+            only_headings=own == BODY and (heads_article or outer.only_headings),
+            start_chars=self.chars,
+        )
+
     def _end_block(self) -> None:
         if self.pending and (text := " ".join("".join(self.pending).split())):
             element = next(element for element in reversed(self.open) if not element.inline)
             is_menu = self.only_links and element.place < ARTICLE and element.tag != "h1"
-            if element.tag in HEADINGS and self._in_header_of_article():
-                self.article_headings.append(len(self.page.blocks))
+            is_byline = element.only_headings and element.tag not in HEADINGS
             if element.tag == "h1":
                 self.page.titles.append(len(self.page.blocks))
             self.page.blocks.append(text)
-            self.page.places.append(FURNITURE if is_menu else element.place)
+            self.page.places.append(FURNITURE if is_menu or is_byline else element.place)
             element.children.append(text)
             self.chars += len(text) if self.page.places[-1] != FURNITURE else 0
         self.pending, self.only_links = [], True
 
-    def _in_header_of_article(self) -> bool:
-        return (
-            self.open[-1].place == ARTICLE
-            and self.open[-2].tag == "header"
-            and self.open[-3].tag == "article"
-        )
-
     def _close(self) -> str:
         if not self.open[-1].inline:
             self._end_block()
@@ -228,7 +230,11 @@ def _marks(attributes: str) -> frozenset[str]:
             for label in value.split():
                 words = [word.lower() for word in _NAME_WORD.findall(label)]
                 # A long name is the slug of a title and says nothing of the element's part.
-                if 0 < len(words) <= 3 and words[0] not in MODIFIER_WORDS:
+                if not 0 < len(words) <= 3 or words[0] in MODIFIER_WORDS:
+                    continue
+                if words[0] in ARTICLE_WORDS and "header" in words:
+                    marks.add("article-header")
+                else:
                     marks.update(w for w in words if w in CLUTTER_WORDS or w in LAYOUT_WORDS)
         if name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             marks.add("hidden")

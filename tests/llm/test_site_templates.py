@@ -102,6 +102,8 @@ def test_versions_of_one_article_are_not_taken_for_a_template(spark):
             "<article><h1>T</h1>story<article>reply</article></article><article>x</article>",
             "T story",
         ),
+        ("<div class=header><h2>Site</h2></div><div class=post-header><h2>T</h2>me</div>a", "T a"),
+        ("<main><header><h2>T</h2></header>a<div id=sidebar><header><h2>More</h2></main>", "T a"),
         ("a<script>never closed", "a"),
         ("a<p class='cut", "a"),
     ],
