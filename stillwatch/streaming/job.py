@@ -79,9 +79,9 @@ class LiveJob:
         self.add(table, rows.writeStream.format("parquet").option("path", self.path(table)))
 
     def watch(self, table: str) -> DataFrame:
-        """A stream of the rows that `append_to` has committed to a table."""
+        """A stream of the rows that `append_to` has committed to a table, all at a time."""
         folder = (self._folder / table).make_folder()
-        return watch_files(self.spark, str(folder), self._schemas[table])
+        return watch_files(self.spark, str(folder), self._schemas[table], bounded=False)
 
     def for_each_batch(
         self,
