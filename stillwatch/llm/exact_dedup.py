@@ -48,6 +48,9 @@ class ExactDeduplication:
     its state. Files must stay where they are, as locators point into them. Each document gets one
     row in the table ``verdicts``, in which ``first`` is null for a new text and names the first
     holder on a hit. If the bytes then differ, ``rival`` holds the text.
+
+    Hashing goes in bounded batches. Judging takes all the digests that have gathered meanwhile, so
+    that during a backlog an old file is reopened a few times, and not once for every batch.
     """
 
     def __init__(
