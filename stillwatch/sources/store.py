@@ -100,7 +100,10 @@ class SnapshotTable(LogTable):
     kind = "snapshot"
 
     def read(self, before: int | None = None, schema: Schema | None = None) -> DataFrame:
-        return self._scan(self.versions(before)[-1:], schema).drop("version")
+        # A stream mostly wants the write of its last batch, and need not list its history for that.
+        just_written = before and self.folder_of(before - 1).exists()
+        latest = [before - 1] if just_written else self.versions(before)[-1:]
+        return self._scan(latest, schema).drop("version")
 
 
 class KeyedTable(LogTable):
@@ -220,11 +223,10 @@ class DatedTable:
                 table.adopt(draft / f"{self.column}={day}", version, rows.drop(self.column).schema)
         draft.remove_draft()
 
-    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
-        """The rows of some dates that the table has, by default of all."""
+    def read(self) -> DataFrame:
+        """The rows of all dates."""
         schema = StructType.fromJson(_describe(self.folder)["schema"])
-        days = self.dates() if dates is None else dates
-        parts = (self.on(day).read().withColumn(self.column, F.lit(day)) for day in days)
+        parts = (self.on(day).read().withColumn(self.column, F.lit(day)) for day in self.dates())
         nothing = self.spark.read.schema(schema).parquet().limit(0)
         return reduce(lambda rows, part: rows.unionByName(part), parts, nothing)
 
