@@ -22,6 +22,7 @@ from stillwatch.llm.site_templates import extract_main_text
 from stillwatch.llm.vocabulary import Vocabulary, load_vocabulary
 from stillwatch.runtime import WIDE_ROW_DEFAULTS, apply_defaults, output_folder
 from stillwatch.sources.filesystem import Location
+from stillwatch.sources.store import save
 from stillwatch.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -111,8 +112,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive every page, each payload once, and report what reading the archives gives back."""
-    files = warc.write_archives(read_corpus(spark, data_dir, "pages"), output_folder(spark, output))
-    records = warc.resolve_revisits(warc.read_archives(files, payloads=False))
+    output = output_folder(spark, output)
+    files = warc.write_archives(read_corpus(spark, data_dir, "pages"), f"{output}/archives")
+    entries = warc.read_archives(files, payloads=False)
+    save(warc.quarantined(entries), f"{output}/quarantine")
+    records = warc.resolve_revisits(entries)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

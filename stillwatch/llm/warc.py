@@ -133,7 +133,7 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
     It has only ``path``, ``offset``, ``length`` and the ``problem``, which is null for a record,
     and is also logged by its task. Records after a gap are recovered. The payload's size and
     digest are measured on what was read, so a revisit has none; see `resolve_revisits`. Null
-    paths and empty files give no rows, and a file that is listed twice is read once.
+    paths and empty files give no rows, and each file is read once, even if it is listed twice.
     """
     schema = to_arrow_schema(StructType.fromDDL(ENTRIES))
 
@@ -150,7 +150,7 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
 
     paths = files.select("path").dropna().distinct()
     entries = paths.repartition(max(paths.count(), 1)).mapInArrow(read_files, ENTRIES)
-    return entries.withColumn("page_id", F.col("page_id").try_cast("bigint"))
+    return materialize(entries.withColumn("page_id", F.col("page_id").try_cast("bigint")))
 
 
 def _entries(path: str, payloads: bool) -> Iterator[dict]:
@@ -187,7 +187,7 @@ def resolve_revisits(entries: DataFrame) -> DataFrame:
 
     ``refers_to`` is that response's ``page_id``. All of these stay null if the response was lost.
     """
-    records = materialize(entries.where("problem IS NULL").drop("problem"))
+    records = entries.where("problem IS NULL").drop("problem")
     payload = ("payload_bytes", "payload_digest", "payload")
     stored, revisits = (records.where(f"record_type {test} 'revisit'") for test in ("!=", "="))
     wanted = revisits.selectExpr("refers_to_record AS record_id").distinct()

@@ -11,7 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stillwatch.llm import plans, warc
+from stillwatch.llm.__main__ import main
 from stillwatch.llm.warc_format import GZIP_MAGIC, Gap, Record, format_record, gzip_member, salvage
+from stillwatch.sources.store import load
 from tests.llm.texts import prose, with_clashing_columns
 from tests.support import assert_same_rows, frame_of, rows_of, table_rows
 
@@ -92,9 +94,11 @@ def test_every_untouched_record_is_recovered(form, start, lost, noise):
         at += len(part)
 
 
-def test_corpus_round_trip(spark, corpus):
+def test_corpus_round_trip_from_the_command_line(spark, corpus, tmp_path):
+    main([plans.archived_pages.__name__, "--data", corpus, "--output", str(tmp_path)])
     expected = list(expected_report(table_rows(corpus, "pages")))
-    assert_same_rows(plans.archived_pages(spark, corpus), expected)
+    assert_same_rows(load(spark, f"{tmp_path}/result"), expected)
+    assert load(spark, f"{tmp_path}/quarantine").count() == 0
 
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 5])
