@@ -175,7 +175,7 @@ def _last_of_each_second(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _levels(pieces: pa.RecordBatch, column: str = "levels") -> np.ndarray:
     """Binary values of one length as the rows of a matrix, without a copy."""
-    values = pieces[column]
+    values = pieces[column].cast(pa.binary())
     _, offsets, data = values.buffers()
     start, end = np.frombuffer(offsets, np.int32)[[values.offset, values.offset + len(values)]]
     return np.frombuffer(data, np.uint8)[start:end].reshape(len(values), -1)
