@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from stillwatch.functions.detector import Frame, Measure
 from stillwatch.functions.regions import find_regions
-from stillwatch.learning import classifier, content
+from stillwatch.learning import classifier
+from stillwatch.learning.content import LABELS, contrast_of, patch_features, predict, train_forest
 from stillwatch.operators.frames import measure_frames
 
 logger = logging.getLogger(__name__)
@@ -39,12 +40,12 @@ def train_object_model(
     """Learn from the candidates in images that have a list of hand-drawn ``boxes``, if any."""
     shared = """greatest(least(x + w, b.x + b.w) - greatest(x, b.x), 0)
                 * greatest(least(y + h, b.y + b.h) - greatest(y, b.y), 0)"""
-    valid = f"filter(boxes, b -> b.seen IN {content.LABELS[1:]} AND b.w > 0 AND b.h > 0)"
+    valid = f"filter(boxes, b -> b.seen IN {LABELS[1:]} AND b.w > 0 AND b.h > 0)"
     overlap = f"({shared}) / (w * h + b.w * b.h - {shared})"
     best = F.array_max(F.expr(f"transform({valid}, b -> struct({overlap} AS overlap, b.seen))"))
-    seen = F.when(best["overlap"] >= MATCHING_OVERLAP, best["seen"]).otherwise(content.LABELS[0])
+    seen = F.when(best["overlap"] >= MATCHING_OVERLAP, best["seen"]).otherwise(LABELS[0])
     examples = candidates.join(drawn.where("boxes IS NOT NULL"), "image_id")
-    return content.train_forest(examples.select("features", seen.alias("seen")), output)
+    return train_forest(examples.select("features", seen.alias("seen")), output)
 
 
 def load_object_model(path: str) -> classifier.Model:
@@ -56,14 +57,14 @@ def detect_objects(candidates: DataFrame, model: classifier.Model | None) -> Dat
     """The candidates that are objects, with their class. Objects that touch share a box."""
     if model is None:
         logger.warning("there is neither a saved model nor a drawn box, so no object can be found")
-    objects = content.predict(candidates, model).where(F.col("predicted") != content.LABELS[0])
+    objects = predict(candidates, model).where(F.col("predicted") != LABELS[0])
     return objects.withColumnRenamed("predicted", "object_class")
 
 
 def _candidates(frame: Frame) -> list[tuple]:
     if not frame.mask.any():
         return []
-    contrast = content.contrast_of(frame)
+    contrast = contrast_of(frame)
     strong = np.abs(contrast) > OBJECT_CONTRAST
     # Only squares of four strong pixels count, which leaves out streaks of rain.
     squares = strong[1:, 1:] & strong[1:, :-1] & strong[:-1, 1:] & strong[:-1, :-1]
@@ -71,5 +72,5 @@ def _candidates(frame: Frame) -> list[tuple]:
     for x, y, across, down, area in find_regions(squares):
         w, h = across + 1, down + 1
         shape = [w, h, w / h, area / (w * h)]
-        found.append((x, y, w, h, shape + content.patch_features(contrast[y : y + h, x : x + w])))
+        found.append((x, y, w, h, shape + patch_features(contrast[y : y + h, x : x + w])))
     return found

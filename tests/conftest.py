@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -16,7 +17,7 @@ PLAIN_CHECKPOINTS = (
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.stillwatch.statePartitions", "2")
@@ -34,8 +35,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         # Results are in UTC whatever the session says, so the tests run far away from it.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .getOrCreate()
     )
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("work")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
