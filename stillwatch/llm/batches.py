@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 2**21
+BLOCK_BYTES = 2**20
 BLOCK_ROWS = 4096
 
 

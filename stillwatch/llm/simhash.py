@@ -208,7 +208,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, shard_size:
     rows = materialize(docs.select(_identity().alias("identity"), hashed))
     totals = F.min("identity").alias("first"), F.count("*").alias("rows")
     distinct = materialize(rows.groupBy("fingerprint").agg(*totals))
-    links = near_links(distinct, max_distance, shard_size)
+    # Stored, the links are searched and contracted in turn, by one Python worker for each core.
+    links = materialize(near_links(distinct, max_distance, shard_size))
     nodes = materialize(with_component(distinct.withColumnRenamed("fingerprint", "node"), links))
     leaders = materialize(
         nodes.groupBy("component")

@@ -73,7 +73,13 @@ class TextEncoder:
     block is encoded once, and a bounded number of recent ones are remembered across blocks.
     """
 
-    def __init__(self, specials: dict[str, int], merge: Callable[[str], Sequence[int]]):
+    def __init__(
+        self,
+        specials: dict[str, int],
+        merge: Callable[[str], Sequence[int]],
+        cached_words: int = CACHED_WORDS,
+    ):
+        self._cached_words = cached_words
         self._specials = specials
         self._merge = merge
         self._piece = regex.compile(PIECE)
@@ -94,7 +100,7 @@ class TextEncoder:
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         words = binaries(data, cuts).dictionary_encode()
-        if len(self._recent) > CACHED_WORDS:
+        if len(self._recent) > self._cached_words:
             self._older, self._recent = self._recent, {}
         recent, distinct = self._recent.get, words.dictionary.to_numpy(zero_copy_only=False)
         encoded = pa.array([recent(word) or self._learn(word) for word in distinct], pa.binary())
