@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillwatch.llm.batches import as_matrix, as_rows, block_udf, per_worker
-from stillwatch.operators.joins import Lookup
+from stillwatch.llm.training_sample import pick_documents
 from stillwatch.runtime import materialize
 
 UNDETERMINED = "und"
@@ -183,11 +183,7 @@ def nystrom_ridge(
 def _balanced_sample(labelled: DataFrame, size: int) -> DataFrame:
     """Pick rows by their ids first, so that only the picked texts are moved."""
     rows = labelled.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
-    frequencies = Lookup(rows.groupBy("lang").count(), "lang", narrow_facts=True)
-    priority = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
-    candidates = frequencies.join(rows.drop("text")).select("doc_id", priority.alias("priority"))
-    picked = candidates.orderBy("priority", "doc_id").limit(size).distinct()
-    sample = materialize(rows.join(F.broadcast(picked), "doc_id"))
+    sample = materialize(rows.join(pick_documents(rows, size, "lang"), "doc_id"))
     sample = sample.where(F.col("text").rlike(_LETTER))
     one_of_each = F.min(F.struct("priority", "lang", "text")).alias("row")
     return sample.groupBy("doc_id").agg(one_of_each).select("row.*")
@@ -202,7 +198,8 @@ def language_of(spark: SparkSession, text: Column | str, model: LanguageModel) -
     shared = per_worker(spark, LanguageModel, *astuple(model))
 
     def identify(block: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(shared().predict(block.to_pylist()), ["lang_pred", "score"])
+        found = shared().predict(block.to_pylist())
+        return pa.StructArray.from_arrays(found, ["lang_pred", "score"])
 
     return block_udf(identify, "lang_pred string, score double", **_BLOCK)(text)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stillwatch.llm.batches import as_matrix, as_rows, block_udf
 from stillwatch.llm.boosting import Boosting, Forest, fit_forest
 from stillwatch.llm.text_statistics import STATISTICS, text_statistics
+from stillwatch.llm.training_sample import pick_documents
 from stillwatch.runtime import materialize
 
 MAX_TRAINING_ROWS = 50_000
@@ -27,7 +28,8 @@ def classify_quality(
     `train_quality_model` for the labels.
     """
     measured = materialize(measure_documents(docs))
-    return score_quality(measured, train_quality_model(measured, labels, max_training_rows, boosting))
+    model = train_quality_model(measured, labels, max_training_rows, boosting)
+    return score_quality(measured, model)
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -52,12 +54,10 @@ def train_quality_model(
     the lower counts. Without any, the model scores everything 0.5.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    sample = (
-        measured.join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "statistics")
-        .limit(max_training_rows)
-        .toArrow()
-    )
+    known = materialize(known.join(measured, "doc_id", "left_semi"))
+    picked = known.join(pick_documents(known, max_training_rows), "doc_id")
+    sample = measured.join(F.broadcast(picked), "doc_id").groupBy("priority", "doc_id", "label")
+    sample = sample.agg(F.min("statistics").alias("statistics")).toArrow().sort_by("priority")
     rows = as_matrix(sample["statistics"], len(STATISTICS))
     return fit_forest(rows, sample["label"].to_numpy(), boosting)
 
