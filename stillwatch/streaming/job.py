@@ -28,6 +28,7 @@ _QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.pollingDelay": "100ms",
 }
+_CLOSE_STATE = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 class LiveJob:
@@ -35,10 +36,14 @@ class LiveJob:
 
     A job that is built again on the same folder resumes where it stopped. The first query reads
     the input, and each other one a table that an earlier one writes.
+
+    A job with few and large micro-batches need not ``keep_state_open`` between them. Executors
+    then hold only the state partitions that they are working on.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, keep_state_open: bool = True):
         self.spark = spark
+        self._defaults = _QUERY_DEFAULTS | ({} if keep_state_open else _CLOSE_STATE)
         self.output = output
         self._folder = Location(spark.sparkContext, output)
         self._signals = self._folder / "signals"
@@ -187,7 +192,7 @@ class LiveJob:
             self._signals.add_file(f"wake-{uuid.uuid4().hex}", b"")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        settings = {key: self.spark.conf.get(key, value) for key, value in _QUERY_DEFAULTS.items()}
+        settings = {key: self.spark.conf.get(key, value) for key, value in self._defaults.items()}
         # Every state partition costs a task and a commit in each micro-batch, however empty.
         cores = str(self.spark.sparkContext.defaultParallelism)
         partitions = self.spark.conf.get(STATE_PARTITIONS_SETTING, cores)
