@@ -55,7 +55,7 @@ class FrameArchive:
         frames = self.table.read().select(*FRAME, *MESSAGE_TIES[1:], "movement", "payload_bytes")
         frames = materialize(frames.withColumn("frame_date", utc_date("ts")))
         sessions = capped_sessions(sample_latest(frames, MESSAGE_TIES), gap, max_duration)
-        still = frames.where(~F.col("movement") & (F.col("frame_date") < before))
+        still = frames.where(~F.col("movement") & (F.col("frame_date") < F.lit(before)))
         covered = attach_sessions(still.select(FRAME), sessions)
         doomed = materialize(still.join(covered, FRAME, "left_anti"))
         for day in distinct_values(doomed, "frame_date"):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +52,7 @@ def prune_frame_archive(spark: SparkSession, data_dir: str, output: str | None =
     archive = FrameArchive(spark, output)
     archive.add(messages.decode_messages(records, "skip"), version=0)
     (today,) = records.agg(F.max(utc_date("appended_at"))).first()
-    return archive.prune(before=today or date.min)
+    return archive.prune(before=today)
 
 
 def decode_messages(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
