@@ -46,7 +46,7 @@ LAYOUT_WORDS = frozenset(
 )
 # With these, a header is that of the article, as in entry-header.
 ARTICLE_WORDS = frozenset("article entry post story content".split())
-# First words of classes that describe a state or a topic, such as has-comments or tag-social.
+# Words of classes that describe a state or a topic, such as has-comments or tag-social.
 MODIFIER_WORDS = frozenset("has no with without is tag category".split())
 
 # Where a block lies, from the least to the most likely to be the article.
@@ -230,7 +230,7 @@ def _marks(attributes: str) -> frozenset[str]:
             for label in value.split():
                 words = [word.lower() for word in _NAME_WORD.findall(label)]
                 # A long name is the slug of a title and says nothing of the element's part.
-                if not 0 < len(words) <= 3 or words[0] in MODIFIER_WORDS:
+                if not 0 < len(words) <= 3 or not MODIFIER_WORDS.isdisjoint(words):
                     continue
                 if words[0] in ARTICLE_WORDS and "header" in words:
                     marks.add("article-header")
