@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 2**20
+BLOCK_BYTES = 2**19
 BLOCK_ROWS = 4096
 
 
@@ -51,8 +51,10 @@ def block_udf(
     """A UDF that calls a function on `blocks` of a column, in which nulls are empty."""
 
     def apply(values: pa.Array) -> pa.Array:
-        results = map(function, blocks(values.fill_null(""), size, rows))
-        return pa.concat_arrays(list(results))
+        results = [function(block) for block in blocks(values.fill_null(""), size, rows)]
+        # Arrow would hold on to its peak for as long as the worker lives, idle or not.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     apply.__name__ = function.__name__
     # The mark keeps Spark from calling the function again for a filter on its result.

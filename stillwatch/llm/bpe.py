@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from stillwatch.llm.backtracking import BacktrackingEncoder
 from stillwatch.llm.batches import binaries, block_udf, byte_view, per_worker, spans
-from stillwatch.llm.vocabulary import CACHED_WORDS, TextEncoder, Vocabulary
+from stillwatch.llm.vocabulary import TextEncoder, Vocabulary
 
 ID_BYTES = 4
 
 
 def backtracking_encoder(vocabulary: Vocabulary) -> TextEncoder:
     merger = BacktrackingEncoder(vocabulary.tokens, vocabulary.merges)
-    return TextEncoder(vocabulary.specials, merger.encode)
+    return TextEncoder(vocabulary.specials, merger.encode, cached_words=2**19)
 
 
 def compiled_encoder(vocabulary: Vocabulary) -> TextEncoder:
@@ -34,7 +34,7 @@ def compiled_encoder(vocabulary: Vocabulary) -> TextEncoder:
     special = set(vocabulary.specials.values())
     ranks = {token: n for n, token in enumerate(vocabulary.tokens) if token and n not in special}
     merger = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
-    return TextEncoder(vocabulary.specials, merger.encode_ordinary, CACHED_WORDS // 2)
+    return TextEncoder(vocabulary.specials, merger.encode_ordinary, cached_words=2**17)
 
 
 def encode_documents(

@@ -62,7 +62,7 @@ class ExactDeduplication:
     ):
         self.spark = spark
         self.source = source
-        self.job = LiveJob(spark, output_folder(spark, output))
+        self.job = LiveJob(spark, output_folder(spark, output), keep_state_open=False)
         self.verdicts = self.job.log("verdicts")
         digest = F.unhex(hex_digest(normal_text("text"))).alias("digest")
         hashed = watch_files(spark, source, DOCUMENTS).select("doc_id", _locator(), digest)

@@ -9,8 +9,9 @@ sent to the fingerprints that can have neighbours in them. No link is missed and
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import combinations, islice, repeat
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ MAX_DISTANCE = 3
 SHARD_SIZE = 4096
 
 _SEED = 42
+_WORD_END = re.compile(rb"\s|\Z")
+_SLICE_BYTES = 2**17
 _SHINGLES_AT_ONCE = 2**15
 _TREE_SIZE = 64
 _MOST_MASKS = 64
@@ -40,9 +43,8 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
     A to Z count as lower case. A text with too few words is one shingle; one without any gives 0.
     """
-    words = text.lower().split()
-    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED))
+    shingles = map(b" ".join, chain.from_iterable(_shingle_runs(text, shingle_words)))
+    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_SEED))
     votes, count = np.zeros(64, np.int64), 0
     while len(lot := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
         votes += np.unpackbits(lot.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
@@ -50,6 +52,19 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > count).tobytes(), "little")
 
 
+def _shingle_runs(text: bytes, length: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The shingles of one slice of the text after another, which bounds the memory."""
+    words, start = [], 0
+    while start < len(text):
+        end = _WORD_END.search(text, start + _SLICE_BYTES).end()
+        if more := text[start:end].lower().split():
+            words = words[max(len(words) - length + 1, 0) :] + more
+            yield zip(*(words[skip:] for skip in range(length)))
+        start = end
+    if 0 < len(words) < length:
+        yield [words]
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,

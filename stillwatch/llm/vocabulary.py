@@ -10,6 +10,7 @@ from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from stillwatch.llm.batches import binaries, byte_view
@@ -17,7 +18,6 @@ from stillwatch.llm.batches import binaries, byte_view
 # The pieces of byte-level tokenizers: contractions, letters, numbers, other signs, white space.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-CACHED_WORDS = 2**18
 _CACHED_WORD_BYTES = 64
 # ASCII white space, and the first bytes of all other white space in UTF-8.
 _MAY_START_SPACE = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
@@ -70,14 +70,11 @@ class TextEncoder:
     """Turns blocks of texts into ids, given a way to ``merge`` the bytes of one piece.
 
     Texts are first cut into words, at places where no piece can go on. Each distinct word of a
-    block is encoded once, and a bounded number of recent ones are remembered across blocks.
+    block is encoded once, and ``cached_words`` recent ones are remembered across blocks.
     """
 
     def __init__(
-        self,
-        specials: dict[str, int],
-        merge: Callable[[str], Sequence[int]],
-        cached_words: int = CACHED_WORDS,
+        self, specials: dict[str, int], merge: Callable[[str], Sequence[int]], cached_words: int
     ):
         self._cached_words = cached_words
         self._specials = specials
@@ -86,8 +83,9 @@ class TextEncoder:
         longest_first = sorted(specials, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._ends_word, self._starts_word = _word_boundaries(specials)
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        # Latest first. As columns, they take a fifth of the memory that a dict would.
+        nothing = pa.array([], pa.binary())
+        self._recent = pa.record_batch({"word": nothing, "ids": nothing})
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
@@ -100,22 +98,28 @@ class TextEncoder:
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         words = binaries(data, cuts).dictionary_encode()
-        if len(self._recent) > self._cached_words:
-            self._older, self._recent = self._recent, {}
-        recent, distinct = self._recent.get, words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([recent(word) or self._learn(word) for word in distinct], pa.binary())
+        encoded = self._encode_distinct(words.dictionary.cast(pa.binary()))
         ids, word_offsets = byte_view(encoded.take(words.indices))
         return binaries(ids, word_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
 
-    def _learn(self, word: bytes) -> bytes:
-        packed = self._older.get(word)
-        if packed is None:
-            text = word.decode(errors="replace")
-            ids = self._merge(text) if text.removeprefix(" ").isalpha() else [*self._ids(text)]
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= _CACHED_WORD_BYTES:
-            self._recent[word] = packed
-        return packed
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._recent["word"], words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        learned = map(self._encode_word, words.take(new).to_numpy(zero_copy_only=False))
+        found = [self._recent["ids"].filter(places.is_valid()), pa.array(learned, pa.binary())]
+        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([known, new])))
+
+        latest = pa.record_batch({"word": words, "ids": ids})
+        latest = latest.filter(pc.less_equal(pc.binary_length(words), _CACHED_WORD_BYTES))
+        older = self._recent.filter(places.is_null())
+        self._recent = pa.concat_batches([latest, older])[: self._cached_words]
+        return ids
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        ids = self._merge(text) if text.removeprefix(" ").isalpha() else [*self._ids(text)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _ids(self, text: str) -> Iterator[int]:
         for number, part in enumerate(self._special.split(text)):

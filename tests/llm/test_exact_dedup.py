@@ -1,6 +1,5 @@
 import os
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -8,7 +7,7 @@ from stillwatch.llm import plans
 from stillwatch.llm.exact_dedup import DOCUMENTS, ExactDeduplication, drop_exact_duplicates
 from stillwatch.runtime import materialize
 from tests.llm.texts import documents, prose, with_clashing_columns
-from tests.support import arrow_table, assert_same_rows, rows_of
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of
 
 
 def add_file(folder, name, rows):
@@ -16,12 +15,6 @@ def add_file(folder, name, rows):
     pq.write_table(arrow_table(rows, DOCUMENTS), folder / f"{name}.parquet")
 
 
-def by_sql(data_dir):
-    with duckdb.connect() as connection:
-        connection.register("documents", pq.read_table(f"{data_dir}/documents.parquet"))
-        return connection.sql(plans.EXACT_DUPLICATES_SQL).to_arrow_table().to_pylist()
-
-
 def caught_up(spark, tmp_path, **settings):
     resumed = ExactDeduplication(spark, str(tmp_path / "in box"), str(tmp_path / "out"), **settings)
     resumed.job.catch_up()
@@ -29,7 +22,7 @@ def caught_up(spark, tmp_path, **settings):
 
 
 def test_corpus_matches_sql(spark, corpus):
-    assert_same_rows(plans.exact_duplicates(spark, corpus), by_sql(corpus))
+    assert_matches_sql(plans.exact_duplicates(spark, corpus), plans.EXACT_DUPLICATES_SQL, corpus)
 
 
 def test_odd_texts_and_a_huge_group_match_sql(spark, tmp_path, no_broadcasts):
@@ -37,7 +30,8 @@ def test_odd_texts_and_a_huge_group_match_sql(spark, tmp_path, no_broadcasts):
     texts = [None, "", " ", "\n\t", "a b", "a\x0b\x0c\r b", " a b", "A b", "a b", "a\x1cb"]
     texts += [long_text, long_text.replace("\n", "  "), long_text + ".", *["common"] * 3000]
     add_file(tmp_path, "documents", [(-n, text) for n, text in enumerate(texts)])
-    assert_same_rows(plans.exact_duplicates(spark, str(tmp_path)), by_sql(tmp_path))
+    groups = plans.exact_duplicates(spark, str(tmp_path))
+    assert_matches_sql(groups, plans.EXACT_DUPLICATES_SQL, tmp_path)
 
 
 def test_state_outlasts_restarts_and_holds_no_text(spark, tmp_path):
