@@ -70,6 +70,8 @@ def counters_job(
 
 def _with_lateness(messages: DataFrame, before: DataFrame) -> DataFrame:
     narrow = messages.select("camera_id", "ts", "frame_id", *_ARRIVAL_ORDER, "movement")
+    # Records that were published to a folder have no broker's time, and go by their own.
+    narrow = narrow.withColumn("appended_at", F.coalesce("appended_at", "ts"))
     second, block = F.unix_seconds("ts"), period_of("appended_at", 10 * MINUTE)
     ordered = with_running_max(narrow, "newest_second", second, CAMERA, _ARRIVAL_ORDER, block)
     clocks = Lookup(before.select("camera_id", "reached"), "camera_id", traffic=narrow)
