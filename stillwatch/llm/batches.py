@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from stillwatch.runtime import WIDE_ROW_DEFAULTS, apply_defaults
+
 BLOCK_BYTES = 2**19
 BLOCK_ROWS = 4096
 
@@ -48,7 +50,11 @@ def block_udf(
     size: int = BLOCK_BYTES,
     rows: int = BLOCK_ROWS,
 ) -> Callable[[Column | str], Column]:
-    """A UDF that calls a function on `blocks` of a column, in which nulls are empty."""
+    """A UDF that calls a function on `blocks` of a column, in which nulls are empty.
+
+    Unless the session's owner has chosen otherwise, the batches around those are kept small too.
+    """
+    apply_defaults(SparkSession.active(), WIDE_ROW_DEFAULTS)
 
     def apply(values: pa.Array) -> pa.Array:
         results = [function(block) for block in blocks(values.fill_null(""), size, rows)]

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from stillwatch.functions.columns import sha256
 from stillwatch.operators.joins import Lookup
-from stillwatch.runtime import cached, materialize, output_folder, scratch_path
+from stillwatch.runtime import (
+    WIDE_ROW_DEFAULTS,
+    apply_defaults,
+    cached,
+    materialize,
+    output_folder,
+    scratch_path,
+)
 from stillwatch.sources.watching import watch_files
 from stillwatch.streaming.job import LiveJob
 
@@ -60,6 +67,7 @@ class ExactDeduplication:
         output: str | None = None,
         hex_digest: Callable[[Column], Column] = sha256,
     ):
+        apply_defaults(spark, WIDE_ROW_DEFAULTS)
         self.spark = spark
         self.source = source
         self.job = LiveJob(spark, output_folder(spark, output), keep_state_open=False)

@@ -134,7 +134,6 @@ def packing_report(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream all documents through the deduplication, and say for each which copy stays."""
-    apply_defaults(spark, WIDE_ROW_DEFAULTS)
     deduplication = ExactDeduplication(spark, table_path(data_dir, "documents"), output)
     deduplication.job.catch_up()
     digest = F.lower(F.hex("digest")).alias("text_sha256")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stillwatch.functions.columns import once
 from stillwatch.llm.recurring import recurring_parts
 from stillwatch.operators.joins import Lookup
+from stillwatch.runtime import WIDE_ROW_DEFAULTS, apply_defaults
 
 # To Java, white space is exactly the ASCII space and the codes 9 to 13.
 WORD = r"\S+"
@@ -66,6 +67,7 @@ def check_quality(
     never removed. Equal texts count once on a host and get equal verdicts. A null text is empty
     and so fails. Null and empty hosts together form one host. Texts of any length are read whole.
     """
+    apply_defaults(docs.sparkSession, WIDE_ROW_DEFAULTS)
     texts = docs.select(
         F.struct("*").alias("document"),
         "doc_id",
