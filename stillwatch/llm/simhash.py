@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import chain, combinations, islice, repeat
 
 import numpy as np
@@ -36,6 +37,7 @@ _SLICE_BYTES = 2**17
 _SHINGLES_AT_ONCE = 2**15
 _TREE_SIZE = 64
 _MOST_MASKS = 64
+_MOST_PARTS = 4
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -133,29 +135,26 @@ def near_links(
     and otherwise reach their queries by a shuffle. A search yields at most one pair for each
     fingerprint, however many neighbours that has.
     """
-    count = distinct.count()
-    masks = block_masks(max_distance, count)
 
     def build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             forests = [
-                BkForest.build(_unsigned(members), masks[shard.as_py() % len(masks)])
-                for shard, members in zip(batch["shard"], batch["members"])
+                BkForest.build(_unsigned(members), mask.as_py() % 2**64)
+                for mask, members in zip(batch["mask"], batch["members"])
             ]
             nodes = pa.array([f.nodes.view(np.int64) for f in forests], pa.list_(pa.int64()))
             edges = pa.array([f.edges for f in forests], pa.list_(pa.int32()))
-            places = batch.select(["shard", "part"])
+            places = batch.select(["shard", "mask", "part"])
             yield places.append_column("nodes", nodes).append_column("edges", edges)
 
     def search_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, queries, nodes, edges in zip(*batch.columns):
-                mask = masks[shard.as_py() % len(masks)]
-                forest = BkForest(mask, _unsigned(nodes), edges.values.to_numpy())
+            for mask, queries, nodes, edges in zip(*batch.columns):
+                forest = BkForest(mask.as_py() % 2**64, _unsigned(nodes), edges.values.to_numpy())
                 yield _spanning_links(forest, _unsigned(queries), max_distance)
 
-    shards = _shards(distinct, masks, math.ceil(count / shard_size) or 1, 2 * shard_size)
-    schema = "shard bigint, part bigint, nodes array<bigint>, edges array<int>"
+    shards = shard_fingerprints(distinct, max_distance, shard_size)
+    schema = "shard bigint, mask bigint, part bigint, nodes array<bigint>, edges array<int>"
     trees = materialize(shards.mapInArrow(build_trees, schema))
     # Each part of a crowded shard searches itself and the earlier parts, in tasks of their own.
     tree = F.struct("shard", "part").alias("tree")
@@ -164,32 +163,68 @@ def near_links(
     )
     searches = searches.repartition("shard", "asker", "part").select(tree, "asker", "queries")
     return (
-        Lookup(trees.select(tree, "nodes", "edges"), "tree", narrow_facts=True)
+        Lookup(trees.select(tree, "mask", "nodes", "edges"), "tree", narrow_facts=True)
         .join(searches)
-        .select("tree.shard", "queries", "nodes", "edges")
+        .select("mask", "queries", "nodes", "edges")
         .mapInArrow(search_trees, "a bigint, b bigint")
     )
 
 
-def _shards(distinct: DataFrame, masks: list[int], per_mask: int, part_size: int) -> DataFrame:
-    """The ``members`` of each ``shard``, which is cut into several parts if it is crowded."""
+def shard_fingerprints(distinct: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """The ``members`` of each ``part`` of each ``shard``, and the ``mask`` that keys its trees.
 
-    def shard(number: int, mask: int) -> Column:
-        key = F.col("fingerprint").bitwiseAND(F.lit(int(np.uint64(mask).view(np.int64))))
-        return F.pmod(F.xxhash64(key), per_mask) * len(masks) + number
-
-    shards = F.array(*(shard(number, mask) for number, mask in enumerate(masks)))
-    entries = distinct.select("fingerprint", F.explode(shards).alias("shard"))
-    sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / part_size).alias("parts"))
-    part = F.pmod(F.hash("fingerprint"), F.coalesce("parts", F.lit(1)))
+    Any two fingerprints within the distance meet in a shard on whose mask they agree. A crowded
+    shard is cut into parts, which must all search each other. One that would need more than a few
+    is therefore dealt out again under wider masks, as often as it takes.
+    """
+    count, part_size, settled = distinct.count(), 2 * shard_size, []
+    masks = np.array(block_masks(max_distance, count), np.uint64).view(np.int64)
+    waiting = distinct.withColumns({"shard": F.lit(0), "size": F.lit(count), "masks": F.lit(masks)})
+    wider = F.when(F.col("size") > _MOST_PARTS * part_size, _wider_masks(max_distance))
+    while True:
+        entries = _dealt(waiting, shard_size)
+        sizes = entries.groupBy("shard", "mask").agg(F.count("*").alias("size"))
+        crowded = sizes.where(F.col("size") > part_size)
+        crowded = materialize(crowded.select("shard", "size", wider.alias("masks")))
+        entries = Lookup(crowded, "shard", narrow_facts=True).join(entries, "left")
+        settled.append(entries.where("masks IS NULL"))
+        if crowded.where("masks IS NOT NULL").isEmpty():
+            break
+        waiting = materialize(entries.where("masks IS NOT NULL"))
+    parts = F.coalesce(F.ceil(F.col("size") / part_size), F.lit(1))
     return (
-        Lookup(materialize(sizes.where("parts > 1")), "shard", narrow_facts=True)
-        .join(entries, "left")
-        .groupBy("shard", part.alias("part"))
+        reduce(lambda some, more: some.union(more), settled)
+        .groupBy("shard", "mask", F.pmod(F.hash("fingerprint"), parts).alias("part"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
 
 
+def _dealt(waiting: DataFrame, shard_size: int) -> DataFrame:
+    """Spread the members of a ``shard`` of some ``size`` over new ones, once for each mask."""
+    key = F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask")), "mask")
+    shard = F.xxhash64("shard", "mask", F.pmod(key, F.ceil(F.col("size") / shard_size)))
+    masked = waiting.withColumn("mask", F.explode("masks"))
+    return masked.select("fingerprint", "mask", shard.alias("shard"))
+
+
+def _wider_masks(max_distance: int) -> Column:
+    """``mask`` plus each block of the other bits, of which near fingerprints share at least one.
+
+    Null if the blocks would be too narrow to save more comparisons than their number adds.
+    """
+    blocks = max_distance + 1
+    free = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("mask", bit) == 0)
+
+    def with_bit(mask: Column, bit: Column) -> Column:
+        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+
+    def with_block(block: Column) -> Column:
+        return F.aggregate(F.filter(free, lambda _, at: at % blocks == block), "mask", with_bit)
+
+    widened = F.transform(F.sequence(F.lit(0), F.lit(max_distance)), with_block)
+    return F.when(F.size(free) > blocks * math.log2(blocks), widened)
+
+
 def _unsigned(fingerprints: pa.ListScalar) -> np.ndarray:
     return fingerprints.values.to_numpy().view(np.uint64)
 

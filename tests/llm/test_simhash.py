@@ -13,6 +13,7 @@ from stillwatch.llm.simhash import (
     drop_near_duplicates,
     near_duplicate_groups,
     near_links,
+    shard_fingerprints,
 )
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, rows_of, table_rows
@@ -88,6 +89,23 @@ def test_crowded_shards_lose_no_link(spark, either_join, request):
     assert groups_of(values, pairs) == near_groups(values)
 
 
+def test_a_huge_crowd_is_dealt_out_again_and_loses_no_link(spark):
+    pick, (mask, *_) = random.Random(2), block_masks(3, 0)
+    centre = pick.getrandbits(64)
+    unsure = pick.sample([1 << bit for bit in range(64) if not mask >> bit & 1], 30)
+    values = sorted({centre ^ sum(pick.sample(unsure, pick.randint(4, 7))) for _ in range(900)})
+    table = pa.table({"fingerprint": np.array(values, np.uint64).view(np.int64)})
+    distinct = spark.createDataFrame(table)
+
+    shards = rows_of(shard_fingerprints(distinct, max_distance=3, shard_size=8))
+    assert max(shard["part"] for shard in shards) < 4
+    assert len({(shard["mask"] % 2**64).bit_count() for shard in shards}) > 2
+    pairs = [(r["a"] % 2**64, r["b"] % 2**64) for r in rows_of(near_links(distinct, shard_size=8))]
+    expected = near_groups(values)
+    assert 100 < len({min(group) for group in expected.values()}) < 800
+    assert groups_of(values, pairs) == expected
+
+
 def test_corpus_matches_brute_force(spark, corpus):
     expected = list(brute_force(table_rows(corpus, "documents")))
     in_hex = [row | {"fingerprint": f"{row['fingerprint']:016x}"} for row in expected]
