@@ -35,6 +35,7 @@ from stillwatch.streaming.job import LiveJob
 DOCUMENTS = "doc_id bigint, text string"
 
 _LOCATOR = "struct<file string, row bigint>"
+_ARRIVALS = f"batch bigint, doc_id bigint, locator {_LOCATOR}, digest binary"
 _VERDICTS = (
     f"doc_id bigint, locator {_LOCATOR}, digest binary, "
     f"first struct<doc_id bigint, locator {_LOCATOR}>, rival string"
@@ -75,14 +76,13 @@ class ExactDeduplication:
         digest = F.unhex(hex_digest(normal_text("text"))).alias("digest")
         hashed = watch_files(spark, source, DOCUMENTS).select("doc_id", _locator(), digest)
         # Both branches below read this narrow table, so that each text is hashed once.
-        self.job.append_to("arrivals", hashed)
-        arrivals = self.job.watch("arrivals")
-        state = arrivals.withColumn("batch_time", F.current_timestamp()).groupBy("digest")
-        state = state.agg(
-            F.min(F.struct("batch_time", "doc_id", "locator")).alias("first"),
+        self.job.add("arrivals", hashed.writeStream.foreachBatch(self._note_arrivals))
+        arrivals = self.job.log("arrivals").watch(_ARRIVALS)
+        state = arrivals.groupBy("digest").agg(
+            F.min(F.struct("batch", "doc_id", "locator")).alias("first"),
             F.count("*").alias("seen"),
         )
-        holders = state.where("seen > 1").select("first.doc_id", "first.locator", "digest")
+        holders = state.where("seen > 1").select("first.*", "digest")
         both = arrivals.withColumn("arrives", F.lit(True)).union(holders.select("*", F.lit(False)))
         self.job.for_each_batch("verdicts", both, self._judge, mode="update")
 
@@ -124,6 +124,11 @@ class ExactDeduplication:
         kept = Lookup(dropped, "locator", traffic=dropped).join(rows, "left_anti")
         return kept.select("document.*")
 
+    def _note_arrivals(self, hashed: DataFrame, batch_id: int) -> None:
+        """The number of the batch says who came first. Unlike a clock, it cannot step back."""
+        numbered = hashed.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        self.job.pass_on("arrivals", numbered, batch_id)
+
     def _judge(self, batch: DataFrame, batch_id: int) -> None:
         holders = batch.where("NOT arrives")
         firsts = holders.select("digest", F.struct("doc_id", "locator").alias("first"))

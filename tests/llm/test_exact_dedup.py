@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from stillwatch.llm import plans
 from stillwatch.llm.exact_dedup import DOCUMENTS, ExactDeduplication, drop_exact_duplicates
-from stillwatch.runtime import materialize
+from stillwatch.runtime import materialize, session_settings
+from stillwatch.sources.watching import BATCH_BYTES_SETTING
 from tests.llm.texts import documents, prose, with_clashing_columns
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of
 
@@ -47,6 +48,17 @@ def test_state_outlasts_restarts_and_holds_no_text(spark, tmp_path):
     assert "text" not in state.schema.simpleString()
 
 
+def test_a_backlog_is_ranked_by_its_batches_and_not_by_a_clock(spark, tmp_path):
+    for age, doc_id in enumerate([3, 8]):
+        add_file(tmp_path / "in box", doc_id, [(doc_id, "same")])
+        os.utime(tmp_path / "in box" / f"{doc_id}.parquet", (10**9 - age, 10**9 - age))
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert caught_up(spark, tmp_path) == {3: (3, 2), 8: (3, 2)}
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoints/verdicts")
+    first, seen = state.first().value
+    assert (first.batch, first.doc_id, seen) == (0, 8, 2)
+
+
 def test_equal_digests_of_different_texts_are_told_apart(spark, tmp_path):
     def weak_digest(text):
         return F.hex(F.length(text))
