@@ -66,26 +66,27 @@ def gzip_member(record: bytes, level: int) -> bytes:
     return zlib.compress(record, level, _GZIP)
 
 
-def salvage(file: pa.NativeFile) -> Iterator[Record | Gap]:
+def salvage(file: pa.NativeFile, members: bool = True) -> Iterator[Record | Gap]:
     """The records and gaps of a file, in order; together they cover each of its bytes.
 
-    Records may be plain or in gzip members, even within one file. Where a check fails, the search
-    goes on from the very next byte for a member or version line that passes all of them, since
-    the damaged record's own length cannot be trusted. Memory is that of the largest member.
+    Records may be plain or in gzip ``members``, even within one file. Where a check fails, the
+    search goes on from the very next byte for a member or version line that passes all of them,
+    since the damaged record's own length cannot be trusted. The content of a sound member is
+    searched likewise, and all that it holds has its place. Memory is that of the largest member.
     """
     window, at, gap = _Window(file), 0, None
     while at < window.size:
         try:
-            is_member = window.read(at, len(GZIP_MAGIC)) == GZIP_MAGIC
-            records = _member_at(window, at) if is_member else [_record_at(window, at)]
+            is_member = members and window.read(at, len(GZIP_MAGIC)) == GZIP_MAGIC
+            entries = _member_at(window, at) if is_member else [_record_at(window, at)]
         except Damage as damage:
             gap = gap or Gap(at, 0, str(damage))
             at = window.find(_POSSIBLE_START, at + 1)
             continue
         if gap:
             yield gap._replace(length=at - gap.offset)
-        yield from records
-        at, gap = at + records[0].length, None
+        yield from entries
+        at, gap = at + entries[0].length, None
     if gap:
         yield gap._replace(length=at - gap.offset)
 
@@ -116,7 +117,7 @@ class _Window:
         return self.size
 
 
-def _member_at(window: _Window, start: int) -> list[Record]:
+def _member_at(window: _Window, start: int) -> list[Record | Gap]:
     inflater, parts, at = zlib.decompressobj(_GZIP), [], start
     while not inflater.eof:
         if not (compressed := window.read(at, max(2**13, at - start))):
@@ -127,11 +128,10 @@ def _member_at(window: _Window, start: int) -> list[Record]:
             raise Damage("bad_gzip") from None
         at += len(compressed)
     length = at - len(inflater.unused_data) - start
-    content = _Window(pa.BufferReader(b"".join(parts)))
-    records = [_record_at(content, 0)]
-    while (at := records[-1].offset + records[-1].length) < content.size:
-        records.append(_record_at(content, at))
-    return [Record(start, length, record.fields, record.block) for record in records]
+    entries = list(salvage(pa.BufferReader(b"".join(parts)), members=False))
+    if not any(isinstance(entry, Record) for entry in entries):
+        raise Damage(entries[0].problem if entries else "no_version_line")
+    return [entry._replace(offset=start, length=length) for entry in entries]
 
 
 def _record_at(window: _Window, start: int) -> Record:

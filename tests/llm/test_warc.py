@@ -69,6 +69,9 @@ def expected_report(pages, min_revisit_bytes=0):
         ([record(0).replace(b"Length: ", b"Length: -"), record(1)], ["bad_header", 1]),
         ([record(0, b"right").replace(b"right", b"wrong"), record(1)], ["bad_digest", 1]),
         ([gzip.compress(b"no record"), member(1)], ["no_version_line", 1]),
+        ([gzip.compress(b""), gzip.compress(member(0), 1)[:20], member(1)], ["no_version_line", 1]),
+        ([gzip.compress(record(0) + record(1)[:-20] + record(2))], [0, "bad_length", 2]),
+        ([gzip.compress(b"junk" + record(0)), member(1)], ["no_version_line", 0, 1]),
         ([record(0, record(7) + member(8)), record(1)], [0, 1]),
         (
             [bytes(2**20 - 4), record(0), bytes(2**21), member(1)],
