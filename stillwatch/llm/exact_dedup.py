@@ -11,36 +11,25 @@ A null text is empty.
 
 from __future__ import annotations
 
-import posixpath
-import re
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillwatch.functions.columns import sha256
+from stillwatch.llm.locators import LOCATOR, as_bitmaps, as_files, locator, read_without, with_mark
 from stillwatch.operators.joins import Lookup
-from stillwatch.runtime import (
-    WIDE_ROW_DEFAULTS,
-    apply_defaults,
-    cached,
-    materialize,
-    output_folder,
-    scratch_path,
-)
+from stillwatch.runtime import WIDE_ROW_DEFAULTS, apply_defaults, cached, materialize, output_folder
 from stillwatch.sources.watching import watch_files
 from stillwatch.streaming.job import LiveJob
 
 DOCUMENTS = "doc_id bigint, text string"
 
-_LOCATOR = "struct<file string, row bigint>"
-_ARRIVALS = f"batch bigint, doc_id bigint, locator {_LOCATOR}, digest binary"
+_ARRIVALS = f"batch bigint, doc_id bigint, locator {LOCATOR}, digest binary"
 _VERDICTS = (
-    f"doc_id bigint, locator {_LOCATOR}, digest binary, "
-    f"first struct<doc_id bigint, locator {_LOCATOR}>, rival string"
+    f"doc_id bigint, locator {LOCATOR}, digest binary, "
+    f"first struct<doc_id bigint, locator {LOCATOR}>, rival string"
 )
-_PART_FILE = re.compile(r"/part-[^/]*\.parquet$")
 # A lone space needs no replacing, and leaving it out saves most of the work.
 _WHITE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
@@ -53,9 +42,10 @@ class ExactDeduplication:
     """A standing job over a Parquet file or folder of documents, to which files may be added.
 
     Call ``job.catch_up()`` or ``job.run()``. Built again on the same ``output``, it resumes with
-    its state. Files must stay where they are, as locators point into them. Each document gets one
-    row in the table ``verdicts``, in which ``first`` is null for a new text and names the first
-    holder on a hit. If the bytes then differ, ``rival`` holds the text.
+    its state. Files must stay as they are, since locators point into them; a hit whose texts cannot
+    be fetched stops the job. Each document gets one row in the table ``verdicts``, in which
+    ``first`` is null for a new text and names the first holder on a hit. If the bytes then differ,
+    ``rival`` holds the text.
 
     Hashing goes in bounded batches. Judging takes all the digests that have gathered meanwhile, so
     that during a backlog an old file is reopened a few times, and not once for every batch.
@@ -73,8 +63,9 @@ class ExactDeduplication:
         self.source = source
         self.job = LiveJob(spark, output_folder(spark, output), keep_state_open=False)
         self.verdicts = self.job.log("verdicts")
-        digest = F.unhex(hex_digest(normal_text("text"))).alias("digest")
-        hashed = watch_files(spark, source, DOCUMENTS).select("doc_id", _locator(), digest)
+        self._hex_digest = hex_digest
+        digest = self._digest(normal_text("text"))
+        hashed = watch_files(spark, source, DOCUMENTS).select("doc_id", locator(), digest)
         # Both branches below read this narrow table, so that each text is hashed once.
         self.job.add("arrivals", hashed.writeStream.foreachBatch(self._note_arrivals))
         arrivals = self.job.log("arrivals").watch(_ARRIVALS)
@@ -118,11 +109,10 @@ class ExactDeduplication:
 
     def kept_documents(self) -> DataFrame:
         """The source's rows, with all their columns, less those that `groups` does not keep."""
-        dropped = materialize(self.groups().where("NOT kept").select("locator"))
-        rows = self.spark.read.parquet(self.source)
-        rows = rows.select(F.struct("*").alias("document"), _locator(), "_metadata.row_index")
-        kept = Lookup(dropped, "locator", traffic=dropped).join(rows, "left_anti")
-        return kept.select("document.*")
+        return read_without(self.source, self.groups().where("NOT kept"))
+
+    def _digest(self, text: Column) -> Column:
+        return F.unhex(self._hex_digest(text)).alias("digest")
 
     def _note_arrivals(self, hashed: DataFrame, batch_id: int) -> None:
         """The number of the batch says who came first. Unlike a clock, it cannot step back."""
@@ -135,55 +125,36 @@ class ExactDeduplication:
         arrivals = batch.where("arrives").withColumn("spread", F.col("locator.row"))
         marked = Lookup(firsts, "digest", narrow_facts=True).join(arrivals, "left")
         marked = marked.withColumn("first", F.expr("if(first.locator = locator, null, first)"))
-        wanted = marked.where("first IS NOT NULL").select(*holders.columns).union(holders)
-        with cached(wanted.drop("doc_id")) as wanted, cached(self._with_texts(wanted)) as texts:
-            originals = texts.where("NOT arrives").selectExpr("digest", "text AS original")
-            compared = Lookup(originals, "digest", narrow_facts=True).join(texts.where("arrives"))
-            rivals = compared.where("text != original").selectExpr("locator", "text AS rival")
-            with cached(rivals):
-                judged = Lookup(rivals, "locator", narrow_facts=True).join(marked, "left")
+        hits = marked.where("first IS NOT NULL").select("locator")
+        with cached(hits), cached(self._texts_of(hits, holders.select("locator"))) as texts:
+            originals = texts.where("NOT hit").selectExpr("digest", "text AS original")
+            pairs = Lookup(originals, "digest", narrow_facts=True).join(texts.where("hit"))
+            with cached(pairs.selectExpr("locator", "nullif(text, original) AS rival")) as compared:
+                if compared.count() != hits.count():
+                    raise FileNotFoundError(f"files of {self.source} have changed or are gone")
+                rivals = Lookup(compared.where("rival IS NOT NULL"), "locator", narrow_facts=True)
+                judged = rivals.join(marked, "left")
                 judged = judged.select("doc_id", "locator", "digest", "first", "rival")
                 self.verdicts.write(judged, batch_id)
 
-    def _with_texts(self, wanted: DataFrame) -> DataFrame:
-        """Add the normal ``text`` at each ``locator``, opening only the files that they name."""
-        files = [file for (file,) in wanted.select("locator.file").distinct().collect()]
-        reader = wanted.sparkSession.read.schema(DOCUMENTS).option("recursiveFileLookup", True)
-        rows = reader.parquet(self.source).where(F.col("_metadata.file_path").isin(files))
-        rows = rows.select(_locator(), "_metadata.row_index", "text")
-        found = Lookup(wanted, "locator", traffic=wanted).join(rows)
-        return found.withColumn("text", normal_text("text"))
+    def _texts_of(self, hits: DataFrame, holders: DataFrame) -> DataFrame:
+        """The normal ``text`` at each ``locator``, opening only the files that they name."""
+        files = hits.union(holders).select("locator.file").distinct().collect()
+        named = F.col("_metadata.file_path").isin([file for (file,) in files])
+        reader = hits.sparkSession.read.schema(DOCUMENTS).option("recursiveFileLookup", True)
+        rows = reader.parquet(self.source).where(named).select(locator(), "text")
+        rows = with_mark(with_mark(rows, "hit", as_bitmaps(hits)), "holds", as_bitmaps(holders))
+        found = rows.where("hit OR holds").withColumn("text", normal_text("text"))
+        return found.select("locator", "locator.row", "hit", "text", self._digest(F.col("text")))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One unchanged row for each distinct text; see `ExactDeduplication.groups` for which."""
-    deduplication = ExactDeduplication(docs.sparkSession, _as_files(docs))
+    deduplication = ExactDeduplication(docs.sparkSession, as_files(docs))
     deduplication.job.catch_up()
     return deduplication.kept_documents().toDF(*docs.columns)
 
 
-def _locator() -> Column:
-    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    return F.struct(file.alias("file"), row.alias("row")).alias("locator")
-
-
 def _rank(doc_id: Column, locator: Column) -> Column:
     unnamed = doc_id.isNull().alias("unnamed")
     return F.struct(unnamed, doc_id.alias("doc_id"), locator.alias("locator"))
-
-
-def _as_files(docs: DataFrame) -> str:
-    """The Parquet folder that the rows are a plain read of, or else a new one that holds them."""
-    spark, files = docs.sparkSession, set(docs.inputFiles())
-    folders = {posixpath.dirname(unquote(file)) for file in files}
-    is_plain_read = docs._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
-    if is_plain_read and len(folders) == 1 and all(map(_PART_FILE.search, files)):
-        whole = spark.read.parquet(folder := folders.pop())
-        same = set(whole.inputFiles()) == files and whole.dtypes == docs.dtypes
-        if same and "_metadata" not in docs.columns:
-            return folder
-    folder = scratch_path(spark)
-    needed = ("doc_id", "text")
-    names = (name if name in needed else f"column_{n}" for n, name in enumerate(docs.columns))
-    docs.toDF(*names).write.parquet(folder)
-    return folder

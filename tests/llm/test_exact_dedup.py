@@ -1,6 +1,8 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stillwatch.llm import plans
@@ -70,6 +72,15 @@ def test_equal_digests_of_different_texts_are_told_apart(spark, tmp_path):
     assert found == {1: (1, 2), 3: (1, 2), 2: (2, 2), 4: (2, 2), 5: (5, 1), 8: (8, 1), 9: (9, 1)}
 
 
+def test_a_hit_is_never_accepted_without_its_original(spark, tmp_path):
+    add_file(tmp_path / "in box", "first", [(1, "old news")])
+    caught_up(spark, tmp_path)
+    add_file(tmp_path / "in box", "first", [])
+    add_file(tmp_path / "in box", "second", [(2, "old news")])
+    with pytest.raises(StreamingQueryException, match="have changed or are gone"):
+        caught_up(spark, tmp_path)
+
+
 def test_one_row_of_each_text_stays(spark):
     rows = [(2, "a b"), (2, "a b"), (None, "a  b"), (None, "c"), (None, "c"), (2, "d"), (7, None)]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("_metadata", F.lit(1))
