@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from stillwatch.functions.graph import least_connected
 from stillwatch.llm.batches import block_udf
 from stillwatch.llm.bk_trees import BkForest
+from stillwatch.llm.locators import as_files, locator, read_without
 from stillwatch.operators.components import with_component
 from stillwatch.operators.joins import Lookup
 from stillwatch.runtime import materialize
@@ -80,7 +81,7 @@ def near_duplicate_groups(
     are linked like any other. Repeated rows stay repeated. A null id names a component only if it
     has no other. Texts of any length are read whole, once, and never shuffled.
     """
-    groups = _groups(docs, shingle_words, max_distance, shard_size)
+    groups = _groups(docs.select(_identity(), "text"), shingle_words, max_distance, shard_size)
     return groups.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
@@ -90,22 +91,16 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
-    """Exactly one unchanged row of each of the `near_duplicate_groups`, that of the smallest id."""
-    groups = _groups(docs, shingle_words, max_distance, shard_size)
-    surplus = materialize(
-        groups.where("shared")
-        .groupBy("identity", "leader")
-        .count()
-        .where("identity != leader OR count > 1")
-        .selectExpr("identity", "identity = leader AS leads")
-    )
-    rows = docs.select(F.struct("*").alias("document"), _identity().alias("identity"))
-    rows = rows.withColumn("spread", F.col("identity.text_hash"))
-    marked = Lookup(surplus, "identity", traffic=surplus).join(rows, "left")
-    kept = marked.where("leads IS NULL")
-    if not surplus.where("leads").isEmpty():
-        kept = kept.unionByName(marked.where("leads").dropDuplicates(["identity"]))
-    return kept.select("document.*")
+    """Exactly one unchanged row of each of the `near_duplicate_groups`, that of the smallest id.
+
+    Of rows that share it, the one with the first `locator` stays. Documents that are not a plain
+    read of a Parquet folder are stored first.
+    """
+    source = as_files(docs)
+    texts = docs.sparkSession.read.parquet(source).select(_identity(locator()), "text")
+    groups = _groups(texts, shingle_words, max_distance, shard_size)
+    surplus = groups.where("identity != leader").select("identity.locator")
+    return read_without(source, surplus).toDF(*docs.columns)
 
 
 def block_masks(max_distance: int, fingerprints: int) -> list[int]:
@@ -241,21 +236,21 @@ def _spanning_links(forest: BkForest, queries: np.ndarray, radius: int) -> pa.Re
     return pa.record_batch({"a": members[linked], "b": members[root[linked]]})
 
 
-def _identity() -> Column:
-    """What tells rows apart even if their ids are null or repeated. Null ids sort last."""
-    unnamed, text_hash = F.col("doc_id").isNull(), F.xxhash64("text")
-    return F.struct(unnamed.alias("unnamed"), "doc_id", text_hash.alias("text_hash"))
+def _identity(*tie_breakers: Column) -> Column:
+    """What ranks the rows of a group. Null ids come last."""
+    unnamed = F.col("doc_id").isNull().alias("unnamed")
+    return F.struct(unnamed, "doc_id", *tie_breakers).alias("identity")
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:
-    """Each row's ``identity``, that of its group's ``leader``, and if the group is ``shared``."""
+    """Each row's ``identity`` and ``fingerprint``, and the identity of its group's ``leader``."""
 
     def fingerprint(texts: pa.Array) -> pa.Array:
         found = (simhash(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist())
         return pa.array(np.fromiter(found, np.uint64).view(np.int64))
 
     hashed = block_udf(fingerprint, "bigint")("text").alias("fingerprint")
-    rows = materialize(docs.select(_identity().alias("identity"), hashed))
+    rows = materialize(docs.select("identity", hashed))
     totals = F.min("identity").alias("first"), F.count("*").alias("rows")
     distinct = materialize(rows.groupBy("fingerprint").agg(*totals))
     # Stored, the links are searched and contracted in turn, by one Python worker for each core.
@@ -272,6 +267,5 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, shard_size:
     return (
         Lookup(led, "fingerprint", narrow_facts=True)
         .join(rows.select("*", "identity.doc_id"), "left")
-        .withColumn("shared", F.col("leader").isNotNull())
         .withColumn("leader", F.coalesce("leader", "identity"))
     )
