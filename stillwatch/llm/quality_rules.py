@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwatch.functions.columns import once
-from stillwatch.llm.recurring import recurring_parts
+from stillwatch.llm.recurring import join_parts, recurring_parts
 from stillwatch.operators.joins import Lookup
-from stillwatch.runtime import WIDE_ROW_DEFAULTS, apply_defaults
+from stillwatch.runtime import WIDE_ROW_DEFAULTS, apply_defaults, materialize
 
 # To Java, white space is exactly the ASCII space and the codes 9 to 13.
 WORD = r"\S+"
@@ -34,9 +34,10 @@ class QualityRules:
     """The limits of `check_quality`.
 
     A line is boilerplate if it is in at least ``line_documents`` distinct documents of a host
-    and in at least ``line_share`` of them. A document needs ``min_words`` both before and after
-    such lines go, must keep ``min_kept_share`` of its words, and may have at most
-    ``max_repeat_percent`` of its words in windows that it repeats.
+    and in at least ``line_share`` of them. From ``enough_line_documents`` on, the share does not
+    matter. A document needs ``min_words`` both before and after such lines go, must keep
+    ``min_kept_share`` of its words, and may have at most ``max_repeat_percent`` of its words in
+    windows that it repeats.
     """
 
     line_documents: int = 5
@@ -44,6 +45,7 @@ class QualityRules:
     min_words: int = 10
     min_kept_share: float = 0.3
     max_repeat_percent: int = 20
+    enough_line_documents: int = 10
 
 
 def check_quality(
@@ -66,6 +68,9 @@ def check_quality(
     Lines are compared without regard to case, spacing and numbers; those with nothing else are
     never removed. Equal texts count once on a host and get equal verdicts. A null text is empty
     and so fails. Null and empty hosts together form one host. Texts of any length are read whole.
+
+    Near copies would erase each other. So if most documents with a line have at least half of
+    their words in recurring lines, the one of those with the smallest id keeps it.
     """
     apply_defaults(docs.sparkSession, WIDE_ROW_DEFAULTS)
     texts = docs.select(
@@ -74,12 +79,10 @@ def check_quality(
         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
     )
     text = F.coalesce("document.text", F.lit(""))
-    hashes = F.array_compact(F.transform(_lines(text), _line_hash))
-    lines = texts.select("host", F.xxhash64(text).alias("content"), hashes.alias("parts"))
-    frequent = recurring_parts(lines, rules.line_documents, rules.line_share)
-    by_host = frequent.groupBy("host").agg(F.sort_array(F.collect_list("part")).alias("frequent"))
+    texts = texts.withColumn("content", F.xxhash64("host", text))
+    shared = _shared_lines(texts.select("doc_id", "host", "content", text.alias("text")), rules)
     measured = (
-        Lookup(by_host, "host")
+        Lookup(_boilerplate(shared), "content")
         .join(texts, "left")
         .withColumn("found", once(_findings(text, F.col("frequent"))))
         .select("document", "found.words.*", "found.lines.*")
@@ -107,6 +110,53 @@ def apply_quality_rules(
     return kept.select(document.alias("document")).select("document.*")
 
 
+def _shared_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """The recurring ``parts`` of each distinct text, and whether it is ``mostly_shared``."""
+
+    def outline(line: Column) -> Column:
+        words = F.regexp_count(line, F.lit(WORD))
+        return F.struct(_line_hash(line).alias("part"), words.alias("words"))
+
+    outlines = materialize(
+        texts.withColumn("lines", F.transform(_lines(F.col("text")), outline))
+        .groupBy("host", "content")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("lines").alias("lines"))
+        .withColumn("n_words", F.aggregate("lines.words", F.lit(0), lambda a, b: a + b))
+    )
+    recurring = recurring_parts(
+        outlines.withColumn("parts", F.array_compact("lines.part")),
+        rules.line_documents,
+        rules.line_share,
+        rules.enough_line_documents,
+    )
+    text = ("host", "content", "doc_id", "n_words")
+    mostly_shared = 2 * F.sum("words") >= F.col("n_words")
+    return materialize(
+        join_parts(outlines.select(*text, F.inline("lines")), recurring.select("host", "part"))
+        .groupBy(*text)
+        .agg(F.collect_set("part").alias("parts"), mostly_shared.alias("mostly_shared"))
+    )
+
+
+def _boilerplate(shared: DataFrame) -> DataFrame:
+    """The sorted hashes of the ``frequent`` lines that each ``content`` loses, if it loses any."""
+    first = F.min(F.when(F.col("mostly_shared"), F.struct("doc_id", "content")))
+    spared = (
+        shared.withColumn("part", F.explode("parts"))
+        .groupBy("host", "part")
+        .agg(first.alias("first"), F.avg(F.col("mostly_shared").cast("int")).alias("near_copies"))
+        .where("near_copies > 0.5")
+        .groupBy(F.col("first.content").alias("content"))
+        .agg(F.collect_list("part").alias("spared"))
+    )
+    lost = F.array_except("parts", F.coalesce("spared", F.array()))
+    return materialize(
+        shared.join(spared.hint("merge"), "content", "left")
+        .select("content", F.sort_array(lost).alias("frequent"))
+        .where(F.size("frequent") > 0)
+    )
+
+
 def _let(value: Column, use: Expression) -> Column:
     """``use(value)``, with the value computed once however many lambdas refer to it."""
     return F.transform(F.array(value), lambda held: use(held))[0]

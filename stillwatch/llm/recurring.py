@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,18 @@ from stillwatch.operators.joins import Lookup
 from stillwatch.runtime import materialize
 
 
-def recurring_parts(documents: DataFrame, min_documents: int, min_share: float) -> DataFrame:
-    """The ``part`` hashes that reach both limits on a ``host``, with ``documents`` and ``share``.
+def recurring_parts(
+    documents: DataFrame, min_documents: int, min_share: float, enough_documents: float = inf
+) -> DataFrame:
+    """The ``part`` hashes that recur on a ``host``, with their ``documents`` and ``share``.
 
+    A part needs ``min_documents``, and either ``min_share`` of its host or ``enough_documents``.
     Each input row has a ``host``, an array of ``parts`` and a ``content`` hash. Rows of equal
     content count as one document, so an article does not turn into boilerplate by being copied.
 
     Counting is spread by host, part and content, and summed in each task first, so neither a
-    large host nor a common part gathers in one place. However many documents a host has, it has
-    at most (mean parts per document) / ``min_share`` results, which makes it safe to list them.
+    large host nor a common part gathers in one place. A host's results grow with its size, so
+    they are for `join_parts` and not to be gathered in one row.
     """
     if not 0 < min_share <= 1:
         raise ValueError(f"the share must be above 0 and at most 1, but is {min_share}")
@@ -34,5 +39,15 @@ def recurring_parts(documents: DataFrame, min_documents: int, min_share: float)
         Lookup(hosts, "host", narrow_facts=True)
         .join(counts.where("part IS NOT NULL"))
         .selectExpr("host", "part", "documents", "documents / host_documents AS share")
-        .where(F.col("share") >= min_share)
+        .where((F.col("share") >= min_share) | (F.col("documents") >= enough_documents))
     )
+
+
+def join_parts(held: DataFrame, recurring: DataFrame) -> DataFrame:
+    """An inner join on ``host`` and ``part``, in which the rows of a common part are spread."""
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("host_part", F.struct("host", "part")).drop("host", "part")
+
+    joined = Lookup(keyed(recurring), "host_part", narrow_facts=True).join(keyed(held))
+    return joined.select("host_part.*", "*").drop("host_part")

@@ -19,6 +19,22 @@ def normal(line):
     return re.sub(r"[\x20\x09-\x0D0-9]+", " ", line.lower()).strip(" ")
 
 
+def first_near_copies(docs, recurring):
+    """For a host and a line that near copies share, the text that keeps it."""
+    holders = defaultdict(dict)
+    for doc in sorted(docs, key=lambda doc: doc["doc_id"] or 0):
+        text, host = doc["text"] or "", doc["source"] or ""
+        shared = [line for line in text.split("\n") if normal(line) in recurring[host]]
+        mostly = 2 * len(words_of(" ".join(shared))) >= len(words_of(text))
+        for line in shared:
+            holders[host, normal(line)][text] = mostly
+    return {
+        key: next(filter(held.get, held))
+        for key, held in holders.items()
+        if 2 * sum(held.values()) > len(held)
+    }
+
+
 def brute_force(docs, rules=QualityRules()):
     texts = defaultdict(set)
     for doc in docs:
@@ -27,6 +43,12 @@ def brute_force(docs, rules=QualityRules()):
         host: Counter(line for text in own for line in set(map(normal, text.split("\n"))) - {""})
         for host, own in texts.items()
     }
+    recurring = {}
+    for host, own in texts.items():
+        enough = min(rules.line_share * len(own), rules.enough_line_documents)
+        limit = max(rules.line_documents, enough)
+        recurring[host] = {line for line, count in counts[host].items() if count >= limit}
+    keepers = first_near_copies(docs, recurring)
     for doc in docs:
         text, host = doc["text"] or "", doc["source"] or ""
         words, lines = words_of(text), text.split("\n")
@@ -36,8 +58,8 @@ def brute_force(docs, rules=QualityRules()):
             at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)
         }
         worded = [line for line in lines if words_of(line)]
-        limit = max(rules.line_documents, rules.line_share * len(texts[host]))
-        removed = [line for line in lines if counts[host][normal(line)] >= limit]
+        shared = [line for line in lines if normal(line) in recurring[host]]
+        removed = [line for line in shared if keepers.get((host, normal(line))) != text]
         left = len(words) - len(words_of(" ".join(removed)))
         failed = len(words) < 10 or 100 * len(repeats) > 20 * len(words)
         yield {
@@ -99,6 +121,33 @@ def test_copies_are_not_boilerplate_and_rare_lines_stay(spark):
     assert len(found) == 69 and all(row["kept"] and not row["n_removed_lines"] for row in found)
 
 
+def cleaned_texts(spark, texts):
+    cleaned = apply_quality_rules(documents(spark, texts))
+    return {row["doc_id"]: row["text"] for row in rows_of(cleaned)}
+
+
+def test_a_line_in_enough_documents_goes_however_large_the_host(spark, either_join):
+    stories = [prose(n, 24) + "\nA saying that nine texts share" * (n > 2990) for n in range(3000)]
+    texts = [story + f"\n{FOOTER}" * (n < 9) for n, story in enumerate(stories)]
+    assert cleaned_texts(spark, [*texts, f"{FOOTER}\nonly three words"]) == dict(enumerate(stories))
+
+
+# Copies of two lines fall into two groups, one for each line that is left unchanged.
+@pytest.mark.parametrize(
+    ("copies", "words", "firsts"), [(15, 120, [0]), (600, 120, [0]), (600, 24, [0, 1])]
+)
+def test_the_first_of_many_near_copies_loses_only_the_footer(spark, copies, words, firsts):
+    def edited(n):
+        lines = prose(-9999, words).split("\n")
+        lines[n % len(lines)] = prose(5000 + n, 12)
+        return "\n".join(lines)
+
+    stories = [*map(edited, range(copies)), *(prose(n, 24) for n in range(2000))]
+    found = cleaned_texts(spark, [f"{story}\n{FOOTER}" for story in stories])
+    whole = [n for n, story in enumerate(stories) if found.get(n) == story]
+    assert whole == [*firsts, *range(copies, len(stories))]
+
+
 def test_empty_table(spark):
     assert rows_of(apply_quality_rules(documents(spark, []))) == []
 
