@@ -66,8 +66,8 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*+)?>|\Z", re.I) for tag
 class Page(NamedTuple):
     """``blocks`` in page order, the place of each, and which of them are ``titles``.
 
-    The other lists describe subtrees, inner ones first: the hash, the range of blocks, and
-    whether the element is one that can enclose an article.
+    The other lists describe subtrees, inner ones first: the hash, the range of blocks, whether
+    the element is one that can enclose an article, and whether it is a box (div or section).
     """
 
     blocks: list[str]
@@ -77,6 +77,7 @@ class Page(NamedTuple):
     firsts: list[int]
     ends: list[int]
     encloses: list[bool]
+    boxes: list[bool]
 
 
 @dataclass(slots=True)
@@ -213,6 +214,7 @@ class _PageReader:
             self.page.ends.append(end)
             containers = ("article",) if element.place == ARTICLE else ("div", "td")
             self.page.encloses.append(element.tag in containers)
+            self.page.boxes.append(element.tag in ("div", "section"))
             self.open[-1].children.append(f"\t{digest}")
             self.open[-1].holds_article |= element.holds_article
             if element.doubtful:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, compress
+from math import inf
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,24 +17,30 @@ from pyspark.sql.types import StructType
 
 from stillwatch.llm.batches import block_udf
 from stillwatch.llm.html_blocks import ARTICLE, BODY, FURNITURE, Page, parse_page
-from stillwatch.llm.recurring import recurring_parts
+from stillwatch.llm.recurring import join_parts, recurring_parts
 from stillwatch.operators.joins import Lookup
 from stillwatch.runtime import materialize
 
 _PAGE = (
     "blocks array<string>, places array<tinyint>, titles array<int>, "
-    "hashes array<bigint>, firsts array<int>, ends array<int>, encloses array<boolean>"
+    "hashes array<bigint>, firsts array<int>, ends array<int>, encloses array<boolean>, "
+    "boxes array<boolean>"
 )
 _MOST_OF_THE_TEXT = 0.6
+_LEAST_OWN_TEXT = 0.3
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """How often a subtree must recur to be template: on so many ``pages`` and such a ``share``."""
+    """How often a subtree must recur to be template: on so many ``pages`` and such a ``share``.
+
+    From ``enough_pages`` on, the share does not matter.
+    """
 
     pages: int
     share: float
+    enough_pages: float = inf
 
 
 def host_of(url: Column | str) -> Column:
@@ -41,8 +50,8 @@ def host_of(url: Column | str) -> Column:
 
 def extract_main_text(
     pages: DataFrame,
-    around_article: Recurrence = Recurrence(pages=3, share=0.01),
-    within_article: Recurrence = Recurrence(pages=5, share=0.7),
+    around_article: Recurrence = Recurrence(pages=3, share=0.01, enough_pages=10),
+    within_article: Recurrence = Recurrence(pages=5, share=0.7, enough_pages=100),
 ) -> DataFrame:
     """Each row's ``page_id``, ``url``, main ``text`` and the number of ``template_blocks`` removed.
 
@@ -53,6 +62,9 @@ def extract_main_text(
     an ``article`` element, or else in ``main``, only that is taken, and of that only the smallest
     container with the title and most of the text.
 
+    A count alone does not remove what most likely is the story: the paragraphs of an ``article``
+    element, unless a whole box of them recurs, and what the versions of one article share.
+
     Character references are decoded, white space becomes one space, and blocks are joined by one.
     Null html gives an empty text, pages without a host form one host, and repeated rows stay
     repeated. Pages of any size and depth are parsed whole, once.
@@ -67,40 +79,107 @@ def extract_main_text(
     parsed = materialize(
         pages.select("page_id", "url", host_of("url").alias("host"), page)
         .select("page_id", "url", "host", "page.*")
-        .withColumn("content", F.xxhash64(own_blocks)),
+        .withColumns({"content": F.xxhash64(own_blocks), "tree": F.xxhash64("host", "hashes")}),
         compression="zstd",
     )
-    subtrees = parsed.selectExpr("host", "content", "hashes AS parts")
-    recurring = recurring_parts(subtrees, around_article.pages, around_article.share)
-    certain = F.expr(f"documents >= {within_article.pages} AND share >= {within_article.share}")
-    templates = recurring.groupBy("host").agg(
-        F.collect_list("part").alias("likely"),
-        F.collect_list(F.when(certain, F.col("part"))).alias("certain"),
-    )
-    lists = (F.coalesce(kind, F.array()) for kind in ("likely", "certain"))
-    found = (F.array_intersect(listed, "hashes") for listed in lists)
-    strip = F.arrow_udf(_strip_templates, "text string, template_blocks int")
+    enough = around_article.enough_pages, within_article.enough_pages
+
+    def strip_templates(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in columns))
+        results = [_stripped(Page(*page), found, enough) for found, *page in rows]
+        return pa.array(results, pa.struct({"text": pa.string(), "template_blocks": pa.int32()}))
+
+    strip = F.arrow_udf(strip_templates, "text string, template_blocks int")
     return (
-        Lookup(templates, "host")
+        Lookup(_recurring_subtrees(parsed, around_article, within_article), "tree")
         .join(parsed, "left")
-        .select("page_id", "url", strip(*found, *Page._fields).alias("main"))
+        .select("page_id", "url", strip("found", *Page._fields).alias("main"))
         .select("page_id", "url", "main.*")
     )
 
 
-def _strip_templates(*columns: pa.Array) -> pa.Array:
-    rows = zip(*(column.to_pylist() for column in columns))
-    results = [main_text(Page(*page), likely, certain) for likely, certain, *page in rows]
-    return pa.array(results, pa.struct({"text": pa.string(), "template_blocks": pa.int32()}))
+def _recurring_subtrees(parsed: DataFrame, around: Recurrence, within: Recurrence) -> DataFrame:
+    """For each ``tree``, its recurring parts, their counts, and the least that reach each share."""
+    subtrees = parsed.selectExpr("host", "content", "hashes AS parts")
+    enough = min(around.enough_pages, within.enough_pages)
+    recurring = recurring_parts(subtrees, around.pages, around.share, enough)
+    held = parsed.select("host", "tree", F.explode("hashes").alias("part"))
+
+    def least(limit: Recurrence) -> Column:
+        reached = (F.col("documents") >= limit.pages) & (F.col("share") >= limit.share)
+        return F.min(F.when(reached, F.col("documents")))
+
+    counted = F.collect_set(F.struct("part", "documents")).alias("counted")
+    found = "struct(counted.part AS parts, counted.documents AS counts, likely, certain) AS found"
+    return materialize(
+        join_parts(held, recurring)
+        .groupBy("tree")
+        .agg(counted, least(around).alias("likely"), least(within).alias("certain"))
+        .selectExpr("tree", found)
+    )
+
 
+def _stripped(page: Page, found: dict | None, enough: tuple[float, float]) -> tuple[str, int]:
+    if found is None:
+        return main_text(page, [], [])
+    counts = dict(zip(found["parts"], found["counts"]))
+    likely, certain = (_reaching(counts, found[kind] or inf) for kind in ("likely", "certain"))
+    return main_text(page, list(likely), list(certain), counts, enough)
 
-def main_text(page: Page, likely: list[int], certain: list[int]) -> tuple[str, int]:
-    """A page's text without the given subtrees, and how many blocks went with them."""
+
+def main_text(
+    page: Page,
+    likely: list[int],
+    certain: list[int],
+    counts: dict[int, int] | None = None,
+    enough: tuple[float, float] = (inf, inf),
+) -> tuple[str, int]:
+    """A page's text without the given subtrees, and how many blocks went with them.
+
+    Subtrees also go if their ``counts`` are ``enough``, around the article and within it.
+    """
     likely, certain = (list(_blocks_under(page, set(hashes))) for hashes in (likely, certain))
     titles = [at for at in page.titles if page.places[at] != FURNITURE and not certain[at]]
     # If even the title recurs, the page is one of several versions of an article.
     if titles and all(likely[at] for at in titles):
         likely = certain
+    by_share = _text_without(page, titles, likely, certain)
+    if not counts:
+        return by_share
+    # What is found mostly under this page's title belongs to its article.
+    elsewhere = 2 * _versions(page, titles, counts)
+    around, within = (_reaching(counts, max(pages, elsewhere)) for pages in enough)
+    boxed = _blocks_under(page, within.intersection(compress(page.hashes, page.boxes)))
+    marks = zip(certain, boxed, _blocks_under(page, within), page.places)
+    certain = [sure or box or (common and place != ARTICLE) for sure, box, common, place in marks]
+    likely = list(map(or_, likely, _blocks_under(page, around)))
+    text, deleted = _text_without(page, titles, likely, certain)
+    # A page is a version too if only its title is its own, or, lacking one, only a little text.
+    if titles:
+        is_version = text == " ".join(page.blocks[at] for at in titles)
+    else:
+        is_version = len(text) < _LEAST_OWN_TEXT * len(by_share[0])
+    return by_share if is_version else (text, deleted)
+
+
+def _reaching(counts: dict[int, int], pages: float) -> set[int]:
+    return {digest for digest, count in counts.items() if count >= pages}
+
+
+def _versions(page: Page, titles: list[int], counts: dict[int, int]) -> int:
+    """How many pages have the rarest of the titles."""
+
+    def has_rarer_title(pages: int) -> bool:
+        recurs = list(_blocks_under(page, _reaching(counts, pages)))
+        return not titles or not all(recurs[at] for at in titles)
+
+    levels = sorted({1, *counts.values()})
+    return levels[bisect_left(levels, True, lo=1, key=has_rarer_title) - 1]
+
+
+def _text_without(
+    page: Page, titles: list[int], likely: list[bool], certain: list[bool]
+) -> tuple[str, int]:
     inside = _article_blocks(page.places, likely)
     deleted = [sure or (maybe and not own) for maybe, sure, own in zip(likely, certain, inside)]
     left = [FURNITURE if gone else place for place, gone in zip(page.places, deleted)]

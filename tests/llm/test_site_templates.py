@@ -69,6 +69,30 @@ def test_versions_of_one_article_are_not_taken_for_a_template(spark):
     assert extracted(spark, rows)[9] == "Title 6 Take 9 End 6"
 
 
+def test_a_sections_template_goes_on_a_large_host_and_stories_stay(spark, either_join):
+    def page(n):
+        story = [f"Title {n}", f"Story {n} begins.", f"Story {n} ends."]
+        layout = "<h1>{}</h1><p>{}</p><p>{}</p>"
+        if n < 10:
+            layout += "<div>This section is closed in the winter.</div>"
+        elif n < 110:
+            layout = "<h1>{}</h1><p>{}</p><p>Buy our book.</p><p>{}</p>"
+        elif n < 210:
+            story[2] = "A paragraph that many articles quote."
+            layout = "<article><h1>{}</h1><p>{}</p><div>Join our club.</div><p>{}</p></article>"
+        elif n < 330:
+            story[0], story[2] = "One title", "An end that all versions have."
+        elif n < 345:
+            story[1:] = "A story that is told", "under many titles."
+        elif n < 360:
+            story = [prose(0, 12), f"Take {n}", prose(1, 12)]
+            layout = "<p>{}</p><p>{}</p><p>{}</p>"
+        return layout.format(*story), " ".join(story)
+
+    rows = [(n, "http://a.example", page(n)[0]) for n in range(2000)]
+    assert extracted(spark, rows) == {n: page(n)[1] for n in range(2000)}
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
