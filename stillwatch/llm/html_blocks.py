@@ -67,7 +67,7 @@ class Page(NamedTuple):
     """``blocks`` in page order, the place of each, and which of them are ``titles``.
 
     The other lists describe subtrees, inner ones first: the hash, the range of blocks, whether
-    the element is one that can enclose an article, and whether it is a box (div or section).
+    the element is an ``article``, and whether it is a box (div or section).
     """
 
     blocks: list[str]
@@ -212,8 +212,7 @@ class _PageReader:
             self.page.hashes.append(digest)
             self.page.firsts.append(element.first)
             self.page.ends.append(end)
-            containers = ("article",) if element.place == ARTICLE else ("div", "td")
-            self.page.encloses.append(element.tag in containers)
+            self.page.encloses.append(element.tag == "article" and element.place == ARTICLE)
             self.page.boxes.append(element.tag in ("div", "section"))
             self.open[-1].children.append(f"\t{digest}")
             self.open[-1].holds_article |= element.holds_article

@@ -59,8 +59,8 @@ def extract_main_text(
     that recur are deleted. Articles also quote each other, so inside of one it takes more pages
     to make a template. Copies of a page count once. What recurrence cannot show, such as comments
     or the menu of a host's only page, is then recognised by its markup. If any text is left in
-    an ``article`` element, or else in ``main``, only that is taken, and of that only the smallest
-    container with the title and most of the text.
+    an ``article`` element, or else in ``main``, only that is taken. An ``article`` element with
+    the title and most of the text is taken without the other articles beside it.
 
     A count alone does not remove what most likely is the story: the paragraphs of an ``article``
     element, unless a whole box of them recurs, and what the versions of one article share.

@@ -120,7 +120,8 @@ def test_a_sections_template_goes_on_a_large_host_and_stories_stay(spark, either
             "see this",
         ),
         ("<table><tr><td>a<td>b<tr><td>c</table>d</div>e", "a b c de"),
-        ("<div><h1>T</h1><p>a long story</div><div><p>reply</div>", "T a long story"),
+        ("<div><h1>T</h1><p>a long story</div><div><p>reply</div>", "T a long story reply"),
+        ("<div><h1>T</h1><p>a long story</div><div class=reply><p>reply</div>", "T a long story"),
         ("<div><h1>T</h1>by me</div><div>a long story</div>", "T by me a long story"),
         (
             "<article><h1>T</h1>story<article>reply</article></article><article>x</article>",
@@ -136,6 +137,19 @@ def test_markup(html, expected):
     assert text_of(html) == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><div><h1>T</h1><p>{}</p></div><div><p>{}</p></div></main>",
+        "<div><h1>T</h1><p>{}</p></div><p>{}</p>",
+        "<table><tr><td><h1>T</h1>{}<td>{}</table>",
+    ],
+)
+def test_a_story_may_continue_outside_the_titles_container(layout):
+    start, rest = "a" * 700, "b" * 300
+    assert text_of(layout.format(start, rest)) == f"T {start} {rest}"
+
+
 TAGS = "< > </ <p> </p> <a> <b> <h1> <li> <svg> <header> <article> </article> <!-- = ' / x".split()
 
 
